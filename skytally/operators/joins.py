@@ -1,0 +1,24 @@
+"""Lookups that broadcast a side only after checking its size."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BROADCAST_LIMIT_BYTES = 16 * 2**20
+
+
+def broadcast_if_small(side: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """Broadcast a stored table, or a reduction of one, if its files prove it small.
+
+    Beyond the limit, or if the size is unknown, the join shuffles and adaptive execution splits hot keys.
+    """
+    size = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(side) if size <= limit_bytes else side
+
+
+def lookup(rows: DataFrame, code: Column, entries: DataFrame, name: str) -> DataFrame:
+    """Add, as `name`, the ``entry`` whose ``code`` equals `code`, or null.
+
+    `entries` has one row per code, so no row is added or lost.
+    """
+    side = broadcast_if_small(entries.select(F.col("code").alias("_code"), F.col("entry").alias(name)))
+    return rows.join(side, code == F.col("_code"), "left").drop("_code")

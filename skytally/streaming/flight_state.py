@@ -1,0 +1,170 @@
+"""Events that follow from the order of a flight's reports: takeoffs, landings and lost contact.
+
+A flight's state is its recent timeline, with one entry per reported second. Entries up to the watermark
+are settled, since no report can come between them any more, and only the last of those is kept.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise, zip_longest
+from typing import NamedTuple
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from skytally.operators.tracks import MAX_GAP_S
+from skytally.streaming.feed import SETTLE_S, grounded, timed_reports, trusted
+from skytally.streaming.runs import Run
+from skytally.streaming.tables import UpsertTable
+
+MOVEMENTS = "aircraft_id string, time bigint, event string, previous_time bigint, airport_iata string"
+_ALERT_CHANGES = "aircraft_id string, last_time bigint, regained_time bigint, withdrawn boolean"
+_STATE = "timeline array<struct<time bigint, grounded boolean, origin string, destination string>>, now bigint"
+
+# Copies of one report are weeded out by this many tasks.
+_SALTS = 16
+
+
+class Entry(NamedTuple):
+    """What is known about a flight in one second."""
+
+    time: int
+    grounded: bool
+    origin: str | None
+    destination: str | None
+
+
+def _per_flight(polls: DataFrame, update: Callable, output: str) -> DataFrame:
+    """Run `update` for each flight, on distinct reports only: its input is bounded by time, not by volume."""
+    reports = timed_reports(polls).select(
+        "aircraft_id",
+        "event_time",
+        "time",
+        grounded().alias("grounded"),
+        F.col("origin_airport_iata").alias("origin"),
+        F.col("destination_airport_iata").alias("destination"),
+        (F.spark_partition_id() % _SALTS).alias("salt"),
+    )
+    flights = reports.dropDuplicates().drop("salt").groupBy("aircraft_id")
+    return flights.applyInPandasWithState(update, output, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _load(state: GroupState) -> tuple[list[Entry], int]:
+    timeline, now = state.get if state.exists else ([], 0)
+    return [Entry(*entry) for entry in timeline], now
+
+
+def _greatest(*codes: str | None) -> str | None:
+    return max((code for code in codes if code is not None), default=None)
+
+
+def _extended(timeline: list[Entry], reports: Iterable[pd.DataFrame]) -> list[Entry]:
+    entries = {entry.time: entry for entry in timeline}
+    for frame in reports:
+        for new in map(Entry, *(frame[name].tolist() for name in Entry._fields)):
+            old = entries.get(new.time, new)
+            airports = _greatest(old.origin, new.origin), _greatest(old.destination, new.destination)
+            entries[new.time] = Entry(new.time, old.grounded or new.grounded, *airports)
+    return [entries[time] for time in sorted(entries)]
+
+
+def _save(state: GroupState, timeline: list[Entry], settled: int) -> None:
+    unsettled_from = sum(entry.time <= settled for entry in timeline)
+    state.update(([tuple(entry) for entry in timeline[max(unsettled_from - 1, 0) :]], settled + SETTLE_S))
+
+
+def _emit_movements(key: tuple, reports: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    settled = state.getCurrentWatermarkMs() // 1000
+    timeline = _extended(_load(state)[0], reports)
+    changes = [(before, after) for before, after in pairwise(timeline) if before.grounded != after.grounded]
+
+    _save(state, timeline, settled)
+    wake_at = next((after.time for _, after in changes if after.time > settled), timeline[-1].time)
+    if wake_at > settled:
+        state.setTimeoutTimestamp(wake_at * 1000)
+
+    events = [
+        {
+            "aircraft_id": key[0],
+            "time": after.time,
+            "event": "landing" if after.grounded else "takeoff",
+            "previous_time": before.time,
+            "airport_iata": after.destination if after.grounded else after.origin,
+        }
+        for before, after in changes
+        if after.time <= settled
+    ]
+    if events:
+        yield pd.DataFrame(events)
+
+
+def detect_movements(polls: DataFrame, folder: str, run: Run) -> list[StreamingQuery]:
+    """Append a takeoff or landing for every change of a flight's ground state, once it is settled."""
+    return [run.append_to("movements", _per_flight(polls, _emit_movements, MOVEMENTS), folder)]
+
+
+def _silences(timeline: list[Entry], now: int) -> dict[int, int | None]:
+    """For each airborne entry that a hole follows, the time at which the hole ended, if it has."""
+    return {
+        entry.time: following and following.time
+        for entry, following in zip_longest(timeline, timeline[1:])
+        if not entry.grounded and (following.time if following else now) - entry.time > MAX_GAP_S
+    }
+
+
+def _revise_alerts(key: tuple, reports: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    settled = state.getCurrentWatermarkMs() // 1000
+    known, then = _load(state)
+    timeline = _extended(known, reports)
+    before, after = _silences(known, then), _silences(timeline, settled + SETTLE_S)
+
+    last = timeline[-1]
+    if last.grounded and last.time <= settled:
+        state.remove()
+    else:
+        _save(state, timeline, settled)
+        if not last.grounded and last.time not in after:
+            state.setTimeoutTimestamp(max((last.time + MAX_GAP_S - SETTLE_S) * 1000, 1))
+        elif last.time > settled:
+            state.setTimeoutTimestamp(last.time * 1000)
+
+    changed = sorted({time for time, _ in before.items() ^ after.items()})
+    if changed:
+        yield pd.DataFrame(
+            {
+                "aircraft_id": key[0],
+                "last_time": changed,
+                "regained_time": pd.array([after.get(time) for time in changed], dtype="Int64"),
+                "withdrawn": [time not in after for time in changed],
+            }
+        )
+
+
+def _latest_revision(changes: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("revision", "regained_time", "withdrawn")).alias("latest")
+    alerts = changes.groupBy("aircraft_id", "last_time").agg(latest)
+    return alerts.select("aircraft_id", "last_time", "latest.*").where(~F.col("withdrawn"))
+
+
+def _alerts(folder: str) -> UpsertTable:
+    return UpsertTable(folder, f"{_ALERT_CHANGES}, revision bigint", _latest_revision)
+
+
+def watch_lost_contact(polls: DataFrame, folder: str, run: Run) -> list[StreamingQuery]:
+    """Raise an alert as soon as other flights have reported for half an hour while an airborne one has not.
+
+    The alert is updated when the flight is heard again, and withdrawn if a late report fills the silence.
+    """
+    alerts = _alerts(folder)
+
+    def store(changes: DataFrame, batch: int) -> None:
+        alerts.upsert(changes.withColumn("revision", F.lit(batch).cast("long")), batch)
+
+    return [run.for_each_batch("contact", _per_flight(polls.where(trusted()), _revise_alerts, _ALERT_CHANGES), store)]
+
+
+def lost_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """The current alerts of `watch_lost_contact`."""
+    return _alerts(folder).read(spark).select("aircraft_id", "last_time", "regained_time")
