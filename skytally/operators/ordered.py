@@ -101,13 +101,12 @@ def distribution(rows: DataFrame, keys: Sequence[str], value: str, **tallies: Co
     """One row per group and distinct non-null `value`, for exact ranks and percentiles.
 
     ``equal`` rows have the value and ``up_to`` rows don't exceed it, out of the group's ``total``.
-    Each of `tallies` is a condition whose matches are counted over the whole group.
+    Each of `tallies` is a condition whose matches are counted among the ``up_to`` rows.
     """
     counted = (F.count_if(condition).alias(f"_{name}") for name, condition in tallies.items())
     counts = rows.where(present(value)).groupBy(*keys, value).agg(F.count("*").alias("equal"), *counted)
     sources = {name: f"_{name}" for name in tallies}
-    overall = {"total": "equal", **sources}
-    summed = running(counts, keys, value, magnitude_slice(value), {"up_to": "equal"}, overall)
+    summed = running(counts, keys, value, magnitude_slice(value), {"up_to": "equal", **sources}, {"total": "equal"})
     return summed.drop(*sources.values())
 
 

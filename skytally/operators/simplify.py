@@ -30,7 +30,7 @@ def simplify(points: DataFrame, tolerance_km: float, stretch_points: int = STRET
     Stretches of more than `stretch_points` are split by aggregations across the cluster. Once all are
     small, tasks finish them with NumPy, many stretches at a time.
     """
-    point = F.struct("time", "lat", "lon").alias("point")
+    point = F.struct("time", "lat", "lon", F.lit(0).cast("long").alias("dropped_before")).alias("point")
     # A stretch is named after the time of its first point, except that a track's first has no name.
     pending = materialize(points.select("aircraft_id", _stretch_from(F.lit(None)).alias("stretch"), point))
     ready = pending.limit(0)
@@ -74,7 +74,9 @@ def _split(points: DataFrame, tolerance_km: float) -> DataFrame:
         .otherwise(F.array(before))
     )
     kept = points.join(broadcast_if_small(materialize(cuts)), _STRETCH, "left").where(present(cut) | ~inner)
-    return kept.select("aircraft_id", F.explode(halves).alias("stretch"), "point")
+    dropped = F.when(cut.isNull() & (time == last["time"]), F.col("points") - 2).otherwise(0)
+    counted = point.withField("dropped_before", dropped).alias("point")
+    return kept.select("aircraft_id", F.explode(halves).alias("stretch"), counted)
 
 
 def _finish(batches: Iterator[pa.RecordBatch], tolerance_km: float) -> Iterator[pa.RecordBatch]:
@@ -83,10 +85,10 @@ def _finish(batches: Iterator[pa.RecordBatch], tolerance_km: float) -> Iterator[
         owner = np.repeat(np.arange(len(lengths)), lengths)
         ends = np.cumsum(lengths) - 1
         starts = ends - lengths + 1
-        time, lat, lon = (column.to_numpy() for column in batch["points"].flatten().flatten())
+        time, lat, lon, dropped_earlier = (column.to_numpy() for column in batch["points"].flatten().flatten())
 
         kept = np.flatnonzero(_keep(time, lat, lon, starts, ends, tolerance_km))
-        dropped = np.diff(kept, prepend=-1) - 1
+        dropped = np.diff(kept, prepend=-1) - 1 + dropped_earlier[kept]
         # A point that two stretches share is reported by the one that it ends.
         own = ~np.isin(kept, starts[batch["continues"].to_numpy(zero_copy_only=False)])
         kept, dropped = kept[own], dropped[own]

@@ -51,7 +51,7 @@ def track(where: str = "true") -> str:
 def with_object(rows: str, text: str) -> str:
     """`rows` with ``j``: the column `text` as strict JSON if it is one object, single quotes allowed."""
     tokens = rf"""regexp_extract_all({text}, $$"(?:[^"\\]|\\.)*"|'(?:[^'\\]|\\.)*'|[^"']+|["']$$)"""
-    unescaped = r"""replace(replace(replace(t[2:-2], '\\', '\'), '\''', ''''), '\"', '"')"""
+    unescaped = r"""replace(replace(replace(t[2:-2], '\\', '\' || 'u005c'), '\''', ''''), '\"', '"')"""
     requoted = rf"""if(len(t) > 1 AND t[1] IN ('''', '"'), '"' || replace({unescaped}, '"', '\"') || '"', t)"""
     return f"""(
         SELECT * EXCLUDE (requoted),

@@ -8,7 +8,7 @@ from skytally.sources.datasets import read_history, read_tables
 from skytally.workspace import scratch_folder
 
 
-def leading_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_n_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each airline's three leading destinations per day."""
     return traffic.leading_destinations(read_history(spark, data_dir))
 

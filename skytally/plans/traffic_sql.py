@@ -11,7 +11,7 @@ _MOVEMENTS = """(
         FROM flight_history WHERE aircraft_id IS NOT NULL AND time IS NOT NULL GROUP BY ALL)
     QUALIFY landing <> lag(landing) OVER (PARTITION BY aircraft_id ORDER BY time))"""
 
-LEADING_DESTINATIONS = """
+TOP_N_PER_GROUP = """
     SELECT *, rank() OVER (PARTITION BY day, airline_name ORDER BY flights DESC)::INT AS tied_rank,
            row_number() OVER (PARTITION BY day, airline_name ORDER BY flights DESC, airport_iata)::INT AS position
     FROM (
