@@ -12,7 +12,7 @@ from skytally.functions.parsing import json_fields
 from skytally.operators.enrich import join_airline
 from skytally.operators.envelopes import parse_envelopes
 from skytally.operators.flights import ROUTE
-from skytally.operators.joins import lookup
+from skytally.operators.lookup import lookup
 from skytally.operators.ordered import distribution, percentile, running, time_slice, with_neighbours
 from skytally.operators.records import records_to_positions
 from skytally.schemas import CORE_FIELDS, DOUBLE, TEXT

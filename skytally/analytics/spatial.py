@@ -11,7 +11,6 @@ from skytally.functions.geo import on_globe
 from skytally.operators.flights import filter_airborne
 from skytally.operators.graphs import connected_components
 from skytally.operators.listings import airport_sites
-from skytally.operators.ordered import time_slice
 from skytally.operators.proximity import close_pairs, nearest_site, nearest_site_within
 from skytally.operators.tracks import located, track_points
 from skytally.workspace import materialize
@@ -42,7 +41,9 @@ def infer_missing_airports(positions: DataFrame, airports: DataFrame, within_km:
 
     flights = positions.where(located()).groupBy("aircraft_id")
     ends = flights.agg(
-        unreported("origin", F.min(report)), unreported("destination", F.max(report)), F.min("on_ground").alias("parked")
+        unreported("origin", F.min(report)),
+        unreported("destination", F.max(report)),
+        F.min("on_ground").alias("parked"),
     )
     roles = ends.where(~F.col("parked")).unpivot("aircraft_id", ["origin", "destination"], "role", "end")
     standing = roles.where("end.on_ground").select("aircraft_id", "role", "end.lat", "end.lon")
@@ -73,8 +74,6 @@ def traffic_density_grid(positions: DataFrame) -> DataFrame:
         F.floor(F.col("current_lat") / finest).cast("int").alias("y"),
         F.floor(F.col("current_lon") / finest).cast("int").alias("x"),
     ).distinct()
-    # With a bounded slice of a flight in one task, its reports are counted at every zoom without a shuffle.
-    sliced = reports.withColumn("slice", time_slice()).repartition("aircraft_id", "slice")
     cells = [
         F.struct(
             F.lit(zoom).alias("zoom"),
@@ -83,8 +82,10 @@ def traffic_density_grid(positions: DataFrame) -> DataFrame:
         for zoom, size in enumerate(ZOOM_DEGREES)
     ]
     cell = ["day", "zoom", "cell_y", "cell_x"]
-    zoomed = sliced.select("day", "aircraft_id", "slice", "time", F.inline(F.array(*cells))).distinct()
-    return zoomed.groupBy(cell).agg(F.count("*").alias("reports"), F.count_distinct("aircraft_id").alias("flights"))
+    # With the distinct reports of one flight and day in one task, all zoom levels are counted without a shuffle.
+    zoomed = reports.repartition("day", "aircraft_id").select("day", "aircraft_id", "time", F.inline(F.array(*cells)))
+    visits = zoomed.distinct().groupBy(*cell, "aircraft_id").count()
+    return visits.groupBy(cell).agg(F.sum("count").alias("reports"), F.count("*").alias("flights"))
 
 
 def ground_site_clusters(positions: DataFrame, airports: DataFrame) -> DataFrame:

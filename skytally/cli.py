@@ -17,7 +17,7 @@ from skytally.sources.catalog import register_flight_table
 from skytally.sources.dumps import read_dump
 from skytally.sources.snapshots import read_snapshot_lines
 from skytally.sources.topic import FolderTopic, open_topic
-from skytally.streaming import boards, flight_state, ingest, proximity, ship, windows
+from skytally.streaming import boards, contact, ingest, movements, proximity, ship, windows
 from skytally.streaming.runs import Run, wait_for
 
 _ARGUMENTS = {
@@ -89,7 +89,8 @@ def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge_airports(spark: SparkSession, args: Namespace) -> None:
     """Merge newly fetched airport listings into their stored history."""
-    airport_history.merge_airport_listings(spark.read.schema(schemas.AIRPORT_FETCHES).parquet(args.fetches), args.output)
+    fetches = spark.read.schema(schemas.AIRPORT_FETCHES).parquet(args.fetches)
+    airport_history.merge_airport_listings(fetches, args.output)
 
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -128,8 +129,8 @@ def _follow_polls(spark: SparkSession, args: Namespace) -> None:
         "traffic": partial(windows.count_airline_traffic, ignored=f"{args.output.rstrip('/')}_ignored"),
         "inbound": lambda *job: windows.count_inbound_load(*job, read_dump(spark, args.dumps, "airports")),
         "sessions": windows.cut_sessions,
-        "movements": flight_state.detect_movements,
-        "contact": flight_state.watch_lost_contact,
+        "movements": movements.detect_movements,
+        "contact": contact.watch_lost_contact,
         "proximity": proximity.watch_proximity,
     }
     wait_for(jobs[args.job](read_dump(spark, args.dumps, "flights", streaming=True), args.output, _run(args)))

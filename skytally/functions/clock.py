@@ -21,22 +21,21 @@ def whole_seconds(time: ColumnOrName) -> Column:
     return F.when(as_column(time).between(*CALENDAR_RANGE_S), F.floor(time))
 
 
-def local_time(time: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
-    """What a clock in `zone` showed at `time`, as a timestamp without zone."""
-    utc = F.timestamp_add("SECOND", whole_seconds(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
+def local_seconds(time: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
+    """What a clock in `zone` showed at `time`, in seconds since it showed 1970-01-01 00:00."""
+    return F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(whole_seconds(time)), zone))
 
 
 def event_day(time: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
-    return local_time(time, zone).cast("date")
+    return F.date_from_unix_date(F.floor(local_seconds(time, zone) / DAY_S).cast("int"))
 
 
 def event_hour(time: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
-    return F.hour(local_time(time, zone)).cast("long")
+    return F.floor(F.pmod(local_seconds(time, zone), F.lit(DAY_S)) / HOUR_S)
 
 
 def event_minute(time: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
-    return F.minute(local_time(time, zone)).cast("long")
+    return F.floor(F.pmod(local_seconds(time, zone), F.lit(HOUR_S)) / 60)
 
 
 def quarter_hour(time: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
@@ -46,7 +45,8 @@ def quarter_hour(time: ColumnOrName, zone: str = DEFAULT_ZONE) -> Column:
 
 def snapshot_name(polled_at: ColumnOrName) -> Column:
     """A poll's UTC time as yyyy-MM-dd_HHmmss."""
-    return F.translate(local_time(F.unix_seconds(polled_at), "UTC").cast("string"), " :", "_")
+    utc = F.timestamp_add("SECOND", F.unix_seconds(polled_at), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.translate(utc.cast("string"), " :", "_")
 
 
 def snapshot_time(name: Column) -> Column:

@@ -16,7 +16,7 @@ def as_column(value: ColumnOrName) -> Column:
 
 def present(*values: ColumnOrName) -> Column:
     """True where none of the values is null."""
-    return reduce(and_, (as_column(value).isNotNull() for value in values))
+    return reduce(and_, map(F.isnotnull, values))
 
 
 def floor_to(value: ColumnOrName, step: int) -> Column:

@@ -17,9 +17,9 @@ def haversine_km(
     `legacy` takes the degrees for radians. That is wrong, and only serves to audit older reports.
     """
     angle = as_column if legacy else F.radians
-    north1, east1, north2, east2 = map(angle, (lat1, lon1, lat2, lon2))
-    along_meridian = F.pow(F.sin((north2 - north1) / 2), 2)
-    along_parallel = F.cos(north1) * F.cos(north2) * F.pow(F.sin((east2 - east1) / 2), 2)
+    northward, eastward = as_column(lat2) - as_column(lat1), as_column(lon2) - as_column(lon1)
+    along_meridian = F.pow(F.sin(angle(northward) / 2), 2)
+    along_parallel = F.cos(angle(lat1)) * F.cos(angle(lat2)) * F.pow(F.sin(angle(eastward) / 2), 2)
     # least and greatest skip nulls, hence the explicit check below.
     clamped = F.least(F.greatest(along_meridian + along_parallel, F.lit(0.0)), F.lit(1.0))
     return F.when(present(lat1, lon1, lat2, lon2), F.asin(F.sqrt(clamped)) * (2 * EARTH_RADIUS_KM))

@@ -1,11 +1,14 @@
 """Reading JSON and numbers so that bad input gives nulls, never errors, with or without ANSI mode."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructField, StructType
 
 from skytally.functions.columns import bind
 
+_INTEGER = r"\A[+-]?+\d++\z"
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
 _END_FIELD = "_end_of_text"
 
@@ -14,17 +17,15 @@ _REST_OF_DOUBLE_QUOTED = r'(?:[^"\\]++|\\.)*+"'
 _REST_OF_SINGLE_QUOTED = r"(?:[^'\\]++|\\.)*+'"
 
 
-def number(text: Column) -> Column:
-    """Decimal text as a finite double, otherwise null."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) < float("inf")), value)
+def number(text: Column, below: float = math.inf) -> Column:
+    """Decimal text as a double; null for other text and for sizes that are not `below` the limit."""
+    parsed = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return bind(parsed, lambda value: F.when(F.abs(value) < below, value))
 
 
 def whole_number(text: Column, kind: DataType) -> Column:
     """Decimal text truncated toward zero; null if it is no number or does not fit `kind`."""
-    value = text.try_cast("double")
-    truncated = F.when(F.abs(value) < 2.0**63, value.try_cast(kind))
-    return F.when(text.rlike(_DECIMAL), F.coalesce(text.try_cast(kind), truncated))
+    return F.when(text.rlike(_INTEGER), text.try_cast(kind)).otherwise(number(text, 2.0**63).try_cast(kind))
 
 
 def on_ground_flag(text: Column) -> Column:

@@ -20,7 +20,7 @@ def _newest_edition(spark: SparkSession, folder: str) -> int | None:
 
 def read_airport_history(spark: SparkSession, folder: str) -> DataFrame:
     edition = _newest_edition(spark, folder)
-    return folders.read_partitions(spark, folder, VERSIONS, _EDITION, [] if edition is None else [edition])
+    return folders.read_partitions(spark, folder, VERSIONS, [] if edition is None else [f"{_EDITION}={edition}"])
 
 
 @scratch_scope()

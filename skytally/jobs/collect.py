@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from skytally.functions.clock import snapshot_name
 from skytally.operators.enrich import enrich_flights
-from skytally.operators.joins import broadcast_if_small
+from skytally.sizing import broadcast_if_small
 from skytally.sources.dumps import read_dump
 from skytally.sources.snapshots import write_snapshots, written_snapshots
 from skytally.workspace import materialize, scratch_scope

@@ -4,7 +4,9 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,8 +100,15 @@ def publish_daily_answers(
     if airborne_only:
         positions = filter_airborne(positions)
     lookups = read_tables(spark, listings, "countries", "airlines", "aircraft_models")
-    for name, rows in daily_answers(positions, *lookups).items():
-        write_result(rows, results, name)
+    answers = daily_answers(positions, *lookups)
+
+    @inheritable_thread_target(spark)
+    def write(name: str) -> None:
+        write_result(answers[name], results, name)
+
+    # Most answers are too small to fill a cluster, so they are written side by side.
+    with ThreadPool(len(answers)) as pool:
+        pool.map(write, answers)
 
 
 def read_answer(spark: SparkSession, results: str, name: str) -> DataFrame:

@@ -5,13 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.analytics import estimates, traffic
+from skytally.sizing import clustered
 from skytally.sources import folders
 
 CUBE = "rolled_up int, day date, continent string, airline_name string, positions bigint, flights bigint"
 
 
 def _store(rows: DataFrame, folder: str, partitions: Sequence[str]) -> None:
-    folders.replacing_partitions(folders.clustered(rows, partitions), partitions).parquet(folder)
+    folders.replacing_partitions(clustered(rows, partitions), partitions).parquet(folder)
 
 
 def store_traffic_cube(positions: DataFrame, countries: DataFrame, folder: str) -> None:

@@ -23,7 +23,8 @@ def departure_profiles(positions: DataFrame) -> DataFrame:
     flights = outbound.groupBy(F.col("origin_airport_iata").alias("airport_iata"), "aircraft_id")
     departures = flights.agg(F.pmod(F.floor(solar_time / HOUR_S), F.lit(len(HOURS))).alias("hour"))
     shares = (F.count_if(F.col("hour") == hour) / F.count("*") for hour in HOURS)
-    profiles = departures.groupBy("airport_iata").agg(F.count("*").alias("departures"), F.array(*shares).alias("profile"))
+    airports = departures.groupBy("airport_iata")
+    profiles = airports.agg(F.count("*").alias("departures"), F.array(*shares).alias("profile"))
     return profiles.where(F.col("departures") >= MIN_DEPARTURES)
 
 
@@ -44,4 +45,5 @@ def cluster_airport_profiles(positions: DataFrame, groups: int = 4) -> DataFrame
     assigned = _assign(materialize(departure_profiles(positions)), groups)
     means = assigned.groupBy("cluster").agg(F.array(*(F.avg(F.col("profile")[hour]) for hour in HOURS)).alias("mean"))
     squares = sum(F.pow(F.col("profile")[hour] - F.col("mean")[hour], 2) for hour in HOURS)
-    return assigned.join(means, "cluster").select("airport_iata", "departures", "cluster", F.sqrt(squares).alias("distance"))
+    measured = assigned.join(means, "cluster").withColumn("distance", F.sqrt(squares))
+    return measured.select("airport_iata", "departures", "cluster", "distance")

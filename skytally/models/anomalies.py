@@ -87,7 +87,8 @@ def score_flights(flights: DataFrame) -> DataFrame:
         spread = F.greatest((high - low) / _QUARTILE_SPREAD, F.lit(aspect.min_spread))
         deviation = (F.abs(F.col(aspect.measure) - middle) / spread).alias(f"{name}_score")
         scored = scored.join(normal, list(aspect.peers), "left").select(*scored.columns, deviation)
-    worst = F.greatest(*(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in ASPECTS))
+    reasons = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in ASPECTS)
+    worst = F.greatest(*reasons)
     return scored.withColumns({"score": worst["score"], "reason": worst["reason"]})
 
 

@@ -11,7 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import present
-from skytally.functions.geo import EARTH_RADIUS_KM, ROUTE_COORDINATES, bearing_degrees, cartesian_km, haversine_km, route_km
+from skytally.functions.geo import (
+    EARTH_RADIUS_KM,
+    ROUTE_COORDINATES,
+    bearing_degrees,
+    cartesian_km,
+    haversine_km,
+    route_km,
+)
 from skytally.operators.flights import ROUTE, filter_airborne
 from skytally.operators.tracks import plausible_points
 from skytally.workspace import materialize
@@ -27,7 +34,8 @@ MIN_ROUTE_KM = 50
 def points_along_routes(positions: DataFrame) -> DataFrame:
     """Airborne points between their flight's airports, with their ``progress`` (0 to 1) and ``offset_km``."""
     columns = ["time", "origin_airport_iata", "destination_airport_iata", *ROUTE_COORDINATES]
-    newest = positions.where(present("aircraft_id", *columns)).groupBy("aircraft_id").agg(F.max(F.struct(*columns)).alias("row"))
+    routed = positions.where(present("aircraft_id", *columns))
+    newest = routed.groupBy("aircraft_id").agg(F.max(F.struct(*columns)).alias("row"))
     routes = newest.select("aircraft_id", "row.*").drop("time").toDF("aircraft_id", *ROUTE, *ROUTE_COORDINATES)
     measured = routes.withColumns({"route_km": route_km(), "course": bearing_degrees(*ROUTE_COORDINATES)})
 
@@ -57,24 +65,25 @@ def assign_corridors(points: DataFrame) -> DataFrame:
     swell = F.sin(F.col("progress") * math.pi)
     offset_km = F.try_divide(F.sum(F.col("offset_km") * swell), F.sum(swell * swell))
     bow = F.least(F.greatest(offset_km / F.max("route_km"), F.lit(-1.0)), F.lit(1.0))
-    flights = materialize(
-        points.groupBy("aircraft_id", *ROUTE).agg(offset_km.alias("offset_km"), F.round(bow * BINS_PER_ROUTE_LENGTH).alias("bin"))
-    )
+    tracks = points.groupBy("aircraft_id", *ROUTE)
+    flights = materialize(tracks.agg(offset_km.alias("offset_km"), F.rint(bow * BINS_PER_ROUTE_LENGTH).alias("bin")))
+    return flights.join(_corridors_of_bins(flights.groupBy(*ROUTE, "bin").count()), [*ROUTE, "bin"]).drop("bin")
+
 
+def _corridors_of_bins(histogram: DataFrame) -> DataFrame:
+    """Number each route's runs of dense bins. A sparse bin between two of them joins the nearer one."""
     route, here = Window.partitionBy(*ROUTE), F.col("bin")
     leftward = route.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     rightward = route.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
     dense = F.when(F.col("count") >= DENSE_SHARE * F.max("count").over(route), here)
-    bins = flights.groupBy(*ROUTE, "bin").count().withColumn("dense", dense)
+    bins = histogram.withColumn("dense", dense)
     bins = bins.withColumns({"left": F.max("dense").over(leftward), "right": F.min("dense").over(rightward)})
 
-    # A sparse bin between two corridors joins the nearer one.
     left, right = F.col("left"), F.col("right")
     parted = F.coalesce(right - left > MAX_BIN_GAP, left.isNull())
     begun = F.count_if(parted & present("dense")).over(leftward)
     joins_next = parted & F.coalesce(right - here < here - left, F.lit(True))
-    numbered = bins.select(*ROUTE, "bin", (begun + joins_next.cast("int")).cast("int").alias("corridor"))
-    return flights.join(numbered, [*ROUTE, "bin"]).drop("bin")
+    return bins.select(*ROUTE, "bin", (begun + joins_next.cast("int")).cast("int").alias("corridor"))
 
 
 def route_corridors(positions: DataFrame, waypoints: int = 10) -> DataFrame:

@@ -11,7 +11,7 @@ from skytally.functions.geo import bearing_degrees, haversine_km, on_globe, wrap
 from skytally.functions.markers import folded_code
 from skytally.models.training import on_last_day
 from skytally.operators.flights import newest_route
-from skytally.operators.joins import broadcast_if_small
+from skytally.sizing import broadcast_if_small
 from skytally.workspace import materialize
 
 OBSERVED_S = 1800
@@ -36,9 +36,8 @@ def flight_beginnings(positions: DataFrame, flights: DataFrame) -> DataFrame:
         F.isnull("airborne_at") | (F.col("time") <= F.col("airborne_at") + OBSERVED_S)
     )
     under_way = on_globe(*here) & (haversine_km(*origin, *here) >= MIN_COURSE_KM)
-    sighting = F.max(
-        F.when(under_way, F.struct("time", bearing_degrees(*origin, *here).alias("course"), F.array(*origin).alias("origin")))
-    )
+    course = bearing_degrees(*origin, *here).alias("course")
+    sighting = F.max(F.when(under_way, F.struct("time", course, F.array(*origin).alias("origin"))))
     seen = early.groupBy("aircraft_id").agg(
         F.max(folded_code("airline_icao")).alias("airline"),
         sighting["origin"].alias("origin"),
@@ -57,12 +56,33 @@ def _contexts() -> Column:
     return F.explode(F.array_compact(F.array(*keys))).alias("context")
 
 
-def _off_course_bin(site: Column) -> Column:
-    """How far a flight's course is from the direction in which `site`, a [lat, lon] pair, lies."""
-    direction = bearing_degrees(F.col("origin")[0], F.col("origin")[1], site[0], site[1])
+def _off_course_bin() -> Column:
+    """How far a flight's course is from the direction in which ``site``, a [lat, lon] pair, lies."""
+    origin, site = F.col("origin"), F.col("site")
+    direction = bearing_degrees(origin[0], origin[1], site[0], site[1])
     return F.floor(F.abs(wrap_degrees(F.col("course") - direction)) / DEGREES_PER_BIN).cast("int")
 
 
+def _priors(flights: DataFrame) -> DataFrame:
+    """(context, candidate, prior): the share of each context's flights that went to each airport."""
+    # Aircraft fly back, so a flight also speaks for the opposite direction, at an unknown hour.
+    outbound = flights.selectExpr("destination_iata AS candidate", *_CLUES)
+    inbound = flights.selectExpr("origin_iata AS candidate", "destination_iata AS origin_iata", "airline")
+    both = outbound.unionByName(inbound, allowMissingColumns=True)
+    counts = both.select(_contexts(), "candidate").groupBy("context", "candidate").count()
+    # Witten-Bell smoothing: a context whose flights scatter over many airports is trusted less.
+    totals = counts.groupBy("context").agg((F.sum("count") + F.count("*")).alias("total"))
+    return counts.join(totals, "context").selectExpr("context", "candidate", "count / total AS prior")
+
+
+def _course_odds(flights: DataFrame) -> list[float]:
+    """For each `_off_course_bin`, how much likelier the true destination is to lie there than by chance."""
+    bins = flights.select(_off_course_bin().alias("bin")).where(present("bin"))
+    histogram = dict(bins.groupBy("bin").count().collect())
+    by_chance = sum(histogram.values()) / _BINS
+    return [(histogram.get(number, 0) + 0.1) / (by_chance + 0.1) for number in range(_BINS)]
+
+
 @dataclass(frozen=True)
 class DestinationModel:
     """Naive Bayes: how often similar flights went to an airport, times how well the course fits it."""
@@ -74,31 +94,25 @@ class DestinationModel:
     @classmethod
     def fit(cls, flights: DataFrame) -> "DestinationModel":
         """Learn from `flight_beginnings` that have a ``destination_iata`` and its [lat, lon] ``site``."""
-        airports = materialize(flights.groupBy("destination_iata").agg(F.max("site").alias("site"), F.count("*").alias("arrivals")))
-        # Aircraft fly back, so a flight also speaks for the opposite direction, at an unknown hour.
-        outbound = flights.select("destination_iata", *_CLUES)
-        inbound = flights.selectExpr("origin_iata", "destination_iata", "airline", "null")
-        counts = outbound.union(inbound).select(_contexts(), "destination_iata").groupBy("context", "destination_iata").count()
-        # Witten-Bell smoothing: a context whose flights scatter over many airports is trusted less.
-        totals = counts.groupBy("context").agg((F.sum("count") + F.count("*")).alias("total"))
-        priors = counts.join(totals, "context").join(airports, "destination_iata").select(
-            "context", F.col("destination_iata").alias("candidate"), "site", (F.col("count") / F.col("total")).alias("prior")
-        )
-
-        bins = flights.select(_off_course_bin(F.col("site")).alias("bin")).where(present("bin"))
-        histogram = dict(bins.groupBy("bin").count().collect())
-        by_chance = sum(histogram.values()) / _BINS
-        odds = [(histogram.get(number, 0) + 0.1) / (by_chance + 0.1) for number in range(_BINS)]
-
-        busiest = airports.orderBy(F.desc("arrivals"), "destination_iata").first()
-        return cls(materialize(priors), odds, busiest and busiest["destination_iata"])
+        site = F.array(*(F.percentile_approx(F.col("site")[axis], 0.5, 100) for axis in (0, 1)))
+        arrivals = flights.groupBy(F.col("destination_iata").alias("candidate"))
+        airports = materialize(arrivals.agg(site.alias("site"), F.count("*").alias("arrivals")))
+        busiest = airports.orderBy(F.desc("arrivals"), "candidate").first()
+        priors = materialize(_priors(flights).join(airports.drop("arrivals"), "candidate"))
+        return cls(priors, _course_odds(flights), busiest and busiest["candidate"])
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """(aircraft_id, predicted_iata) for `flight_beginnings`. Without any clue it is the commonest airport."""
-        options = flights.select("aircraft_id", "origin", "course", _contexts()).join(broadcast_if_small(self.priors), "context")
-        fit = F.coalesce(F.get(F.lit(self.course_odds), _off_course_bin(F.col("site"))), F.lit(1.0))
-        scores = options.groupBy("aircraft_id", "candidate").agg(F.round(F.sum(F.col("prior") * fit), 12).alias("score"))
-        best = scores.groupBy("aircraft_id").agg(F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("best"))
+        # Partitioned by flight beforehand, the many candidates of a flight are scored without a shuffle.
+        clues = flights.repartition("aircraft_id").select("aircraft_id", "origin", "course", _contexts())
+        odds = F.coalesce(F.get(F.lit(self.course_odds), _off_course_bin()), F.lit(1.0))
+        best = (
+            clues.join(broadcast_if_small(self.priors), "context")
+            .groupBy("aircraft_id", "candidate")
+            .agg(F.sum(F.col("prior") * odds).cast("float").alias("score"))
+            .groupBy("aircraft_id")
+            .agg(F.min_by("candidate", F.struct(-F.col("score"), "candidate")).alias("best"))
+        )
         guess = F.coalesce("best", F.lit(self.commonest)).alias("predicted_iata")
         return flights.join(best, "aircraft_id", "left").select("aircraft_id", guess)
 

@@ -22,8 +22,8 @@ _FEATURES = ("same_hour", "nearby_hours", "all_day")
 def hourly_flights(positions: DataFrame) -> DataFrame:
     """(airport_iata, hour_start, flights) for the hours in which flights from an airport were seen."""
     outbound = filter_timed(positions).where(present("origin_airport_iata"))
-    hours = outbound.groupBy(F.col("origin_airport_iata").alias("airport_iata"), floor_to("time", HOUR_S).alias("hour_start"))
-    return hours.agg(F.count_distinct("aircraft_id").alias("flights"))
+    keys = F.col("origin_airport_iata").alias("airport_iata"), floor_to("time", HOUR_S).alias("hour_start")
+    return outbound.groupBy(*keys).agg(F.count_distinct("aircraft_id").alias("flights"))
 
 
 def _daily_rhythm(hourly: DataFrame, start: int) -> DataFrame:

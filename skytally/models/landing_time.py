@@ -27,11 +27,12 @@ def landing_examples(positions: DataFrame) -> DataFrame:
     """One row per airborne report that a landing follows: ``km`` to go, ``knots``, and the ``actual_s`` left."""
     destination = ("destination_airport_lat", "destination_airport_lon")
     usable = F.col("on_ground") | (present(*destination) & on_globe("current_lat", "current_lon"))
+    km_to_go = haversine_km("current_lat", "current_lon", *destination)
     reports = materialize(
         filter_timed(positions)
         .where(usable)
         .groupBy("aircraft_id", "time", "on_ground")
-        .agg(F.min(haversine_km("current_lat", "current_lon", *destination)).alias("km"), F.max("ground_speed").alias("knots"))
+        .agg(F.min(km_to_go).alias("km"), F.max("ground_speed").alias("knots"))
     )
     # Going backwards in time, airborne first within a second, the least ground time so far is the next landing.
     backwards = reports.withColumns(

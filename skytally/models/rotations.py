@@ -24,11 +24,9 @@ MAX_TURNAROUND_S = DAY_S
 def match_turnarounds(flights: DataFrame) -> DataFrame:
     """(aircraft_id, previous_id, turnaround_s) for a `timetable` with ``airline`` and ``model``; one to one."""
     stack = ["airport", "airline", "model"]
+    ready, leaving = f"destination_iata, arrives + {MIN_TURNAROUND_S}, 1", "origin_iata, departs, -1"
     events = flights.where(present("airline", "model")).selectExpr(
-        "airline",
-        "model",
-        "aircraft_id",
-        f"stack(2, destination_iata, arrives + {MIN_TURNAROUND_S}, 1, origin_iata, departs, -1) AS (airport, time, change)",
+        "airline", "model", "aircraft_id", f"stack(2, {ready}, {leaving}) AS (airport, time, change)"
     )
     leaves = F.col("change") < 0
     ordered = events.select(*stack, "change", F.struct("time", leaves.alias("leaves"), "aircraft_id").alias("event"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.markers import NO_CODE, NOT_FOUND, folded_code
-from skytally.operators.joins import lookup
 from skytally.operators.listings import current_airlines, current_airports, current_entries
+from skytally.operators.lookup import lookup
 from skytally.schemas import ROLES, SNAPSHOT_RECORD
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import present
-from skytally.operators.joins import broadcast_if_small
+from skytally.sizing import broadcast_if_small
 from skytally.workspace import materialize
 
 STEPS_PER_WRITE = 5

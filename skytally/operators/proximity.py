@@ -3,14 +3,14 @@
 Points have ``lat`` and ``lon``; sites have ``site``, ``site_lat`` and ``site_lon``.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import present
-from skytally.functions.geo import cartesian_km, haversine_km
-from skytally.operators.joins import broadcast_if_small
+from skytally.functions.geo import EARTH_RADIUS_KM, cartesian_km, haversine_km
+from skytally.sizing import broadcast_if_small
 from skytally.workspace import materialize
 
 # Added to every bound, so that rounding never excludes a true match.
@@ -68,16 +68,32 @@ def close_pairs(left: DataFrame, right: DataFrame, km: float, seconds: int, crow
     return measured.where(F.col("distance_km") <= km)
 
 
+def _in_space(rows: DataFrame, prefix: str = "") -> DataFrame:
+    coordinates = cartesian_km(f"{prefix}lat", f"{prefix}lon")
+    return rows.withColumns({f"{prefix}{axis}": value for axis, value in zip("xyz", coordinates)})
+
+
+def _chord_km(one: str, other: str) -> Column:
+    """The straight distance between two points `_in_space`, given the prefixes of their columns."""
+    return F.expr(f"sqrt({' + '.join(f'pow({one}{axis} - {other}{axis}, 2)' for axis in 'xyz')})")
+
+
+def _lead_over_favourite() -> Column:
+    """How far the point is on the site's side of the plane midway to the favourite, times their distance."""
+    return F.expr(" + ".join(f"{axis} * (site_{axis} - favourite_{axis})" for axis in "xyz"))
+
+
 def _closest(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    distance = haversine_km("lat", "lon", "site_lat", "site_lon").alias("distance_km")
-    best = F.min(F.when(present("site"), F.struct(distance, "site")))
-    return candidates.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.site", "best.distance_km")
+    """Chords need no trigonometry. They are compared in whole micrometres, so that rounding breaks no tie."""
+    best = F.min(F.struct(F.rint(_chord_km("", "site_") * 1e9), "site", "site_lat", "site_lon", "lat", "lon"))
+    winners = candidates.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")
+    return winners.select(*keys, "site", haversine_km("lat", "lon", "site_lat", "site_lon").alias("distance_km"))
 
 
 def nearest_site_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km: float) -> DataFrame:
     """(`keys`, site, distance_km) for the points, one per `keys`, that have a site within `km`."""
-    reach = _copy_to_cells_in_reach(sites, _axes("site_lat", "site_lon", km))
-    candidates = points.withColumn("cell", _home_cell(_axes("lat", "lon", km))).join(reach, "cell")
+    reach = _copy_to_cells_in_reach(_in_space(sites, "site_"), _axes("site_lat", "site_lon", km))
+    candidates = _in_space(points).withColumn("cell", _home_cell(_axes("lat", "lon", km))).join(reach, "cell")
     return _closest(candidates, keys).where(F.col("distance_km") <= km)
 
 
@@ -87,7 +103,7 @@ def nearest_site(points: DataFrame, keys: Sequence[str], sites: DataFrame) -> Da
     Each point is compared only with the few sites that can be nearest somewhere in its grid cell.
     Equal distances go to the smallest site.
     """
-    index, rows, columns = sites.withColumns({"row": F.lit(0), "column": F.lit(0)}), 1, 1
+    index, rows, columns = _in_space(sites, "site_").withColumns({"row": F.lit(0), "column": F.lit(0)}), 1, 1
     for down, across in INDEX_SPLITS:
         rows, columns = rows * down, columns * across
         index = _possibly_nearest(_subdivide(_subdivide(index, "row", down), "column", across), rows, columns)
@@ -95,8 +111,8 @@ def nearest_site(points: DataFrame, keys: Sequence[str], sites: DataFrame) -> Da
         "row": F.least(F.floor((F.col("lat") + 90) * rows / 180), F.lit(rows - 1)).cast("int"),
         "column": F.least(F.floor((F.col("lon") + 180) * columns / 360), F.lit(columns - 1)).cast("int"),
     }
-    candidates = points.withColumns(cell).join(broadcast_if_small(materialize(index)), list(cell), "left")
-    return _closest(candidates, keys)
+    candidates = _in_space(points).withColumns(cell).join(broadcast_if_small(materialize(index)), list(cell), "left")
+    return _closest(candidates.where(F.isnull("site") | (_lead_over_favourite() >= -MARGIN_KM)), keys)
 
 
 def _subdivide(index: DataFrame, axis: str, parts: int) -> DataFrame:
@@ -105,10 +121,14 @@ def _subdivide(index: DataFrame, axis: str, parts: int) -> DataFrame:
 
 
 def _possibly_nearest(index: DataFrame, rows: int, columns: int) -> DataFrame:
-    """Keep the sites that are at most a cell's diameter farther from its centre than the closest one."""
+    """A cell's favourite is the site closest to its centre. Keep the sites that can match it somewhere in the cell."""
     height, width = 180 / rows, 360 / columns
-    lat, lon = (F.col("row") + 0.5) * height - 90, (F.col("column") + 0.5) * width - 180
-    corners = (haversine_km(lat, lon, lat + side * height / 2, lon + width / 2) for side in (-1, 1))
-    measured = index.withColumn("_km", haversine_km(lat, lon, "site_lat", "site_lon"))
-    excess = measured.withColumn("_km", F.col("_km") - F.min("_km").over(Window.partitionBy("row", "column")))
-    return excess.where(F.col("_km") <= 2 * F.greatest(*corners) + MARGIN_KM).drop("_km")
+    centre = {"lat": (F.col("row") + 0.5) * height - 90, "lon": (F.col("column") + 0.5) * width - 180}
+    cell = Window.partitionBy("row", "column")
+    closest = F.min(F.struct(_chord_km("", "site_"), "site_x", "site_y", "site_z")).over(cell)
+    compared = _in_space(index.withColumns(centre)).withColumn("closest", closest)
+    favourite = {f"favourite_{axis}": F.col(f"closest.site_{axis}") for axis in "xyz"}
+    # No point of a cell is farther from its centre than half its diagonal would be at the equator.
+    radius_km = math.radians(math.hypot(height, width) / 2) * EARTH_RADIUS_KM
+    in_reach = _lead_over_favourite() + _chord_km("site_", "favourite_") * radius_km >= -MARGIN_KM
+    return compared.withColumns(favourite).where(in_reach).drop("closest", *centre, *"xyz")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.columns import present
 from skytally.functions.geo import EARTH_RADIUS_KM, haversine_km, wrap_degrees
-from skytally.operators.joins import broadcast_if_small
+from skytally.sizing import broadcast_if_small
 from skytally.workspace import materialize
 
 # The most points of one stretch that a task may hold.
@@ -130,7 +130,6 @@ def _keep(
 
 
 def _haversine_km(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray) -> np.ndarray:
-    north1, east1, north2, east2 = map(np.radians, (lat1, lon1, lat2, lon2))
-    along_meridian = np.sin((north2 - north1) / 2) ** 2
-    along_parallel = np.cos(north1) * np.cos(north2) * np.sin((east2 - east1) / 2) ** 2
+    along_meridian = np.sin(np.radians(lat2 - lat1) / 2) ** 2
+    along_parallel = np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
     return np.arcsin(np.sqrt(np.clip(along_meridian + along_parallel, 0, 1))) * (2 * EARTH_RADIUS_KM)

@@ -1,6 +1,6 @@
 """A flight's reports in time order: track points, the legs between them, takeoffs and landings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR_S
@@ -64,16 +64,23 @@ def plausible_points(positions: DataFrame) -> DataFrame:
     return with_leg_speeds(positions).where(confirmed).drop("speed_in_kmh", "speed_out_kmh")
 
 
-def movements(positions: DataFrame) -> DataFrame:
-    """Takeoffs and landings as (aircraft_id, time, landing, airport_iata); the airport may be null.
+def ground_states(seconds: GroupedData) -> DataFrame:
+    """Reduce rows grouped by flight and second to ``on_ground``, true if any row says so, and ``airport_iata``.
 
-    A flight is on the ground at a time if any of its reports says so. A movement is a change of that.
+    That is the airport of a change into this state: the destination on the ground, the origin in the air.
     """
-    landing = F.max("on_ground")
-    airport = F.when(landing, F.max("destination_airport_iata")).otherwise(F.max("origin_airport_iata"))
-    states = (
-        positions.where(present("aircraft_id", "time"))
-        .groupBy("aircraft_id", F.col("time").cast("long").alias("time"))
-        .agg(landing.alias("landing"), airport.alias("airport_iata"))
-    )
-    return in_time_order(states).where(F.col("landing") != F.col("previous.landing")).drop("previous")
+    on_ground = F.max("on_ground")
+    airport = F.when(on_ground, F.max("destination_airport_iata")).otherwise(F.max("origin_airport_iata"))
+    return seconds.agg(on_ground.alias("on_ground"), airport.alias("airport_iata"))
+
+
+def state_changes(states: DataFrame) -> DataFrame:
+    """The `ground_states` that differ from the flight's ``previous`` one."""
+    return in_time_order(states).where(F.col("on_ground") != F.col("previous.on_ground"))
+
+
+def movements(positions: DataFrame) -> DataFrame:
+    """Takeoffs and landings as (aircraft_id, time, landing, airport_iata); the airport may be null."""
+    timed = positions.where(present("aircraft_id", "time"))
+    states = ground_states(timed.groupBy("aircraft_id", F.col("time").cast("long").alias("time")))
+    return state_changes(states).drop("previous").withColumnRenamed("on_ground", "landing")

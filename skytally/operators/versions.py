@@ -1,12 +1,12 @@
 """Airports over time. In `fetches`, each distinct ``fetched_at`` is one complete airport listing."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import present
-from skytally.operators.joins import lookup
 from skytally.operators.listings import current_airports
-from skytally.operators.ordered import join_as_of, running, time_slice, with_neighbours
+from skytally.operators.lookup import lookup
+from skytally.operators.ordered import join_as_of, time_slice, with_neighbours
 from skytally.workspace import materialize
 
 DETAILS = ("name", "icao", "lat", "lon", "country", "alt")
@@ -22,23 +22,18 @@ def merge_listings(versions: DataFrame, fetches: DataFrame) -> DataFrame:
     A version lasts while consecutive listings hold a code with the same details. Any number of
     listings is merged in one pass, with the same result as merging them one by one.
     """
-    changes = materialize(_changes(versions.where(F.isnull("valid_to")), fetches))
-    by_time = time_slice(F.unix_seconds("at"))
-
-    first_changes = changes.groupBy("iata").agg(F.min("at").alias("at"))
-    old = versions.join(first_changes, "iata", "left").withColumn("valid_to", F.coalesce("valid_to", "at"))
-
-    opened = with_neighbours(changes, ["iata"], "at", by_time, following=True).where(present("details"))
-    numbered = running(opened.withColumn("one", F.lit(1)), ["iata"], "at", by_time, {"number": "one"})
-    counts = versions.groupBy("iata").agg(F.max("version").alias("before"))
-    new = numbered.join(counts, "iata", "left").select(
-        "iata",
-        (F.coalesce("before", F.lit(0)) + F.col("number")).cast("int").alias("version"),
-        "details.*",
-        F.col("at").alias("valid_from"),
-        F.col("next.at").alias("valid_to"),
+    changes = _changes(versions.where(F.isnull("valid_to")), fetches)
+    starts = changes.select("iata", "details.*", F.col("at").alias("valid_from"), present("details").alias("listed"))
+    # A code has at most one row per listing here, and only where something changed.
+    timeline = versions.withColumn("listed", F.lit(True)).unionByName(starts, allowMissingColumns=True)
+    in_order = Window.partitionBy("iata").orderBy("valid_from")
+    numbered = timeline.withColumns(
+        {
+            "version": F.count_if("listed").over(in_order).cast("int"),
+            "valid_to": F.coalesce("valid_to", F.lead("valid_from").over(in_order)),
+        }
     )
-    return new.unionByName(old.drop("at"))
+    return numbered.where("listed").drop("listed")
 
 
 def _changes(open_versions: DataFrame, fetches: DataFrame) -> DataFrame:

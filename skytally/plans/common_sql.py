@@ -4,8 +4,8 @@ from skytally.schemas import FLIGHT_TABLE, ROLES
 
 
 def km(lat1: str, lon1: str, lat2: str, lon2: str, angle: str = "radians") -> str:
-    a, b, c, d = (f"{angle}({name})" for name in (lat1, lon1, lat2, lon2))
-    term = f"pow(sin(({c} - {a}) / 2), 2) + cos({a}) * cos({c}) * pow(sin(({d} - {b}) / 2), 2)"
+    north, east = (f"pow(sin({angle}({end} - {start}) / 2), 2)" for start, end in ((lat1, lat2), (lon1, lon2)))
+    term = f"{north} + cos({angle}({lat1})) * cos({angle}({lat2})) * {east}"
     return f"(CASE WHEN {term} IS NOT NULL THEN asin(sqrt(least(greatest({term}, 0), 1))) * 12756 END)"
 
 

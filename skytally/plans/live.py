@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.sources.datasets import read_table, stream_table
 from skytally.sources.flight_table import read_flight_table
 from skytally.sources.folders import read_folder
-from skytally.streaming import boards, flight_state, ingest, proximity, windows
+from skytally.streaming import boards, contact, ingest, movements, proximity, windows
 from skytally.streaming.replay import ordered_parts, replay, replay_polls
 from skytally.streaming.runs import Run, wait_for
 from skytally.workspace import scratch_folder
@@ -56,7 +56,8 @@ def stream_dedupe_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_airline_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily airline leaderboard, kept up to date from the topic."""
-    return boards.live_leaderboard(_in_any_order(spark, data_dir, "topic_records", boards.track_leaderboard)).read(spark)
+    output = _in_any_order(spark, data_dir, "topic_records", boards.track_leaderboard)
+    return boards.live_leaderboard(output).read(spark)
 
 
 def stream_latest_position(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,12 +90,12 @@ def stream_flight_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_takeoff_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every takeoff and landing."""
-    return read_folder(spark, _in_poll_order(spark, data_dir, flight_state.detect_movements), flight_state.MOVEMENTS)
+    return movements.movement_events(_in_poll_order(spark, data_dir, movements.detect_movements)).read(spark)
 
 
 def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for airborne flights that were not heard for half an hour."""
-    return flight_state.lost_contacts(spark, _in_poll_order(spark, data_dir, flight_state.watch_lost_contact))
+    return contact.lost_contacts(spark, _in_poll_order(spark, data_dir, contact.watch_lost_contact))
 
 
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

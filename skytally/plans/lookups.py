@@ -29,13 +29,14 @@ def join_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every polled flight with its airline and both airports, without writing snapshots."""
-    return flatten_airports(enrich.enrich_flights(*read_tables(spark, data_dir, "flight_polls", "airlines", "airports")))
+    tables = read_tables(spark, data_dir, "flight_polls", "airlines", "airports")
+    return flatten_airports(enrich.enrich_flights(*tables))
 
 
 def join_continent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored position with the continents of its two airports, and whether they are the same."""
-    countries = read_table(spark, data_dir, "countries")
-    rows = read_history(spark, data_dir).select("aircraft_id", "time", "origin_airport_country", "destination_airport_country")
+    positions, countries = read_tables(spark, data_dir, "flight_history", "countries")
+    rows = positions.select("aircraft_id", "time", "origin_airport_country", "destination_airport_country")
     for role in ("origin", "destination"):
         rows = enrich.join_continent(rows, countries, role)
     return rows.withColumn("regional", F.col("origin_continent") == F.col("destination_continent"))

@@ -34,7 +34,8 @@ EARLIEST_ARRIVAL = f"""
     WITH RECURSIVE flights AS {sql.TIMETABLE},
     hub AS (SELECT origin_iata AS hub_iata FROM flights GROUP BY origin_iata ORDER BY count(*) DESC, hub_iata LIMIT 1),
     reached AS (
-        SELECT hub_iata, destination_iata AS airport_iata, arrives AS time FROM flights JOIN hub ON origin_iata = hub_iata
+        SELECT hub_iata, destination_iata AS airport_iata, arrives AS time
+        FROM flights JOIN hub ON origin_iata = hub_iata
         UNION
         SELECT hub_iata, destination_iata, arrives
         FROM reached JOIN flights ON origin_iata = airport_iata AND departs >= time + 2700)

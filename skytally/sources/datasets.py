@@ -3,19 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
+from skytally.sizing import cores, is_small
 
 # How much of a backlog one micro-batch takes on.
 BATCH_BYTES = 64 * 2**30
 
+_UNPARSED = ("snapshot_lines", "topic_records")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def _spread(rows: DataFrame, data_dir: str, name: str) -> DataFrame:
+    """Raw text compresses so well that a table too small to be split is still too much for one core to parse."""
+    too_few_tasks = name in _UNPARSED and is_small(_stored(rows.sparkSession, data_dir, name))
+    return rows.repartition(cores(rows)) if too_few_tasks else rows
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _spread(_stored(spark, data_dir, name), data_dir, name)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in names]
 
@@ -29,4 +42,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in place as a stream, in no particular order."""
     reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream accepts a single file only if it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from skytally.operators.flights import filter_days
 from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS
+from skytally.sizing import clustered
 from skytally.sources import folders
 
 
@@ -20,8 +21,8 @@ def read_flight_table(spark: SparkSession, folder: str, days: Collection[date] |
     """Read the table with its declared schema; given `days`, only their partitions."""
     if not folders.exists(spark, folder):
         raise FileNotFoundError(f"There is no flight table at {folder}.")
-    if days is not None and not is_streamed(spark, folder):
-        return folders.read_partitions(spark, folder, FLIGHT_TABLE, "day", days)
+    if days is not None and not is_streamed(spark, folder) and folders.partition_values(spark, folder, "day"):
+        return folders.read_partitions(spark, folder, FLIGHT_TABLE, (f"day={day}" for day in days))
     table = spark.read.schema(FLIGHT_TABLE).parquet(folder).select(FLIGHT_TABLE.names)
     return table if days is None else filter_days(table, days)
 
@@ -33,9 +34,13 @@ def append_flights(positions: DataFrame, folder: str) -> None:
 
 
 def replace_flights(positions: DataFrame, folder: str) -> None:
-    """Replace the quarter-hours that `positions` has rows for, and keep all others."""
+    """Replace the quarter-hours that `positions` has rows for, and keep all others.
+
+    These files are written to last, so each flight's rows are put together, where they compress best.
+    """
     _refuse_streamed(positions.sparkSession, folder)
-    folders.replacing_partitions(_laid_out(positions), PARTITION_COLUMNS).parquet(folder)
+    by_flight = _laid_out(positions).sortWithinPartitions(*PARTITION_COLUMNS, "aircraft_id", "time")
+    folders.replacing_partitions(by_flight, PARTITION_COLUMNS).parquet(folder)
 
 
 def flight_stream_writer(positions: DataFrame, folder: str) -> DataStreamWriter:
@@ -45,7 +50,7 @@ def flight_stream_writer(positions: DataFrame, folder: str) -> DataStreamWriter:
 
 
 def _laid_out(positions: DataFrame) -> DataFrame:
-    return folders.clustered(positions.select(FLIGHT_TABLE.names), PARTITION_COLUMNS)
+    return clustered(positions.select(FLIGHT_TABLE.names), PARTITION_COLUMNS)
 
 
 def _refuse_streamed(spark: SparkSession, folder: str) -> None:

@@ -45,12 +45,9 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> D
     return spark.read.schema(schema).parquet(folder).select(_names(schema))
 
 
-def read_partitions(
-    spark: SparkSession, folder: str, schema: StructType | str, column: str, values: Iterable[object]
-) -> DataFrame:
-    """Read some top-level partitions of a Parquet folder without listing the others."""
-    wanted = sorted({f"{folder}/{column}={value}" for value in values})
-    found = [path for path in wanted if exists(spark, path)]
+def read_partitions(spark: SparkSession, folder: str, schema: StructType | str, partitions: Iterable[str]) -> DataFrame:
+    """Read partitions such as ``day=2022-10-29`` of a Parquet folder, without listing the others."""
+    found = [path for path in sorted({f"{folder}/{partition}" for partition in partitions}) if exists(spark, path)]
     if not found:
         return no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", folder).parquet(*found).select(_names(schema))
@@ -60,11 +57,6 @@ def _names(schema: StructType | str) -> list[str]:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
 
-def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Gather the rows of each output partition into few files, splitting partitions that are hot."""
-    return rows.hint("rebalance", *columns)
-
-
 def replacing_partitions(rows: DataFrame, columns: Sequence[str]) -> DataFrameWriter:
     """A writer that swaps in the partitions that `rows` has, once all are written, and keeps the rest."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns)

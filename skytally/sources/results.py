@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skytally.sizing import clustered
 from skytally.sources import folders
 
 
 def write_result(rows: DataFrame, folder: str, name: str) -> None:
     """Replace the days that `rows` covers; the files of other days stay untouched."""
-    folders.replacing_partitions(folders.clustered(rows, ["day"]), ["day"]).parquet(f"{folder}/{name}")
+    folders.replacing_partitions(clustered(rows, ["day"]), ["day"]).parquet(f"{folder}/{name}")
 
 
 def read_result(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:

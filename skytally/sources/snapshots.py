@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from skytally import schemas
 from skytally.functions.clock import snapshot_time
+from skytally.sizing import clustered
 from skytally.sources import folders
 
 _TIME = r"(\d{4}-\d{2}-\d{2}_\d{6})"
@@ -35,7 +36,7 @@ def read_snapshot_lines(spark: SparkSession, folder: str, streaming: bool = Fals
 
 def write_snapshots(records: DataFrame, folder: str) -> None:
     """Write snapshot records as JSON lines, one folder per value of their ``snapshot`` column."""
-    writer = folders.replacing_partitions(folders.clustered(records, ["snapshot"]), ["snapshot"])
+    writer = folders.replacing_partitions(clustered(records, ["snapshot"]), ["snapshot"])
     writer.json(folder, ignoreNullFields=False)
 
 

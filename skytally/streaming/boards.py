@@ -11,12 +11,14 @@ from skytally.functions.markers import is_code
 from skytally.operators.flights import ROUTE, filter_known_airline
 from skytally.operators.records import records_to_positions
 from skytally.streaming.runs import Run
-from skytally.streaming.tables import BatchTable, UpsertTable, distinct_values
+from skytally.streaming.tables import BatchTable, PeriodTable, UpsertTable
 from skytally.workspace import materialize
 
 # With this many counters, a route's estimate is low by at most 0.05% of all positions.
 ROUTE_COUNTERS = 2000
 
+_COUNTED = "day date, flight struct<airline_name string, aircraft_id string>"
+
 
 def _add_up_airlines(rows: DataFrame) -> DataFrame:
     return rows.groupBy("day", "airline_name").agg(F.sum("count").alias("count"), F.max("last_time").alias("last_time"))
@@ -32,14 +34,14 @@ def track_leaderboard(records: DataFrame, folder: str, run: Run, zone: str = DEF
     Flights that were counted are stored by day; a batch adds only those that it does not find there.
     """
     board = live_leaderboard(folder)
-    counted = BatchTable(f"{folder}/counted", "day date, flight struct<airline_name string, aircraft_id string>", "day")
+    counted = PeriodTable(f"{folder}/counted", _COUNTED, "day")
     positions = records_to_positions(records, zone, ["aircraft_id", "airline_name", "time"])
     # Inside a struct, a missing id equals a missing id.
     flight = F.struct("airline_name", "aircraft_id").alias("flight")
 
     def update(rows: DataFrame, batch: int) -> None:
         seen = materialize(rows.groupBy("day", flight).agg(whole_seconds(F.max("time")).alias("last_time")))
-        known = counted.read_periods(rows.sparkSession, distinct_values(seen, "day"), before=batch)
+        known = counted.read_periods(rows.sparkSession, counted.periods_of(seen), before=batch)
         flights = seen.join(known.withColumn("count", F.lit(0)), ["day", "flight"], "left").fillna(1, ["count"])
         counted.write(flights.where(F.col("count") == 1).select("day", "flight"), batch)
         board.upsert(_add_up_airlines(flights.select("day", "flight.airline_name", "count", "last_time")), batch)
@@ -87,10 +89,8 @@ def track_heavy_routes(polls: DataFrame, folder: str, run: Run, counters: int =
     routes = polls.select("origin_airport_iata", "destination_airport_iata").toDF(*ROUTE)
 
     def update(rows: DataFrame, batch: int) -> None:
-        spark = rows.sparkSession
-        earlier = [number for number in summaries.batches(spark) if number < batch]
         counts = rows.groupingSets([ROUTE, ()], *ROUTE).agg(F.count("*").alias("positions"))
-        both = counts.unionByName(summaries.read_batches(spark, earlier[-1:]))
+        both = counts.unionByName(summaries.read_newest(rows.sparkSession, before=batch))
         merged = materialize(both.groupBy(*ROUTE).agg(F.sum(positions).alias("positions")))
         first_out = merged.where(is_route).orderBy(positions.desc()).offset(counters).first()
         cut = F.when(is_route, first_out["positions"] if first_out else 0).otherwise(0)
@@ -101,8 +101,7 @@ def track_heavy_routes(polls: DataFrame, folder: str, run: Run, counters: int =
 
 def heavy_routes(spark: SparkSession, folder: str, min_share: float = 0.001) -> DataFrame:
     """The routes whose estimate, which is never too high, is at least `min_share` of all positions."""
-    summaries = _route_summaries(folder)
-    summary = summaries.read_batches(spark, summaries.batches(spark)[-1:])
+    summary = _route_summaries(folder).read_newest(spark)
     total = summary.agg(F.max("positions")).first()[0] or 0
     heavy = summary.where(present("origin_iata") & (F.col("positions") >= min_share * total))
     estimates = heavy.withColumnRenamed("positions", "positions_estimate")

@@ -13,7 +13,7 @@ from skytally.operators.records import flatten_airports, records_to_positions
 from skytally.schemas import AIRPORT, ROLES
 from skytally.sources.flight_table import flight_stream_writer
 from skytally.streaming.runs import Run
-from skytally.streaming.tables import BatchTable, distinct_values
+from skytally.streaming.tables import BatchTable, PeriodTable
 from skytally.workspace import materialize
 
 ListingReader = Callable[[SparkSession, str], DataFrame]
@@ -51,9 +51,9 @@ def enrich_polls(polls: DataFrame, folder: str, run: Run, read_listing: ListingR
     return [run.for_each_batch("enrich", polls, append)]
 
 
-def first_reports(folder: str) -> BatchTable:
+def first_reports(folder: str) -> PeriodTable:
     columns = "aircraft_id string, time bigint, record_offset bigint, current_lat double, current_lon double"
-    return BatchTable(folder, f"{columns}, on_ground boolean, hour_start bigint", period="hour_start")
+    return PeriodTable(folder, f"{columns}, on_ground boolean, hour_start bigint", "hour_start")
 
 
 def dedupe_positions(records: DataFrame, folder: str, run: Run) -> list[StreamingQuery]:
@@ -69,7 +69,7 @@ def dedupe_positions(records: DataFrame, folder: str, run: Run) -> list[Streamin
 
     def append(reports: DataFrame, batch: int) -> None:
         distinct = materialize(reports.groupBy(keys).agg(first).select(*keys, "first.*"))
-        stored = table.read_periods(reports.sparkSession, distinct_values(distinct, "hour_start"), before=batch)
+        stored = table.read_periods(reports.sparkSession, table.periods_of(distinct), before=batch)
         table.write(distinct.join(stored, keys, "left_anti"), batch)
 
     return [run.for_each_batch("dedupe", timed.where(present("aircraft_id", "time")), append)]

@@ -11,9 +11,10 @@ from skytally.functions.geo import on_globe
 from skytally.operators.proximity import close_pairs
 from skytally.streaming.feed import grounded, trusted
 from skytally.streaming.runs import Run
-from skytally.streaming.tables import BatchTable, UpsertTable, distinct_values
+from skytally.streaming.tables import PeriodTable, UpsertTable
 from skytally.workspace import materialize
 
+_REPORT = ("aircraft_id", "time")
 _PAIR = ("aircraft_a", "time_a", "aircraft_b", "time_b")
 _POINTS = "aircraft_id string, time bigint, lat double, lon double, hour_start bigint"
 
@@ -33,19 +34,18 @@ def watch_proximity(polls: DataFrame, folder: str, run: Run) -> list[StreamingQu
     Each batch is matched against itself and the stored points of the hours around it. Unlike a
     stream-stream join, this can measure the crowded cells of each batch and split them among tasks.
     """
-    alerts, heard = proximity_alerts(folder), BatchTable(f"{folder}/points", _POINTS, "hour_start")
+    alerts, heard = proximity_alerts(folder), PeriodTable(f"{folder}/points", _POINTS, "hour_start")
     airborne = polls.where(trusted() & ~grounded() & on_globe("latitude", "longitude"))
     points = airborne.selectExpr("lower(id) AS aircraft_id", "time", "latitude AS lat", "longitude AS lon")
     hours_in_reach = F.explode(F.array(*(floor_to(F.col("time") + shift, HOUR_S) for shift in (-CLOSE_S, CLOSE_S))))
-    first, second = F.least("a", "b"), F.greatest("a", "b")
+    in_id_order = [point[name] for point in (F.least("a", "b"), F.greatest("a", "b")) for name in _REPORT]
 
     def match(rows: DataFrame, batch: int) -> None:
         new = materialize(rows.distinct())
-        hours = distinct_values(new.select(hours_in_reach.alias("hour_start")), "hour_start")
+        hours = heard.periods_of(new.select(hours_in_reach.alias("hour_start")))
         earlier = heard.read_periods(rows.sparkSession, hours, before=batch).drop("hour_start")
         pairs = close_pairs(new, new.unionByName(earlier), CLOSE_KM, CLOSE_S).where("a.aircraft_id != b.aircraft_id")
-        ordered = pairs.select(first["aircraft_id"], first["time"], second["aircraft_id"], second["time"], "distance_km")
-        alerts.upsert(_least_distance(ordered.toDF(*_PAIR, "distance_km")), batch)
+        alerts.upsert(_least_distance(pairs.select(*in_id_order, "distance_km").toDF(*_PAIR, "distance_km")), batch)
         heard.write(new.withColumn("hour_start", floor_to("time", HOUR_S)), batch)
 
     return [run.for_each_batch("proximity", points, match)]

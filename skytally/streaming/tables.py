@@ -1,45 +1,79 @@
 """Parquet tables that are written one micro-batch at a time.
 
-Each batch has its own ``batch=<number>`` partition, which appears in one rename once it is complete.
-A batch that is replayed after a failure replaces that partition, so its rows never count twice.
+Each batch has its own ``batch=<number>`` partitions, which appear by renaming once they are complete.
+A batch that is replayed after a failure replaces them, so its rows never count twice.
 """
 
-from collections.abc import Callable, Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.sizing import broadcast_if_small, clustered
 from skytally.sources import folders
 
+# Batches are filed in blocks, so that finding the newest never means listing all of them.
+BATCHES_PER_BLOCK = 500
+
 
 @dataclass(frozen=True)
 class BatchTable:
-    """An append-only table. Partitioning it by a `period` column lets a batch look up earlier rows cheaply."""
+    """An append-only table in which the rows of single batches can be found."""
 
     folder: str
     schema: str
-    period: str | None = None
 
     def write(self, rows: DataFrame, batch: int) -> None:
-        periods = [self.period] if self.period else []
-        laid_out = folders.clustered(rows, periods) if periods else rows
-        folders.replacing_partitions(laid_out.withColumn("batch", F.lit(batch)), [*periods, "batch"]).parquet(self.folder)
+        place = {"block": F.lit(batch // BATCHES_PER_BLOCK), "batch": F.lit(batch)}
+        folders.replacing_partitions(rows.withColumns(place), list(place)).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return folders.read_folder(spark, self.folder, self.schema)
 
-    def read_periods(self, spark: SparkSession, periods: Iterable[object], before: int) -> DataFrame:
-        """The rows that batches `before` the given one wrote to some periods."""
-        rows = folders.read_partitions(spark, self.folder, f"{self.schema}, batch bigint", self.period, periods)
-        return rows.where(F.col("batch") < before).drop("batch")
+    def batches(self, spark: SparkSession, before: float = math.inf) -> Iterator[int]:
+        """The batches that wrote rows, newest first."""
 
-    def batches(self, spark: SparkSession) -> list[int]:
-        """The batches that wrote rows to a table without periods, in order."""
-        return sorted(map(int, folders.partition_values(spark, self.folder, "batch")))
+        def descending(folder: str, column: str) -> list[int]:
+            return sorted(map(int, folders.partition_values(spark, folder, column)), reverse=True)
+
+        for block in descending(self.folder, "block"):
+            yield from (batch for batch in descending(f"{self.folder}/block={block}", "batch") if batch < before)
 
     def read_batches(self, spark: SparkSession, batches: Iterable[int]) -> DataFrame:
-        return folders.read_partitions(spark, self.folder, self.schema, "batch", batches)
+        partitions = (f"block={batch // BATCHES_PER_BLOCK}/batch={batch}" for batch in batches)
+        return folders.read_partitions(spark, self.folder, self.schema, partitions)
+
+    def read_newest(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
+        """The rows of the last batch that wrote any."""
+        return self.read_batches(spark, islice(self.batches(spark, before), 1))
+
+
+@dataclass(frozen=True)
+class PeriodTable:
+    """An append-only table partitioned by a day or hour column, so that a batch reads back only what it touches."""
+
+    folder: str
+    schema: str
+    period: str
+
+    def write(self, rows: DataFrame, batch: int) -> None:
+        numbered = clustered(rows, [self.period]).withColumn("batch", F.lit(batch))
+        folders.replacing_partitions(numbered, [self.period, "batch"]).parquet(self.folder)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return folders.read_folder(spark, self.folder, self.schema)
+
+    def periods_of(self, rows: DataFrame) -> list:
+        return [row[self.period] for row in rows.select(self.period).distinct().collect()]
+
+    def read_periods(self, spark: SparkSession, periods: Iterable[object], before: int) -> DataFrame:
+        """The rows that batches `before` the given one wrote to some periods."""
+        partitions = (f"{self.period}={period}" for period in periods)
+        rows = folders.read_partitions(spark, self.folder, f"{self.schema}, batch bigint", partitions)
+        return rows.where(F.col("batch") < before).drop("batch")
 
 
 @dataclass(frozen=True)
@@ -56,27 +90,32 @@ class UpsertTable:
     merge: Callable[[DataFrame], DataFrame]
     fold_every: int = 60
 
-    def _part(self, name: str) -> BatchTable:
-        return BatchTable(f"{self.folder}/{name}", self.schema)
+    @property
+    def _changes(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/changes", self.schema)
 
-    def _needed(self, spark: SparkSession) -> tuple[list[int], list[int]]:
-        """The newest folded batch, if there is one, and the batches of changes after it."""
-        folded = self._part("folded").batches(spark)[-1:]
-        return folded, [batch for batch in self._part("changes").batches(spark) if not folded or batch > folded[0]]
+    @property
+    def _folded(self) -> BatchTable:
+        return BatchTable(f"{self.folder}/folded", self.schema)
+
+    def _unfolded(self, spark: SparkSession, before: float = math.inf) -> list[int]:
+        last_fold = next(self._folded.batches(spark, before), -1)
+        return list(takewhile(lambda batch: batch > last_fold, self._changes.batches(spark, before)))
+
+    def _unmerged(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
+        changes = self._changes.read_batches(spark, self._unfolded(spark, before))
+        return self._folded.read_newest(spark, before).unionByName(changes)
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
         spark = changes.sparkSession
-        self._part("changes").write(changes, batch)
-        _, unfolded = self._needed(spark)
-        if len(unfolded) >= self.fold_every:
-            self._part("folded").write(self.read(spark), batch)
+        self._changes.write(changes, batch)
+        if len(self._unfolded(spark)) >= self.fold_every:
+            self._folded.write(self.read(spark), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        folded, unfolded = self._needed(spark)
-        stored = self._part("folded").read_batches(spark, folded)
-        return self.merge(stored.unionByName(self._part("changes").read_batches(spark, unfolded)))
-
+        return self.merge(self._unmerged(spark))
 
-def distinct_values(rows: DataFrame, period: str) -> list:
-    """The days or hours that a batch touches."""
-    return [row[period] for row in rows.select(period).distinct().collect()]
+    def look_up(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows that match `keys`, as they were `before` a batch. Only those rows are merged."""
+        stored = self._unmerged(keys.sparkSession, before)
+        return self.merge(stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi"))

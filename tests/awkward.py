@@ -13,6 +13,7 @@ AIRLINE_NAMES = ["aurora", "Aurora", " aurora", "l'été \"air\"", "borealis", "
 AIRLINE_CODES = ["AUR", "aur", "BOR", "CIR", "ZZZ", "A1", "B2", " AUR", "N/A", "null", "", None]
 MODELS = ["m1", "M1", "m2", "m3", "m4", "N/A", "Null", "", None]
 COUNTRIES = ["Ayland", "ayland", "Beland", "Ceeland", "Deeland", "Nowhere", "", None]
+CONTINENTS = {"Ayland": "North", "Beland": "North", "Ceeland": "South", "Deeland": None}
 CODES = ["AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "aaa", "N/A", "null", "", None]
 
 # The equator, both sides of the date line, both poles, and a few ordinary places.
@@ -65,10 +66,7 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             {"seq": seq} | _draw(chance, aircraft_code=MODELS, manufacturer=["Wingworks", "Jetsmith", None])
             for seq in chance.sample(range(100), 14)
         ],
-        "countries": [
-            {"country": country, "continent": continent}
-            for country, continent in (("Ayland", "North"), ("Beland", "North"), ("Ceeland", "South"), ("Deeland", None))
-        ],
+        "countries": [{"country": country, "continent": continent} for country, continent in CONTINENTS.items()],
     }
 
 
@@ -165,11 +163,12 @@ def _lines(chance: random.Random, airports: list[dict]) -> list[dict]:
 
 
 def _records(chance: random.Random, airports: list[dict]) -> list[dict]:
-    extras = [{}, {"@timestamp": "2022-10-29T12:00:00Z"}, {"@timestamp": 5, "log": None}, {"tags": ["a"], "é": {"b": "c"}}]
+    extras = [{}, {"@timestamp": "noon"}, {"@timestamp": 5, "log": None}, {"tags": ["a"], "é": {"b": "c"}}]
     damaged = [None, b"", b"{}", b"[]", b'{"message": "{', b'{"message": "\xff"}', b'{"message": 3, "host": {}}']
     rows = []
     for offset in chance.sample(range(10_000), 300):
         envelope = json.dumps({"message": _line(chance, airports)} | chance.choice(extras), ensure_ascii=False)
         arrived = instant(_time(chance, IDS[0]) + chance.choice([0, 0.999]))
-        rows.append({"record_offset": offset, "value": _sometimes(chance, envelope.encode(), damaged), "timestamp": arrived})
+        value = _sometimes(chance, envelope.encode(), damaged)
+        rows.append({"record_offset": offset, "value": value, "timestamp": arrived})
     return rows

@@ -8,11 +8,16 @@ import numpy as np
 
 
 def km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
-    a, b, c, d = map(math.radians, (lat1, lon1, lat2, lon2))
-    term = math.sin((c - a) / 2) ** 2 + math.cos(a) * math.cos(c) * math.sin((d - b) / 2) ** 2
+    a, b, north, east = map(math.radians, (lat1, lat2, lat2 - lat1, lon2 - lon1))
+    term = math.sin(north / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(east / 2) ** 2
     return math.asin(math.sqrt(min(max(term, 0), 1))) * 12756
 
 
+def nearest(place: tuple[float, float], sites: Sequence[tuple[str, float, float]]) -> tuple:
+    """(km, site). Sites on a pole are in one place whatever their longitude, so rounding errors must not part them."""
+    return min(((round(km(*place, lat, lon), 9), site) for site, lat, lon in sites), default=(None, None))
+
+
 def simplified(track: Sequence[tuple[int, float, float]], tolerance_km: float) -> list[tuple]:
     """(time, lat, lon, dropped_before) of the points kept from a track in time order."""
 

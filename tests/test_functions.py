@@ -44,7 +44,8 @@ def test_bearings_and_wrapping(spark):
     targets = [(1.0, 179.5), (0.0, -179.5), (-1.0, 179.5), (0.0, 178.5)]
     bearings = (geo.bearing_degrees(F.lit(0.0), F.lit(179.5), F.lit(lat), F.lit(lon)) for lat, lon in targets)
     assert evaluate(spark, *bearings) == pytest.approx([0, 90, 180, -90])
-    assert evaluate(spark, *(geo.wrap_degrees(F.lit(x)) for x in (180.0, -180.0, 359.0, -181.0))) == [-180, -180, -1, 179]
+    wrapped = (geo.wrap_degrees(F.lit(angle)) for angle in (180.0, -180.0, 359.0, -181.0))
+    assert evaluate(spark, *wrapped) == [-180, -180, -1, 179]
 
 
 @pytest.mark.parametrize(
@@ -69,8 +70,8 @@ def test_calendar_values(spark, time, zone, expected):
 def test_snapshot_names_are_utc_even_in_an_hour_that_the_session_zone_skips(spark):
     name = clock.snapshot_name(F.timestamp_seconds(F.lit(1647138600.9)))
     assert evaluate(spark, name, F.unix_seconds(clock.snapshot_time(name))) == ["2022-03-13_023000", 1647138600]
-    impossible = apply_to_texts(spark, clock.snapshot_time, ["2022-02-30_120000", "2022-10-29_240000", "2022-10-29_120060"])
-    assert set(impossible.values()) == {None}
+    impossible = ["2022-02-30_120000", "2022-10-29_240000", "2022-10-29_120060"]
+    assert set(apply_to_texts(spark, clock.snapshot_time, impossible).values()) == {None}
 
 
 def test_markers_ignore_case_but_not_padding(spark):
@@ -115,7 +116,8 @@ def test_fields_have_the_kind_they_were_written_with(spark):
 
 
 def test_fields_turn_back_into_the_same_json(spark):
-    objects = [{}, {"": "", "[a]": "]", 'q"\\': ["s", {"sé": '"s'}], "n": None, "x": -1.5e-7}, {"long": '\\"' * 300_000}]
+    tricky = {"": "", "[a]": "]", 'q"\\': ["s", {"sé": '"s'}], "n": None, "x": -1.5e-7}
+    objects = [{}, tricky, {"long": '\\"' * 300_000}]
     texts = [json.dumps(value) for value in objects]
     rebuilt = apply_to_texts(spark, lambda text: parsing.json_text(parsing.json_fields(text)), texts)
     assert [json.loads(rebuilt[text]) for text in texts] == objects

@@ -18,8 +18,8 @@ SITES = "site string, site_lat double, site_lon double"
 
 
 def scattered(chance, spread):
-    lat, lon = chance.choice(PLACES)
-    return min(max(lat + chance.uniform(-spread, spread), -90.0), 90.0), (lon + chance.uniform(-spread, spread) + 180) % 360 - 180
+    lat, lon = (value + chance.uniform(-spread, spread) for value in chance.choice(PLACES))
+    return min(max(lat, -90.0), 90.0), (lon + 180) % 360 - 180
 
 
 @pytest.mark.parametrize("crowd", [3, proximity.CROWD])
@@ -39,7 +39,7 @@ def test_the_nearest_site_is_exact_anywhere(spark, count):
     sites += [("a twin", *site[1:]) for site in sites[:1]]
     places = [*PLACES, *(scattered(chance, chance.choice([1, 20, 180])) for _ in range(1500))]
     points = [("a", number, *place) for number, place in enumerate(places)]
-    nearest = [min(((brute_force.km(*place, *site[1:]), site[0]) for site in sites), default=(None, None)) for place in places]
+    nearest = [brute_force.nearest(place, sites) for place in places]
     found = proximity.nearest_site(spark.createDataFrame(points, POINTS), ["time"], spark.createDataFrame(sites, SITES))
     assert_same_rows(found.collect(), [(number, site, km) for number, (km, site) in enumerate(nearest)])
 

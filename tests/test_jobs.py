@@ -76,7 +76,8 @@ def test_a_second_backfill_doubles_nothing_and_keeps_other_partitions(spark, wee
 def test_compaction_drops_only_exact_duplicates_and_leaves_the_source_alone(spark, tmp_path):
     source, target, again = (str(tmp_path / name) for name in ("source", "target", "again"))
     for speed in (1.0, 1.0, None):
-        append_flights(table(spark, "flight_history", [position("a", NOON, ground_speed=speed), position(None, None)]), source)
+        rows = [position("a", NOON, ground_speed=speed), position(None, None)]
+        append_flights(table(spark, "flight_history", rows), source)
     files = data_files(tmp_path / "source")
 
     upkeep.compact_table(spark, source, target)

@@ -15,7 +15,8 @@ from tests.building import NOON, position, route, table
 from tests.comparing import assert_same_rows, duck
 
 HELD_OUT = """aircraft_id IN (
-    SELECT aircraft_id FROM flight_history WHERE aircraft_id IS NOT NULL AND day = (SELECT max(day) FROM flight_history))"""
+    SELECT aircraft_id FROM flight_history
+    WHERE aircraft_id IS NOT NULL AND day = (SELECT max(day) FROM flight_history))"""
 
 LANDING_EXAMPLES = f"""(
     SELECT DISTINCT aircraft_id, time::BIGINT AS time, (
@@ -94,7 +95,8 @@ def test_guesses_use_neither_the_destination_nor_the_later_track(spark, medium_d
     blinded = positions.join(starts, "aircraft_id", "left").withColumns(
         {name: F.coalesce(changed, name) for name, changed in changes.items()}
     )
-    assert_same_rows(destination.backtest_destinations(blinded).select("aircraft_id", "predicted_iata").collect(), honest)
+    guesses = destination.backtest_destinations(blinded).select("aircraft_id", "predicted_iata")
+    assert_same_rows(guesses.collect(), honest)
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "large_data"])
@@ -139,7 +141,8 @@ def test_airports_are_closest_to_their_own_cluster(spark, request, data):
     profiles = np.array([np.bincount(np.mod(hours[row[0]], 24), minlength=24) / row["departures"] for row in rows])
     clusters = np.array([row["cluster"] for row in rows])
     assert set(clusters) == {0, 1, 2, 3}
-    distances = np.array([np.linalg.norm(profiles - profiles[clusters == group].mean(axis=0), axis=1) for group in range(4)])
+    means = [profiles[clusters == group].mean(axis=0) for group in range(4)]
+    distances = np.array([np.linalg.norm(profiles - mean, axis=1) for mean in means])
     assert [row["distance"] for row in rows] == pytest.approx(distances.min(axis=0))
 
 
@@ -199,7 +202,8 @@ def test_rotations_follow_an_aircraft_through_the_day(spark):
     found = rotations.link_aircraft_rotations(table(spark, "flight_history", rows))
     expected = [(name, None, None, name, 1) for name in ("stranded", "out", "too soon", "other model", "too late")]
     expected += [("back", "out", 2400, "out", 2), ("onward", "back", 1200, "out", 3)]
-    assert_same_rows(found.select("aircraft_id", "previous_id", "turnaround_s", "rotation_id", "leg_no").collect(), expected)
+    links = found.select("aircraft_id", "previous_id", "turnaround_s", "rotation_id", "leg_no")
+    assert_same_rows(links.collect(), expected)
 
 
 def test_turnarounds_equal_those_of_a_plain_stack(spark):

@@ -69,7 +69,8 @@ def test_planted_communities_are_found(spark):
     links = [(*pair, 3) for clique in cliques for pair in combinations(clique, 2)] + [("a1", "b1", 1), ("b2", "c2", 1)]
     no_baseline = spark.createDataFrame([], "node string, group string")
     labels, _ = find_communities(spark.createDataFrame(links, "src string, dst string, weight bigint"), no_baseline)
-    assert dict(labels.select("node", "community").collect()) == {node: clique[0] for clique in cliques for node in clique}
+    expected = {node: clique[0] for clique in cliques for node in clique}
+    assert dict(labels.select("node", "community").collect()) == expected
 
 
 def test_components_of_long_chains_stay_apart_by_key(spark):

@@ -52,13 +52,15 @@ def test_as_of_join(spark, rows):
         for key, at in probes
     ]
     asking = spark.createDataFrame(probes, "key string, at bigint")
-    assert_same_rows(ordered.join_as_of(asking, rows, ["key"], "at", F.floor(F.col("at") / 17), "value").collect(), expected)
+    found = ordered.join_as_of(asking, rows, ["key"], "at", F.floor(F.col("at") / 17), "value")
+    assert_same_rows(found.collect(), expected)
 
 
 def test_exact_percentiles(spark):
     chance = random.Random(2)
-    groups = {size: [chance.choice([0.0, 1.0, chance.uniform(-1e9, 1e9)]) for _ in range(size)] for size in (1, 2, 20, 101)}
+    groups = {n: [chance.choice([0.0, 1.0, chance.uniform(-1e9, 1e9)]) for _ in range(n)] for n in (1, 2, 20, 101)}
     values = spark.createDataFrame([(size, x) for size, xs in groups.items() for x in [*xs, None]], "size int, x double")
-    found = ordered.distribution(values, ["size"], "x").groupBy("size").agg(ordered.median("x"), ordered.percentile("x", 95))
+    spread = ordered.distribution(values, ["size"], "x")
+    found = spread.groupBy("size").agg(ordered.median("x"), ordered.percentile("x", 95))
     expected = [(size, statistics.median(xs), sorted(xs)[-(-size * 95 // 100) - 1]) for size, xs in groups.items()]
     assert_same_rows(found.collect(), expected)

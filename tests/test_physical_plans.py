@@ -7,10 +7,10 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import broadcast_if_small
 from skytally.operators.records import records_to_positions
 from skytally.plans.index import QUERIES
-from skytally.sources.datasets import read_history, read_table
+from skytally.sizing import broadcast_if_small
+from skytally.sources.datasets import read_history, read_table, table_path
 from skytally.sources.flight_table import append_flights
 from tests.building import data_files
 
@@ -48,7 +48,8 @@ def test_small_listings_are_broadcast_so_that_flights_are_not_shuffled(cautious,
 
 def test_a_listing_over_the_limit_is_not_broadcast(cautious, small_data):
     airports = broadcast_if_small(read_table(cautious, small_data, "airports"), limit_bytes=1000)
-    assert "Broadcast" not in plan(read_history(cautious, small_data).join(airports, F.expr("origin_airport_iata = iata")))
+    joined = read_history(cautious, small_data).join(airports, F.expr("origin_airport_iata = iata"))
+    assert "Broadcast" not in plan(joined)
 
 
 @pytest.mark.parametrize(
@@ -68,13 +69,15 @@ def test_sliced_windows_scan_their_table_once(cautious, small_data, name):
 
 
 def test_envelope_and_message_are_each_parsed_once_even_under_a_filter(spark, small_data):
-    positions = records_to_positions(read_table(spark, small_data, "topic_records"))
+    positions = records_to_positions(spark.read.parquet(table_path(small_data, "topic_records")))
     text = plan(positions.where("day IS NOT NULL AND airline_name != 'null'"))
     assert text.count("from_json") == 2 and "Exchange" not in text
 
 
-def test_a_hot_quarter_hour_is_written_by_several_tasks(cautious, small_data, tmp_path):
+def test_a_hot_quarter_hour_of_a_large_table_is_written_by_several_tasks(cautious, small_data, tmp_path, monkeypatch):
+    monkeypatch.setattr("skytally.sizing.SMALL_BYTES", 0)
     cautious.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "32k")
     one_quarter = {"day": F.lit("2022-10-29").cast("date"), "hour": F.lit(1), "quarter": F.lit(0)}
-    append_flights(read_history(cautious, small_data).withColumns(one_quarter).repartition(8).checkpoint(), str(tmp_path))
+    from_many_tasks = read_history(cautious, small_data).withColumns(one_quarter).repartition(8).checkpoint()
+    append_flights(from_many_tasks, str(tmp_path))
     assert len(data_files(tmp_path)) > 1

@@ -46,14 +46,15 @@ def test_a_python_style_line_becomes_a_table_row(spark):
 
 
 def test_an_unreadable_line_keeps_its_row_but_none_of_its_fields(spark):
-    damaged = lines(spark, "{'aircraft_id': 'a', 'time': None}", "{'aircraft_id': 'a', 'ti", "{'aircraft_id': 'a'} x", "")
+    damaged = lines(spark, "", *("{'aircraft_id': 'a'" + end for end in (", 'time': None}", ", 'ti", "} x")))
     assert [filled(row) for row in records.lines_to_positions(damaged, "line").collect()] == [{"on_ground": False}] * 4
 
 
 def test_the_wire_format_loses_nothing(spark, awkward_data):
     enriched = enrich.enrich_flights(*read_tables(spark, awkward_data, "flight_polls", "airlines", "airports"))
     written = enriched.select("polled_at", F.to_json(F.struct(*SNAPSHOT_RECORD.names)).alias("line"))
-    received = records.parse_flight_typed(envelopes.parse_envelopes(envelopes.wrap_in_envelopes(written), ["message"]), "message")
+    messages = envelopes.parse_envelopes(envelopes.wrap_in_envelopes(written), ["message"])
+    received = records.parse_flight_typed(messages, "message")
     assert_same_rows(received.collect(), enriched.select(received.columns).collect())
 
 
@@ -82,7 +83,8 @@ def test_airlines_fall_back_on_the_iata_code_except_in_legacy_mode(spark):
         ],
     )
     codes = {"listed": ("AUR", None), "fallback": ("ZZZ", "A1"), "nameless": ("NON", "A1"), "marker": ("N/A", "N/A")}
-    polls = table(spark, "flight_polls", [poll(name, NOON, airline_icao=a, airline_iata=b) for name, (a, b) in codes.items()])
+    rows = [poll(name, NOON, airline_icao=icao, airline_iata=iata) for name, (icao, iata) in codes.items()]
+    polls = table(spark, "flight_polls", rows)
 
     def names(legacy):
         return dict(enrich.join_airline(polls, airlines, legacy).select("id", "airline_name").collect())

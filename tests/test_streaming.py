@@ -16,7 +16,7 @@ from skytally.sources.dumps import read_dump
 from skytally.sources.flight_table import append_flights, read_flight_table
 from skytally.sources.folders import read_folder
 from skytally.sources.topic import FolderTopic, KafkaTopic, open_topic
-from skytally.streaming import boards, flight_state, ingest, proximity, ship, windows
+from skytally.streaming import boards, contact, ingest, movements, proximity, ship, windows
 from skytally.streaming.feed import END_OF_FEED_S
 from skytally.streaming.runs import Run, wait_for
 from skytally.streaming.tables import UpsertTable
@@ -60,11 +60,12 @@ class Feed:
 def test_the_shipper_publishes_each_file_once_and_sets_long_lines_aside(spark, tmp_path):
     snapshots, topic = tmp_path / "snapshots", FolderTopic(str(tmp_path / "topic"))
     snapshots.mkdir()
+    run = Run(f"{tmp_path}/progress")
     # The unreadable lines are made up for the test.
     longest = "é" * (ship.MAX_LINE_BYTES // 2)
     for name, text in (("flight_data_2022-10-29_120000.json", "{'a': 1}\n"), ("more.json", f"{longest}\n{longest}!\n")):
         (snapshots / name).write_text(text, encoding="utf-8")
-        wait_for(ship.ship_snapshots(spark, str(snapshots), topic, f"{tmp_path}/oversized", Run(f"{tmp_path}/progress")))
+        wait_for(ship.ship_snapshots(spark, str(snapshots), topic, f"{tmp_path}/oversized", run))
 
     first, second = (json.loads(row["value"]) for row in topic.read(spark).orderBy("record_offset").collect())
     assert first == {"@timestamp": "2022-10-29T12:00:00.000Z", "message": "{'a': 1}"}
@@ -168,7 +169,8 @@ def test_a_small_route_summary_keeps_its_bounds_across_batches(spark, tmp_path):
     feed.send(*flights(*["HUB"] * 30, *"ABCDE" * 4))
     feed.send(*flights(*["NEW"] * 20, *"FGHIJ" * 6))
     feed.repeat_last_batch()
-    assert_same_rows(boards.heavy_routes(spark, feed.output).collect(), [("AAA", "HUB", 20, 100), ("AAA", "NEW", 14, 100)])
+    lowered_by_four_then_six = [("AAA", "HUB", 20, 100), ("AAA", "NEW", 14, 100)]
+    assert_same_rows(boards.heavy_routes(spark, feed.output).collect(), lowered_by_four_then_six)
 
 
 def test_a_window_is_written_once_no_trusted_report_can_reach_it(spark, tmp_path):
@@ -177,7 +179,8 @@ def test_a_window_is_written_once_no_trusted_report_can_reach_it(spark, tmp_path
     feed.send(poll("a", NOON), poll("ahead", polled + 3600, polled))
     assert feed.read(windows.AIRLINE_TRAFFIC) == []
 
-    feed.send(poll("behind", polled - 3600, polled, on_ground=1), poll("stale", NOON, polled), poll(None, None, polled + 4000))
+    empty_poll = poll(None, None, polled + 4000)
+    feed.send(poll("behind", polled - 3600, polled, on_ground=1), poll("stale", NOON, polled), empty_poll)
     assert_same_rows(feed.read(windows.AIRLINE_TRAFFIC), [(NOON, None, 2, 2, 1)])
 
     feed.send(END)
@@ -193,21 +196,23 @@ def test_a_late_report_merges_two_sessions(spark, tmp_path):
 
 
 def test_movements_wait_for_late_reports_and_remember_the_last_state_for_good(spark, tmp_path):
-    feed = Feed(spark, tmp_path, flight_state.detect_movements)
+    feed = Feed(spark, tmp_path, movements.detect_movements)
+    events = movements.movement_events(feed.output)
     feed.send(poll("a", NOON, on_ground=1), poll("a", NOON + 600))
     feed.send(poll("a", NOON + 300, NOON + 3900, origin_airport_iata="AAA"), poll("b", NOON + 10**6))
     takeoff = ("a", NOON + 300, "takeoff", NOON, "AAA")
-    assert_same_rows(feed.read(flight_state.MOVEMENTS), [takeoff])
+    assert_same_rows(events.read(spark).collect(), [takeoff])
 
     feed.send(poll("a", NOON + 10**6, on_ground=1), END)
     feed.repeat_last_batch()
-    assert_same_rows(feed.read(flight_state.MOVEMENTS), [takeoff, ("a", NOON + 10**6, "landing", NOON + 600, None)])
+    assert_same_rows(events.read(spark).collect(), [takeoff, ("a", NOON + 10**6, "landing", NOON + 600, None)])
 
 
 def test_alerts_are_raised_at_once_then_updated_or_withdrawn(spark, tmp_path):
-    feed = Feed(spark, tmp_path, flight_state.watch_lost_contact)
-    feed.send(poll("returns", NOON), poll("delayed", NOON), poll("recent", NOON + 1), poll("parked", NOON + 1801, on_ground=1))
-    alerts = partial(flight_state.lost_contacts, spark, feed.output)
+    feed = Feed(spark, tmp_path, contact.watch_lost_contact)
+    airborne = [poll("returns", NOON), poll("delayed", NOON), poll("recent", NOON + 1)]
+    feed.send(*airborne, poll("parked", NOON + 1801, on_ground=1))
+    alerts = partial(contact.lost_contacts, spark, feed.output)
     assert_same_rows(alerts().collect(), [("returns", NOON, None), ("delayed", NOON, None)])
 
     feed.send(poll("returns", NOON + 2000), poll("delayed", NOON + 900, NOON + 2000))
