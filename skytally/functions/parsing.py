@@ -30,7 +30,7 @@ def whole_number(text: Column, kind: DataType) -> Column:
 
 def on_ground_flag(text: Column) -> Column:
     """True for 1 and false for everything else, null included."""
-    return number(text).eqNullSafe(1)
+    return F.coalesce(text.isin("1", "1.0"), F.lit(False))
 
 
 def with_text_leaves(kind: DataType) -> DataType:

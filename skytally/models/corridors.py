@@ -42,7 +42,7 @@ def points_along_routes(positions: DataFrame) -> DataFrame:
     from_origin = (*ROUTE_COORDINATES[:2], "lat", "lon")
     points = (
         plausible_points(filter_airborne(positions))
-        .join(measured.where(F.col("route_km") >= MIN_ROUTE_KM), "aircraft_id")
+        .join(materialize(measured.where(F.col("route_km") >= MIN_ROUTE_KM)), "aircraft_id")
         .withColumn("arc", haversine_km(*from_origin) / EARTH_RADIUS_KM)
         .withColumn("turn", F.radians(bearing_degrees(*from_origin) - F.col("course")))
     )

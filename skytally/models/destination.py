@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DAY_S, HOUR_S
-from skytally.functions.columns import present
+from skytally.functions.columns import floor_to, present
 from skytally.functions.geo import bearing_degrees, haversine_km, on_globe, wrap_degrees
 from skytally.functions.markers import folded_code
 from skytally.models.training import on_last_day
@@ -15,6 +15,7 @@ from skytally.sizing import broadcast_if_small
 from skytally.workspace import materialize
 
 OBSERVED_S = 1800
+MOMENT_S = 300
 # Closer to the origin than this, a position says nothing about the course.
 MIN_COURSE_KM = 10
 DEGREES_PER_BIN = 2
@@ -31,17 +32,21 @@ def flight_beginnings(positions: DataFrame, flights: DataFrame) -> DataFrame:
     That is the ``airline``, the two-hour ``slot`` of the day, the ``origin`` point and the ``course`` from it.
     """
     origin, here = ("origin_airport_lat", "origin_airport_lon"), ("current_lat", "current_lon")
-    rows = positions.select("aircraft_id", "time", "airline_icao", *origin, *here)
-    early = rows.join(flights.select("aircraft_id", "airborne_at"), "aircraft_id").where(
-        F.isnull("airborne_at") | (F.col("time") <= F.col("airborne_at") + OBSERVED_S)
-    )
     under_way = on_globe(*here) & (haversine_km(*origin, *here) >= MIN_COURSE_KM)
-    course = bearing_degrees(*origin, *here).alias("course")
-    sighting = F.max(F.when(under_way, F.struct("time", course, F.array(*origin).alias("origin"))))
-    seen = early.groupBy("aircraft_id").agg(
+    # Rows are reduced to a few per flight and hour before they meet their flight.
+    moments = positions.groupBy("aircraft_id", floor_to("time", MOMENT_S)).agg(
+        F.max("time").alias("until"),
         F.max(folded_code("airline_icao")).alias("airline"),
-        sighting["origin"].alias("origin"),
-        sighting["course"].alias("course"),
+        F.max(F.when(under_way, F.struct("time", *origin, *here))).alias("sighting"),
+    )
+    seen = (
+        moments.join(flights.select("aircraft_id", "airborne_at"), "aircraft_id")
+        .where(F.isnull("airborne_at") | (F.col("until") <= F.col("airborne_at") + OBSERVED_S))
+        .groupBy("aircraft_id")
+        .agg(F.max("airline").alias("airline"), F.max("sighting").alias("sighting"))
+        .select("aircraft_id", "airline", "sighting.*")
+        .withColumns({"origin": F.array(*origin), "course": bearing_degrees(*origin, *here)})
+        .drop("time", *origin, *here)
     )
     slot = F.floor(F.col("airborne_at") % DAY_S / (2 * HOUR_S))
     return flights.join(seen, "aircraft_id", "left").withColumn("slot", slot)

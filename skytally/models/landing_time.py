@@ -75,7 +75,8 @@ class LandingTimeModel:
 
 def backtest_landing_time(positions: DataFrame) -> DataFrame:
     """Fit on earlier flights and predict every example of the last day's flights."""
-    held_out = positions.where(on_last_day(positions)).select("aircraft_id", F.lit(True).alias("held_out")).distinct()
+    last_flights = materialize(positions.where(on_last_day(positions)).select("aircraft_id").distinct())
+    held_out = last_flights.withColumn("held_out", F.lit(True))
     examples = materialize(landing_examples(positions).join(held_out, "aircraft_id", "left"))
     model = LandingTimeModel.fit(examples.where(F.isnull("held_out")))
     return model.predict(examples.where("held_out")).select("aircraft_id", "time", "actual_s", "predicted_s")

@@ -59,7 +59,7 @@ def test_as_of_join(spark, rows):
 def test_exact_percentiles(spark):
     chance = random.Random(2)
     groups = {n: [chance.choice([0.0, 1.0, chance.uniform(-1e9, 1e9)]) for _ in range(n)] for n in (1, 2, 20, 101)}
-    values = spark.createDataFrame([(size, x) for size, xs in groups.items() for x in [*xs, None]], "size int, x double")
+    values = spark.createDataFrame([(n, x) for n, xs in groups.items() for x in [*xs, None]], "size int, x double")
     spread = ordered.distribution(values, ["size"], "x")
     found = spread.groupBy("size").agg(ordered.median("x"), ordered.percentile("x", 95))
     expected = [(size, statistics.median(xs), sorted(xs)[-(-size * 95 // 100) - 1]) for size, xs in groups.items()]

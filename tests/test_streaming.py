@@ -225,7 +225,8 @@ def test_close_reports_meet_across_batches_hours_and_the_date_line(spark, tmp_pa
     feed.send(poll("b", NOON - 30, longitude=180.0), poll("a", NOON + 30, longitude=-179.95))
     feed.send(poll("a", NOON + 30, NOON + 3000, longitude=-180.0))
     feed.repeat_last_batch()
-    assert_same_rows(proximity.proximity_alerts(feed.output).read(spark).collect(), [("a", NOON + 30, "b", NOON - 30, 0.0)])
+    alerts = proximity.proximity_alerts(feed.output).read(spark)
+    assert_same_rows(alerts.collect(), [("a", NOON + 30, "b", NOON - 30, 0.0)])
 
 
 def test_one_failing_stream_stops_the_whole_job(spark, tmp_path):
