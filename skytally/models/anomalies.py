@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.clock import HOUR_S
 from skytally.functions.columns import present
 from skytally.functions.geo import haversine_km
 from skytally.functions.markers import folded_code
@@ -34,37 +35,41 @@ class Aspect:
 
 ASPECTS = {
     "path": Aspect("detour", ROUTE, 0.01),
-    "speed": Aspect("top_speed_kmh", ("aircraft_code",), 10.0),
-    "timing": Aspect("seconds_per_km", ROUTE, 0.1),
+    "speed": Aspect("cruise_kmh", ("aircraft_code",), 10.0),
+    "timing": Aspect("lost_s", ROUTE, 120.0),
 }
 
 
 def flight_behaviour(positions: DataFrame) -> DataFrame:
-    """Route, model and the measures of `ASPECTS` for each flight that covered `MIN_TRACK_KM` in the air."""
+    """Route, model and the measures of `ASPECTS` for each flight that covered `MIN_TRACK_KM` in the air.
+
+    ``lost_s`` is the time beyond what its path takes at its own cruising speed, so it hardly depends on
+    the length of the route: it is what climbing, descending and holding cost.
+    """
     km, seconds = F.col("km"), F.col("seconds")
     speed = speed_kmh(km, seconds)
     legs = track_legs(filter_airborne(positions)).where((seconds <= MAX_GAP_S) & (speed <= MAX_SPEED_KMH))
     start, end = F.min("previous"), F.max(F.struct("time", "lat", "lon"))
     tracks = legs.groupBy("aircraft_id").agg(
         F.sum(km).alias("km"),
-        (F.sum(km) / F.sum(seconds)).alias("km_per_second"),
+        speed_kmh(F.sum(km), F.sum(seconds)).alias("mean_speed_kmh"),
         (end["time"] - start["time"]).alias("seconds"),
         F.greatest(haversine_km(start["lat"], start["lon"], end["lat"], end["lon"]), F.lit(1.0)).alias("direct_km"),
-        F.percentile_approx(speed, 0.9, 100).alias("top_speed_kmh"),
+        F.percentile_approx(speed, 0.7, 100).alias("cruise_kmh"),
     )
     identities = positions.groupBy("aircraft_id").agg(
         newest_route().alias("route"), F.max(folded_code("aircraft_code")).alias("aircraft_code")
     )
     # Holes and glitches are bridged at the flight's own mean speed.
-    detour = F.col("km_per_second") * seconds / F.col("direct_km")
+    detour = F.col("mean_speed_kmh") * seconds / HOUR_S / F.col("direct_km")
     return tracks.where(km >= MIN_TRACK_KM).join(identities, "aircraft_id").select(
         "aircraft_id",
         "route.origin_iata",
         "route.destination_iata",
         "aircraft_code",
         detour.alias("detour"),
-        "top_speed_kmh",
-        (seconds / F.col("direct_km")).alias("seconds_per_km"),
+        "cruise_kmh",
+        (seconds * (1 - F.try_divide("mean_speed_kmh", "cruise_kmh"))).alias("lost_s"),
     )
 
 

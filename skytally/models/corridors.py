@@ -24,8 +24,8 @@ from skytally.operators.tracks import plausible_points
 from skytally.workspace import materialize
 
 BINS_PER_ROUTE_LENGTH = 100
-# A bin is dense if it holds this share of the flights in the route's fullest bin.
-DENSE_SHARE = 0.1
+# A bin is dense if it holds this share of the route's flights, or if none is fuller.
+DENSE_SHARE = 0.05
 # Dense bins at most this far apart belong to one corridor.
 MAX_BIN_GAP = 2
 MIN_ROUTE_KM = 50
@@ -60,7 +60,7 @@ def points_along_routes(positions: DataFrame) -> DataFrame:
 
 
 def assign_corridors(points: DataFrame) -> DataFrame:
-    """Each flight's ``offset_km`` at mid-route and its ``corridor``, numbered from the left."""
+    """Each flight's ``offset_km`` at mid-route, its nearest ``corridor`` from the left, and if it is a ``stray``."""
     # Least squares for an offset that swells and shrinks like a sine, which also works for half a track.
     swell = F.sin(F.col("progress") * math.pi)
     offset_km = F.try_divide(F.sum(F.col("offset_km") * swell), F.sum(swell * swell))
@@ -75,30 +75,38 @@ def _corridors_of_bins(histogram: DataFrame) -> DataFrame:
     route, here = Window.partitionBy(*ROUTE), F.col("bin")
     leftward = route.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     rightward = route.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    dense = F.when(F.col("count") >= DENSE_SHARE * F.max("count").over(route), here)
-    bins = histogram.withColumn("dense", dense)
+    enough = F.least(DENSE_SHARE * F.sum("count").over(route), F.max("count").over(route))
+    bins = histogram.withColumn("dense", F.when(F.col("count") >= enough, here))
     bins = bins.withColumns({"left": F.max("dense").over(leftward), "right": F.min("dense").over(rightward)})
 
     left, right = F.col("left"), F.col("right")
     parted = F.coalesce(right - left > MAX_BIN_GAP, left.isNull())
     begun = F.count_if(parted & present("dense")).over(leftward)
     joins_next = parted & F.coalesce(right - here < here - left, F.lit(True))
-    return bins.select(*ROUTE, "bin", (begun + joins_next.cast("int")).cast("int").alias("corridor"))
+    corridor = (begun + joins_next.cast("int")).cast("int")
+    stray = F.isnull("dense") & (F.least(right - here, here - left) > MAX_BIN_GAP)
+    return bins.select(*ROUTE, "bin", corridor.alias("corridor"), stray.alias("stray"))
 
 
 def route_corridors(positions: DataFrame, waypoints: int = 10) -> DataFrame:
     """Each corridor's flights, share of the route and mean offset, with one row per waypoint of its path.
 
     A waypoint is the mean position in one of `waypoints` equal parts of the route, each flight weighing once.
+    Strays count for their nearest corridor but do not shape it.
     """
     points = materialize(points_along_routes(positions))
     flights, corridor = materialize(assign_corridors(points)), [*ROUTE, "corridor"]
-    usage = flights.groupBy(corridor).agg(F.count("*").alias("flights"), F.avg("offset_km").alias("offset_km"))
+    inside = ~F.col("stray")
+    usage = flights.groupBy(corridor).agg(
+        F.count("*").alias("flights"),
+        F.count_if("stray").alias("strays"),
+        F.avg(F.when(inside, F.col("offset_km"))).alias("offset_km"),
+    )
     shares = usage.withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy(*ROUTE)))
 
     waypoint = (F.floor(F.col("progress") * waypoints) + 1).cast("int").alias("waypoint")
     mean_position = (F.avg(value).alias(axis) for axis, value in zip("xyz", cartesian_km("lat", "lon")))
-    passes = points.groupBy("aircraft_id", waypoint).agg(*mean_position).join(flights, "aircraft_id")
+    passes = points.groupBy("aircraft_id", waypoint).agg(*mean_position).join(flights.where(inside), "aircraft_id")
     x, y, z = map(F.avg, "xyz")
     paths = passes.groupBy(*corridor, "waypoint").agg(
         F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon")

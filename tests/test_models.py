@@ -165,7 +165,7 @@ def test_two_planted_corridors_are_found(spark):
     rows.append(position("north0", NOON + 2500, 40.0, 179.0, **route(WEST, EAST)))
     found = corridors.route_corridors(table(spark, "flight_history", rows), waypoints=5).collect()
 
-    assert {(row["corridor"], row["flights"]) for row in found} == {(1, 25), (2, 13)}
+    assert {(row["corridor"], row["flights"], row["strays"]) for row in found} == {(1, 25, 1), (2, 13, 0)}
     north, south = sorted((row for row in found if row["waypoint"] == 3), key=lambda row: row["corridor"])
     assert north["share"] + south["share"] == pytest.approx(1)
     assert (north["offset_km"], south["offset_km"]) == pytest.approx((-110, 111), abs=3)
@@ -177,11 +177,17 @@ def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     chance = random.Random(9)
     rows = [row for n in range(40) for row in crossing(f"usual{n}", chance.gauss(0, 0.2), chance.randint(236, 244))]
     rows += crossing("fast", 0, step_s=170) + crossing("slow", 0, step_s=600) + crossing("zigzag", 0, 340, zigzag=0.5)
+    rows += [row | {"time": row["time"] + 1500 * (step > 10)} for step, row in enumerate(crossing("holding", 0))]
     rows.append(position("usual0", NOON + 2500, 40.0, 179.0))
     found = anomalies.track_anomaly_scores(table(spark, "flight_history", rows)).collect()
-    assert len(found) == 43
+    assert len(found) == 44
     flagged = {row["aircraft_id"]: row["reason"] for row in found if row["score"] > 5}
-    assert flagged == {"fast": "speed", "slow": "timing", "zigzag": "path"}
+    assert flagged == {"fast": "speed", "slow": "speed", "holding": "timing", "zigzag": "path"}
+
+
+def test_ordinary_traffic_raises_few_alarms(spark, large_data):
+    alarms = learned.track_anomaly_scores(spark, large_data).agg(F.avg((F.col("score") > 5).cast("int")))
+    assert 0 < alarms.first()[0] < 0.04
 
 
 def test_rotations_follow_an_aircraft_through_the_day(spark):
