@@ -103,7 +103,7 @@ def ground_site_clusters(positions: DataFrame, airports: DataFrame) -> DataFrame
 
     placed = airports.where(F.col("lat").between(-91, 91) & present("lon")).select(_ground_cell("lat", "lon"))
     beside = placed.select(_cells_around(F.col("node"), product((-1, 0, 1), repeat=2)).alias("node")).distinct()
-    cells = sites.join(beside.withColumn("listed", F.lit(True)), "node", "left")
+    cells = materialize(sites.join(beside.withColumn("listed", F.lit(True)), "node", "left"))
     return (
         visits.join(cells, "node")
         .groupBy(F.col("component.y").alias("site_y"), F.col("component.x").alias("site_x"))

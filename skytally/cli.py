@@ -13,8 +13,8 @@ from skytally.functions.clock import DEFAULT_ZONE
 from skytally.jobs import airport_history, chain, cleaning, collect, daily, upkeep
 from skytally.plans.index import QUERIES
 from skytally.session import build_session
-from skytally.sources.catalog import register_flight_table
 from skytally.sources.dumps import read_dump
+from skytally.sources.flight_table import read_flight_table
 from skytally.sources.snapshots import read_snapshot_lines
 from skytally.sources.topic import FolderTopic, open_topic
 from skytally.streaming import boards, contact, ingest, movements, proximity, ship, windows
@@ -110,7 +110,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the flight table."""
-    register_flight_table(spark, "flights", args.table)
+    read_flight_table(spark, args.table).createOrReplaceTempView("flights")
     return spark.sql(args.statement)
 
 

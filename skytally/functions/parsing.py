@@ -4,7 +4,16 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, IntegralType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from skytally.functions.columns import bind
 
@@ -50,29 +59,46 @@ def from_text_leaves(value: Column, kind: DataType) -> Column:
     return number(value) if isinstance(kind, DoubleType) else value
 
 
-def _parse_whole_text(text: Column, kind: DataType | str, single_quotes: bool) -> Column:
-    """Parse text that must be exactly one object.
+def _parse_framed(text: Column, kind: DataType, single_quotes: bool = True) -> Column:
+    """Parse `text`, followed by an end mark, into ``values``; ``recovered`` is set if errors were skipped.
 
-    from_json stops after the first value and ignores what follows. So the text is put in an array
-    in front of an end mark, and counts only if the mark is the very next value that is parsed.
+    from_json stops after the first value and ignores what follows. With the mark, a text is exactly one
+    value if the mark is the very next thing that is parsed.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END_FIELD}":""}}]'))
-    options = {"allowSingleQuotes": str(single_quotes), "allowNonNumericNumbers": "false"}
-    return bind(
-        F.from_json(framed, kind, options),
-        lambda values: F.when((F.size(values) == 2) & F.get(values, 1)[_END_FIELD].isNotNull(), values[0]),
-    )
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END_FIELD}":""}}]}}'))
+    schema = StructType([StructField("values", ArrayType(kind)), StructField("recovered", StringType())])
+    options = {
+        "allowSingleQuotes": str(single_quotes),
+        "allowNonNumericNumbers": "false",
+        "columnNameOfCorruptRecord": "recovered",
+    }
+    return F.from_json(framed, schema, options)
 
 
-def json_object(text: Column, schema: StructType) -> Column:
-    """The fields of `schema` as a struct; null unless `text` is one object, single quotes allowed."""
-    marked = StructType([*schema, StructField(_END_FIELD, StringType())])
-    return _parse_whole_text(text, ArrayType(marked), single_quotes=True)
+def _only_value(parsed: Column) -> Column:
+    values = parsed["values"]
+    return F.when((F.size(values) == 2) & F.isnotnull(F.get(values, 1)[_END_FIELD]), F.get(values, 0))
+
+
+def _with_end_field(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(_END_FIELD, StringType())])
 
 
 def is_json_object(text: Column) -> Column:
     """True if `text` is one JSON object, single quotes allowed."""
-    return json_object(text, StructType()).isNotNull()
+    return F.isnotnull(bind(_parse_framed(text, _with_end_field(StructType())), _only_value))
+
+
+def json_object(text: Column, schema: StructType) -> Column:
+    """The fields of `schema` as a struct; null unless `text` is one object, single quotes allowed.
+
+    Spark recovers from a value of the wrong type, which is wanted, but also from some broken strings.
+    So a text that needed recovery is checked again without reading any field.
+    """
+    return bind(
+        _parse_framed(text, _with_end_field(schema)),
+        lambda parsed: F.when(F.isnull(parsed["recovered"]) | is_json_object(text), _only_value(parsed)),
+    )
 
 
 def json_fields(text: Column, single_quotes: bool = True) -> Column:
@@ -83,7 +109,8 @@ def json_fields(text: Column, single_quotes: bool = True) -> Column:
     # Parsed as text, "1" and 1 look alike, so every string is first given the prefix "s".
     strings = f"(\")({_REST_OF_DOUBLE_QUOTED})|(')({_REST_OF_SINGLE_QUOTED})"
     prefixed = F.regexp_replace(text, strings, "$1$3s$2$4")
-    entries = F.map_entries(_parse_whole_text(prefixed, "array<map<string,string>>", single_quotes))
+    parsed = _parse_framed(prefixed, MapType(StringType(), StringType()), single_quotes)
+    entries = F.map_entries(bind(parsed, _only_value))
     return F.transform(bind(entries, _last_of_each_key), _describe_field)
 
 

@@ -83,7 +83,7 @@ def score_flights(flights: DataFrame) -> DataFrame:
     network = flights.agg(*map(_quartiles, ASPECTS.values())).first()
     for (name, aspect), overall in zip(ASPECTS.items(), network):
         groups = flights.where(present(*aspect.peers)).groupBy(*aspect.peers)
-        normal = groups.agg(_quartiles(aspect).alias("own"), F.count("*").alias("peers"))
+        normal = materialize(groups.agg(_quartiles(aspect).alias("own"), F.count("*").alias("peers")))
         trust = F.col("peers") / (F.col("peers") + PRIOR_FLIGHTS)
         low, middle, high = (
             F.coalesce(trust * F.col("own")[at] + (1 - trust) * value, F.lit(value))

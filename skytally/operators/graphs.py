@@ -164,13 +164,15 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     """(node, root, depth) for a forest given as (node, parent). Each step doubles the distance covered."""
 
     def jump(state: DataFrame) -> DataFrame:
-        above = state.select(F.col("node").alias("root"), F.struct("root", "depth").alias("above"))
-        return state.join(above, "root", "left").select(
+        above = state.select(F.col("node").alias("root"), F.struct("root", "depth", "changed").alias("above"))
+        climbing = state.where("changed").join(above, "root", "left").select(
             "node",
             F.coalesce("above.root", "root").alias("root"),
             (F.col("depth") + F.coalesce("above.depth", F.lit(0))).alias("depth"),
-            present("above").alias("changed"),
+            F.col("above.changed").eqNullSafe(True).alias("changed"),
         )
+        # Nodes that have arrived stay out of the join, where a large tree's root would be a hot key.
+        return climbing.unionByName(state.where(~F.col("changed")))
 
-    start = links.where(present("parent")).select("node", F.col("parent").alias("root"), F.lit(1).alias("depth"))
+    start = links.where(present("parent")).selectExpr("node", "parent AS root", "1 AS depth", "true AS changed")
     return _settle(start, jump)

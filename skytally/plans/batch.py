@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skytally.analytics.traffic import HOURLY_TRAFFIC
 from skytally.jobs import daily
-from skytally.sources.catalog import register_flight_table
+from skytally.sources.catalog import refresh_flight_table, register_flight_table
 from skytally.sources.datasets import read_history, read_table, table_path
 from skytally.sources.flight_table import append_flights
 from skytally.workspace import scratch_folder
@@ -42,6 +42,8 @@ def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the flight table in the catalog and answer the hourly traffic dashboard in SQL."""
-    name = f"flights_{uuid.uuid4().hex}"
-    register_flight_table(spark, name, _partitioned_history(spark, data_dir))
+    name, table = f"flights_{uuid.uuid4().hex}", scratch_folder(spark, "flights")
+    register_flight_table(spark, name, table)
+    append_flights(read_history(spark, data_dir), table)
+    refresh_flight_table(spark, name, table)
     return spark.sql(HOURLY_TRAFFIC, args={"table": name})

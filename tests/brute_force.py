@@ -1,12 +1,28 @@
 """Slow and obvious versions of what the library computes."""
 
+import json
 import math
+import re
 from collections import Counter
 from collections.abc import Mapping, Sequence
 
 import numpy as np
 
 
+def json_object(text: str) -> dict | None:
+    """The object that `text` is, single quotes allowed."""
+
+    def double_quoted(string: re.Match) -> str:
+        swaps = {"\\'": "'", '"': '\\"'}
+        return '"' + re.sub(r'\\.|"', lambda part: swaps.get(part[0], part[0]), string[0][1:-1]) + '"'
+
+    try:
+        value = json.loads(re.sub(r"""(["'])(?:\\.|(?!\1)[^\\])*\1""", double_quoted, text), parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def km(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     a, b, north, east = map(math.radians, (lat1, lat2, lat2 - lat1, lon2 - lon1))
     term = math.sin(north / 2) ** 2 + math.cos(a) * math.cos(b) * math.sin(east / 2) ** 2

@@ -68,10 +68,11 @@ def test_sliced_windows_scan_their_table_once(cautious, small_data, name):
     assert plan(rows).count("FileScan") == 1
 
 
-def test_envelope_and_message_are_each_parsed_once_even_under_a_filter(spark, small_data):
+def test_parsing_is_not_copied_into_later_filters(spark, small_data):
     positions = records_to_positions(spark.read.parquet(table_path(small_data, "topic_records")))
     text = plan(positions.where("day IS NOT NULL AND airline_name != 'null'"))
-    assert text.count("from_json") == 2 and "Exchange" not in text
+    parsing_steps = [line.split()[1] for line in text.splitlines() if "from_json" in line]
+    assert parsing_steps == ["Generate", "Generate"] and "Exchange" not in text
 
 
 def test_a_hot_quarter_hour_of_a_large_table_is_written_by_several_tasks(cautious, small_data, tmp_path, monkeypatch):

@@ -1,13 +1,16 @@
 """Parsing and enriching single rows. The damaged lines and envelopes are made up for the tests."""
 
 import json
+import random
 from datetime import date
 
 from pyspark.sql import functions as F
 
+from skytally.functions import parsing
 from skytally.operators import enrich, envelopes, records
 from skytally.schemas import FLIGHT_TABLE, SNAPSHOT_RECORD
 from skytally.sources.datasets import read_table, read_tables
+from tests import brute_force
 from tests.building import NOON, poll, table
 from tests.comparing import assert_same_rows
 
@@ -50,6 +53,27 @@ def test_an_unreadable_line_keeps_its_row_but_none_of_its_fields(spark):
     assert [filled(row) for row in records.lines_to_positions(damaged, "line").collect()] == [{"on_ground": False}] * 4
 
 
+def test_every_parser_agrees_on_which_randomly_damaged_lines_are_readable(spark):
+    chance = random.Random(11)
+    airport = {"name": "O'Hare", "lat": -1.5, "alt": "3"}
+    flight = {"aircraft_id": "A", "origin_airport_iata": airport, "destination_airport_iata": "Null", "x": [1, 2.5]}
+    pieces = ["", "", *"{}[]:,'\"\\ 0-.e\t", "None", "null", "NaN", "\\x", "\\u"]
+
+    def damaged(text):
+        for _ in range(chance.randint(1, 2)):
+            at = chance.randrange(len(text) + 1)
+            text = text[:at] + chance.choice(pieces) + text[at + chance.choice([0, 1, 2, 6]) :]
+        return text
+
+    texts = [damaged(chance.choice([repr, json.dumps])(flight)) for _ in range(20_000)]
+    line = F.col("line")
+    verdicts = records.extract_flight(lines(spark, *texts), "line").select(
+        line, "readable", parsing.is_json_object(line), parsing.json_fields(line).isNotNull()
+    )
+    wrong = [row for row in verdicts.collect() if set(row[1:]) != {brute_force.json_object(row["line"]) is not None}]
+    assert wrong == []
+
+
 def test_the_wire_format_loses_nothing(spark, awkward_data):
     enriched = enrich.enrich_flights(*read_tables(spark, awkward_data, "flight_polls", "airlines", "airports"))
     written = enriched.select("polled_at", F.to_json(F.struct(*SNAPSHOT_RECORD.names)).alias("line"))
