@@ -55,7 +55,7 @@ def close_encounters(positions: DataFrame, km: float = CLOSE_KM, seconds: int =
     """Every pair of airborne flights that were near each other at nearly the same time."""
     points = materialize(track_points(filter_airborne(positions)))
     first, second = F.col("a.aircraft_id"), F.col("b.aircraft_id")
-    pairs = close_pairs(points, points, km, seconds).where(first < second)
+    pairs = close_pairs(points, points, first < second, km, seconds)
     return pairs.groupBy(first.alias("aircraft_a"), second.alias("aircraft_b")).agg(
         F.count("*").alias("close_pairs"),
         F.min("distance_km").alias("min_km"),

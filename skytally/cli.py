@@ -18,6 +18,7 @@ from skytally.sources.flight_table import read_flight_table
 from skytally.sources.snapshots import read_snapshot_lines
 from skytally.sources.topic import FolderTopic, open_topic
 from skytally.streaming import boards, contact, ingest, movements, proximity, ship, windows
+from skytally.streaming.feed import ListingReader
 from skytally.streaming.runs import Run, wait_for
 
 _ARGUMENTS = {
@@ -43,8 +44,27 @@ _ARGUMENTS = {
 }
 _STREAMING, _SHOWING = ("--progress", "--interval"), ("--save", "--rows")
 
-_TOPIC_JOBS = ("dedupe", "leaderboard")
-_FEED_JOBS = ("enrich", "latest", "routes", "traffic", "inbound", "sessions", "movements", "contact", "proximity")
+# Each live job, given the command's arguments, as a function of (stream, output, run).
+_TOPIC_JOBS = {
+    "dedupe": lambda args: ingest.dedupe_positions,
+    "leaderboard": lambda args: partial(boards.track_leaderboard, zone=args.zone),
+}
+_FEED_JOBS = {
+    "collect": lambda args: partial(collect.keep_collecting, dumps=args.dumps),
+    "enrich": lambda args: partial(ingest.enrich_polls, read_listing=_listings(args)),
+    "latest": lambda args: boards.track_latest_positions,
+    "routes": lambda args: boards.track_heavy_routes,
+    "traffic": lambda args: partial(windows.count_airline_traffic, ignored=f"{args.output.rstrip('/')}_ignored"),
+    "inbound": lambda args: partial(windows.count_inbound_load, read_listing=_listings(args)),
+    "sessions": lambda args: windows.cut_sessions,
+    "movements": lambda args: movements.detect_movements,
+    "contact": lambda args: contact.watch_lost_contact,
+    "proximity": lambda args: proximity.watch_proximity,
+}
+
+
+def _listings(args: Namespace) -> ListingReader:
+    return lambda spark, kind: read_dump(spark, args.dumps, kind)
 
 
 def _run(args: Namespace) -> Run:
@@ -116,24 +136,13 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _follow_topic(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the topic."""
-    jobs = {"dedupe": ingest.dedupe_positions, "leaderboard": partial(boards.track_leaderboard, zone=args.zone)}
-    wait_for(jobs[args.job](args.topic.subscribe(spark), args.output, _run(args)))
+    wait_for(_TOPIC_JOBS[args.job](args)(args.topic.subscribe(spark), args.output, _run(args)))
 
 
 def _follow_polls(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on polled flights as they land."""
-    jobs = {
-        "enrich": partial(ingest.enrich_polls, read_listing=lambda session, kind: read_dump(session, args.dumps, kind)),
-        "latest": boards.track_latest_positions,
-        "routes": boards.track_heavy_routes,
-        "traffic": partial(windows.count_airline_traffic, ignored=f"{args.output.rstrip('/')}_ignored"),
-        "inbound": lambda *job: windows.count_inbound_load(*job, read_dump(spark, args.dumps, "airports")),
-        "sessions": windows.cut_sessions,
-        "movements": movements.detect_movements,
-        "contact": contact.watch_lost_contact,
-        "proximity": proximity.watch_proximity,
-    }
-    wait_for(jobs[args.job](read_dump(spark, args.dumps, "flights", streaming=True), args.output, _run(args)))
+    polls = read_dump(spark, args.dumps, "flights", streaming=True)
+    wait_for(_FEED_JOBS[args.job](args)(polls, args.output, _run(args)))
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -31,11 +31,10 @@ def find_communities(
     if not volume:
         return labels, 0.0
 
-    grouped = labels.join(baseline, "node", "left").withColumn("community", F.struct("group"))
-    candidates = [_unfold(graph, labels, volume, level_gain), materialize(_named_by_smallest(grouped))]
-    scores = [_modularity(_contract(graph, candidate), volume) for candidate in candidates]
-    best = max(scores)
-    labels, score = _polish(graph, candidates[scores.index(best)], best, volume, tolerance)
+    grouped = _named_by_smallest(labels.join(baseline, "node", "left").withColumn("community", F.struct("group")))
+    grouped = materialize(grouped)
+    starts = [_unfold(graph, labels, volume, level_gain), (grouped, _modularity(_contract(graph, grouped), volume))]
+    labels, score = _polish(graph, *max(starts, key=lambda start: start[1]), volume, tolerance)
     return _named_by_smallest(labels), score
 
 
@@ -103,7 +102,7 @@ def _apply(moves: DataFrame, chosen: Column) -> DataFrame:
     return materialize(moves.select("node", "strength", community.alias("community")))
 
 
-def _unfold(graph: DataFrame, labels: DataFrame, volume: int, level_gain: float) -> DataFrame:
+def _unfold(graph: DataFrame, labels: DataFrame, volume: int, level_gain: float) -> tuple[DataFrame, float]:
     """Move nodes, contract each community to one node, and repeat on the smaller graph."""
     level, score = labels, float("-inf")
     while True:
@@ -114,7 +113,7 @@ def _unfold(graph: DataFrame, labels: DataFrame, volume: int, level_gain: float)
         if score > before:
             labels = _relabel(labels, "community", level)
         if score < before + level_gain:
-            return materialize(labels)
+            return materialize(labels), max(score, before)
         level = _singletons(graph)
 
 

@@ -43,8 +43,10 @@ def _copy_to_cells_in_reach(rows: DataFrame, axes: Axes) -> DataFrame:
     return rows.withColumn("cell", F.xxhash64(*names)).drop(*names)
 
 
-def close_pairs(left: DataFrame, right: DataFrame, km: float, seconds: int, crowd: int = CROWD) -> DataFrame:
-    """Every left row ``a`` and right row ``b`` within `km` and `seconds` of ``time``, with ``distance_km``.
+def close_pairs(
+    left: DataFrame, right: DataFrame, wanted: Column, km: float, seconds: int, crowd: int = CROWD
+) -> DataFrame:
+    """The `wanted` pairs of a left row ``a`` and a right row ``b`` within `km` and `seconds`, with ``distance_km``.
 
     A crowded cell's right rows are dealt into shards and its left rows visit every shard, so a hot spot
     is spread over many tasks without losing a pair. `right` is read twice.
@@ -63,7 +65,7 @@ def close_pairs(left: DataFrame, right: DataFrame, km: float, seconds: int, crow
         visitors = visitors.join(crowded, "cell", "left").withColumn("shard", every_shard)
         on.append("shard")
 
-    pairs = visitors.join(hosts.hint("merge"), on).where(F.abs(F.col("a.time") - F.col("b.time")) <= seconds)
+    pairs = visitors.join(hosts.hint("merge"), on).where(wanted & (F.abs(F.col("a.time") - F.col("b.time")) <= seconds))
     measured = pairs.select("a", "b", haversine_km("a.lat", "a.lon", "b.lat", "b.lon").alias("distance_km"))
     return measured.where(F.col("distance_km") <= km)
 
@@ -75,7 +77,7 @@ def _in_space(rows: DataFrame, prefix: str = "") -> DataFrame:
 
 def _chord_km(one: str, other: str) -> Column:
     """The straight distance between two points `_in_space`, given the prefixes of their columns."""
-    return F.expr(f"sqrt({' + '.join(f'pow({one}{axis} - {other}{axis}, 2)' for axis in 'xyz')})")
+    return F.sqrt(F.expr(" + ".join(f"pow({one}{axis} - {other}{axis}, 2)" for axis in "xyz")))
 
 
 def _lead_over_favourite() -> Column:
@@ -93,8 +95,8 @@ def _closest(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
 def nearest_site_within(points: DataFrame, keys: Sequence[str], sites: DataFrame, km: float) -> DataFrame:
     """(`keys`, site, distance_km) for the points, one per `keys`, that have a site within `km`."""
     reach = _copy_to_cells_in_reach(_in_space(sites, "site_"), _axes("site_lat", "site_lon", km))
-    candidates = _in_space(points).withColumn("cell", _home_cell(_axes("lat", "lon", km))).join(reach, "cell")
-    return _closest(candidates, keys).where(F.col("distance_km") <= km)
+    placed = _in_space(points).withColumn("cell", _home_cell(_axes("lat", "lon", km)))
+    return _closest(placed.join(broadcast_if_small(reach), "cell"), keys).where(F.col("distance_km") <= km)
 
 
 def nearest_site(points: DataFrame, keys: Sequence[str], sites: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def merge_listings(versions: DataFrame, fetches: DataFrame) -> DataFrame:
 def _changes(open_versions: DataFrame, fetches: DataFrame) -> DataFrame:
     """(iata, at, details) wherever a listing differs from the one before; details are null if it is gone."""
     times = fetches.select("fetched_at").distinct()
-    sequence = with_neighbours(times, [], "fetched_at", time_slice(F.unix_seconds("fetched_at")), following=True)
+    sequence = with_neighbours(times, [], "fetched_at", time_slice(F.unix_seconds("fetched_at")))
     # Open versions act as the listing before the first, whose time is null; structs compare null-safely.
     successors = materialize(
         sequence.select(F.struct("previous.fetched_at").alias("code"), F.col("fetched_at").alias("entry"))

@@ -11,6 +11,7 @@ from skytally.sources.datasets import read_table, stream_table
 from skytally.sources.flight_table import read_flight_table
 from skytally.sources.folders import read_folder
 from skytally.streaming import boards, contact, ingest, movements, proximity, windows
+from skytally.streaming.feed import ListingReader
 from skytally.streaming.replay import ordered_parts, replay, replay_polls
 from skytally.streaming.runs import Run, wait_for
 from skytally.workspace import scratch_folder
@@ -23,6 +24,10 @@ def _new_run(spark: SparkSession) -> tuple[str, str, Run]:
     return f"{folder}/feed", f"{folder}/output", Run(f"{folder}/progress")
 
 
+def _listings(data_dir: str) -> ListingReader:
+    return lambda spark, name: read_table(spark, data_dir, name)
+
+
 def _in_any_order(spark: SparkSession, data_dir: str, table: str, job: StreamingJob) -> str:
     _, output, run = _new_run(spark)
     wait_for(job(stream_table(spark, data_dir, table), output, run))
@@ -42,7 +47,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polled flights enriched as they arrive, with the listings of that moment."""
-    job = partial(ingest.enrich_polls, read_listing=lambda session, name: read_table(session, data_dir, name))
+    job = partial(ingest.enrich_polls, read_listing=_listings(data_dir))
     return ingest.enriched_polls(_in_any_order(spark, data_dir, "flight_polls", job)).read(spark)
 
 
@@ -79,7 +84,7 @@ def stream_quarter_hour_traffic(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_inbound_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sliding hourly count of the flights approaching each airport."""
-    job = partial(windows.count_inbound_load, airports=read_table(spark, data_dir, "airports"))
+    job = partial(windows.count_inbound_load, read_listing=_listings(data_dir))
     return read_folder(spark, _in_poll_order(spark, data_dir, job), windows.INBOUND_LOAD)
 
 

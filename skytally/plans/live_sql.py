@@ -15,7 +15,7 @@ _STATES = f"""(
         FROM {_REPORTS} GROUP BY aircraft_id, time)
     WINDOW w AS (PARTITION BY aircraft_id ORDER BY time))"""
 
-_AIRBORNE = f"(SELECT * FROM {_REPORTS} WHERE NOT grounded AND {sql.on_globe('latitude', 'longitude')})"
+_AIRBORNE = f"(SELECT DISTINCT * FROM {_REPORTS} WHERE NOT grounded AND {sql.on_globe('latitude', 'longitude')})"
 
 STREAM_INGEST = f"SELECT * FROM {sql.flight_rows(sql.MESSAGES)}"
 

@@ -42,8 +42,6 @@ def write_snapshots(records: DataFrame, folder: str) -> None:
 
 def written_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The names of the snapshots in `folder`, found without opening a file."""
-    if not folders.exists(spark, folder):
-        return folders.no_rows(spark, "snapshot string")
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
     return files.select(F.regexp_extract("path", _POLL_FOLDER, 1).alias("snapshot")).distinct()
 

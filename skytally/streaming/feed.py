@@ -1,5 +1,7 @@
 """The live feed of polled flights, which arrive in ``polled_at`` order, and its event-time clock."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ SETTLE_S = 2 * MAX_DRIFT_S + 1
 # The poll time, 2200-01-01, of the empty poll that ends a feed.
 END_OF_FEED_S = 7_258_118_400
 
+# Reads the current "airlines" or "airports" listing.
+ListingReader = Callable[[SparkSession, str], DataFrame]
+
 
 def trusted() -> Column:
     """True for reports with an id and a time close to their poll; never null."""

@@ -1,8 +1,6 @@
 """Jobs that store what arrives: the flight table, enriched polls, and each distinct report once."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,12 +10,11 @@ from skytally.operators.enrich import enrich_flights
 from skytally.operators.records import flatten_airports, records_to_positions
 from skytally.schemas import AIRPORT, ROLES
 from skytally.sources.flight_table import flight_stream_writer
+from skytally.streaming.feed import ListingReader
 from skytally.streaming.runs import Run
 from skytally.streaming.tables import BatchTable, PeriodTable
 from skytally.workspace import materialize
 
-ListingReader = Callable[[SparkSession, str], DataFrame]
-
 
 def ingest_topic(records: DataFrame, table: str, run: Run, zone: str = DEFAULT_ZONE) -> list[StreamingQuery]:
     """Append one row per topic record to the flight table.

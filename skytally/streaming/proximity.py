@@ -44,7 +44,7 @@ def watch_proximity(polls: DataFrame, folder: str, run: Run) -> list[StreamingQu
         new = materialize(rows.distinct())
         hours = heard.periods_of(new.select(hours_in_reach.alias("hour_start")))
         earlier = heard.read_periods(rows.sparkSession, hours, before=batch).drop("hour_start")
-        pairs = close_pairs(new, new.unionByName(earlier), CLOSE_KM, CLOSE_S).where("a.aircraft_id != b.aircraft_id")
+        pairs = close_pairs(new, new.unionByName(earlier), F.expr("a.aircraft_id != b.aircraft_id"), CLOSE_KM, CLOSE_S)
         alerts.upsert(_least_distance(pairs.select(*in_id_order, "distance_km").toDF(*_PAIR, "distance_km")), batch)
         heard.write(new.withColumn("hour_start", floor_to("time", HOUR_S)), batch)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.geo import haversine_km, on_globe
 from skytally.operators.enrich import join_airport
 from skytally.operators.tracks import MAX_GAP_S
-from skytally.streaming.feed import grounded, ignored_reports, timed_reports
+from skytally.streaming.feed import ListingReader, grounded, ignored_reports, timed_reports
 from skytally.streaming.runs import Run
 
 AIRLINE_TRAFFIC = "window_start bigint, airline_icao string, positions bigint, flights bigint, airborne_flights bigint"
@@ -42,11 +42,15 @@ def count_airline_traffic(polls: DataFrame, folder: str, run: Run, ignored: str)
 
 
 def count_inbound_load(
-    polls: DataFrame, folder: str, run: Run, airports: DataFrame, within_km: float = 200
+    polls: DataFrame, folder: str, run: Run, read_listing: ListingReader, within_km: float = 200
 ) -> list[StreamingQuery]:
-    """Write how many flights approached each airport, for the hours that start at every quarter-hour."""
+    """Write how many flights approached each airport, for the hours that start at every quarter-hour.
+
+    The airport listing is opened once, so restart the job after replacing it.
+    """
     distance = haversine_km("latitude", "longitude", "destination_airport.lat", "destination_airport.lon")
     approaching = ~grounded() & on_globe("latitude", "longitude") & (distance <= within_km)
+    airports = read_listing(polls.sparkSession, "airports")
     reports = timed_reports(join_airport(polls, airports, "destination"), approaching)
     airport = F.col("destination_airport_iata").alias("airport_iata")
     flights = reports.groupBy(F.window("event_time", "1 hour", "15 minutes"), airport, "aircraft_id").count()

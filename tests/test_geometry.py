@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.operators import proximity
 from skytally.operators.simplify import simplify
@@ -28,7 +29,8 @@ def test_no_close_pair_is_missed_or_repeated(spark, crowd):
     points = [(str(number), chance.randrange(-400, 400), *scattered(chance, 0.1)) for number in range(500)]
     pairs = [(a[0], b[0], brute_force.km(*a[2:], *b[2:])) for a in points for b in points if abs(a[1] - b[1]) <= 60]
     rows = spark.createDataFrame(points, POINTS)
-    found = proximity.close_pairs(rows, rows, 10, 60, crowd).select("a.aircraft_id", "b.aircraft_id", "distance_km")
+    close = proximity.close_pairs(rows, rows, F.lit(True), 10, 60, crowd)
+    found = close.select("a.aircraft_id", "b.aircraft_id", "distance_km")
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[2] <= 10])
 
 

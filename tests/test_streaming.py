@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
 
@@ -10,6 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from skytally.jobs.collect import keep_collecting
+from skytally.plans import live, live_sql
 from skytally.schemas import TABLES
 from skytally.sources import catalog
 from skytally.sources.dumps import read_dump
@@ -21,7 +24,7 @@ from skytally.streaming.feed import END_OF_FEED_S
 from skytally.streaming.runs import Run, wait_for
 from skytally.streaming.tables import UpsertTable
 from tests.building import NOON, arrow_table, data_files, land, poll, record
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 END = poll(None, None, END_OF_FEED_S)
 
@@ -57,6 +60,17 @@ class Feed:
         return read_folder(self.spark, self.output, schema).collect()
 
 
+def test_the_running_collector_writes_no_poll_twice(spark, tmp_path):
+    for kind in ("airlines", "airports"):
+        land(tmp_path, kind, [])
+    feed = Feed(spark, tmp_path, partial(keep_collecting, dumps=str(tmp_path)))
+    feed.send(poll("a", NOON))
+    feed.send(poll("a", NOON + 5))
+    files = data_files(tmp_path / "output")
+    feed.repeat_last_batch()
+    assert len(files) == 2 and data_files(tmp_path / "output") == files
+
+
 def test_the_shipper_publishes_each_file_once_and_sets_long_lines_aside(spark, tmp_path):
     snapshots, topic = tmp_path / "snapshots", FolderTopic(str(tmp_path / "topic"))
     snapshots.mkdir()
@@ -229,6 +243,18 @@ def test_close_reports_meet_across_batches_hours_and_the_date_line(spark, tmp_pa
     assert_same_rows(alerts.collect(), [("a", NOON + 30, "b", NOON - 30, 0.0)])
 
 
+def test_results_do_not_depend_on_where_the_batches_are_cut(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("skytally.streaming.replay.ROWS_PER_PART", 90)
+    names = ["quarter_hour_traffic", "inbound_load", "flight_sessions", "takeoff_landing", "lost_contact"]
+
+    def check(name):
+        result = getattr(live, f"stream_{name}")(spark, awkward_data)
+        assert_matches_sql(result, getattr(live_sql, f"STREAM_{name.upper()}"), awkward_data)
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [*names, "proximity_alerts", "dedupe_positions"]))
+
+
 def test_one_failing_stream_stops_the_whole_job(spark, tmp_path):
     run, ticks = Run(str(tmp_path), "1 second"), spark.readStream.format("rate").load()
     healthy = run.for_each_batch("healthy", ticks, lambda rows, batch: None)
