@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SMALL_BYTES = 16 * 2**20
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def stored_bytes(rows: DataFrame) -> float:
@@ -22,6 +23,12 @@ def cores(rows: DataFrame) -> int:
     return rows.sparkSession.sparkContext.defaultParallelism
 
 
+def useful_partitions(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if `rows` would leave most of them nearly empty."""
+    configured = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    return int(min(configured, max(cores(rows), stored_bytes(rows) / SMALL_BYTES)))
+
+
 def broadcast_if_small(side: DataFrame, limit_bytes: int = SMALL_BYTES) -> DataFrame:
     """Broadcast a side that is proven small. Otherwise the join shuffles, and adaptive execution splits hot keys."""
     return F.broadcast(side) if stored_bytes(side) <= limit_bytes else side

@@ -7,19 +7,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.sizing import useful_partitions
 from skytally.streaming.feed import end_of_feed
-from skytally.streaming.runs import wait_for
+from skytally.streaming.runs import state_partitions, wait_for
 
 ROWS_PER_PART = 200_000_000
 
 Job = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
-def ordered_parts(rows: DataFrame, order: Column, min_parts: int = 2) -> list[DataFrame]:
-    """Cut `rows` along the numeric `order` into parts of similar size, which bounds a job's state."""
-    parts = max(min_parts, math.ceil(rows.count() / ROWS_PER_PART))
-    if parts == 1:
-        return [rows]
+def ordered_parts(rows: DataFrame, order: Column) -> list[DataFrame]:
+    """Cut `rows` along the numeric `order` into two or more parts of similar size, which bounds a job's state."""
+    parts = max(2, math.ceil(rows.count() / ROWS_PER_PART))
     cuts = rows.agg(F.percentile_approx(order, [part / parts for part in range(1, parts)])).first()[0]
     remaining, pieces = rows, []
     for cut in sorted(set(cuts or [])):
@@ -31,11 +30,14 @@ def ordered_parts(rows: DataFrame, order: Column, min_parts: int = 2) -> list[Da
 def replay(parts: Sequence[DataFrame], feed: str, job: Job) -> None:
     """Add one part after another to the folder `feed`, and each time let `job` resume and catch up."""
     for part in parts:
+        spark = part.sparkSession
         part.write.mode("append").parquet(feed)
-        wait_for(job(part.sparkSession.readStream.schema(part.schema).parquet(feed)))
+        with state_partitions(spark, useful_partitions(part)):
+            queries = job(spark.readStream.schema(part.schema).parquet(feed))
+        wait_for(queries)
 
 
-def replay_polls(polls: DataFrame, feed: str, job: Job, min_parts: int = 2) -> None:
+def replay_polls(polls: DataFrame, feed: str, job: Job) -> None:
     """Replay polled flights in the order of their polls, and end the feed."""
-    *earlier, last = ordered_parts(polls, F.unix_micros("polled_at"), min_parts)
+    *earlier, last = ordered_parts(polls, F.unix_micros("polled_at"))
     replay([*earlier, last.unionByName(end_of_feed(polls.sparkSession))], feed, job)

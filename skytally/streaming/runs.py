@@ -1,13 +1,33 @@
 """Starting streams and waiting for them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skytally.sizing import SHUFFLE_PARTITIONS
 from skytally.workspace import scratch_scope
 
+_starting = Lock()
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the streams that first start inside the block `count` state stores, which they keep for good.
+
+    Spark takes the number from the session's shuffle partitions, and adaptive execution never merges them.
+    """
+    with _starting:
+        before = spark.conf.get(SHUFFLE_PARTITIONS)
+        spark.conf.set(SHUFFLE_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, before)
+
 
 @dataclass(frozen=True)
 class Run:

@@ -15,12 +15,14 @@ from skytally.jobs.collect import keep_collecting
 from skytally.plans import live, live_sql
 from skytally.schemas import TABLES
 from skytally.sources import catalog
+from skytally.sources.datasets import read_table
 from skytally.sources.dumps import read_dump
 from skytally.sources.flight_table import append_flights, read_flight_table
 from skytally.sources.folders import read_folder
 from skytally.sources.topic import FolderTopic, KafkaTopic, open_topic
 from skytally.streaming import boards, contact, ingest, movements, proximity, ship, windows
 from skytally.streaming.feed import END_OF_FEED_S
+from skytally.streaming.replay import replay
 from skytally.streaming.runs import Run, wait_for
 from skytally.streaming.tables import UpsertTable
 from tests.building import NOON, arrow_table, data_files, land, poll, record
@@ -255,6 +257,15 @@ def test_results_do_not_depend_on_where_the_batches_are_cut(spark, awkward_data,
         list(pool.map(check, [*names, "proximity_alerts", "dedupe_positions"]))
 
 
+def test_a_small_replay_gets_few_state_stores_and_leaves_the_session_as_it_was(spark, awkward_data, tmp_path):
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 4000)
+    job = partial(windows.cut_sessions, folder=f"{tmp_path}/sessions", run=Run(f"{tmp_path}/progress"))
+    replay([read_table(wide, awkward_data, "flight_polls")], f"{tmp_path}/feed", job)
+    assert len(list(tmp_path.glob("progress/sessions/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert wide.conf.get("spark.sql.shuffle.partitions") == "4000"
+
+
 def test_one_failing_stream_stops_the_whole_job(spark, tmp_path):
     run, ticks = Run(str(tmp_path), "1 second"), spark.readStream.format("rate").load()
     healthy = run.for_each_batch("healthy", ticks, lambda rows, batch: None)
