@@ -22,7 +22,7 @@ def time_slice(seconds: ColumnOrName = "time") -> Column:
 
 def magnitude_slice(value: ColumnOrName) -> Column:
     """Slices for numbers of unknown range, on a logarithmic scale: 0.0005 wide at 1 and 2.4 at 10,000."""
-    return F.floor(F.signum(value) * F.log1p(F.abs(value)) * 4096)
+    return F.floor(F.signum(value) * F.log1p(F.abs(as_column(value).cast("double"))) * 4096)
 
 
 def with_neighbours(

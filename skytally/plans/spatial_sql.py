@@ -6,16 +6,17 @@ _SITES = f"(SELECT * FROM {sql.last_listed('airports', 'iata')} WHERE {sql.on_gl
 
 
 def _nearest(points: str, key: str) -> str:
+    """Distances that agree to a micrometre are equal, and go to the smallest code."""
     return f"""
         SELECT aircraft_id, {key}, best.code AS airport_iata, best.km AS distance_km
         FROM (
             SELECT aircraft_id, {key},
-                   min({{'km': {sql.km("p.lat", "p.lon", "s.lat", "s.lon")}, 'code': s.iata}}) AS best
+                   min({{'km': round({sql.km("p.lat", "p.lon", "s.lat", "s.lon")}, 9), 'code': s.iata}}) AS best
             FROM {points} p LEFT JOIN {_SITES} s ON true GROUP BY ALL)"""
 
 
 def _ground_cell(lat: str, lon: str) -> str:
-    return f"floor({lat} * 64)::INT AS y, (floor({lon} * 64)::INT % 23040 + 23040) % 23040 AS x"
+    return f"try_cast(floor({lat} * 64) AS INT) AS y, (floor({lon} * 64) % 23040 + 23040)::INT % 23040 AS x"
 
 
 NEAREST_AIRPORT = _nearest(sql.track(), "time")

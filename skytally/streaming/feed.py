@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.columns import present
+from skytally.functions.clock import DAY_S
+from skytally.functions.columns import ColumnOrName, present
 from skytally.schemas import POLLS
 
 # A report whose time is farther than this from its poll is not trusted.
@@ -15,6 +16,9 @@ MAX_DRIFT_S = 3600
 SETTLE_S = 2 * MAX_DRIFT_S + 1
 # The poll time, 2200-01-01, of the empty poll that ends a feed.
 END_OF_FEED_S = 7_258_118_400
+# Spark's watermark starts at 1970 and drops whatever is not later. Event time runs a century ahead, in
+# whole days, so that even a poll whose clock was never set loses nothing.
+_AHEAD_S = 36_525 * DAY_S
 
 # Reads the current "airlines" or "airports" listing.
 ListingReader = Callable[[SparkSession, str], DataFrame]
@@ -46,9 +50,15 @@ def timed_reports(polls: DataFrame, wanted: Column | None = None) -> DataFrame:
     Other rows still show that time has passed, so their poll time moves the watermark before they go.
     """
     kept = trusted() if wanted is None else trusted() & wanted
-    reported = polls.withColumn("reported", F.when(kept, F.timestamp_seconds("time")))
-    clocked = reported.withColumn("event_time", F.coalesce("reported", "polled_at"))
+    reported = polls.withColumn("reported", F.when(kept, F.timestamp_seconds(F.col("time") + _AHEAD_S)))
+    polled = F.timestamp_seconds(F.unix_seconds("polled_at") + _AHEAD_S)
+    clocked = reported.withColumn("event_time", F.coalesce("reported", polled))
     # The optimizer moves filters in front of the watermark unless they involve its column.
     is_report = F.col("event_time").eqNullSafe(F.col("reported"))
     reports = clocked.withWatermark("event_time", f"{SETTLE_S} seconds").where(is_report)
     return reports.withColumn("aircraft_id", F.lower("id")).drop("id", "reported")
+
+
+def report_time(event_time: ColumnOrName) -> Column:
+    """The epoch seconds that an ``event_time``, or a window's bound, stands for."""
+    return F.unix_seconds(event_time) - _AHEAD_S

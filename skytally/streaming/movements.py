@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.tracks import ground_states, state_changes
-from skytally.streaming.feed import grounded, timed_reports
+from skytally.streaming.feed import grounded, report_time, timed_reports
 from skytally.streaming.runs import Run
 from skytally.streaming.tables import BatchTable, UpsertTable
 from skytally.workspace import materialize
@@ -31,7 +31,7 @@ def detect_movements(polls: DataFrame, folder: str, run: Run) -> list[StreamingQ
     """
     events, last_states = movement_events(folder), UpsertTable(f"{folder}/last_states", _STATES, _last_state)
     seconds = timed_reports(polls).withColumn("on_ground", grounded()).groupBy("aircraft_id", "event_time")
-    settled = ground_states(seconds).withColumn("time", F.unix_seconds("event_time")).drop("event_time")
+    settled = ground_states(seconds).withColumn("time", report_time("event_time")).drop("event_time")
 
     def append(rows: DataFrame, batch: int) -> None:
         states = materialize(rows)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.geo import haversine_km, on_globe
 from skytally.operators.enrich import join_airport
 from skytally.operators.tracks import MAX_GAP_S
-from skytally.streaming.feed import ListingReader, grounded, ignored_reports, timed_reports
+from skytally.streaming.feed import ListingReader, grounded, ignored_reports, report_time, timed_reports
 from skytally.streaming.runs import Run
 
 AIRLINE_TRAFFIC = "window_start bigint, airline_icao string, positions bigint, flights bigint, airborne_flights bigint"
@@ -20,7 +20,7 @@ SESSIONS = "aircraft_id string, start_time bigint, end_time bigint, reports bigi
 
 
 def _window_start() -> Column:
-    return F.unix_seconds("window.start").alias("window_start")
+    return report_time("window.start").alias("window_start")
 
 
 def count_airline_traffic(polls: DataFrame, folder: str, run: Run, ignored: str) -> list[StreamingQuery]:
@@ -62,8 +62,8 @@ def cut_sessions(polls: DataFrame, folder: str, run: Run) -> list[StreamingQuery
     """Write each flight's spells of coverage: runs of reports without a hole between them."""
     seconds = timed_reports(polls).groupBy("aircraft_id", "event_time").agg(F.max("ground_speed").alias("speed"))
     sessions = seconds.groupBy("aircraft_id", F.session_window("event_time", f"{MAX_GAP_S} seconds")).agg(
-        F.unix_seconds(F.min("event_time")).alias("start_time"),
-        F.unix_seconds(F.max("event_time")).alias("end_time"),
+        report_time(F.min("event_time")).alias("start_time"),
+        report_time(F.max("event_time")).alias("end_time"),
         F.count("*").alias("reports"),
         F.max("speed").alias("max_speed"),
     )

@@ -6,7 +6,7 @@ Values come from short lists, so that they collide. One flight holds a third of
 import json
 import random
 
-from tests.building import NOON, instant, position, route
+from tests.building import NOON, instant, poll, position, route
 
 IDS = [*(f"f{number:02}" for number in range(40)), "", "é", "\U0001f6eb", "￠", "null", None]
 AIRLINE_NAMES = ["aurora", "Aurora", " aurora", "l'été \"air\"", "borealis", "null", "n/a", "", None]
@@ -126,7 +126,8 @@ def _polls(chance: random.Random) -> list[dict]:
         row |= _draw(chance, on_ground=[0, 0, 1, 2, None], ground_speed=[0.0, 450.0, None])
         row |= _draw(chance, callsign=[f"CALL{IDS.index(flight_id) // 16}", "N/A", "", None])
         rows.append(row)
-    return rows + chance.sample(rows, 60)
+    unset_clock = [poll("f01", time, 10, on_ground=int(time == 0)) for time in (-50, 0, 100, 2500)]
+    return rows + chance.sample(rows, 60) + unset_clock
 
 
 def _line(chance: random.Random, airports: list[dict]) -> str:
