@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
 from skytally.functions.clock import DEFAULT_ZONE
-from skytally.jobs import airport_history, chain, cleaning, collect, daily, upkeep
+from skytally.jobs import airport_history, chain, cleaning, collect, daily, reconcile, upkeep
 from skytally.plans.index import QUERIES
 from skytally.session import build_session
 from skytally.sources.dumps import read_dump
@@ -91,6 +91,11 @@ def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
     return chain.polls_to_leaderboard(spark, args.dumps, args.output, zone=args.zone)
 
 
+def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show the quarter-hours in which a stage lost or doubled rows."""
+    return reconcile.reconcile_stages(spark, args.dumps, args.snapshots, args.topic, args.table, args.zone)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Load snapshot files straight into a flight table."""
     upkeep.backfill_snapshots(spark, args.snapshots, args.table, args.zone)
@@ -170,6 +175,7 @@ def build_parser() -> ArgumentParser:
     command(_ship, "snapshots", "topic", "oversized", *_STREAMING)
     command(_ingest, "topic", "table", "--zone", *_STREAMING)
     command(_chain, "dumps", "output", "--zone", *_SHOWING)
+    command(_reconcile, "dumps", "snapshots", "topic", "table", "--zone", *_SHOWING)
     command(_backfill, "snapshots", "table", "--zone")
     command(_validate, "snapshots", "output", *_SHOWING)
     command(_compact, "table", "output", "--days", *_SHOWING)

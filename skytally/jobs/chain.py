@@ -10,7 +10,7 @@ from skytally.jobs.collect import collect_snapshots
 from skytally.operators.flights import filter_known_airline
 from skytally.sources.flight_table import read_flight_table
 from skytally.sources.results import read_result, write_result
-from skytally.sources.topic import FolderTopic, Topic
+from skytally.sources.topic import FolderTopic
 from skytally.streaming.ingest import ingest_topic
 from skytally.streaming.runs import Run, wait_for
 from skytally.streaming.ship import ship_snapshots
@@ -29,15 +29,13 @@ def airline_activity(positions: DataFrame) -> DataFrame:
     )
 
 
-def polls_to_leaderboard(
-    spark: SparkSession, dumps: str, folder: str, topic: Topic | None = None, zone: str = DEFAULT_ZONE
-) -> DataFrame:
+def polls_to_leaderboard(spark: SparkSession, dumps: str, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Take the polls in `dumps` through every stage below `folder`, and return the stored leaderboard.
 
     Each stage reads what the one before wrote and remembers how far it got, so a rerun adds only new polls.
     """
     snapshots, table, results = (f"{folder}/{name}" for name in ("snapshots", "flights", "results"))
-    topic, run = topic or FolderTopic(f"{folder}/topic"), Run(f"{folder}/progress")
+    topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/progress")
 
     collect_snapshots(spark, dumps, snapshots)
     wait_for(ship_snapshots(spark, snapshots, topic, f"{folder}/oversized", run))

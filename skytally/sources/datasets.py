@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
 from skytally.sizing import cores, is_small
-
-# How much of a backlog one micro-batch takes on.
-BATCH_BYTES = 64 * 2**30
+from skytally.sources.folders import file_stream
 
 _UNPARSED = ("snapshot_lines", "topic_records")
 
@@ -40,6 +38,6 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table in place as a stream, in no particular order."""
-    reader = spark.readStream.schema(schemas.TABLES[name]).option("maxBytesPerTrigger", BATCH_BYTES)
+    reader = file_stream(spark).schema(schemas.TABLES[name])
     # A file stream accepts a single file only if it is named by a pattern.
     return _spread(reader.parquet(f"{data_dir}/{{{name}.parquet}}"), data_dir, name)

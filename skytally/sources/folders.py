@@ -4,8 +4,16 @@ from collections.abc import Iterable, Sequence
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+BATCH_BYTES = 64 * 2**30
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes on a backlog in bounded batches, so that a failure repeats only one of them."""
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+
 
 def locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of `folder`."""

@@ -20,7 +20,7 @@ _POLL_FOLDER = rf"/snapshot={_TIME}/[^/]+$"
 
 def read_snapshot_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Every line of the ``*.json`` files below `folder`, as (file_name, polled_at, line)."""
-    reader = spark.readStream if streaming else spark.read
+    reader = folders.file_stream(spark) if streaming else spark.read
     lines = reader.text(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     name = F.coalesce(

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from skytally import schemas
+from skytally.sources.folders import file_stream
+
+_KAFKA_COLUMNS = ("offset AS record_offset", "value", "timestamp")
 
 
 @dataclass(frozen=True)
@@ -32,8 +35,12 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        records = spark.readStream.format("kafka").options(**self.reader_options()).load()
-        return records.select(F.col("offset").alias("record_offset"), "value", "timestamp")
+        return spark.readStream.format("kafka").options(**self.reader_options()).load().selectExpr(*_KAFKA_COLUMNS)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Everything that the broker still holds."""
+        options = self.reader_options() | {"startingOffsets": "earliest"}
+        return spark.read.format("kafka").options(**options).load().selectExpr(*_KAFKA_COLUMNS)
 
     def publisher(self, values: DataFrame) -> DataStreamWriter:
         """A writer for a stream of binary ``value``. Kafka receives each at least once, unkeyed."""
@@ -47,7 +54,7 @@ class FolderTopic:
     folder: str
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return spark.readStream.schema(schemas.TOPIC_RECORDS).parquet(self.folder)
+        return file_stream(spark).schema(schemas.TOPIC_RECORDS).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""

@@ -27,6 +27,14 @@ def test_from_dumps_to_a_report(spark, tmp_path, capsys):
     assert latest_positions(f"{tmp_path}/map").read(spark).count() == 1
 
 
+@pytest.mark.parametrize("job", ["collect", "enrich", "routes", "traffic", "inbound"])
+def test_live_jobs_start_from_the_command_line(spark, tmp_path, job):
+    for kind, rows in (("airlines", []), ("airports", []), ("flights", [poll("A", NOON)])):
+        land(tmp_path, kind, rows)
+    cli.main(["follow-polls", str(tmp_path), f"{tmp_path}/out", "--job", job, "--progress", f"{tmp_path}/at"], spark)
+    assert (tmp_path / "at" / job / "commits" / "0").exists()
+
+
 def test_a_named_query_can_be_saved_whole(spark, small_data, tmp_path):
     cli.main(["query", "q1_busiest_airline", small_data, "--save", f"{tmp_path}/board"], spark)
     assert spark.read.parquet(f"{tmp_path}/board").count() == QUERIES["q1_busiest_airline"](spark, small_data).count()

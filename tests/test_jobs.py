@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from skytally.jobs import airport_history, chain, cleaning, collect, daily, upkeep
+from skytally.jobs import airport_history, chain, cleaning, collect, daily, reconcile, upkeep
 from skytally.plans import lookups_sql
 from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS
 from skytally.sources import catalog
 from skytally.sources.datasets import read_table
 from skytally.sources.flight_table import append_flights, read_flight_table
+from skytally.sources.topic import FolderTopic
 from tests.building import NOON, arrow_table, data_files, land, poll, position, record, table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
@@ -62,6 +63,13 @@ def test_rerunning_the_chain_adds_only_new_polls(spark, dumps, tmp_path):
     assert_same_rows(leaderboard(), [(SATURDAY, "aurora", 3, 1, 111.31709969)])
 
 
+def test_reconciling_shows_the_stage_at_which_a_row_went_missing(spark, dumps, tmp_path):
+    land(dumps, "flights", [poll("fits", NOON + 900), poll("oversized", NOON + 900, callsign="x" * 10**6)], "later")
+    chain.polls_to_leaderboard(spark, str(dumps), str(tmp_path))
+    stages = str(dumps), f"{tmp_path}/snapshots", FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/flights"
+    assert_same_rows(reconcile.reconcile_stages(spark, *stages).collect(), [(SATURDAY, 14, 15, 2, 2, 1, 1)])
+
+
 def test_a_second_backfill_doubles_nothing_and_keeps_other_partitions(spark, weekend, tmp_path):
     archive = tmp_path / "archive"
     archive.mkdir()
