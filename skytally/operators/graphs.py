@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import present
-from skytally.sizing import broadcast_if_small
+from skytally.sizing import broadcast_if_small, splittable
 from skytally.workspace import materialize
 
 STEPS_PER_WRITE = 5
@@ -144,7 +144,7 @@ def connected_components(edges: DataFrame, keys: Sequence[str] = ()) -> DataFram
     high, low, least = F.col("high"), F.col("low"), F.col("least")
 
     def smallest_neighbours(pairs: DataFrame, name: str) -> DataFrame:
-        return pairs.groupBy(*keys, high.alias(name)).agg(F.min("low").alias("least"))
+        return splittable(pairs.groupBy(*keys, high.alias(name)).agg(F.min("low").alias("least")), name)
 
     def contract(pairs: DataFrame) -> DataFrame:
         large = pairs.join(smallest_neighbours(pairs, "low"), [*keys, "low"], "left").select(

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions.columns import computed_once
+
 SMALL_BYTES = 16 * 2**20
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -34,6 +36,15 @@ def broadcast_if_small(side: DataFrame, limit_bytes: int = SMALL_BYTES) -> DataF
     return F.broadcast(side) if stored_bytes(side) <= limit_bytes else side
 
 
+def splittable(summary: DataFrame, key: str) -> DataFrame:
+    """An aggregate by `key`, made ready to be joined back to rows among which one key may be hot.
+
+    Adaptive execution splits a hot key only if both sides of the join come straight from a shuffle. Passing the key
+    through a generator hides that `summary` is partitioned by it already, so its few rows are shuffled once more.
+    """
+    return summary.withColumn(key, computed_once(F.col(key)))
+
+
 def clustered(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Gather the rows of each output partition into few files, splitting partitions that are hot.
 
