@@ -103,7 +103,7 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
         def slide(state: Column, entering: Column) -> Column:
             counts, seen = state["counts"], state["seen"]
             leaving = F.get(symbols, seen - window)
-            change = gain_at[counts[entering]] - F.coalesce(gain_at[counts[leaving] - 1], F.lit(0))
+            change = gain_at[counts[entering]] - F.coalesce(F.get(gain_at, F.get(counts, leaving) - 1), F.lit(0))
             total = state["total"] + F.when(entering == leaving, 0).otherwise(change)
 
             def recount(count: Column, symbol: Column) -> Column:
