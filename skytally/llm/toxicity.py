@@ -7,6 +7,7 @@ segment is in a text of that length. A document's evidence is the sum of its seg
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -25,7 +26,7 @@ from skytally.sizing import splittable
 from skytally.workspace import scratch_scope
 
 FOLDS = 3
-STEM_BYTES = 4
+STEM_BYTES = 5
 MIN_DRIFT = 0.005
 _FAMILY_KEYS = 4
 _FAMILY_SHINGLE_WORDS = 5
@@ -41,9 +42,12 @@ class Training:
     """How a model is fitted.
 
     `max_examples` bounds the labelled documents used, which are drawn by a hash of their id. `prior` is the Dirichlet
-    prior's weight per token, shared between the classes by their size. A token gets log-odds of its own if they are
-    at least `min_log_odds` from zero and its counts have a log-likelihood ratio of `min_evidence` against no
-    difference; of those, the `max_tokens` with the best evidence. All other tokens are pooled into one.
+    prior's weight per word, shared between the classes as the words with the same stem are.
+
+    A word gets log-odds of its own if they are at least `min_log_odds` from zero and its counts have a log-likelihood
+    ratio of `min_evidence` against no difference. Where its stem has that much, `min_evidence_with_stem` is enough,
+    which lets in the rare forms of a common slur. Of these words, the `max_tokens` with the best evidence are taken.
+    All others are pooled into one token.
     """
 
     max_examples: int = 100_000
@@ -51,27 +55,27 @@ class Training:
     prior: float = 1.0
     min_log_odds: float = 1.5
     min_evidence: float = 8.0
+    min_evidence_with_stem: float = 1.5
 
 
 class Lexicon(NamedTuple):
-    """The log-odds of sorted hashes of words and of word stems, and those of any other token."""
+    """The log-odds of the words with the sorted `hashes`, and those of any other word."""
 
-    features: np.ndarray
+    hashes: np.ndarray
     log_odds: np.ndarray
     background: float
 
-    def segments(self, words: Words, features: tuple[np.ndarray, np.ndarray]) -> list[list[Segment]]:
-        """The maximal segments of each text. A word that is not known is judged by its stem."""
+    def segments(self, words: Words, vocabulary_hashes: np.ndarray) -> list[list[Segment]]:
+        """The maximal segments of each text."""
         by_word = np.full(len(words.vocabulary), self.background)
-        for hashes in features:
-            known = np.isin(hashes, self.features)
-            by_word[known] = self.log_odds[np.searchsorted(self.features, hashes[known])]
+        known = np.isin(vocabulary_hashes, self.hashes)
+        by_word[known] = self.log_odds[np.searchsorted(self.hashes, vocabulary_hashes[known])]
         scores = by_word[words.ids]
         return [maximal_segments(scores[first:stop]) for first, stop in pairwise(words.bounds.tolist())]
 
 
 class ToxicityModel(NamedTuple):
-    """The log-odds of a document being toxic are `intercept` + `slope` * log(1 + evidence)."""
+    """The log-odds of a document being toxic are `intercept` + `slope` * evidence."""
 
     lexicon: Lexicon
     chance: ExtremeValues
@@ -90,8 +94,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     """
     with scratch_scope():
         examples = _weighted_examples(docs, labels, training.max_examples)
-        tallies = map_chunks(examples, _count_features, ", ".join(["feature long", *(f"{n} float" for n in _COUNTS)]))
-        counts = store(tallies.groupBy("feature").agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+        counts = _word_counts(examples)
         totals = counts.agg(*(F.coalesce(F.sum(name), F.lit(0.0)).alias(name) for name in _COUNTS)).first().asDict()
         all_folds = set(range(FOLDS))
         blind = [_lexicon(counts, totals, all_folds - {fold}, training) for fold in range(FOLDS)]
@@ -111,9 +114,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
 
 
 def _verdicts(texts: pa.Array, model: ToxicityModel, significance: float) -> list[tuple]:
-    words, features = _tokens(texts)
+    words, hashes = _tokens(texts)
     verdicts = []
-    for segments, (first, stop) in zip(model.lexicon.segments(words, features), pairwise(words.bounds.tolist())):
+    for segments, (first, stop) in zip(model.lexicon.segments(words, hashes), pairwise(words.bounds.tolist())):
         surprises = model.chance.surprise([one.score for one in segments], stop - first).tolist() if segments else []
         passages = [
             (words.starts[first + one.first], words.stops[first + one.last], one.score, p_value)
@@ -121,16 +124,14 @@ def _verdicts(texts: pa.Array, model: ToxicityModel, significance: float) -> lis
             if (p_value := math.exp(-surprise)) <= significance
         ]
         evidence = math.fsum(surprises)
-        verdicts.append((_sigmoid(model.intercept + model.slope * math.log1p(evidence)), evidence, passages))
+        verdicts.append((_sigmoid(model.intercept + model.slope * evidence), evidence, passages))
     return verdicts
 
 
-def _tokens(texts: pa.Array) -> tuple[Words, tuple[np.ndarray, np.ndarray]]:
-    """The words of `texts`, and the hashes of the stem and of the whole of each word in their vocabulary."""
+def _tokens(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words of `texts`, and the hashes of their vocabulary."""
     words = split_words(texts, ALPHANUMERIC, lower=True)
-    stems = pc.binary_slice(words.vocabulary, 0, STEM_BYTES).dictionary_encode()
-    stem_hashes = hash_strings(stems.dictionary, seed=1)[stems.indices.to_numpy()]
-    return words, (stem_hashes.view(np.int64), hash_strings(words.vocabulary).view(np.int64))
+    return words, hash_strings(words.vocabulary).view(np.int64)
 
 
 def _weighted_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
@@ -156,38 +157,57 @@ def _weighted_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     return examples.join(F.broadcast(votes), "doc_id").select("text", "toxic", "weight", "fold")
 
 
-def _count_features(chunk: pa.RecordBatch) -> dict:
-    """The weight of the texts that hold each feature, by fold and label. Saying a word again adds nothing."""
+def _word_counts(examples: DataFrame) -> DataFrame:
+    """For each word, the weight of the texts that hold it, by fold and label; and as ``stem``, its stem's sums."""
+    sums = [F.sum(name).alias(name) for name in _COUNTS]
+    tallies = map_chunks(examples, _tally_words, ", ".join(["word long, root long", *(f"{n} float" for n in _COUNTS)]))
+    words = store(tallies.groupBy("word", "root").agg(*sums))
+    stems = words.groupBy("root").agg(F.struct(*sums).alias("stem"))
+    return store(words.join(splittable(stems, "root"), "root").drop("root"))
+
+
+def _tally_words(chunk: pa.RecordBatch) -> dict:
+    """A text that says a word again adds nothing, so one spammy page cannot make a word toxic."""
     words, hashes = _tokens(chunk["text"])
-    features, numbers = np.unique(np.stack(hashes), return_inverse=True)
     holders = np.repeat(np.arange(len(chunk)), np.diff(words.bounds))
-    holdings = np.sort((numbers[:, words.ids] * len(chunk) + holders).ravel())
-    feature, text = np.divmod(holdings[run_bounds(holdings)[:-1]], len(chunk))
-    cell = (2 * chunk["fold"].to_numpy() + chunk["toxic"].to_numpy())[text] * len(features) + feature
-    sums = np.bincount(cell, chunk["weight"].to_numpy()[text], len(_COUNTS) * len(features)).astype(np.float32)
-    return {"feature": features, **dict(zip(_COUNTS, sums.reshape(len(_COUNTS), len(features))))}
+    holdings = np.sort(words.ids.astype(np.int64) * len(chunk) + holders)
+    word, text = np.divmod(holdings[run_bounds(holdings)[:-1]], len(chunk))
+    cell = (2 * chunk["fold"].to_numpy() + chunk["toxic"].to_numpy())[text] * len(hashes) + word
+    sums = np.bincount(cell, chunk["weight"].to_numpy()[text], len(_COUNTS) * len(hashes)).astype(np.float32)
+    roots = hash_strings(pc.binary_slice(words.vocabulary, 0, STEM_BYTES)).view(np.int64)
+    return {"word": hashes, "root": roots, **dict(zip(_COUNTS, sums.reshape(len(_COUNTS), len(hashes))))}
 
 
 def _lexicon(counts: DataFrame, totals: dict[str, float], folds: set[int], training: Training) -> Lexicon:
-    toxic, clean = (sum(F.col(f"{label}_{fold}") for fold in folds) for label in ("toxic", "clean"))
-    all_toxic, all_clean = (sum(totals[f"{label}_{fold}"] for fold in folds) for label in ("toxic", "clean"))
+    def summed(count: Callable[[str], Column | float]) -> list:
+        return [sum(count(f"{label}_{fold}") for fold in folds) for label in ("toxic", "clean")]
+
+    all_toxic, all_clean = summed(totals.get)
     if not (all_toxic and all_clean):
         return Lexicon(np.empty(0, np.int64), np.empty(0), -MIN_DRIFT)
     share = all_toxic / (all_toxic + all_clean)
+    base_log_odds = math.log(share / (1 - share))
 
-    def gain(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, count * F.log(count / ((toxic + clean) * expected_share))).otherwise(0.0)
+    def posterior(toxic: Column | float, clean: Column | float, prior_share: Column | float) -> Column | float:
+        """The share of a token's occurrences that are toxic."""
+        return (toxic + training.prior * prior_share) / (toxic + clean + training.prior)
 
-    log_odds = F.log((toxic / share + training.prior) / (clean / (1 - share) + training.prior))
-    evidence = gain(toxic, share) + gain(clean, 1 - share)
-    telling = counts.where((evidence >= training.min_evidence) & (F.abs(log_odds) >= training.min_log_odds))
-    best = telling.orderBy(evidence.desc(), "feature").limit(training.max_tokens)
-    table = best.select("feature", log_odds.alias("log_odds"), toxic.alias("toxic"), clean.alias("clean")).toArrow()
-    features, scores, toxic_counts, clean_counts = (column.to_numpy() for column in table.sort_by("feature").columns)
+    def evidence(toxic: Column, clean: Column) -> Column:
+        sides = (toxic, share), (clean, 1 - share)
+        return sum(F.when(n > 0, n * F.log(n / ((toxic + clean) * expected))).otherwise(0.0) for n, expected in sides)
 
-    other_toxic, other_clean = max(all_toxic - toxic_counts.sum(), 0), max(all_clean - clean_counts.sum(), 0)
-    pooled = math.log((other_toxic / share + training.prior) / (other_clean / (1 - share) + training.prior))
-    return Lexicon(features, scores, min(pooled, -MIN_DRIFT))
+    word, stem = summed(F.col), summed(F.col("stem").getField)
+    stem_share = posterior(*stem, share)
+    word_share = posterior(*word, stem_share)
+    log_odds = F.log(word_share) - F.log1p(-word_share) - base_log_odds
+    stem_agrees = (evidence(*stem) >= training.min_evidence) & ((stem_share > share) == (word_share > share))
+    needed = F.when(stem_agrees, training.min_evidence_with_stem).otherwise(training.min_evidence)
+    telling = counts.where((evidence(*word) >= needed) & (F.abs(log_odds) >= training.min_log_odds))
+    best = telling.orderBy(evidence(*word).desc(), "word").limit(training.max_tokens).select("word", log_odds, *word)
+    hashes, scores, toxic, clean = (column.to_numpy() for column in best.toArrow().sort_by("word").columns)
+
+    pooled = posterior(max(all_toxic - toxic.sum(), 0), max(all_clean - clean.sum(), 0), share)
+    return Lexicon(hashes, scores, min(math.log(pooled / (1 - pooled)) - base_log_odds, -MIN_DRIFT))
 
 
 def _calibrate(examples: DataFrame, blind: list[Lexicon]) -> tuple[ExtremeValues, float, float]:
@@ -195,8 +215,8 @@ def _calibrate(examples: DataFrame, blind: list[Lexicon]) -> tuple[ExtremeValues
     shared = examples.sparkSession.sparkContext.broadcast(blind)
 
     def scan(chunk: pa.RecordBatch) -> dict:
-        words, features = _tokens(chunk["text"])
-        by_fold = [lexicon.segments(words, features) for lexicon in shared.value]
+        words, hashes = _tokens(chunk["text"])
+        by_fold = [lexicon.segments(words, hashes) for lexicon in shared.value]
         scores = [[one.score for one in by_fold[fold][text]] for text, fold in enumerate(chunk["fold"].to_pylist())]
         return {"toxic": chunk["toxic"], "weight": chunk["weight"], "length": np.diff(words.bounds), "scores": scores}
 
@@ -211,7 +231,9 @@ def _calibrate(examples: DataFrame, blind: list[Lexicon]) -> tuple[ExtremeValues
         texts = zip(scores.to_pylist(), lengths.to_pylist())
         return pa.array([chance.surprise(*text).sum() for text in texts], pa.float64())
 
-    levels = scanned.select(F.round(F.log1p(evidence("scores", "length")), 2).alias("level"), "toxic", "weight")
+    # Rounded on a logarithmic scale, the evidence takes at most a few thousand values.
+    level = F.expm1(F.round(F.log1p(evidence("scores", "length")), 2))
+    levels = scanned.select(level.alias("level"), "toxic", "weight")
     return chance, *_fit_logistic(levels.groupBy("level", "toxic").agg(F.sum("weight")).collect())
 
 
@@ -220,14 +242,19 @@ def _fit_logistic(observations: list[tuple[float, float, float]]) -> tuple[float
 
     Two imagined documents, a nearly clean one without evidence and a nearly toxic one with much, keep the fit finite.
     """
-    levels, labels, weights = np.array([(0.0, 0.05, 1.0), (3.0, 0.95, 1.0), *sorted(observations)]).T
+    levels, labels, weights = np.array([(0.0, 0.05, 1.0), (10.0, 0.95, 1.0), *sorted(observations)]).T
     design = np.column_stack((np.ones(len(levels)), levels))
+
+    def loss(coefficients: np.ndarray) -> float:
+        log_odds = design @ coefficients
+        return weights @ (np.logaddexp(0, log_odds) - labels * log_odds)
+
     coefficients = np.zeros(2)
-    for _ in range(200):
+    for _ in range(50):
         predicted = _sigmoid(design @ coefficients)
         curvature = (design.T * (weights * predicted * (1 - predicted))) @ design + 1e-9 * np.eye(2)
         step = np.linalg.solve(curvature, design.T @ (weights * (labels - predicted)))
-        coefficients += step / max(1.0, np.abs(step).max())
+        coefficients = min((coefficients + step / 2**halvings for halvings in range(20)), key=loss)
     return float(coefficients[0]), max(float(coefficients[1]), 0.0)
 
 
