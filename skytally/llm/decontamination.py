@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import bisect, offsets_of, owners, ranges, run_bounds
-from skytally.llm.frames import ROW, map_chunks, row_key, store, text_or_empty, unused_name, utf8
+from skytally.llm.frames import ROW, map_chunks, row_key, share, store, text_or_empty, unused_name, utf8
 from skytally.llm.words import ALPHANUMERIC, split_words
 
 BLOCK_BYTES = 16 * 2**20
@@ -108,7 +108,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: in
     texts = docs.select(row_key(), utf8())
 
     def search(block: Items) -> DataFrame:
-        items = docs.sparkSession.sparkContext.broadcast(block)
+        items = share(docs.sparkSession, block)
         found = store(map_chunks(texts, lambda shard: _search_shard(shard, items.value, window), _MATCHES, SHARD_BYTES))
         items.destroy()
         return found

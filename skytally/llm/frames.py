@@ -1,10 +1,12 @@
 """DataFrame helpers that the text operators share."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
@@ -96,6 +98,16 @@ def _map(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[di
     return rows.mapInArrow(apply, spark_schema)
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a `value` of bounded size together with its classes, so executors need not install this package."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write `rows` to shared storage and free their shuffle files at once, which can be as large as the corpus."""
     with _freeing_shuffles(rows.sparkSession):

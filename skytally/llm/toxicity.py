@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import run_bounds
-from skytally.llm.frames import map_chunks, store, text_function, utf8, with_fields
+from skytally.llm.frames import map_chunks, share, store, text_function, utf8, with_fields
 from skytally.llm.segments import ExtremeValues, Segment, maximal_segments
 from skytally.llm.words import ALPHANUMERIC, Words, hash_strings, shingle_sets, split_words
 from skytally.sizing import splittable
@@ -108,7 +108,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     of that length has one as strong with a chance of at most `significance`. Only the text is looked at, so null
     ids and repeated rows make no difference. A null or empty text has no evidence and gets the lowest score.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = share(docs.sparkSession, model)
     judge = text_function(lambda texts: _verdicts(texts, shared.value, significance), _VERDICT)
     return with_fields(docs, judge(utf8()))
 
@@ -212,7 +212,7 @@ def _lexicon(counts: DataFrame, totals: dict[str, float], folds: set[int], train
 
 def _calibrate(examples: DataFrame, blind: list[Lexicon]) -> tuple[ExtremeValues, float, float]:
     """The law of segments in clean text, and the intercept and slope that turn evidence into a probability."""
-    shared = examples.sparkSession.sparkContext.broadcast(blind)
+    shared = share(examples.sparkSession, blind)
 
     def scan(chunk: pa.RecordBatch) -> dict:
         words, hashes = _tokens(chunk["text"])
