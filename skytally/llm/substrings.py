@@ -173,13 +173,15 @@ def _match_contexts(batch: pa.RecordBatch, min_bytes: int) -> dict:
 
     repeated = np.flatnonzero(right)
     unsettled = np.flatnonzero(batch["split"].to_numpy(zero_copy_only=False))
-    distinct = dict(zip(batch["text"].take(unsettled).to_pylist(), unsettled.tolist()))
+    # Only copies within one part have been matched with each other, so each part passes on its own.
+    in_part = zip(*(batch[name].take(unsettled).to_pylist() for name in ("group", "text")))
+    distinct = dict(zip(in_part, unsettled.tolist()))
     again = np.fromiter(distinct.values(), np.int64)
     return {
         "row": batch["row"].take(np.append(repeated, again)),
         "start": np.append((anchors - left)[repeated], starts[again]),
         "stop": np.append((anchors + right)[repeated], (starts + np.diff(offsets))[again]),
-        "text": [None] * len(repeated) + list(distinct),
+        "text": [None] * len(repeated) + [text for _, text in distinct],
     }
 
 
