@@ -1,6 +1,7 @@
 """Reading JSON and numbers so that bad input gives nulls, never errors, with or without ANSI mode."""
 
 import math
+import secrets
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +20,8 @@ from skytally.functions.columns import bind
 
 _INTEGER = r"\A[+-]?+\d++\z"
 _DECIMAL = r"\A[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\z"
-_END_FIELD = "_end_of_text"
+# Drawn anew in each process, so that no text can forge the end mark.
+_END_FIELD = f"_end_{secrets.token_hex(8)}"
 
 # What follows the opening quote of a JSON string, up to and including the closing quote.
 _REST_OF_DOUBLE_QUOTED = r'(?:[^"\\]++|\\.)*+"'
@@ -39,7 +41,7 @@ def whole_number(text: Column, kind: DataType) -> Column:
 
 def on_ground_flag(text: Column) -> Column:
     """True for 1 and false for everything else, null included."""
-    return F.coalesce(text.isin("1", "1.0"), F.lit(False))
+    return text.eqNullSafe("1")
 
 
 def with_text_leaves(kind: DataType) -> DataType:

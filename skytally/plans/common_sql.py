@@ -84,7 +84,7 @@ def flight_rows(objects: str, *kept: str) -> str:
     return f"""(
         SELECT {", ".join([*kept, *(f"lower({text_at(name)}) AS {name}" for name in lowered)])},
                {number_at("latitude")} AS current_lat, {number_at("longitude")} AS current_lon,
-               coalesce({number_at("on_ground")} = 1, false) AS on_ground, {number_at("time")} AS time,
+               coalesce({text_at("on_ground")} = '1', false) AS on_ground, {number_at("time")} AS time,
                {PARSED_AIRPORTS}, {local}::DATE AS day, hour({local}) AS hour,
                minute({local}) // 15 * 15 AS quarter, minute({local}) AS minute,
                {text_at("airline_icao")} AS airline_icao, {number_at("ground_speed")} AS ground_speed

@@ -121,3 +121,14 @@ def test_fields_turn_back_into_the_same_json(spark):
     texts = [json.dumps(value) for value in objects]
     rebuilt = apply_to_texts(spark, lambda text: parsing.json_text(parsing.json_fields(text)), texts)
     assert [json.loads(rebuilt[text]) for text in texts] == objects
+
+
+def test_only_a_plain_one_means_on_the_ground(spark):
+    expected = {"1": True, "1.0": False, "0": False, "true": False, None: False}
+    assert apply_to_texts(spark, parsing.on_ground_flag, expected) == expected
+
+
+def test_a_text_cannot_pass_for_one_object_by_closing_the_parser_s_frame(spark):
+    # Made up for the test: an object, a guess at the end mark, and junk.
+    expected = {'{"time":1},{"_end_of_text":""}]} junk': False, '{"time":1}]} junk': False}
+    assert apply_to_texts(spark, parsing.is_json_object, expected) == expected
