@@ -67,24 +67,19 @@ def traffic_density_grid(positions: DataFrame) -> DataFrame:
     """A daily heat map of airborne traffic: distinct reports and flights per cell at each zoom level."""
     usable = filter_airborne(positions).where(present("day", "aircraft_id") & on_globe("current_lat", "current_lon"))
     finest = ZOOM_DEGREES[-1]
-    reports = usable.select(
-        "day",
-        "aircraft_id",
-        "time",
-        F.floor(F.col("current_lat") / finest).cast("int").alias("y"),
-        F.floor(F.col("current_lon") / finest).cast("int").alias("x"),
-    ).distinct()
-    cells = [
-        F.struct(
-            F.lit(zoom).alias("zoom"),
-            *(F.floor(F.col(axis) * (finest / size)).cast("int").alias(f"cell_{axis}") for axis in "yx"),
-        )
-        for zoom, size in enumerate(ZOOM_DEGREES)
-    ]
+    y, x = (F.floor(F.col(axis) / finest).cast("int") for axis in ("current_lat", "current_lon"))
+    places = F.collect_set(F.struct(y.alias("y"), x.alias("x"))).alias("places")
+    reports = usable.groupBy("day", "aircraft_id", "time").agg(places)
+
+    def cell_at(place: Column, zoom: int) -> Column:
+        scale = finest / ZOOM_DEGREES[zoom]
+        scaled = (F.floor(place[axis] * scale).cast("int").alias(f"cell_{axis}") for axis in "yx")
+        return F.struct(F.lit(zoom).alias("zoom"), *scaled)
+
+    cells = F.transform("places", lambda place: F.array(*(cell_at(place, zoom) for zoom in range(len(ZOOM_DEGREES)))))
     cell = ["day", "zoom", "cell_y", "cell_x"]
-    # With the distinct reports of one flight and day in one task, all zoom levels are counted without a shuffle.
-    zoomed = reports.repartition("day", "aircraft_id").select("day", "aircraft_id", "time", F.inline(F.array(*cells)))
-    visits = zoomed.distinct().groupBy(*cell, "aircraft_id").count()
+    zoomed = reports.select("day", "aircraft_id", F.inline(F.array_distinct(F.flatten(cells))))
+    visits = zoomed.groupBy(*cell, "aircraft_id").count()
     return visits.groupBy(cell).agg(F.sum("count").alias("reports"), F.count("*").alias("flights"))
 
 

@@ -17,7 +17,9 @@ from skytally.workspace import materialize
 MARGIN_KM = 0.001
 # Cell width in search radii. Wider cells copy a point less often but compare it with more others.
 CELL_WIDTH = 6
-# A cell with more points than this is divided among several tasks.
+# A cell with more points than this is replaced by narrow ones, in which a point meets an eighth as many others.
+BUSY, NARROW_WIDTH = 200, 2
+# A narrow cell with more points than this is divided among several tasks.
 CROWD = 2000
 # The nearest-site index divides the globe into this many (rows, columns), then each cell again.
 INDEX_SPLITS = ((4, 8), (4, 4), (4, 4))
@@ -31,16 +33,17 @@ def _axes(lat: str, lon: str, km: float, seconds: int | None = None) -> Axes:
     return space if seconds is None else [*space, (F.col("time"), max(seconds, 1))]
 
 
-def _home_cell(axes: Axes) -> Column:
-    return F.xxhash64(*(F.floor(value / (radius * CELL_WIDTH)) for value, radius in axes))
+def _home_cell(axes: Axes, width: int = CELL_WIDTH) -> Column:
+    return F.xxhash64(*(F.floor(value / (radius * width)) for value, radius in axes))
 
 
-def _copy_to_cells_in_reach(rows: DataFrame, axes: Axes) -> DataFrame:
-    names = [f"_axis{number}" for number in range(len(axes))]
-    for name, (value, radius) in zip(names, axes):
-        low, high = (F.floor((value + offset) / (radius * CELL_WIDTH)) for offset in (-radius, radius))
-        rows = rows.withColumn(name, F.explode(F.sequence(low, high)))
-    return rows.withColumn("cell", F.xxhash64(*names)).drop(*names)
+def _copy_to_cells_in_reach(rows: DataFrame, axes: Axes, width: int = CELL_WIDTH, name: str = "cell") -> DataFrame:
+    """A row whose coordinates are all null is kept once, in the `_home_cell` of such rows."""
+    indexes = [f"_axis{number}" for number in range(len(axes))]
+    for index, (value, radius) in zip(indexes, axes):
+        low, high = (F.floor((value + offset) / (radius * width)) for offset in (-radius, radius))
+        rows = rows.withColumn(index, F.explode_outer(F.sequence(low, high)))
+    return rows.withColumn(name, F.xxhash64(*indexes)).drop(*indexes)
 
 
 def close_pairs(
@@ -48,22 +51,32 @@ def close_pairs(
 ) -> DataFrame:
     """The `wanted` pairs of a left row ``a`` and a right row ``b`` within `km` and `seconds`, with ``distance_km``.
 
-    A crowded cell's right rows are dealt into shards and its left rows visit every shard, so a hot spot
-    is spread over many tasks without losing a pair. `right` is read twice.
+    Busy cells are subdivided in space and time. If a part is still crowded, its right rows are dealt into shards
+    and its left rows visit every shard, so a hot spot is spread over many tasks without losing a pair. `right` is
+    read up to three times.
     """
-    axes = _axes("lat", "lon", km, seconds)
-    hosts = right.select(F.struct(*right.columns).alias("b"), _home_cell(axes).alias("cell"))
-    visitors = _copy_to_cells_in_reach(left, axes).select(F.struct(*left.columns).alias("a"), "cell")
-
-    sizes = hosts.groupBy("cell").agg(F.ceil(F.count("*") / crowd).alias("shards"))
-    crowded = materialize(sizes.where(F.col("shards") > 1))
+    axes, place = _axes("lat", "lon", km, seconds), ("lat", "lon", "time")
+    hosts = right.select(F.struct(*right.columns).alias("b"), *place, _home_cell(axes).alias("cell"))
+    visitors = _copy_to_cells_in_reach(left, axes).select(F.struct(*left.columns).alias("a"), *place, "cell")
     on = ["cell"]
-    if not crowded.isEmpty():
-        crowded, shards = broadcast_if_small(crowded), F.coalesce("shards", F.lit(1))
-        every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
-        hosts = hosts.join(crowded, "cell", "left").withColumn("shard", F.pmod(F.xxhash64("b"), shards))
-        visitors = visitors.join(crowded, "cell", "left").withColumn("shard", every_shard)
-        on.append("shard")
+
+    def fuller_than(limit: int, name: str) -> DataFrame | None:
+        sizes = hosts.groupBy(on).agg(F.ceil(F.count("*") / limit).alias(name))
+        full = materialize(sizes.where(F.col(name) > 1))
+        return None if full.isEmpty() else broadcast_if_small(full)
+
+    if (busy := fuller_than(min(BUSY, crowd), "busy")) is not None:
+        inner = [(F.when(F.isnotnull("busy"), value), radius) for value, radius in axes]
+        hosts = hosts.join(busy, on, "left").withColumn("part", _home_cell(inner, NARROW_WIDTH))
+        visitors = _copy_to_cells_in_reach(visitors.join(busy, on, "left"), inner, NARROW_WIDTH, "part")
+        on.append("part")
+        if (crowded := fuller_than(crowd, "shards")) is not None:
+            shards = F.coalesce("shards", F.lit(1))
+            every_shard = F.explode(F.sequence(F.lit(0), shards - 1))
+            hosts = hosts.join(crowded, on, "left").withColumn("shard", F.pmod(F.xxhash64("b"), shards))
+            visitors = visitors.join(crowded, on, "left").withColumn("shard", every_shard)
+            on.append("shard")
+    hosts, visitors = hosts.select("b", *on), visitors.select("a", *on)
 
     pairs = visitors.join(hosts.hint("merge"), on).where(wanted & (F.abs(F.col("a.time") - F.col("b.time")) <= seconds))
     measured = pairs.select("a", "b", haversine_km("a.lat", "a.lon", "b.lat", "b.lon").alias("distance_km"))
