@@ -13,13 +13,19 @@ from skytally.functions.clock import HOUR_S
 from skytally.functions.columns import present
 from skytally.functions.geo import haversine_km
 from skytally.functions.markers import folded_code
+from skytally.models import corridors
 from skytally.operators.flights import ROUTE, filter_airborne, newest_route
 from skytally.operators.tracks import MAX_GAP_S, MAX_SPEED_KMH, speed_kmh, track_legs
+from skytally.sizing import splittable
 from skytally.workspace import materialize
 
 # The network's normal counts as this many flights in every route's and model's own.
 PRIOR_FLIGHTS = 10
-MIN_TRACK_KM = 100
+# A shorter track may be all climb and descent, so it is not expected to reach cruising speed or to run straight.
+CRUISING_KM = 100.0
+# A leg is a glitch if it is impossibly fast and also this many times faster than most legs of its flight.
+GLITCH_FACTOR = 1.5
+UNSEEN = "no track"
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILE_SPREAD = 1.349
 
@@ -35,39 +41,49 @@ class Aspect:
 
 ASPECTS = {
     "path": Aspect("detour", ROUTE, 0.01),
+    "corridor": Aspect("off_corridor", ROUTE, 1.0),
     "speed": Aspect("cruise_kmh", ("aircraft_code",), 10.0),
     "timing": Aspect("lost_s", ROUTE, 120.0),
 }
 
 
 def flight_behaviour(positions: DataFrame) -> DataFrame:
-    """Route, model and the measures of `ASPECTS` for each flight that covered `MIN_TRACK_KM` in the air.
+    """Route, model and the measures of `ASPECTS` for every flight; a measure is null where too little was seen.
 
     ``lost_s`` is the time beyond what its path takes at its own cruising speed, so it hardly depends on
-    the length of the route: it is what climbing, descending and holding cost.
+    the length of the route: it is what climbing, descending and holding cost. ``off_corridor`` is its
+    distance from the route's nearest corridor in corridor widths, discounted if few flights bear that corridor out.
     """
     km, seconds = F.col("km"), F.col("seconds")
     speed = speed_kmh(km, seconds)
-    legs = track_legs(filter_airborne(positions)).where((seconds <= MAX_GAP_S) & (speed <= MAX_SPEED_KMH))
+    all_legs = materialize(track_legs(filter_airborne(positions)).where(seconds <= MAX_GAP_S))
+    usual = all_legs.groupBy("aircraft_id").agg(F.percentile_approx(speed, 0.5, 100).alias("usual_kmh"))
+    believable = speed <= F.greatest(F.lit(MAX_SPEED_KMH), GLITCH_FACTOR * F.col("usual_kmh"))
+    legs = all_legs.join(splittable(usual, "aircraft_id"), "aircraft_id").where(believable)
     start, end = F.min("previous"), F.max(F.struct("time", "lat", "lon"))
-    tracks = legs.groupBy("aircraft_id").agg(
+    tracks = materialize(legs).groupBy("aircraft_id").agg(
         F.sum(km).alias("km"),
         speed_kmh(F.sum(km), F.sum(seconds)).alias("mean_speed_kmh"),
         (end["time"] - start["time"]).alias("seconds"),
-        F.greatest(haversine_km(start["lat"], start["lon"], end["lat"], end["lon"]), F.lit(1.0)).alias("direct_km"),
+        haversine_km(start["lat"], start["lon"], end["lat"], end["lon"]).alias("direct_km"),
         F.percentile_approx(speed, 0.7, 100).alias("cruise_kmh"),
     )
-    identities = positions.groupBy("aircraft_id").agg(
+    identities = positions.where(present("aircraft_id")).groupBy("aircraft_id").agg(
         newest_route().alias("route"), F.max(folded_code("aircraft_code")).alias("aircraft_code")
     )
     # Holes and glitches are bridged at the flight's own mean speed.
-    detour = F.col("mean_speed_kmh") * seconds / HOUR_S / F.col("direct_km")
-    return tracks.where(km >= MIN_TRACK_KM).join(identities, "aircraft_id").select(
+    extra_km = F.col("mean_speed_kmh") * seconds / HOUR_S - F.col("direct_km")
+    detour = 1 + extra_km / F.greatest("direct_km", F.lit(CRUISING_KM))
+    points = corridors.points_along_routes(positions, materialize(corridors.measured_routes(positions)))
+    assigned = corridors.assign_corridors(materialize(corridors.flight_profiles(points)))
+    return identities.join(tracks, "aircraft_id", "left").join(assigned, "aircraft_id", "left").select(
         "aircraft_id",
         "route.origin_iata",
         "route.destination_iata",
         "aircraft_code",
+        "km",
         detour.alias("detour"),
+        (F.col("widths") * F.col("support") / (F.col("support") + PRIOR_FLIGHTS)).alias("off_corridor"),
         "cruise_kmh",
         (seconds * (1 - F.try_divide("mean_speed_kmh", "cruise_kmh"))).alias("lost_s"),
     )
@@ -78,23 +94,29 @@ def _quartiles(aspect: Aspect) -> Column:
 
 
 def score_flights(flights: DataFrame) -> DataFrame:
-    """Add each aspect's distance from normal in standard deviations, the greatest as ``score``, and its ``reason``."""
+    """Add each aspect's distance from normal in standard deviations, the greatest as ``score``, and its ``reason``.
+
+    A flight that cannot be measured in any aspect has a null score and the reason `UNSEEN`.
+    """
     scored = flights
     network = flights.agg(*map(_quartiles, ASPECTS.values())).first()
     for (name, aspect), overall in zip(ASPECTS.items(), network):
         groups = flights.where(present(*aspect.peers)).groupBy(*aspect.peers)
-        normal = materialize(groups.agg(_quartiles(aspect).alias("own"), F.count("*").alias("peers")))
+        normal = materialize(groups.agg(_quartiles(aspect).alias("own"), F.count(aspect.measure).alias("peers")))
         trust = F.col("peers") / (F.col("peers") + PRIOR_FLIGHTS)
         low, middle, high = (
             F.coalesce(trust * F.col("own")[at] + (1 - trust) * value, F.lit(value))
             for at, value in enumerate(overall or [0.0, 0.0, 0.0])
         )
         spread = F.greatest((high - low) / _QUARTILE_SPREAD, F.lit(aspect.min_spread))
-        deviation = (F.abs(F.col(aspect.measure) - middle) / spread).alias(f"{name}_score")
+        excess = (F.col(aspect.measure) - middle) / spread
+        excused = (excess < 0) & ((F.col("km") < CRUISING_KM) | F.lit(aspect.measure == "off_corridor"))
+        deviation = F.when(excused, 0.0).otherwise(F.abs(excess)).alias(f"{name}_score")
         scored = scored.join(normal, list(aspect.peers), "left").select(*scored.columns, deviation)
     reasons = (F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in ASPECTS)
     worst = F.greatest(*reasons)
-    return scored.withColumns({"score": worst["score"], "reason": worst["reason"]})
+    reason = F.when(present(worst["score"]), worst["reason"]).otherwise(UNSEEN)
+    return scored.withColumns({"score": worst["score"], "reason": reason})
 
 
 def track_anomaly_scores(positions: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 """The corridors that flights follow on each route.
 
-A flight is described by its bow: how far to the right of the great circle it passes at mid-route, as a
-share of the route's length. Corridors are the dense stretches of a route's histogram of bows. Only that
-histogram, of at most 201 bins, is ever ordered, however many flights share the route.
+A flight is described by its profile: how far to the right of the great circle it passes each of nine stations
+along the route. Corridors are found one at a time, on all routes at once. The flight whose profile lies where
+most others do is the seed, the flights near it form the corridor, and the search goes on among the rest.
+No task ever holds a whole route.
 """
 
-import math
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions.columns import present
@@ -21,28 +22,32 @@ from skytally.functions.geo import (
 )
 from skytally.operators.flights import ROUTE, filter_airborne
 from skytally.operators.tracks import plausible_points
+from skytally.sizing import splittable
 from skytally.workspace import materialize
 
-BINS_PER_ROUTE_LENGTH = 100
-# A bin is dense if it holds this share of the route's flights, or if none is fuller.
-DENSE_SHARE = 0.05
-# Dense bins at most this far apart belong to one corridor.
-MAX_BIN_GAP = 2
-MIN_ROUTE_KM = 50
+STATIONS = tuple(tenth / 10 for tenth in range(1, 10))
+# A flight is inside a corridor if it is within this share of the route's length, or this distance, at every station.
+WIDTH_SHARE, MIN_WIDTH_KM = 0.025, 15.0
+# A route's first corridor needs one flight. A further one needs this many, and this share of the route's flights.
+MIN_FLIGHTS, MIN_SHARE = 3, 0.05
 
 
-def points_along_routes(positions: DataFrame) -> DataFrame:
-    """Airborne points between their flight's airports, with their ``progress`` (0 to 1) and ``offset_km``."""
-    columns = ["time", "origin_airport_iata", "destination_airport_iata", *ROUTE_COORDINATES]
-    routed = positions.where(present("aircraft_id", *columns))
-    newest = routed.groupBy("aircraft_id").agg(F.max(F.struct(*columns)).alias("row"))
-    routes = newest.select("aircraft_id", "row.*").drop("time").toDF("aircraft_id", *ROUTE, *ROUTE_COORDINATES)
-    measured = routes.withColumns({"route_km": route_km(), "course": bearing_degrees(*ROUTE_COORDINATES)})
+def measured_routes(positions: DataFrame) -> DataFrame:
+    """Each flight that reported both airports, with the newest such route, preferring one that has coordinates."""
+    codes = ["origin_airport_iata", "destination_airport_iata"]
+    report = F.struct(present(*ROUTE_COORDINATES).alias("located"), "time", *codes, *ROUTE_COORDINATES)
+    newest = positions.where(present("aircraft_id", *codes)).groupBy("aircraft_id").agg(F.max(report).alias("row"))
+    routes = newest.select("aircraft_id", "row.*").drop("located", "time")
+    named = routes.toDF("aircraft_id", *ROUTE, *ROUTE_COORDINATES)
+    return named.withColumns({"route_km": route_km(), "course": bearing_degrees(*ROUTE_COORDINATES)})
+
 
+def points_along_routes(positions: DataFrame, routes: DataFrame) -> DataFrame:
+    """Airborne points between their flight's airports, with their ``progress`` (0 to 1) and ``offset_km``."""
     from_origin = (*ROUTE_COORDINATES[:2], "lat", "lon")
     points = (
         plausible_points(filter_airborne(positions))
-        .join(materialize(measured.where(F.col("route_km") >= MIN_ROUTE_KM)), "aircraft_id")
+        .join(routes, "aircraft_id")
         .withColumn("arc", haversine_km(*from_origin) / EARTH_RADIUS_KM)
         .withColumn("turn", F.radians(bearing_degrees(*from_origin) - F.col("course")))
     )
@@ -59,47 +64,65 @@ def points_along_routes(positions: DataFrame) -> DataFrame:
     return placed.where((F.col("progress") > 0) & (F.col("progress") < 1))
 
 
-def assign_corridors(points: DataFrame) -> DataFrame:
-    """Each flight's ``offset_km`` at mid-route, its nearest ``corridor`` from the left, and if it is a ``stray``."""
-    # Least squares for an offset that swells and shrinks like a sine, which also works for half a track.
-    swell = F.sin(F.col("progress") * math.pi)
-    offset_km = F.try_divide(F.sum(F.col("offset_km") * swell), F.sum(swell * swell))
-    bow = F.least(F.greatest(offset_km / F.max("route_km"), F.lit(-1.0)), F.lit(1.0))
-    tracks = points.groupBy("aircraft_id", *ROUTE)
-    flights = materialize(tracks.agg(offset_km.alias("offset_km"), F.rint(bow * BINS_PER_ROUTE_LENGTH).alias("bin")))
-    return flights.join(_corridors_of_bins(flights.groupBy(*ROUTE, "bin").count()), [*ROUTE, "bin"]).drop("bin")
+def flight_profiles(points: DataFrame) -> DataFrame:
+    """Flights seen to pass a station: their ``profile``, null at the others, and the corridors' ``width_km``."""
+    point = F.struct("progress", "offset_km")
+
+    def offset_at(station: float) -> Column:
+        before = F.max(F.when(F.col("progress") <= station, point))
+        after = F.min(F.when(F.col("progress") > station, point))
+        share = (station - before["progress"]) / (after["progress"] - before["progress"])
+        return before["offset_km"] + share * (after["offset_km"] - before["offset_km"])
+
+    width_km = F.greatest(WIDTH_SHARE * F.max("route_km"), F.lit(MIN_WIDTH_KM)).alias("width_km")
+    flights = points.groupBy("aircraft_id", *ROUTE).agg(F.array(*map(offset_at, STATIONS)).alias("profile"), width_km)
+    return flights.where(F.exists("profile", F.isnotnull))
+
+
+def find_corridors(profiles: DataFrame) -> DataFrame:
+    """Each route's corridors, numbered from the left, with their mean profile (``centre``) and their ``support``."""
+    totals = materialize(profiles.groupBy(*ROUTE).agg(F.count("*").alias("total")))
+    remaining, found = profiles, []
+    while not (found and remaining.isEmpty()):
+        compared = remaining.join(materialize(_seeds(remaining)), list(ROUTE))
+        near = F.coalesce(_gap_km("profile", "seed") <= F.col("width_km"), F.lit(False))
+        centre = F.array(*(F.avg(F.col("profile")[station]) for station in range(len(STATIONS)))).alias("centre")
+        gathered = compared.where(near).groupBy(*ROUTE).agg(centre, F.count("*").alias("support"))
+        needed = F.greatest(F.lit(MIN_FLIGHTS), MIN_SHARE * F.col("total")) if found else 1
+        found.append(materialize(gathered.join(totals, list(ROUTE)).where(F.col("support") >= needed).drop("total")))
+        # A route is finished once its best seed no longer gathers enough flights.
+        unfinished = found[-1].where(F.col("support") >= MIN_FLIGHTS)
+        remaining = materialize(compared.where(~near).drop("seed").join(unfinished, list(ROUTE), "left_semi"))
+    from_left = Window.partitionBy(*ROUTE).orderBy(_at_mid_route("centre"), "centre")
+    return reduce(DataFrame.unionByName, found).withColumn("corridor", F.row_number().over(from_left))
 
 
-def _corridors_of_bins(histogram: DataFrame) -> DataFrame:
-    """Number each route's runs of dense bins. A sparse bin between two of them joins the nearer one."""
-    route, here = Window.partitionBy(*ROUTE), F.col("bin")
-    leftward = route.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    rightward = route.orderBy(F.desc("bin")).rowsBetween(Window.unboundedPreceding, 0)
-    enough = F.least(DENSE_SHARE * F.sum("count").over(route), F.max("count").over(route))
-    bins = histogram.withColumn("dense", F.when(F.col("count") >= enough, here))
-    bins = bins.withColumns({"left": F.max("dense").over(leftward), "right": F.min("dense").over(rightward)})
+def assign_corridors(profiles: DataFrame) -> DataFrame:
+    """Each flight's nearest ``corridor``, that corridor's ``support``, and the flight's distance in ``widths``.
 
-    left, right = F.col("left"), F.col("right")
-    parted = F.coalesce(right - left > MAX_BIN_GAP, left.isNull())
-    begun = F.count_if(parted & present("dense")).over(leftward)
-    joins_next = parted & F.coalesce(right - here < here - left, F.lit(True))
-    corridor = (begun + joins_next.cast("int")).cast("int")
-    stray = F.isnull("dense") & (F.least(right - here, here - left) > MAX_BIN_GAP)
-    return bins.select(*ROUTE, "bin", corridor.alias("corridor"), stray.alias("stray"))
+    A flight that shares no station with any corridor of its route has no row.
+    """
+    compared = profiles.join(materialize(find_corridors(profiles)), list(ROUTE))
+    measured = compared.withColumn("widths", _gap_km("profile", "centre") / F.col("width_km")).where(present("widths"))
+    nearest = F.min(F.struct("widths", "corridor", "support", _at_mid_route("profile").alias("offset_km")))
+    return measured.groupBy("aircraft_id").agg(nearest.alias("nearest")).select("aircraft_id", "nearest.*")
 
 
 def route_corridors(positions: DataFrame, waypoints: int = 10) -> DataFrame:
     """Each corridor's flights, share of the route and mean offset, with one row per waypoint of its path.
 
     A waypoint is the mean position in one of `waypoints` equal parts of the route, each flight weighing once.
-    Strays count for their nearest corridor but do not shape it.
+    Strays, which are outside all corridors, count for the nearest but do not shape it. Flights of which too little
+    was seen to tell are counted in one row per route whose corridor is null, so a route's shares add up to one.
     """
-    points = materialize(points_along_routes(positions))
-    flights, corridor = materialize(assign_corridors(points)), [*ROUTE, "corridor"]
-    inside = ~F.col("stray")
+    routes = materialize(measured_routes(positions))
+    points = materialize(points_along_routes(positions, routes))
+    assigned = assign_corridors(materialize(flight_profiles(points)))
+    flights = materialize(routes.select("aircraft_id", *ROUTE).join(assigned, "aircraft_id", "left"))
+    corridor, inside = [*ROUTE, "corridor"], F.col("widths") <= 1
     usage = flights.groupBy(corridor).agg(
         F.count("*").alias("flights"),
-        F.count_if("stray").alias("strays"),
+        F.count_if(~inside).alias("strays"),
         F.avg(F.when(inside, F.col("offset_km"))).alias("offset_km"),
     )
     shares = usage.withColumn("share", F.col("flights") / F.sum("flights").over(Window.partitionBy(*ROUTE)))
@@ -111,4 +134,24 @@ def route_corridors(positions: DataFrame, waypoints: int = 10) -> DataFrame:
     paths = passes.groupBy(*corridor, "waypoint").agg(
         F.degrees(F.atan2(z, F.hypot(x, y))).alias("lat"), F.degrees(F.atan2(y, x)).alias("lon")
     )
-    return shares.join(paths, corridor)
+    return shares.join(paths, corridor, "left")
+
+
+def _seeds(profiles: DataFrame) -> DataFrame:
+    """For each route, the profile with the most company, summed over its stations."""
+    offsets = profiles.select("*", F.posexplode("profile").alias("station", "offset_km")).where(present("offset_km"))
+    passes = offsets.withColumn("lane", F.floor(2 * F.col("offset_km") / F.col("width_km")))
+    lane = [*ROUTE, "station", "lane"]
+    spread = passes.withColumn("lane", F.explode(F.sequence(F.col("lane") - 1, F.col("lane") + 1)))
+    counted = passes.join(splittable(spread.groupBy(lane).count(), "lane"), lane)
+    flights = counted.groupBy(*ROUTE, "aircraft_id", "profile").agg(F.sum("count").alias("company"))
+    return flights.groupBy(*ROUTE).agg(F.max(F.struct("company", "aircraft_id", "profile"))["profile"].alias("seed"))
+
+
+def _gap_km(one: str, other: str) -> Column:
+    """How far two profiles are apart at the worst station that both have; null if there is none."""
+    return F.array_max(F.zip_with(one, other, lambda left, right: F.abs(left - right)))
+
+
+def _at_mid_route(profile: str) -> Column:
+    return F.col(profile)[len(STATIONS) // 2]
