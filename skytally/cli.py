@@ -10,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
 from skytally.functions.clock import DEFAULT_ZONE
-from skytally.jobs import airport_history, chain, cleaning, collect, daily, reconcile, upkeep
+from skytally.jobs import airport_history, chain, cleaning, collect, daily, dashboards, expiry, reconcile, upkeep
 from skytally.plans.index import QUERIES
 from skytally.session import build_session
 from skytally.sources.dumps import read_dump
-from skytally.sources.flight_table import read_flight_table
+from skytally.sources.flight_table import read_flight_table, unused_folders
 from skytally.sources.snapshots import read_snapshot_lines
 from skytally.sources.topic import FolderTopic, open_topic
-from skytally.streaming import boards, contact, ingest, movements, proximity, ship, windows
+from skytally.streaming import arrivals, boards, contact, ingest, movements, proximity, ship, windows
 from skytally.streaming.feed import ListingReader
 from skytally.streaming.runs import Run, wait_for
 
@@ -31,6 +31,7 @@ _ARGUMENTS = {
     "results": {"help": "folder of the stored answers"},
     "data": {"help": "data folder with one <table>.parquet per table"},
     "output": {"help": "folder to write to"},
+    "archive": {"help": "folder of the flight records of expired days"},
     "oversized": {"help": "folder for lines that are too long for the topic"},
     "statement": {"help": "SQL in which the table is called flights"},
     "--progress": {"help": "the job's own checkpoint folder; keep it across restarts", "required": True},
@@ -38,6 +39,8 @@ _ARGUMENTS = {
     "--zone": {"help": "time zone of the table's days (default: %(default)s)", "default": DEFAULT_ZONE},
     "--day": {"help": "the day as YYYY-MM-DD (default: today in the zone)", "type": date.fromisoformat},
     "--days": {"help": "days as YYYY-MM-DD (default: all)", "type": date.fromisoformat, "nargs": "+"},
+    "--keep": {"help": "days to keep, the run day included (default: %(default)s)", "type": int, "default": 30},
+    "--drop-duplicates": {"help": "keep rows that are equal in all flight columns once", "action": "store_true"},
     "--airborne-only": {"help": "leave out rows on the ground", "action": "store_true"},
     "--save": {"help": "write the whole result to this new Parquet folder instead of printing the top of it"},
     "--rows": {"help": "rows to print (default: %(default)s)", "type": int, "default": 40},
@@ -60,6 +63,7 @@ _FEED_JOBS = {
     "movements": lambda args: movements.detect_movements,
     "contact": lambda args: contact.watch_lost_contact,
     "proximity": lambda args: proximity.watch_proximity,
+    "arrivals": lambda args: partial(arrivals.publish_arrivals, read_listing=_listings(args)),
 }
 
 
@@ -71,6 +75,10 @@ def _run(args: Namespace) -> Run:
     return Run(args.progress, args.interval)
 
 
+def _run_day(args: Namespace) -> date:
+    return args.day or datetime.now(ZoneInfo(args.zone)).date()
+
+
 def _collect(spark: SparkSession, args: Namespace) -> None:
     """Enrich polled flights and write one snapshot per poll."""
     collect.collect_snapshots(spark, args.dumps, args.snapshots)
@@ -92,8 +100,10 @@ def _chain(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Show the quarter-hours in which a stage lost or doubled rows."""
-    return reconcile.reconcile_stages(spark, args.dumps, args.snapshots, args.topic, args.table, args.zone)
+    """Count each poll's rows at every stage, and store the reports that a stage lost or doubled."""
+    polls, lines = read_dump(spark, args.dumps, "flights"), read_snapshot_lines(spark, args.snapshots)
+    positions = read_flight_table(spark, args.table)
+    return reconcile.reconcile_stages(polls, lines, args.topic.read(spark), positions, args.output)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
@@ -107,9 +117,28 @@ def _validate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _compact(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy the flight table into few files without duplicate rows."""
-    upkeep.compact_table(spark, args.table, args.output, args.days)
-    return upkeep.compaction_report(spark, args.table, args.output, args.days)
+    """Merge the flight table's small files."""
+    return upkeep.compact_table(spark, args.table, args.days, args.drop_duplicates)
+
+
+def _repair(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Restore lost rows and remove doubled ones, going by snapshot files."""
+    return upkeep.repair_table(spark, args.table, args.snapshots, args.zone)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """Archive old days as flight records and take their positions out of the flight table."""
+    print(*expiry.expire_old_days(spark, args.table, args.archive, _run_day(args), args.keep), sep="\n")
+
+
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the flight table no longer reads, which may be removed."""
+    print(*unused_folders(spark, args.table), sep="\n")
+
+
+def _progress(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show what the flight table holds of each partition of the topic."""
+    return ingest.topic_progress(spark, args.table)
 
 
 def _merge_airports(spark: SparkSession, args: Namespace) -> None:
@@ -120,7 +149,7 @@ def _merge_airports(spark: SparkSession, args: Namespace) -> None:
 
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Show one day's top 20 airlines and 20 longest flights."""
-    return daily.daily_report(spark, args.table, args.day or datetime.now(ZoneInfo(args.zone)).date())
+    return daily.daily_report(spark, args.table, _run_day(args))
 
 
 def _publish(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +158,7 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Append late records to the flight table and recompute the leaderboard of their days."""
+    """Append the records that the flight table lacks and recompute the leaderboard of their days."""
     print(*daily.refresh_changed_days(args.records.read(spark), args.table, args.results, args.zone), sep="\n")
 
 
@@ -139,6 +168,11 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
+def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Register the flight table and the ten answers in the catalog, and show the daily continent dashboard."""
+    return spark.sql(dashboards.CONTINENT_DASHBOARD, args=daily.register_tables(spark, args.table, args.results))
+
+
 def _follow_topic(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the topic."""
     wait_for(_TOPIC_JOBS[args.job](args)(args.topic.subscribe(spark), args.output, _run(args)))
@@ -175,15 +209,20 @@ def build_parser() -> ArgumentParser:
     command(_ship, "snapshots", "topic", "oversized", *_STREAMING)
     command(_ingest, "topic", "table", "--zone", *_STREAMING)
     command(_chain, "dumps", "output", "--zone", *_SHOWING)
-    command(_reconcile, "dumps", "snapshots", "topic", "table", "--zone", *_SHOWING)
+    command(_reconcile, "dumps", "snapshots", "topic", "table", "output", *_SHOWING)
     command(_backfill, "snapshots", "table", "--zone")
     command(_validate, "snapshots", "output", *_SHOWING)
-    command(_compact, "table", "output", "--days", *_SHOWING)
+    command(_compact, "table", "--days", "--drop-duplicates", *_SHOWING)
+    command(_repair, "table", "snapshots", "--zone", *_SHOWING)
+    command(_expire, "table", "archive", "--day", "--keep", "--zone")
+    command(_unused, "table")
+    command(_progress, "table", *_SHOWING)
     command(_merge_airports, "fetches", "output")
     command(_report, "table", "--day", "--zone", *_SHOWING)
     command(_publish, "table", "data", "results", "--days", "--airborne-only")
     command(_refresh, "records", "table", "results", "--zone")
     command(_sql, "table", "statement", *_SHOWING)
+    command(_dashboard, "table", "results", *_SHOWING)
     on_topic = command(_follow_topic, "topic", "output", "--zone", *_STREAMING)
     on_topic.add_argument("--job", choices=_TOPIC_JOBS, required=True)
     command(_follow_polls, "dumps", "output", *_STREAMING).add_argument("--job", choices=_FEED_JOBS, required=True)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DEFAULT_ZONE
 from skytally.functions.columns import present
-from skytally.functions.geo import route_km
+from skytally.functions.geo import ROUTE_COORDINATES, route_km
 from skytally.jobs.collect import collect_snapshots
+from skytally.jobs.daily import refresh_result
 from skytally.operators.flights import filter_known_airline
-from skytally.sources.flight_table import read_flight_table
-from skytally.sources.results import read_result, write_result
+from skytally.sources import folders
+from skytally.sources.results import read_result
 from skytally.sources.topic import FolderTopic
 from skytally.streaming.ingest import ingest_topic
 from skytally.streaming.runs import Run, wait_for
@@ -21,9 +22,11 @@ _COLUMNS = "day date, airline_name string, positions bigint, count bigint, longe
 
 def airline_activity(positions: DataFrame) -> DataFrame:
     """The airline leaderboard with each airline's number of positions and its longest route."""
-    flights = filter_known_airline(positions).where(present("day")).groupBy("day", "airline_name", "aircraft_id")
+    named = filter_known_airline(positions).where(present("day"))
+    routes = named.groupBy("day", "airline_name", "aircraft_id", *ROUTE_COORDINATES).count()
     return (
-        flights.agg(F.count("*").alias("positions"), F.max(route_km()).alias("km"))
+        routes.groupBy("day", "airline_name", "aircraft_id")
+        .agg(F.sum("count").alias("positions"), F.max(route_km()).alias("km"))
         .groupBy("day", "airline_name")
         .agg(F.sum("positions").alias("positions"), F.count("*").alias("count"), F.max("km").alias("longest_km"))
     )
@@ -32,13 +35,15 @@ def airline_activity(positions: DataFrame) -> DataFrame:
 def polls_to_leaderboard(spark: SparkSession, dumps: str, folder: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     """Take the polls in `dumps` through every stage below `folder`, and return the stored leaderboard.
 
-    Each stage reads what the one before wrote and remembers how far it got, so a rerun adds only new polls.
+    Each stage reads what the one before wrote and remembers how far it got, so a rerun reads only new polls and
+    recomputes only their days. The topic is a folder, which takes lines of any length.
     """
     snapshots, table, results = (f"{folder}/{name}" for name in ("snapshots", "flights", "results"))
     topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/progress")
 
     collect_snapshots(spark, dumps, snapshots)
-    wait_for(ship_snapshots(spark, snapshots, topic, f"{folder}/oversized", run))
+    folders.make(spark, topic.folder)
+    wait_for(ship_snapshots(spark, snapshots, topic, oversized=None, run=run))
     wait_for(ingest_topic(topic.subscribe(spark), table, run, zone))
-    write_result(airline_activity(read_flight_table(spark, table)), results, _RESULT)
+    refresh_result(spark, table, results, _RESULT, airline_activity)
     return read_result(spark, results, _RESULT, _COLUMNS)

@@ -5,31 +5,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skytally.functions.clock import snapshot_name
 from skytally.operators.enrich import enrich_flights
-from skytally.sizing import broadcast_if_small
-from skytally.sources import folders
 from skytally.sources.dumps import read_dump
-from skytally.sources.snapshots import write_snapshots, written_snapshots
-from skytally.streaming.runs import Run
-from skytally.workspace import materialize, scratch_scope
-
-
-@scratch_scope()
-def _write_new_polls(polls: DataFrame, dumps: str, snapshots: str) -> None:
-    """A written snapshot is never touched again, because the shipper would publish its new files a second time."""
-    spark = polls.sparkSession
-    listings = (read_dump(spark, dumps, kind) for kind in ("airlines", "airports"))
-    records = enrich_flights(polls, *listings).withColumn("snapshot", snapshot_name("polled_at")).drop("polled_at")
-    if folders.exists(spark, snapshots):
-        written = materialize(written_snapshots(spark, snapshots))
-        records = records.join(broadcast_if_small(written), "snapshot", "left_anti")
-    write_snapshots(records, snapshots)
+from skytally.sources.snapshots import write_snapshots
+from skytally.streaming.runs import Run, batch_name, wait_for
 
 
 def collect_snapshots(spark: SparkSession, dumps: str, snapshots: str) -> None:
-    """Write the polls in `dumps` that `snapshots` does not have yet. Each poll must have landed completely."""
-    _write_new_polls(read_dump(spark, dumps, "flights"), dumps, snapshots)
+    """Write the polled flights that have landed in `dumps` since the last run, which `snapshots` remembers."""
+    polls = read_dump(spark, dumps, "flights", streaming=True)
+    wait_for(keep_collecting(polls, snapshots, Run(f"{snapshots}/_progress"), dumps))
 
 
 def keep_collecting(polls: DataFrame, snapshots: str, run: Run, dumps: str) -> list[StreamingQuery]:
-    """`collect_snapshots` for a stream of whole polls: each is read once, with the listings of that moment."""
-    return [run.for_each_batch("collect", polls, lambda rows, _: _write_new_polls(rows, dumps, snapshots))]
+    """Write each polled flight once, with the listings of that moment. A poll may land in several parts."""
+
+    def write(rows: DataFrame, batch: int) -> None:
+        listings = (read_dump(rows.sparkSession, dumps, kind) for kind in ("airlines", "airports"))
+        records = enrich_flights(rows, *listings).withColumn("snapshot", snapshot_name("polled_at"))
+        write_snapshots(records.drop("polled_at"), snapshots, batch_name(rows, batch))
+
+    return [run.for_each_batch("collect", polls, write)]

@@ -1,6 +1,6 @@
 """The daily jobs: report on one day, publish all answers, and refresh the days that late records touch."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -16,9 +16,18 @@ from skytally.functions.columns import present
 from skytally.operators.flights import filter_airborne, latest_per_flight
 from skytally.operators.ranking import preview_top
 from skytally.operators.records import records_to_positions
+from skytally.sources import folders
 from skytally.sources.datasets import read_tables
-from skytally.sources.flight_table import append_flights, read_flight_table
-from skytally.sources.results import read_result, write_result
+from skytally.sources.flight_table import (
+    append_flights,
+    current_folders,
+    fingerprint,
+    read_flight_table,
+    read_stored,
+    register_flight_table,
+    stored_columns,
+)
+from skytally.sources.results import read_result, register_result, write_result
 from skytally.workspace import materialize, scratch_scope
 
 
@@ -92,11 +101,12 @@ def publish_daily_answers(
     days: Collection[date] | None = None,
     airborne_only: bool = False,
 ) -> None:
-    """Store the ten answers for `days` (by default all), replacing those days and no others.
+    """Store the ten answers for `days` (by default all), replacing those days, empty or not, and no others.
 
     `listings` is a data folder that holds the countries, airlines and aircraft_models tables.
     """
     positions = read_flight_table(spark, table, days)
+    days = _days_of(positions) if days is None else days
     if airborne_only:
         positions = filter_airborne(positions)
     lookups = read_tables(spark, listings, "countries", "airlines", "aircraft_models")
@@ -104,7 +114,7 @@ def publish_daily_answers(
 
     @inheritable_thread_target(spark)
     def write(name: str) -> None:
-        write_result(answers[name], results, name)
+        write_result(answers[name], results, name, days)
 
     # Most answers are too small to fill a cluster, so they are written side by side.
     with ThreadPool(len(answers)) as pool:
@@ -115,6 +125,18 @@ def read_answer(spark: SparkSession, results: str, name: str) -> DataFrame:
     return read_result(spark, results, name, f"day date, {ANSWERS[name].columns}")
 
 
+def register_tables(spark: SparkSession, table: str, results: str, prefix: str = "") -> dict[str, str]:
+    """Open the flight table to SQL as ``flights`` and each answer under its name, all after `prefix`.
+
+    Returns the full name of each. Rows and days that are written later appear without registering again.
+    """
+    names = {name: prefix + name for name in ("flights", *ANSWERS)}
+    register_flight_table(spark, names["flights"], table)
+    for name, answer in ANSWERS.items():
+        register_result(spark, names[name], results, name, f"day date, {answer.columns}")
+    return names
+
+
 def control_totals(spark: SparkSession, results: str) -> DataFrame:
     """The rows and a total of every stored answer and day, to check a publication at a glance."""
     measures = (
@@ -127,16 +149,40 @@ def control_totals(spark: SparkSession, results: str) -> DataFrame:
     return days.agg(F.count("*").alias("answer_rows"), F.sum("measure").alias("total"))
 
 
-def publish_leaderboard(spark: SparkSession, table: str, results: str, days: Collection[date] | None = None) -> None:
-    """Store only the airline leaderboard for `days` (by default all)."""
-    write_result(questions.count_by_airline(read_flight_table(spark, table, days)), results, LEADERBOARD)
+def refresh_result(
+    spark: SparkSession, table: str, results: str, name: str, answer: Callable[[DataFrame], DataFrame]
+) -> list[date]:
+    """Store `answer` for the days whose files have changed since it was last stored, and return those days."""
+    current = {day: live for day, live in current_folders(spark, table).items() if day}
+    marks = {day: f"{results}/{name}/_computed_from/{day}-{fingerprint(live)}" for day, live in current.items()}
+    stale = {day: live for day, live in current.items() if not folders.exists(spark, marks[day])}
+    if stale:
+        write_result(answer(read_stored(spark, table, stale)), results, name, stale)
+    for day in stale:
+        folders.touch(spark, marks[day])
+    return sorted(stale)
+
+
+def refresh_leaderboard(spark: SparkSession, table: str, results: str) -> list[date]:
+    """Bring the stored airline leaderboard up to date, and return the days that had to be computed."""
+    return refresh_result(spark, table, results, LEADERBOARD, questions.count_by_airline)
 
 
 @scratch_scope()
 def refresh_changed_days(records: DataFrame, table: str, results: str, zone: str = DEFAULT_ZONE) -> list[date]:
-    """Append topic records to the table, recompute the leaderboard of the days they touch, and return those."""
-    positions = materialize(records_to_positions(records.select("value"), zone))
-    append_flights(positions, table)
-    days = sorted(row["day"] for row in positions.select("day").where(present("day")).distinct().collect())
-    publish_leaderboard(records.sparkSession, table, results, days)
+    """Append the topic records that the table lacks, refresh the leaderboard, and return the records' days.
+
+    A record is recognised by its place in the topic together with its flight and time, so a rerun adds nothing.
+    """
+    spark = records.sparkSession
+    positions = materialize(stored_columns(records_to_positions(records, zone)))
+    days = _days_of(positions)
+    record = F.struct("record_offset", "topic_partition", "aircraft_id", "time").alias("record")
+    stored = read_stored(spark, table, current_folders(spark, table, [*days, None])).where(present("record_offset"))
+    append_flights(positions.select("*", record).join(stored.select(record), "record", "left_anti"), table)
+    refresh_leaderboard(spark, table, results)
     return days
+
+
+def _days_of(positions: DataFrame) -> list[date]:
+    return sorted(row["day"] for row in positions.select("day").where(present("day")).distinct().collect())

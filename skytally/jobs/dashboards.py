@@ -1,4 +1,4 @@
-"""Small tables computed ahead of time, so that dashboards need not read positions."""
+"""Small tables computed ahead of time, so that dashboards need not read positions, and the dashboards' SQL."""
 
 from collections.abc import Sequence
 
@@ -10,6 +10,29 @@ from skytally.sources import folders
 
 CUBE = "rolled_up int, day date, continent string, airline_name string, positions bigint, flights bigint"
 
+# These two statements take the names that `daily.register_tables` returns as their arguments.
+CONTINENT_DASHBOARD = """
+    WITH facts (day, continent, leader, avg_distance_km, top_model, top_destination, avg_speed) AS (
+        SELECT day, continent, airline_name, NULL, NULL, NULL, NULL FROM IDENTIFIER(:q2_regional_leader)
+        UNION ALL SELECT day, continent, NULL, avg_distance_km, NULL, NULL, NULL FROM IDENTIFIER(:q4_avg_distance)
+        UNION ALL SELECT day, continent, NULL, NULL, aircraft_code, NULL, NULL FROM IDENTIFIER(:q5_2_top_model)
+        UNION ALL SELECT day, continent, NULL, NULL, NULL, airport_iata, NULL FROM IDENTIFIER(:q7_1_top_destination)
+        UNION ALL SELECT day, continent, NULL, NULL, NULL, NULL, avg_speed FROM IDENTIFIER(:q8_avg_speed)
+    ),
+    traffic AS (SELECT day, count(*) AS positions FROM IDENTIFIER(:flights) GROUP BY day)
+    SELECT day, continent, min(leader) AS leader, min(avg_distance_km) AS avg_distance_km, min(top_model) AS top_model,
+           min(top_destination) AS top_destination, min(avg_speed) AS avg_speed,
+           coalesce(min(positions), 0) AS day_positions
+    FROM facts LEFT JOIN traffic USING (day)
+    GROUP BY day, continent
+"""
+
+AIRLINE_POSITIONS = """
+    SELECT day, airline_name, positions, board.count AS flights
+    FROM (SELECT day, airline_name, count(*) AS positions FROM IDENTIFIER(:flights) GROUP BY day, airline_name)
+    LEFT JOIN IDENTIFIER(:q1_busiest_airline) AS board USING (day, airline_name)
+"""
+
 
 def _store(rows: DataFrame, folder: str, partitions: Sequence[str]) -> None:
     folders.replacing_partitions(clustered(rows, partitions), partitions).parquet(folder)

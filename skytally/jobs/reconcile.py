@@ -1,33 +1,49 @@
-"""Check that no stage between the dumps and the flight table lost or doubled rows."""
+"""Find where between the dumps and the flight table rows were lost or doubled.
+
+A *report* is a flight at a time; all rows that lack either are one nameless report. Reports are compared one by
+one, so a row that is lost never hides another that is doubled.
+"""
 
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.clock import DEFAULT_ZONE
-from skytally.operators.records import add_time_buckets, lines_to_positions, records_to_positions
-from skytally.schemas import PARTITION_COLUMNS
-from skytally.sources.dumps import read_dump
-from skytally.sources.flight_table import read_flight_table
-from skytally.sources.snapshots import read_snapshot_lines
-from skytally.sources.topic import Topic
+from skytally.functions.columns import present
+from skytally.operators.records import lines_to_positions, records_to_positions
+from skytally.workspace import materialize
+
+STAGES = ("dump", "snapshot", "topic", "table")
+_REPORT = ("aircraft_id", "time")
+_COUNTS = [f"{stage}_rows" for stage in STAGES]
+
+
+def report_counts(polls: DataFrame, lines: DataFrame, records: DataFrame, positions: DataFrame) -> DataFrame:
+    """Each report with the first poll that dumped it and its number of rows at every stage."""
+    polled = polls.select(F.lower("id").alias("aircraft_id"), F.col("time").cast("double"), "polled_at")
+    stored = positions.withColumn("aircraft_id", F.lower("aircraft_id"))
+    later = lines_to_positions(lines, "line", fields=_REPORT), records_to_positions(records, fields=_REPORT), stored
+    stages = [polled, *(rows.select(*_REPORT, F.lit(None).cast("timestamp").alias("polled_at")) for rows in later)]
+    named = [F.when(present(*_REPORT), F.col(name)).alias(name) for name in polled.columns]
+    labelled = (rows.select(*named, F.lit(count).alias("counts_as")) for count, rows in zip(_COUNTS, stages))
+    tallies = (F.count_if(F.col("counts_as") == count).alias(count) for count in _COUNTS)
+    return reduce(DataFrame.union, labelled).groupBy(*_REPORT).agg(F.min("polled_at").alias("polled_at"), *tallies)
 
 
 def reconcile_stages(
-    spark: SparkSession, dumps: str, snapshots: str, topic: Topic, table: str, zone: str = DEFAULT_ZONE
+    polls: DataFrame, lines: DataFrame, records: DataFrame, positions: DataFrame, differences: str
 ) -> DataFrame:
-    """The quarter-hours whose number of rows differs between stages, with the number at each stage.
+    """Each poll's rows at every stage, and how many that stage lost and added against the one before.
 
-    Fewer ``shipped`` rows point to a backlog or to oversized lines, and more to records delivered twice.
+    The reports whose counts differ are stored in the new folder `differences`. Reports that were never dumped,
+    and the nameless one, are summed under a null poll time.
     """
-    stages = {
-        "polled": add_time_buckets(read_dump(spark, dumps, "flights"), zone),
-        "collected": lines_to_positions(read_snapshot_lines(spark, snapshots), "line", zone, ["time"]),
-        "shipped": records_to_positions(topic.read(spark), zone, ["time"]),
-        "stored": read_flight_table(spark, table),
-    }
-    labelled = (rows.select(*PARTITION_COLUMNS, F.lit(name).alias("stage")) for name, rows in stages.items())
-    quarters = reduce(DataFrame.unionByName, labelled).groupBy(*PARTITION_COLUMNS)
-    counts = quarters.agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
-    return counts.where(F.least(*stages) != F.greatest(*stages))
+    reports = materialize(report_counts(polls, lines, records, positions))
+    reports.where(F.least(*_COUNTS) != F.greatest(*_COUNTS)).write.parquet(differences)
+    totals = [F.sum(count).alias(count) for count in _COUNTS]
+    for earlier, stage in pairwise(STAGES):
+        gained = F.col(f"{stage}_rows") - F.col(f"{earlier}_rows")
+        totals += [F.sum(F.greatest(-gained, F.lit(0))).alias(f"{stage}_lost")]
+        totals += [F.sum(F.greatest(gained, F.lit(0))).alias(f"{stage}_extra")]
+    return reports.groupBy("polled_at").agg(*totals)

@@ -1,49 +1,104 @@
-"""Looking after the flight table: loading archives and compacting small files."""
+"""Looking after the flight table: loading archives, merging small files and repairing it from an archive."""
 
 from collections.abc import Collection
-from datetime import date
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.clock import DEFAULT_ZONE
+from skytally.functions.columns import present
 from skytally.operators.records import lines_to_positions
-from skytally.schemas import PARTITION_COLUMNS
-from skytally.sources import folders
-from skytally.sources.flight_table import read_flight_table, replace_flights
+from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS
+from skytally.sources import folders, ledger
+from skytally.sources.flight_table import (
+    current_folders,
+    fingerprint,
+    folders_holding,
+    read_flight_table,
+    read_stored,
+    rewrite_flights,
+)
+from skytally.sources.ledger import Day
 from skytally.sources.snapshots import read_snapshot_lines
+from skytally.workspace import materialize
 
+_REPORT = ["aircraft_id", "time"]
 
-def backfill_snapshots(spark: SparkSession, archive: str, table: str, zone: str = DEFAULT_ZONE) -> None:
-    """Load an archive of snapshot files as the streaming job would, replacing the partitions it covers."""
-    replace_flights(lines_to_positions(read_snapshot_lines(spark, archive), "line", zone), table)
+
+def _archive_rows(spark: SparkSession, archive: str, zone: str) -> tuple[str, DataFrame]:
+    """An archive's name in the table, and its lines as rows that carry that name as their ``source``."""
+    source = f"archive-{fingerprint([folders.qualified(spark, archive)])}"
+    positions = lines_to_positions(read_snapshot_lines(spark, archive), "line", zone)
+    return source, positions.select(*FLIGHT_TABLE.names, F.lit(source).alias("source"))
 
 
-def compact_table(spark: SparkSession, source: str, target: str, days: Collection[date] | None = None) -> None:
-    """Copy `days` (by default everything) to `target` in few files, keeping exact duplicates once.
+def backfill_snapshots(spark: SparkSession, archive: str, table: str, zone: str = DEFAULT_ZONE) -> None:
+    """Load an archive of snapshot files as the streaming job would.
 
-    The source is only read, so a stop midway loses nothing and a stream can go on writing to it.
+    A rerun replaces the rows that came from this archive, also if they were compacted since, and no others.
     """
-    if folders.qualified(spark, source) == folders.qualified(spark, target):
-        raise ValueError("Compact into another folder: a stop while swapping files in place could lose rows.")
-    replace_flights(read_flight_table(spark, source, days).distinct(), target)
+    source, positions = _archive_rows(spark, archive, zone)
+    earlier = list(takewhile(lambda load: folders.exists(spark, load), (f"{table}/load={source}-{n}" for n in count())))
+    retired = {}
+    if earlier:
+        days = {day for load in earlier for day in ledger.days_in(spark, load)}
+        own = F.col("source").eqNullSafe(source)
+        retired = folders_holding(read_stored(spark, table, current_folders(spark, table, days)).where(own))
+        positions = read_stored(spark, table, retired).where(~own).unionByName(positions, allowMissingColumns=True)
+    rewrite_flights(positions, table, retired, f"{source}-{len(earlier)}")
 
 
-def compaction_report(
-    spark: SparkSession, source: str, target: str, days: Collection[date] | None = None
+def compact_table(
+    spark: SparkSession, table: str, days: Collection[Day] | None = None, drop_duplicates: bool = False
 ) -> DataFrame:
-    """Per partition: the rows before compaction, and the rows, flights and files after it."""
-    before = read_flight_table(spark, source, days).groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("before"))
-    after = (
-        read_flight_table(spark, target, days)
-        .withColumn("file", F.input_file_name())
-        .groupBy(*PARTITION_COLUMNS, "aircraft_id", "file")
-        .agg(F.count("*").alias("after"))
-    )
-    both = before.unionByName(after, allowMissingColumns=True).fillna(0, ["before", "after"])
-    return both.groupBy(*PARTITION_COLUMNS).agg(
-        F.sum("before").alias("rows_before"),
-        F.sum("after").alias("rows_after"),
+    """Merge the small files of `days` (by default all), while a stream may go on writing.
+
+    With `drop_duplicates`, rows that are equal in all flight columns are kept once. Without, days that are in one
+    load already are left alone. Returns, per partition, the rows before, and the rows, flights and files after.
+    """
+    before = current_folders(spark, table, days)
+    due = {day: live for day, live in before.items() if drop_duplicates or len({at.split("/")[0] for at in live}) > 1}
+    if due:
+        rows = read_stored(spark, table, due)
+        if drop_duplicates:
+            origin = F.max(F.struct("record_offset", "topic_partition", "source")).alias("origin")
+            rows = rows.groupBy(FLIGHT_TABLE.names).agg(origin).select(*FLIGHT_TABLE.names, "origin.*")
+        rewrite_flights(rows, table, due)
+    return _partition_report(spark, table, days, rows_before=read_stored(spark, table, before))
+
+
+def repair_table(spark: SparkSession, table: str, archive: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Restore lost rows and remove doubled ones, rewriting only the quarter-hours that hold wrong rows.
+
+    A report is a flight at a time. Where the archive has lines for one, but not as many as the table has rows, the
+    lines replace the rows. Returns, per partition, the rows before, removed, added and after, and the flights after.
+    """
+    lines = materialize(_archive_rows(spark, archive, zone)[1].drop("source").where(present(*_REPORT)))
+    stored = read_stored(spark, table, current_folders(spark, table))
+    sightings = lines.select(*_REPORT, F.lit(True).alias("archived")).union(stored.select(*_REPORT, F.lit(False)))
+    counts = sightings.groupBy(_REPORT).agg(F.count_if("archived").alias("lines"), F.count("*").alias("both"))
+    wrong = materialize(counts.where((F.col("lines") > 0) & (F.col("both") != 2 * F.col("lines"))).select(_REPORT))
+
+    added, places = lines.join(wrong, _REPORT, "left_semi"), ["load", *PARTITION_COLUMNS]
+    removed = materialize(stored.where(present(*_REPORT)).join(wrong, _REPORT, "left_semi").select(places))
+    if not wrong.isEmpty():
+        retired = folders_holding(removed)
+        sound = read_stored(spark, table, retired).join(wrong, _REPORT, "left_anti")
+        rewrite_flights(sound.unionByName(added, allowMissingColumns=True), table, retired)
+    tallies = {"rows_before": stored, "rows_removed": removed, "rows_added": added}
+    return _partition_report(spark, table, None, **tallies).drop("files_after")
+
+
+def _partition_report(spark: SparkSession, table: str, days: Collection[Day] | None, **tallies: DataFrame) -> DataFrame:
+    """Per partition: the rows of each of `tallies`, and the rows, flights and files that the table has now."""
+    now = read_flight_table(spark, table, days).withColumn("file", F.input_file_name())
+    counts = now.groupBy(*PARTITION_COLUMNS, "aircraft_id", "file").agg(F.count("*").alias("rows_after"))
+    for name, rows in tallies.items():
+        counted = rows.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias(name))
+        counts = counts.unionByName(counted, allowMissingColumns=True)
+    return counts.groupBy(*PARTITION_COLUMNS).agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in (*tallies, "rows_after")),
         F.count_distinct("aircraft_id").alias("flights"),
         F.count_distinct("file").alias("files_after"),
     )

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import HOUR_S
 from skytally.functions.columns import present
-from skytally.functions.geo import haversine_km, on_globe
+from skytally.functions.geo import KMH_PER_KNOT, haversine_km, on_globe
 from skytally.models.training import fit_linear, on_last_day
 from skytally.operators.flights import filter_timed
 from skytally.operators.ordered import running, time_slice
 from skytally.workspace import materialize
 
-KMH_PER_KNOT = 1.852
 # A jet's usual cruising speed, assumed when the training flights report none.
 DEFAULT_KNOTS = 450.0
 # A flight slower than this share of the usual speed is climbing or descending, and will not stay so slow.

@@ -1,5 +1,7 @@
 """Airports over time. In `fetches`, each distinct ``fetched_at`` is one complete airport listing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from skytally.functions.columns import present
 from skytally.operators.listings import current_airports
 from skytally.operators.lookup import lookup
 from skytally.operators.ordered import join_as_of, time_slice, with_neighbours
+from skytally.schemas import ROLES
 from skytally.workspace import materialize
 
 DETAILS = ("name", "icao", "lat", "lon", "country", "alt")
@@ -56,8 +59,8 @@ def _changes(open_versions: DataFrame, fetches: DataFrame) -> DataFrame:
     return compared.where(~F.col("details").eqNullSafe(F.col("before"))).drop("before")
 
 
-def join_airports_as_of(polls: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add ``listing_at``, the last fetch not after the poll, and both airports as that listing had them.
+def join_airports_as_of(polls: DataFrame, fetches: DataFrame, roles: Sequence[str] = ROLES) -> DataFrame:
+    """Add ``listing_at``, the last fetch not after the poll, and the airports as that listing had them.
 
     The as-of search runs on distinct poll times only; the flights themselves just do three lookups.
     """
@@ -67,7 +70,7 @@ def join_airports_as_of(polls: DataFrame, fetches: DataFrame) -> DataFrame:
     rows = lookup(polls, F.col("polled_at"), materialize(in_force), "listing_at")
 
     entries = current_airports(fetches, "fetched_at").withColumn("code", F.struct("fetched_at", "code"))
-    for role in ("origin", "destination"):
+    for role in roles:
         code = F.struct(F.col("listing_at").alias("fetched_at"), F.col(f"{role}_airport_iata").alias("code"))
         rows = lookup(rows, code, entries, f"{role}_airport")
     return rows

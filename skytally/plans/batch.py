@@ -1,16 +1,23 @@
 """The batch jobs, run in a scratch folder; each returns what it stored or reported."""
 
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.analytics.traffic import HOURLY_TRAFFIC
-from skytally.jobs import daily
-from skytally.sources.catalog import refresh_flight_table, register_flight_table
-from skytally.sources.datasets import read_history, read_table, table_path
-from skytally.sources.flight_table import append_flights
-from skytally.workspace import scratch_folder
+from skytally.jobs import daily, expiry, reconcile
+from skytally.sources import catalog
+from skytally.sources.datasets import read_history, read_table, read_tables, table_path
+from skytally.sources.flight_table import append_flights, register_flight_table
+from skytally.workspace import materialize, scratch_folder
+
+_TRACED = ("traced_polls", "traced_lines", "traced_records", "traced_history")
+
+
+def _last_day(spark: SparkSession, data_dir: str) -> date:
+    return read_history(spark, data_dir).agg(F.max("day")).first()[0] or date.min
 
 
 def _partitioned_history(spark: SparkSession, data_dir: str) -> str:
@@ -21,8 +28,7 @@ def _partitioned_history(spark: SparkSession, data_dir: str) -> str:
 
 def daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 airlines and the 20 longest flights of the last day in the table."""
-    last_day = read_history(spark, data_dir).agg(F.max("day")).first()[0]
-    return daily.daily_report(spark, _partitioned_history(spark, data_dir), last_day)
+    return daily.daily_report(spark, _partitioned_history(spark, data_dir), _last_day(spark, data_dir))
 
 
 def publish_daily_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +41,7 @@ def publish_daily_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_changed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the leaderboard, add the topic's records, and recompute only the days that they touch."""
     table, results = _partitioned_history(spark, data_dir), scratch_folder(spark, "results")
-    daily.publish_leaderboard(spark, table, results)
+    daily.refresh_leaderboard(spark, table, results)
     days = daily.refresh_changed_days(read_table(spark, data_dir, "topic_records"), table, results)
     return daily.read_answer(spark, results, daily.LEADERBOARD).withColumn("refreshed", F.col("day").isin(days))
 
@@ -45,5 +51,21 @@ def catalog_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     name, table = f"flights_{uuid.uuid4().hex}", scratch_folder(spark, "flights")
     register_flight_table(spark, name, table)
     append_flights(read_history(spark, data_dir), table)
-    refresh_flight_table(spark, name, table)
-    return spark.sql(HOURLY_TRAFFIC, args={"table": name})
+    try:
+        return materialize(spark.sql(HOURLY_TRAFFIC, args={"table": name}))
+    finally:
+        catalog.forget(spark, name)
+
+
+def expire_old_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all but the last three days as flight records, and take stock of the table and the archive."""
+    table, archive = _partitioned_history(spark, data_dir), scratch_folder(spark, "archive")
+    expiry.expire_old_days(spark, table, archive, _last_day(spark, data_dir), keep_days=3)
+    return expiry.daily_inventory(spark, table, archive)
+
+
+def reconcile_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each traced poll's rows in the dumps, snapshots, topic and table, with those that a stage lost or doubled."""
+    polls, lines, records, positions = read_tables(spark, data_dir, *_TRACED)
+    shipped = lines.where(F.col("file_name").endswith(".json"))
+    return reconcile.reconcile_stages(polls, shipped, records, positions, f"{scratch_folder(spark, 'audit')}/reports")

@@ -42,3 +42,31 @@ CATALOG_SQL = """
            count(DISTINCT aircraft_id) FILTER (NOT on_ground) AS airborne_flights,
            count(DISTINCT airline_name) FILTER (airline_name <> 'null') AS airlines
     FROM flight_history GROUP BY ALL"""
+
+_TRACED_LINES = sql.with_object("(SELECT * FROM traced_lines WHERE ends_with(file_name, '.json'))", "line")
+
+RECONCILE_STAGES = f"""
+    WITH sightings AS (
+        SELECT lower(id) AS aircraft_id, time::DOUBLE AS time, polled_at, 1 AS stage FROM traced_polls
+        UNION ALL SELECT aircraft_id, time, NULL, 2 FROM {sql.flight_rows(_TRACED_LINES)}
+        UNION ALL SELECT aircraft_id, time, NULL, 3
+        FROM {sql.flight_rows(sql.MESSAGES.replace("topic_records", "traced_records"))}
+        UNION ALL SELECT lower(aircraft_id), time, NULL, 4 FROM traced_history),
+    reports AS (
+        SELECT min(polled_at) FILTER (aircraft_id || time IS NOT NULL) AS polled_at, count(*) FILTER (stage = 1) AS a,
+               count(*) FILTER (stage = 2) AS b, count(*) FILTER (stage = 3) AS c, count(*) FILTER (stage = 4) AS d
+        FROM sightings GROUP BY time || ' ' || aircraft_id)
+    SELECT polled_at, sum(a)::BIGINT AS dump_rows, sum(b)::BIGINT AS snapshot_rows, sum(c)::BIGINT AS topic_rows,
+           sum(d)::BIGINT AS table_rows,
+           sum(greatest(a - b, 0))::BIGINT AS snapshot_lost, sum(greatest(b - a, 0))::BIGINT AS snapshot_extra,
+           sum(greatest(b - c, 0))::BIGINT AS topic_lost, sum(greatest(c - b, 0))::BIGINT AS topic_extra,
+           sum(greatest(c - d, 0))::BIGINT AS table_lost, sum(greatest(d - c, 0))::BIGINT AS table_extra
+    FROM reports GROUP BY polled_at"""
+
+EXPIRE_OLD_DAYS = """
+    SELECT day, count(*) FILTER (NOT expired) AS live_rows,
+           count(DISTINCT [aircraft_id, aircraft_code, airline_name, origin_airport_iata, destination_airport_iata])
+               FILTER (expired) AS archive_rows,
+           count(*) AS positions, count(DISTINCT aircraft_id) AS flights,
+           min(time)::BIGINT AS first_time, max(time)::BIGINT AS last_time
+    FROM (SELECT *, coalesce(max(day) OVER () - day > 2, false) AS expired FROM flight_history) GROUP BY day"""

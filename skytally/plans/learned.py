@@ -2,7 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.models import airport_profiles, anomalies, corridors, destination, forecast, landing_time, rotations
+from skytally.models import (
+    airport_profiles,
+    anomalies,
+    corridors,
+    destination,
+    forecast,
+    landing_time,
+    rotations,
+    services,
+)
 from skytally.sources.datasets import read_history
 
 
@@ -39,3 +48,8 @@ def track_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_aircraft_rotations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which arrival became which departure, and how long the turnaround took."""
     return rotations.link_aircraft_rotations(read_history(spark, data_dir))
+
+
+def infer_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's recurring daily services, and how punctually airlines and airports keep to them."""
+    return services.infer_timetable(read_history(spark, data_dir))

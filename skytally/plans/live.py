@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.sources.datasets import read_table, stream_table
 from skytally.sources.flight_table import read_flight_table
 from skytally.sources.folders import read_folder
-from skytally.streaming import boards, contact, ingest, movements, proximity, windows
+from skytally.streaming import arrivals, boards, contact, ingest, movements, proximity, windows
 from skytally.streaming.feed import ListingReader
 from skytally.streaming.replay import ordered_parts, replay, replay_polls
 from skytally.streaming.runs import Run, wait_for
@@ -106,3 +106,9 @@ def stream_lost_contact(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_proximity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for airborne flights that came close to each other."""
     return proximity.proximity_alerts(_in_poll_order(spark, data_dir, proximity.watch_proximity)).read(spark)
+
+
+def stream_arrivals_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every airport's arrivals board of each quarter-hour, from the airport listing of that time."""
+    job = partial(arrivals.publish_arrivals, read_listing=_listings(data_dir))
+    return arrivals.arrivals_boards(_in_poll_order(spark, data_dir, job)).read(spark)

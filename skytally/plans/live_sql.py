@@ -1,6 +1,7 @@
 """What the streaming jobs hold once they have caught up, in DuckDB SQL."""
 
 from skytally.plans import common_sql as sql
+from skytally.schemas import POLLS
 
 _REPORTS = """(
     SELECT *, lower(id) AS aircraft_id, coalesce(on_ground = 1, false) AS grounded,
@@ -76,3 +77,20 @@ STREAM_PROXIMITY_ALERTS = f"""
                {sql.km("a.latitude", "a.longitude", "b.latitude", "b.longitude")} AS km
         FROM points a JOIN points b ON b.time BETWEEN a.time - 60 AND a.time + 60)
     WHERE km <= 10 GROUP BY ALL HAVING min(aircraft_a) < min(aircraft_b)"""
+
+STREAM_ARRIVALS_BOARD = f"""
+    WITH newest AS (
+        SELECT *, floor(epoch_us(polled_at) / 900000000)::BIGINT * 900 AS board_start FROM {_REPORTS}
+        QUALIFY row_number() OVER (PARTITION BY board_start, aircraft_id ORDER BY
+            {", ".join(f"{name} DESC NULLS LAST" for name in ("time", "polled_at", *POLLS.names))}) = 1),
+    listed AS (
+        SELECT * FROM airport_fetches WHERE iata NOT IN ('', 'N/A')
+        QUALIFY row_number() OVER (PARTITION BY fetched_at, iata ORDER BY seq DESC) = 1),
+    due AS (
+        SELECT board_start, aircraft_id, iata AS airport_iata, name AS airport_name, time,
+               {sql.km("latitude", "longitude", "lat", "lon")} / (ground_speed * 1.852) * 3600 AS remaining_s
+        FROM newest JOIN listed ON iata = destination_airport_iata
+        WHERE fetched_at = (SELECT max(f.fetched_at) FROM airport_fetches f WHERE f.fetched_at <= polled_at)
+          AND NOT grounded AND ground_speed >= 1 AND {sql.on_globe("latitude", "longitude")})
+    SELECT *, row_number() OVER w::INT AS position FROM due WHERE remaining_s IS NOT NULL
+    WINDOW w AS (PARTITION BY board_start, airport_iata ORDER BY time + remaining_s, aircraft_id)"""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import trajectories
+from skytally.analytics import holding, trajectories
 from skytally.sources.datasets import read_history, read_table, read_tables
 
 
@@ -44,3 +44,8 @@ def destination_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stitch_split_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flights that came back under a new id after a hole in coverage, joined into journeys."""
     return trajectories.stitch_split_flights(read_table(spark, data_dir, "flight_polls"))
+
+
+def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flights that circle before landing, and the delay at each airport."""
+    return holding.holding_patterns(*read_tables(spark, data_dir, "approach_tracks", "airports"))

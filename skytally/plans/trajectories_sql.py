@@ -76,3 +76,25 @@ STITCH_SPLIT_FLIGHTS = f"""
         UNION ALL
         SELECT links.*, journey_id, depth + 1 FROM links JOIN journeys ON links.previous_id = journeys.aircraft_id)
     SELECT * FROM journeys"""
+
+HOLDING_PATTERNS = f"""
+    WITH points AS (
+        SELECT flight_id, destination_airport_iata AS airport_iata, time, current_lat AS lat, current_lon AS lon
+        FROM approach_tracks WHERE flight_id + time IS NOT NULL AND NOT on_ground AND {sql.on_globe("lat", "lon")}
+        QUALIFY row_number() OVER (PARTITION BY flight_id, airport_iata, time ORDER BY lat DESC, lon DESC) = 1),
+    legs AS (
+        SELECT *, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0 FROM points
+        WINDOW w AS (PARTITION BY flight_id, airport_iata ORDER BY time)),
+    flown AS (
+        SELECT *, sum(coalesce({sql.LEG_KM}, 0)) OVER (PARTITION BY flight_id, airport_iata ORDER BY time) AS km
+        FROM legs),
+    seconds AS (
+        SELECT DISTINCT flight_id, airport_iata, unnest(range(a.time, b.time)) AS second
+        FROM flown a JOIN flown b USING (flight_id, airport_iata)
+        JOIN {sql.last_listed("airports", "iata")} p ON p.iata = airport_iata
+        WHERE b.time - a.time BETWEEN 120 AND 600 AND b.km - a.km >= 10
+          AND {sql.km("a.lat", "a.lon", "b.lat", "b.lon")} <= 2 AND {sql.km("a.lat", "a.lon", "p.lat", "p.lon")} <= 150)
+    SELECT flight_id, airport_iata, min(second) AS hold_start, max(second) + 1 AS hold_end, count(*) AS delay_s,
+           (SELECT count(DISTINCT flight_id) FROM points WHERE airport_iata = s.airport_iata) AS airport_flights,
+           sum(count(*)) OVER (PARTITION BY airport_iata)::BIGINT AS airport_delay_s
+    FROM seconds s GROUP BY flight_id, airport_iata"""

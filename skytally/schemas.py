@@ -84,6 +84,8 @@ ENVELOPE = _record(
 )
 
 TOPIC_RECORDS = _record(record_offset=LONG, value=BinaryType(), timestamp=INSTANT)
+# In a topic with several partitions, only partition and offset together identify a record.
+PARTITIONED_RECORDS = _record(**_fields(TOPIC_RECORDS), topic_partition=INT)
 
 # The flight table: one row per flight per poll. aircraft_id names a flight, not an airframe.
 FLIGHT_TABLE = _record(
@@ -105,6 +107,21 @@ FLIGHT_TABLE = _record(
     ground_speed=DOUBLE,
 )
 
+# The stored table also tells where a row came from: its archive, or its place in the topic, and the load that holds it.
+STORED_FLIGHTS = _record(**_fields(FLIGHT_TABLE), source=TEXT, topic_partition=INT, record_offset=LONG, load=TEXT)
+
+# Arriving flights, followed closely over the last part of their way.
+APPROACH_TRACKS = _record(
+    flight_id=LONG,
+    time=LONG,
+    current_lat=DOUBLE,
+    current_lon=DOUBLE,
+    altitude=LONG,
+    ground_speed=DOUBLE,
+    on_ground=BooleanType(),
+    destination_airport_iata=TEXT,
+)
+
 TABLES = {
     "flight_history": FLIGHT_TABLE,
     "flight_polls": POLLS,
@@ -115,4 +132,9 @@ TABLES = {
     "airlines": AIRLINES,
     "aircraft_models": AIRCRAFT_MODELS,
     "countries": COUNTRIES,
+    "approach_tracks": APPROACH_TRACKS,
+    "traced_polls": POLLS,
+    "traced_lines": SNAPSHOT_LINES,
+    "traced_records": PARTITIONED_RECORDS,
+    "traced_history": FLIGHT_TABLE,
 }

@@ -1,31 +1,67 @@
-"""SQL access to the flight table through the session's own catalog."""
+"""SQL access to partitioned Parquet folders through the application's own catalog.
+
+A folder becomes an external table, so a query lists only the partitions that it needs, and file columns are matched
+by name. The folder remembers its names, which lets whoever writes to it tell the catalog about new partitions.
+"""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import SparkSession
 
-from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS
 from skytally.sources import folders
-from skytally.sources.flight_table import is_streamed, read_flight_table
-
-
-def register_flight_table(spark: SparkSession, name: str, folder: str) -> None:
-    """Make the table in `folder` available to SQL as `name`. File columns are matched by name.
-
-    It becomes an external table, so a query lists only the partitions that it needs. A table that a
-    stream writes becomes a view instead, because external tables ignore the stream's commit log.
-    """
-    if not is_streamed(spark, folder):
-        location = folders.qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({FLIGHT_TABLE.toDDL()}) USING parquet "
-            f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{location}'",
-            args={"name": name},
-        )
-    refresh_flight_table(spark, name, folder)
-
-
-def refresh_flight_table(spark: SparkSession, name: str, folder: str) -> None:
-    """Make the partitions and files that were added since registration visible."""
-    if is_streamed(spark, folder):
-        read_flight_table(spark, folder).createOrReplaceTempView(name)
-    else:
-        spark.catalog.recoverPartitions(name)
+
+
+def register(spark: SparkSession, name: str, folder: str, columns: str, partition_columns: Sequence[str]) -> None:
+    """Make `name` a table over `folder` that has no partitions yet. An earlier external table of that name goes."""
+    forget(spark, name)
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet "
+        f"PARTITIONED BY ({', '.join(partition_columns)}) LOCATION {_quoted(folders.qualified(spark, folder))}",
+        args={"name": name},
+    )
+    folders.touch(spark, f"{folder}/_names/{name}")
+
+
+def forget(spark: SparkSession, name: str) -> None:
+    """Take a name out of the catalog. Its files stay, which is why a managed table or a view is refused."""
+    if not spark.catalog.tableExists(name):
+        return
+    if _details(spark, name).get("Type") != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; choose another name.")
+    spark.sql("DROP TABLE IDENTIFIER(:name)", args={"name": name})
+
+
+def names_of(spark: SparkSession, folder: str) -> list[str]:
+    """The names under which this catalog has `folder`."""
+    known = filter(spark.catalog.tableExists, folders.names(spark, f"{folder}/_names"))
+    places = ((name, at) for name in known if (at := _details(spark, name).get("Location")))
+    return [name for name, at in places if folders.qualified(spark, at) == folders.qualified(spark, folder)]
+
+
+def partitions(spark: SparkSession, name: str) -> list[str]:
+    """A table's partitions as folders such as ``day=2022-10-29/hour=14``."""
+    return [row[0] for row in spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": name}).collect()]
+
+
+def add_partitions(spark: SparkSession, name: str, added: Collection[str]) -> None:
+    if added:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) ADD IF NOT EXISTS {' '.join(map(_spec, added))}", args={"name": name})
+
+
+def drop_partitions(spark: SparkSession, name: str, dropped: Collection[str]) -> None:
+    """Hide partitions from SQL. The table is external, so their files stay."""
+    if dropped:
+        spark.sql(f"ALTER TABLE IDENTIFIER(:name) DROP IF EXISTS {', '.join(map(_spec, dropped))}", args={"name": name})
+
+
+def _details(spark: SparkSession, name: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": name}).collect()}
+
+
+def _spec(partition: str) -> str:
+    values = (part.split("=", 1) for part in partition.split("/"))
+    return f"PARTITION ({', '.join(f'`{column}` = {_quoted(value)}' for column, value in values)})"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -6,7 +6,7 @@ from skytally import schemas
 from skytally.sizing import cores, is_small
 from skytally.sources.folders import file_stream
 
-_UNPARSED = ("snapshot_lines", "topic_records")
+_UNPARSED = ("snapshot_lines", "topic_records", "traced_lines", "traced_records")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -3,14 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally import schemas
+from skytally.sources.folders import file_stream
 
-KINDS = {"flights": schemas.POLLS, "airlines": schemas.AIRLINES, "airports": schemas.AIRPORTS}
+KINDS = {
+    "flights": schemas.POLLS,
+    "airlines": schemas.AIRLINES,
+    "airports": schemas.AIRPORTS,
+    "airport_fetches": schemas.AIRPORT_FETCHES,
+}
 
 
 def read_dump(spark: SparkSession, folder: str, kind: str, streaming: bool = False) -> DataFrame:
-    """Read the ``flights``, ``airlines`` or ``airports`` dumps below `folder`.
+    """Read the dumps of one of the `KINDS` below `folder`.
 
     A damaged dump is an error: skipping part of a listing would enrich flights wrongly without a trace.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     return reader.schema(KINDS[kind]).json(f"{folder}/{kind}", mode="FAILFAST")

@@ -1,58 +1,119 @@
-"""The flight table: Parquet, partitioned by local day, hour and quarter-hour."""
+"""The flight table: Parquet, partitioned by local day, hour and quarter-hour.
 
-from collections.abc import Collection
-from datetime import date
+Streams and batch jobs write to the same table, each write as one load of the `ledger`. Loads may be added at any
+time, also during a rewrite; two rewrites of one day must not run at once. A plain Parquet folder can be read too.
+"""
+
+import hashlib
+import uuid
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
 
 from skytally.operators.flights import filter_days
-from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS
+from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS, STORED_FLIGHTS
 from skytally.sizing import clustered
-from skytally.sources import folders
+from skytally.sources import catalog, folders, ledger
+from skytally.sources.ledger import Day
+
+Folders = Mapping[Day, Collection[str]]
+
+
+def read_flight_table(spark: SparkSession, table: str, days: Collection[Day] | None = None) -> DataFrame:
+    """Read the table with its declared schema; given `days`, without listing or opening any other."""
+    if not folders.exists(spark, table):
+        raise FileNotFoundError(f"There is no flight table at {table}.")
+    if ledger.has_ledger(spark, table):
+        return read_stored(spark, table, current_folders(spark, table, days)).select(FLIGHT_TABLE.names)
+    if days is not None and folders.partition_values(spark, table, "day"):
+        return folders.read_partitions(spark, table, FLIGHT_TABLE, (f"day={day}" for day in days))
+    plain = spark.read.schema(FLIGHT_TABLE).parquet(table).select(FLIGHT_TABLE.names)
+    return plain if days is None else filter_days(plain, days)
+
+
+def current_folders(spark: SparkSession, table: str, days: Collection[Day] | None = None) -> Folders:
+    """The live folders of each of `days` (by default all) that has rows."""
+    wanted = ledger.recorded_days(spark, table) if days is None else days
+    return {day: live for day in wanted if (live := ledger.live_folders(spark, table, day))}
+
+
+def read_stored(spark: SparkSession, table: str, chosen: Folders) -> DataFrame:
+    """The rows in some folders, with the columns that tell where each came from."""
+    return folders.read_partitions(spark, table, STORED_FLIGHTS, (one for some in chosen.values() for one in some))
+
+
+def folders_holding(stored: DataFrame) -> Folders:
+    """The quarter-hour folders in which some rows of `read_stored` lie."""
+    found: dict[Day, list[str]] = {}
+    for load, day, *clock in stored.select("load", *PARTITION_COLUMNS).distinct().collect():
+        hour, quarter = (ledger.NULL_PARTITION if value is None else value for value in clock)
+        found.setdefault(day, []).append(f"{ledger.day_folder(load, day)}/hour={hour}/quarter={quarter}")
+    return found
+
+
+def fingerprint(names: Iterable[str]) -> str:
+    """A short name for a set of folders. As folders never change, it also stands for their rows."""
+    return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:24]
 
 
-def is_streamed(spark: SparkSession, folder: str) -> bool:
-    """Whether a stream writes this table. Readers then see only the files in its commit log."""
-    return folders.exists(spark, f"{folder}/_spark_metadata")
+def stored_columns(positions: DataFrame) -> DataFrame:
+    """The columns of `positions` that the table keeps. Those about a row's origin are null if it has none."""
+    given = set(positions.columns) | set(FLIGHT_TABLE.names)
+    kept = (field for field in STORED_FLIGHTS if field.name != "load")
+    return positions.select([f.name if f.name in given else F.lit(None).cast(f.dataType).alias(f.name) for f in kept])
 
 
-def read_flight_table(spark: SparkSession, folder: str, days: Collection[date] | None = None) -> DataFrame:
-    """Read the table with its declared schema; given `days`, only their partitions."""
-    if not folders.exists(spark, folder):
-        raise FileNotFoundError(f"There is no flight table at {folder}.")
-    if days is not None and not is_streamed(spark, folder) and folders.partition_values(spark, folder, "day"):
-        return folders.read_partitions(spark, folder, FLIGHT_TABLE, (f"day={day}" for day in days))
-    table = spark.read.schema(FLIGHT_TABLE).parquet(folder).select(FLIGHT_TABLE.names)
-    return table if days is None else filter_days(table, days)
+def append_flights(positions: DataFrame, table: str, load: str | None = None) -> None:
+    """Add rows to the table. A `load` of a name that was used before is finished if need be, but adds nothing."""
+    rewrite_flights(positions, table, {}, load or f"append-{uuid.uuid4().hex}")
 
 
-def append_flights(positions: DataFrame, folder: str) -> None:
-    """Add rows to the table."""
-    _refuse_streamed(positions.sparkSession, folder)
-    _laid_out(positions).write.mode("append").partitionBy(*PARTITION_COLUMNS).parquet(folder)
+def rewrite_flights(positions: DataFrame, table: str, retired: Folders, load: str | None = None) -> None:
+    """Store `positions` in place of the `retired` folders. Each day changes in one step, once all is written."""
+    spark, load = positions.sparkSession, load or f"rewrite-{uuid.uuid4().hex}"
+    ledger.open_ledger(spark, table)
+    rows = clustered(stored_columns(positions), PARTITION_COLUMNS)
+    if retired:
+        # These files are written to last, so each flight's rows are put together, where they compress best.
+        rows = rows.sortWithinPartitions(*PARTITION_COLUMNS, "aircraft_id", "time")
+    folders.write_once(rows.write.format("parquet").partitionBy(*PARTITION_COLUMNS), spark, f"{table}/load={load}")
 
+    written = ledger.days_in(spark, f"{table}/load={load}")
+    for day in {*written, *retired}:
+        # A load without rows for the day retires its own folder too, which does not exist.
+        empty = [] if day in written else [ledger.day_folder(load, day)]
+        ledger.record(spark, table, day, load, [*retired.get(day, ()), *empty])
+    for name in catalog.names_of(spark, table):
+        if retired:
+            _sync_days(spark, name, table, {*written, *retired})
+        else:
+            own = {ledger.day_folder(load, day) for day in written}
+            live = (one for some in current_folders(spark, table, written).values() for one in some if one in own)
+            catalog.add_partitions(spark, name, _quarters(spark, table, live))
 
-def replace_flights(positions: DataFrame, folder: str) -> None:
-    """Replace the quarter-hours that `positions` has rows for, and keep all others.
 
-    These files are written to last, so each flight's rows are put together, where they compress best.
-    """
-    _refuse_streamed(positions.sparkSession, folder)
-    by_flight = _laid_out(positions).sortWithinPartitions(*PARTITION_COLUMNS, "aircraft_id", "time")
-    folders.replacing_partitions(by_flight, PARTITION_COLUMNS).parquet(folder)
+def register_flight_table(spark: SparkSession, name: str, table: str) -> None:
+    """Open the table to SQL as `name`, in all sessions that share the catalog. Later writes keep the name current."""
+    ledger.open_ledger(spark, table)
+    catalog.register(spark, name, table, STORED_FLIGHTS.toDDL(), ["load", *PARTITION_COLUMNS])
+    _sync_days(spark, name, table, ledger.recorded_days(spark, table))
 
 
-def flight_stream_writer(positions: DataFrame, folder: str) -> DataStreamWriter:
-    """A writer that appends a stream to the table, each row exactly once."""
-    writer = _laid_out(positions).writeStream.format("parquet")
-    return writer.partitionBy(*PARTITION_COLUMNS).option("path", folder)
+def unused_folders(spark: SparkSession, table: str) -> list[str]:
+    """The retired folders that still take up space. They may be removed once no query that began earlier runs."""
+    retired = (one for day in ledger.recorded_days(spark, table) for one in ledger.retired_folders(spark, table, day))
+    return [f"{table}/{folder}" for folder in retired if folders.exists(spark, f"{table}/{folder}")]
 
 
-def _laid_out(positions: DataFrame) -> DataFrame:
-    return clustered(positions.select(FLIGHT_TABLE.names), PARTITION_COLUMNS)
+def _sync_days(spark: SparkSession, name: str, table: str, days: Iterable[Day]) -> None:
+    suffixes = {f"day={day or ledger.NULL_PARTITION}": day for day in days}
+    listed = {partition for partition in catalog.partitions(spark, name) if partition.split("/")[1] in suffixes}
+    current = current_folders(spark, table, suffixes.values())
+    live = _quarters(spark, table, (one for some in current.values() for one in some))
+    catalog.drop_partitions(spark, name, listed - live)
+    catalog.add_partitions(spark, name, live - listed)
 
 
-def _refuse_streamed(spark: SparkSession, folder: str) -> None:
-    if is_streamed(spark, folder):
-        raise ValueError(f"A stream writes {folder}; its readers would not see rows written by a batch job.")
+def _quarters(spark: SparkSession, table: str, live: Iterable[str]) -> set[str]:
+    return {quarter for folder in live for quarter in ledger.quarter_folders(spark, table, folder)}

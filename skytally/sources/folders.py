@@ -1,6 +1,8 @@
 """Folders on any file system that Spark can reach: local, HDFS or an object store."""
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -10,9 +12,13 @@ from pyspark.sql.types import StructType
 BATCH_BYTES = 64 * 2**30
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes on a backlog in bounded batches, so that a failure repeats only one of them."""
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES)
+def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A stream reader that takes on a backlog in bounded batches, so that a failure repeats only one of them.
+
+    It picks up every new file; by default Spark skips those over a week older than the newest, such as restored ones.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def locate(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
@@ -32,13 +38,63 @@ def qualified(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders directly inside `folder`, which need not exist."""
+    file_system, path = locate(spark, folder)
+    if not file_system.isDirectory(path):
+        return []
+    # Joined in the JVM, as one call per name would take seconds for a long listing.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(one.rsplit("/", 1)[-1] for one in listing.split("\0") if one)
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the ``column=value`` folders directly inside `folder`."""
+    return [name.removeprefix(f"{column}=") for name in names(spark, folder) if name.startswith(f"{column}=")]
+
+
+def make(spark: SparkSession, folder: str) -> None:
     file_system, path = locate(spark, folder)
-    if not file_system.exists(path):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(path))
-    return sorted(name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}="))
+    file_system.mkdirs(path)
+
+
+def touch(spark: SparkSession, file: str) -> None:
+    """Make an empty file, unless there is one."""
+    file_system, path = locate(spark, file)
+    file_system.createNewFile(path)
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    file_system, path = locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Make a new, small file, which appears whole or not at all."""
+
+    def write(draft: str) -> None:
+        file_system, path = locate(spark, draft)
+        with closing(file_system.create(path)) as stream:
+            stream.write(text.encode())
+
+    _appear(spark, file, write)
+
+
+def write_once(writer: DataFrameWriter, spark: SparkSession, folder: str) -> None:
+    """Save to a `folder` that appears whole or not at all. If it is there already, an earlier attempt succeeded."""
+    _appear(spark, folder, writer.save)
+
+
+def _appear(spark: SparkSession, target: str, write: Callable[[str], None]) -> None:
+    file_system, path = locate(spark, target)
+    if file_system.exists(path):
+        return
+    draft = f"{target.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}"
+    write(draft)
+    if not file_system.rename(locate(spark, draft)[1], path):
+        raise OSError(f"Could not rename {draft} to {target}.")
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:

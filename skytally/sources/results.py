@@ -1,15 +1,34 @@
 """The results folder: one Parquet table per answer, partitioned by day."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sizing import clustered
-from skytally.sources import folders
+from skytally.sources import catalog, folders
+from skytally.workspace import materialize, scratch_scope
 
 
-def write_result(rows: DataFrame, folder: str, name: str) -> None:
-    """Replace the days that `rows` covers; the files of other days stay untouched."""
-    folders.replacing_partitions(clustered(rows, ["day"]), ["day"]).parquet(f"{folder}/{name}")
+@scratch_scope()
+def write_result(rows: DataFrame, folder: str, name: str, days: Collection[date]) -> None:
+    """Make `rows` the answer for `days`, also for those on which it is empty. Other days' files stay untouched."""
+    spark, result = rows.sparkSession, f"{folder}/{name}"
+    republished = {day for day in days if folders.exists(spark, f"{result}/day={day}")}
+    if republished:
+        rows = materialize(rows)
+        for day in republished - {row["day"] for row in rows.select("day").distinct().collect()}:
+            rows.limit(0).drop("day").write.mode("overwrite").parquet(f"{result}/day={day}")
+    folders.replacing_partitions(clustered(rows, ["day"]), ["day"]).parquet(result)
+    for registered in catalog.names_of(spark, result):
+        spark.catalog.recoverPartitions(registered)
 
 
 def read_result(spark: SparkSession, folder: str, name: str, schema: str) -> DataFrame:
     return folders.read_folder(spark, f"{folder}/{name}", schema)
+
+
+def register_result(spark: SparkSession, registered: str, folder: str, name: str, schema: str) -> None:
+    """Open an answer to SQL as `registered`. Days that are published later appear by themselves."""
+    catalog.register(spark, registered, f"{folder}/{name}", schema, ["day"])
+    spark.catalog.recoverPartitions(registered)

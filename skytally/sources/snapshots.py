@@ -1,7 +1,7 @@
 """Snapshot files: UTF-8 text with one flight per line and the poll time in the name.
 
-Archives hold one ``flight_data_<time>.json`` file per poll. The collector writes one
-``snapshot=<time>`` folder per poll, so that many tasks can share a large poll. Readers accept both.
+Archives hold one ``flight_data_<time>.json`` file per poll. The collector writes
+``batch=<name>/snapshot=<time>`` folders, so that many tasks and batches can share a poll. Readers accept both.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +34,13 @@ def read_snapshot_lines(spark: SparkSession, folder: str, streaming: bool = Fals
     )
 
 
-def write_snapshots(records: DataFrame, folder: str) -> None:
-    """Write snapshot records as JSON lines, one folder per value of their ``snapshot`` column."""
-    writer = folders.replacing_partitions(clustered(records, ["snapshot"]), ["snapshot"])
-    writer.json(folder, ignoreNullFields=False)
+def write_snapshots(records: DataFrame, folder: str, batch: str) -> None:
+    """Write a batch of snapshot records as JSON lines, one folder per value of their ``snapshot`` column.
 
-
-def written_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """The names of the snapshots in `folder`, found without opening a file."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.json", recursiveFileLookup=True)
-    return files.select(F.regexp_extract("path", _POLL_FOLDER, 1).alias("snapshot")).distinct()
+    A written batch is never touched again, because the shipper would publish its new files a second time.
+    """
+    writer = clustered(records, ["snapshot"]).write.format("json").option("ignoreNullFields", False)
+    folders.write_once(writer.partitionBy("snapshot"), records.sparkSession, f"{folder}/batch={batch}")
 
 
 def read_snapshots(spark: SparkSession, folder: str) -> DataFrame:

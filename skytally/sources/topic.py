@@ -1,4 +1,4 @@
-"""The flight topic, on Kafka or in a folder. Both are read as (record_offset, value, timestamp)."""
+"""The flight topic, on Kafka or in a folder. Both are read as records with a partition and an offset."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,19 +6,22 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from skytally import schemas
-from skytally.sources.folders import file_stream
+from skytally.sources import folders
 
-_KAFKA_COLUMNS = ("offset AS record_offset", "value", "timestamp")
+_KAFKA_COLUMNS = ("offset AS record_offset", "value", "timestamp", "partition AS topic_partition")
+# A backlog is worked off in batches of at most this many records.
+KAFKA_BATCH_RECORDS = 50_000_000
+# The offsets that one published batch of a folder topic may use.
+_BATCH_OFFSETS = 2**38
 
 
 @dataclass(frozen=True)
 class KafkaTopic:
     """A Kafka topic; needs Spark's Kafka connector on the class path.
 
-    `options` go to the connector as they are, for instance startingOffsets or minPartitions.
+    `options` go to the connector as they are, for instance startingOffsets or maxOffsetsPerTrigger.
     """
 
     servers: str
@@ -26,7 +29,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
-        defaults = {"subscribe": self.name, "startingOffsets": "latest"}
+        limit = str(KAFKA_BATCH_RECORDS)
+        defaults = {"subscribe": self.name, "startingOffsets": "latest", "maxOffsetsPerTrigger": limit}
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
 
     def writer_options(self) -> dict[str, str]:
@@ -42,40 +46,42 @@ class KafkaTopic:
         options = self.reader_options() | {"startingOffsets": "earliest"}
         return spark.read.format("kafka").options(**options).load().selectExpr(*_KAFKA_COLUMNS)
 
-    def publisher(self, values: DataFrame) -> DataStreamWriter:
-        """A writer for a stream of binary ``value``. Kafka receives each at least once, unkeyed."""
-        return values.select("value").writeStream.format("kafka").options(**self.writer_options())
+    def publish(self, values: DataFrame, batch: int, name: str) -> None:
+        """Send a batch of binary ``value``. Kafka receives each at least once, unkeyed."""
+        values.select("value").write.format("kafka").options(**self.writer_options()).save()
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A folder of compressed Parquet files that stands in for a broker."""
+    """A folder of compressed Parquet files that stands in for a broker. A subscriber takes `batch_bytes` at a time."""
 
     folder: str
+    batch_bytes: int = folders.BATCH_BYTES
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return file_stream(spark).schema(schemas.TOPIC_RECORDS).parquet(self.folder)
+        reader = folders.file_stream(spark, self.batch_bytes).schema(schemas.PARTITIONED_RECORDS)
+        return reader.parquet(self.folder, recursiveFileLookup=True)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything published so far."""
-        return spark.read.schema(schemas.TOPIC_RECORDS).parquet(self.folder)
+        return spark.read.schema(schemas.PARTITIONED_RECORDS).parquet(self.folder, recursiveFileLookup=True)
 
-    def publisher(self, values: DataFrame) -> DataStreamWriter:
-        """A writer for a stream of binary ``value``. The folder receives each exactly once.
-
-        Records published together have no order: they share the time of their micro-batch as offset.
-        """
-        now = F.current_timestamp()
-        records = values.select(F.unix_millis(now).alias("record_offset"), "value", now.alias("timestamp"))
-        return records.writeStream.format("parquet").options(path=self.folder, compression="gzip")
+    def publish(self, values: DataFrame, batch: int, name: str) -> None:
+        """Add a batch of binary ``value``, once for each `name`. A publisher's offsets are unique and grow by batch."""
+        task, number = F.spark_partition_id(), F.monotonically_increasing_id() % 2**33
+        offset = batch * _BATCH_OFFSETS + number * values.rdd.getNumPartitions() + task
+        records = values.select(offset.alias("record_offset"), "value", F.current_timestamp().alias("timestamp"))
+        writer = records.withColumn("topic_partition", F.lit(0)).write.format("parquet").option("compression", "gzip")
+        folders.write_once(writer, values.sparkSession, f"{self.folder}/{name}")
 
 
 Topic = KafkaTopic | FolderTopic
 
 
 def open_topic(address: str) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``; any other address is a folder."""
+    """The topic at ``kafka://host:port/name?option=value``, or at ``folder`` or ``folder?batchBytes=number``."""
     parts = urlsplit(address)
     if parts.scheme == "kafka":
         return KafkaTopic(parts.netloc, parts.path.strip("/"), dict(parse_qsl(parts.query)))
-    return FolderTopic(address)
+    folder, _, batch_bytes = address.partition("?batchBytes=")
+    return FolderTopic(folder, int(batch_bytes or folders.BATCH_BYTES))

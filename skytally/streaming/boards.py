@@ -41,9 +41,10 @@ def track_leaderboard(records: DataFrame, folder: str, run: Run, zone: str = DEF
 
     def update(rows: DataFrame, batch: int) -> None:
         seen = materialize(rows.groupBy("day", flight).agg(whole_seconds(F.max("time")).alias("last_time")))
-        known = counted.read_periods(rows.sparkSession, counted.periods_of(seen), before=batch)
+        days = counted.periods_of(seen)
+        known = counted.read_periods(rows.sparkSession, days, before=batch)
         flights = seen.join(known.withColumn("count", F.lit(0)), ["day", "flight"], "left").fillna(1, ["count"])
-        counted.write(flights.where(F.col("count") == 1).select("day", "flight"), batch)
+        counted.write(flights.where(F.col("count") == 1).select("day", "flight"), batch, days)
         board.upsert(_add_up_airlines(flights.select("day", "flight.airline_name", "count", "last_time")), batch)
 
     return [run.for_each_batch("leaderboard", filter_known_airline(positions).where(present("day")), update)]

@@ -17,7 +17,7 @@ from skytally.streaming.tables import BatchTable, PeriodTable, UpsertTable
 from skytally.workspace import materialize
 
 _SPELLS = "aircraft_id string, first_time bigint, last_time bigint, on_ground boolean, hour_start bigint"
-_ALERTS = "aircraft_id string, last_time bigint, regained_time bigint, withdrawn boolean, revision bigint"
+_ALERTS = "aircraft_id string, last_time bigint, regained_time bigint, withdrawn boolean, revision bigint, at bigint"
 _ALERT_KEY = ("aircraft_id", "last_time")
 
 
@@ -29,8 +29,8 @@ def _merge_spells(spells: DataFrame) -> DataFrame:
 
 
 def _latest_revision(changes: DataFrame) -> DataFrame:
-    latest = F.max(F.struct("revision", "regained_time", "withdrawn")).alias("latest")
-    return changes.groupBy(*_ALERT_KEY).agg(latest).select(*_ALERT_KEY, "latest.*").where(~F.col("withdrawn"))
+    latest = F.max(F.struct("revision", "regained_time", "withdrawn", "at")).alias("latest")
+    return changes.groupBy(*_ALERT_KEY).agg(latest).select(*_ALERT_KEY, "latest.*")
 
 
 def _alerts(folder: str) -> UpsertTable:
@@ -77,12 +77,16 @@ def watch_lost_contact(polls: DataFrame, folder: str, run: Run) -> list[Streamin
         # An earlier spell has its alert already, or will never get one.
         since = (min(then, first) - MAX_GAP_S) // HOUR_S * HOUR_S
 
-        earlier = heard.read_periods(spark, range(since, then + 1, HOUR_S), before=batch)
-        recent = new.unionByName(earlier.drop("hour_start"))
-        raised = alerts.look_up(recent.select("aircraft_id"), before=batch)
+        earlier = heard.read_periods(spark, range(since, then + 1, HOUR_S), before=batch).drop("hour_start")
+        # Only a flight that was silent all this while can have an alert that was last revised before it.
+        lately = alerts.recent(spark, F.col("at") >= since, before=batch).join(earlier, "aircraft_id", "left_semi")
+        long_ago = alerts.look_up(new.select("aircraft_id").join(earlier, "aircraft_id", "left_anti"), before=batch)
+        raised = lately.unionByName(long_ago).where(~F.col("withdrawn"))
         standing = raised.where(F.coalesce("regained_time", F.lit(now)) >= since)
-        alerts.upsert(_revisions(recent, standing, now).withColumn("revision", F.lit(batch).cast("long")), batch)
-        heard.write(new.withColumn("hour_start", floor_to("last_time", HOUR_S)), batch)
+        stamp = {"revision": F.lit(batch).cast("long"), "at": F.lit(now).cast("long")}
+        alerts.upsert(_revisions(new.unionByName(earlier), standing, now).withColumns(stamp), batch)
+        spells = new.withColumn("hour_start", floor_to("last_time", HOUR_S))
+        heard.write(spells, batch, heard.periods_of(spells))
         clock.write(spark.range(now, now + 1, numPartitions=1).toDF("now"), batch)
 
     return [run.for_each_batch("contact", reports, revise)]
@@ -90,4 +94,4 @@ def watch_lost_contact(polls: DataFrame, folder: str, run: Run) -> list[Streamin
 
 def lost_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """The current alerts of `watch_lost_contact`."""
-    return _alerts(folder).read(spark).select(*_ALERT_KEY, "regained_time")
+    return _alerts(folder).read(spark).where(~F.col("withdrawn")).select(*_ALERT_KEY, "regained_time")

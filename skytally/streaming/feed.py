@@ -20,7 +20,7 @@ END_OF_FEED_S = 7_258_118_400
 # whole days, so that even a poll whose clock was never set loses nothing.
 _AHEAD_S = 36_525 * DAY_S
 
-# Reads the current "airlines" or "airports" listing.
+# Reads the current "airlines" or "airports" listing, or all "airport_fetches" so far.
 ListingReader = Callable[[SparkSession, str], DataFrame]
 
 
@@ -44,19 +44,24 @@ def ignored_reports(polls: DataFrame) -> DataFrame:
     return polls.where(~trusted() & ~F.unix_seconds("polled_at").eqNullSafe(END_OF_FEED_S))
 
 
-def timed_reports(polls: DataFrame, wanted: Column | None = None) -> DataFrame:
-    """The trusted and `wanted` reports, with ``aircraft_id`` and a watermarked ``event_time``.
+def timed_reports(polls: DataFrame) -> DataFrame:
+    """The trusted reports, with ``aircraft_id`` and their own time as a watermarked ``event_time``."""
+    return _clocked(polls, trusted(), F.col("time"), SETTLE_S).withColumn("aircraft_id", F.lower("id")).drop("id")
 
-    Other rows still show that time has passed, so their poll time moves the watermark before they go.
-    """
-    kept = trusted() if wanted is None else trusted() & wanted
-    reported = polls.withColumn("reported", F.when(kept, F.timestamp_seconds(F.col("time") + _AHEAD_S)))
+
+def polled_reports(polls: DataFrame) -> DataFrame:
+    """The trusted reports, with the time of their poll as a watermarked ``event_time``."""
+    return _clocked(polls, trusted(), F.floor(F.unix_micros("polled_at") / 10**6), 1)
+
+
+def _clocked(polls: DataFrame, kept: Column, seconds: Column, delay_s: int) -> DataFrame:
+    """Rows that are not `kept` still show that time has passed, so their poll moves the watermark before they go."""
+    reported = polls.withColumn("reported", F.when(kept, F.timestamp_seconds(seconds + _AHEAD_S)))
     polled = F.timestamp_seconds(F.unix_seconds("polled_at") + _AHEAD_S)
     clocked = reported.withColumn("event_time", F.coalesce("reported", polled))
     # The optimizer moves filters in front of the watermark unless they involve its column.
     is_report = F.col("event_time").eqNullSafe(F.col("reported"))
-    reports = clocked.withWatermark("event_time", f"{SETTLE_S} seconds").where(is_report)
-    return reports.withColumn("aircraft_id", F.lower("id")).drop("id", "reported")
+    return clocked.withWatermark("event_time", f"{delay_s} seconds").where(is_report).drop("reported")
 
 
 def report_time(event_time: ColumnOrName) -> Column:

@@ -1,6 +1,6 @@
 """Jobs that store what arrives: the flight table, enriched polls, and each distinct report once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,19 +9,38 @@ from skytally.functions.columns import floor_to, present
 from skytally.operators.enrich import enrich_flights
 from skytally.operators.records import flatten_airports, records_to_positions
 from skytally.schemas import AIRPORT, ROLES
-from skytally.sources.flight_table import flight_stream_writer
+from skytally.sources.flight_table import append_flights, current_folders, read_stored, stored_columns
+from skytally.sources.ledger import open_ledger
 from skytally.streaming.feed import ListingReader
-from skytally.streaming.runs import Run
+from skytally.streaming.runs import Run, batch_name
 from skytally.streaming.tables import BatchTable, PeriodTable
 from skytally.workspace import materialize
 
 
 def ingest_topic(records: DataFrame, table: str, run: Run, zone: str = DEFAULT_ZONE) -> list[StreamingQuery]:
-    """Append one row per topic record to the flight table.
+    """Append one row per topic record to the flight table, with the record's partition and offset.
 
     There is no watermark: however late a row is, it lands in the partition of its own time.
     """
-    return [run.start("ingest", flight_stream_writer(records_to_positions(records, zone), table))]
+
+    def append(positions: DataFrame, batch: int) -> None:
+        append_flights(positions, table, f"stream-{batch_name(positions, batch)}")
+
+    open_ledger(records.sparkSession, table)
+    return [run.for_each_batch("ingest", stored_columns(records_to_positions(records, zone)), append)]
+
+
+def topic_progress(spark: SparkSession, table: str) -> DataFrame:
+    """What the flight table holds of each partition of the topic."""
+    streamed = read_stored(spark, table, current_folders(spark, table)).where(present("record_offset"))
+    return streamed.groupBy("topic_partition").agg(
+        F.count("*").alias("records"),
+        F.min("record_offset").alias("first_offset"),
+        F.max("record_offset").alias("last_offset"),
+        F.count_if(F.isnull("time")).alias("untimed"),
+        F.count_distinct("aircraft_id").alias("flights"),
+        F.max("time").try_cast("long").alias("newest_time"),
+    )
 
 
 def enriched_polls(folder: str) -> BatchTable:
@@ -66,7 +85,8 @@ def dedupe_positions(records: DataFrame, folder: str, run: Run) -> list[Streamin
 
     def append(reports: DataFrame, batch: int) -> None:
         distinct = materialize(reports.groupBy(keys).agg(first).select(*keys, "first.*"))
-        stored = table.read_periods(reports.sparkSession, table.periods_of(distinct), before=batch)
-        table.write(distinct.join(stored, keys, "left_anti"), batch)
+        hours = table.periods_of(distinct)
+        stored = table.read_periods(reports.sparkSession, hours, before=batch)
+        table.write(distinct.join(stored, keys, "left_anti"), batch, hours)
 
     return [run.for_each_batch("dedupe", timed.where(present("aircraft_id", "time")), append)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skytally.operators.tracks import ground_states, state_changes
+from skytally.operators.tracks import MAX_GAP_S, ground_states, state_changes
 from skytally.streaming.feed import grounded, report_time, timed_reports
 from skytally.streaming.runs import Run
 from skytally.streaming.tables import BatchTable, UpsertTable
@@ -35,9 +35,13 @@ def detect_movements(polls: DataFrame, folder: str, run: Run) -> list[StreamingQ
 
     def append(rows: DataFrame, batch: int) -> None:
         states = materialize(rows)
-        if states.isEmpty():
+        first = states.agg(F.min("time")).first()[0]
+        if first is None:
             return
-        earlier = last_states.look_up(states.select("aircraft_id"), before=batch)
+        # Nearly all flights were heard just before; only the others are looked for among all that ever flew.
+        recent = last_states.recent(rows.sparkSession, F.col("time") >= first - MAX_GAP_S, before=batch)
+        unheard = states.select("aircraft_id").join(recent, "aircraft_id", "left_anti")
+        earlier = recent.unionByName(last_states.look_up(unheard, before=batch))
         changes = state_changes(states.unionByName(earlier, allowMissingColumns=True)).select(
             "aircraft_id",
             "time",

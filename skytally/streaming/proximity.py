@@ -46,6 +46,6 @@ def watch_proximity(polls: DataFrame, folder: str, run: Run) -> list[StreamingQu
         earlier = heard.read_periods(rows.sparkSession, hours, before=batch).drop("hour_start")
         pairs = close_pairs(new, new.unionByName(earlier), F.expr("a.aircraft_id != b.aircraft_id"), CLOSE_KM, CLOSE_S)
         alerts.upsert(_least_distance(pairs.select(*in_id_order, "distance_km").toDF(*_PAIR, "distance_km")), batch)
-        heard.write(new.withColumn("hour_start", floor_to("time", HOUR_S)), batch)
+        heard.write(new.withColumn("hour_start", floor_to("time", HOUR_S)), batch, hours)
 
     return [run.for_each_batch("proximity", points, match)]

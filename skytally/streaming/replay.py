@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.sizing import useful_partitions
+from skytally.sources import folders
 from skytally.streaming.feed import end_of_feed
 from skytally.streaming.runs import state_partitions, wait_for
+from skytally.workspace import scratch_folder
 
 ROWS_PER_PART = 200_000_000
 
@@ -17,27 +19,41 @@ Job = Callable[[DataFrame], Sequence[StreamingQuery]]
 
 
 def ordered_parts(rows: DataFrame, order: Column) -> list[DataFrame]:
-    """Cut `rows` along the numeric `order` into two or more parts of similar size, which bounds a job's state."""
-    parts = max(2, math.ceil(rows.count() / ROWS_PER_PART))
-    cuts = rows.agg(F.percentile_approx(order, [part / parts for part in range(1, parts)])).first()[0]
-    remaining, pieces = rows, []
-    for cut in sorted(set(cuts or [])):
-        pieces.append(remaining.where(order <= cut))
-        remaining = rows.where(order > cut)
-    return [*pieces, remaining]
-
-
-def replay(parts: Sequence[DataFrame], feed: str, job: Job) -> None:
-    """Add one part after another to the folder `feed`, and each time let `job` resume and catch up."""
+    """Cut `rows` along the numeric `order` into two or more parts of similar size, which bounds a job's state.
+
+    All parts are written in one pass, so `rows` is read three times however many there are.
+    """
+    spark, parts = rows.sparkSession, max(2, math.ceil(rows.count() / ROWS_PER_PART))
+    found = rows.agg(F.percentile_approx(order, [part / parts for part in range(1, parts)])).first()[0]
+    cuts, folder = sorted(set(found or [])), scratch_folder(spark, "parts")
+    rows.withColumn("part", _part_number(order, cuts)).write.mode("append").partitionBy("part").parquet(folder)
+    return [folders.read_folder(spark, f"{folder}/part={part}", rows.schema) for part in range(len(cuts) + 1)]
+
+
+def _part_number(order: Column, cuts: Sequence[float], first: int = 0) -> Column:
+    """How many of the sorted `cuts` are below `order`, by binary search."""
+    if not cuts:
+        return F.lit(first)
+    middle = len(cuts) // 2
+    above = _part_number(order, cuts[middle + 1 :], first + middle + 1)
+    return F.when(order > cuts[middle], above).otherwise(_part_number(order, cuts[:middle], first))
+
+
+def replay(parts: Sequence[DataFrame], feed: str, job: Job, state_stores: int | None = None) -> None:
+    """Add one part after another to the folder `feed`, and each time let `job` resume and catch up.
+
+    A job keeps its number of `state_stores` for good. Name it if the job will go on with a live feed; the default
+    suits the size of the parts.
+    """
     for part in parts:
         spark = part.sparkSession
         part.write.mode("append").parquet(feed)
-        with state_partitions(spark, useful_partitions(part)):
-            queries = job(spark.readStream.schema(part.schema).parquet(feed))
+        with state_partitions(spark, state_stores or useful_partitions(part)):
+            queries = job(folders.file_stream(spark, batch_bytes=None).schema(part.schema).parquet(feed))
         wait_for(queries)
 
 
-def replay_polls(polls: DataFrame, feed: str, job: Job) -> None:
+def replay_polls(polls: DataFrame, feed: str, job: Job, state_stores: int | None = None) -> None:
     """Replay polled flights in the order of their polls, and end the feed."""
     *earlier, last = ordered_parts(polls, F.unix_micros("polled_at"))
-    replay([*earlier, last.unionByName(end_of_feed(polls.sparkSession))], feed, job)
+    replay([*earlier, last.unionByName(end_of_feed(polls.sparkSession))], feed, job, state_stores)

@@ -53,6 +53,11 @@ class Run:
         return self.start(name, rows.writeStream.foreachBatch(scratch_scope()(handle)))
 
 
+def batch_name(rows: DataFrame, batch: int) -> str:
+    """Inside `for_each_batch`, a name for the batch that a replay shares and no other stream uses."""
+    return f"{rows.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch}"
+
+
 def wait_for(queries: Sequence[StreamingQuery]) -> None:
     """Wait until all of a job's streams have ended. If one fails, stop the others and raise its error."""
     try:

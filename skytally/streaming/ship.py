@@ -1,23 +1,44 @@
 """The shipper: publish each line of new snapshot files to the topic."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skytally.operators.envelopes import wrap_in_envelopes
+from skytally.sources import folders
 from skytally.sources.snapshots import read_snapshot_lines
 from skytally.sources.topic import Topic
-from skytally.streaming.runs import Run
+from skytally.streaming.runs import Run, batch_name
 
-# The longest line that the topic takes.
+# The longest line that a broker takes.
 MAX_LINE_BYTES = 1_000_000
 
 
-def ship_snapshots(spark: SparkSession, snapshots: str, topic: Topic, oversized: str, run: Run) -> list[StreamingQuery]:
-    """Publish every line in an envelope, readable or not. Lines that are too long go, whole, to `oversized`."""
-    lines = read_snapshot_lines(spark, snapshots, streaming=True)
-    fits = F.octet_length("line") <= MAX_LINE_BYTES
-    return [
-        run.start("ship", topic.publisher(wrap_in_envelopes(lines.where(fits)))),
-        run.append_to("oversized", lines.where(~fits), oversized),
-    ]
+def ship_snapshots(
+    spark: SparkSession,
+    snapshots: str,
+    topic: Topic,
+    oversized: str | None,
+    run: Run,
+    max_line_bytes: int = MAX_LINE_BYTES,
+) -> list[StreamingQuery]:
+    """Publish every line in an envelope, readable or not.
+
+    Lines over `max_line_bytes` go, whole, to the folder `oversized`. Without that folder there is no limit.
+    """
+    fits = F.octet_length("line") <= max_line_bytes
+
+    def ship(lines: DataFrame, batch: int) -> None:
+        name = batch_name(lines, batch)
+        if oversized is None:
+            topic.publish(wrap_in_envelopes(lines), batch, name)
+            return
+        lines.persist()
+        try:
+            topic.publish(wrap_in_envelopes(lines.where(fits)), batch, name)
+            if not lines.where(~fits).isEmpty():
+                folders.write_once(lines.where(~fits).write.format("parquet"), spark, f"{oversized}/batch={name}")
+        finally:
+            lines.unpersist()
+
+    return [run.for_each_batch("ship", read_snapshot_lines(spark, snapshots, streaming=True), ship)]

@@ -1,22 +1,31 @@
 """Parquet tables that are written one micro-batch at a time.
 
-Each batch has its own ``batch=<number>`` partitions, which appear by renaming once they are complete.
-A batch that is replayed after a failure replaces them, so its rows never count twice.
+Each batch has partitions of its own, which appear by renaming once they are complete. A batch that is replayed
+after a failure replaces them, so its rows never count twice.
+
+Tables that batches read back are folded in tiers: whenever `fold_every` runs of one level have gathered, they are
+copied into one run of the next. After n batches a read opens about fold_every * log(n) runs, a row has been copied
+log(n) times, and a fold touches only the newest runs.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import islice, takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.sizing import broadcast_if_small, clustered
+from skytally.sizing import clustered
 from skytally.sources import folders
+from skytally.workspace import materialize
 
 # Batches are filed in blocks, so that finding the newest never means listing all of them.
 BATCHES_PER_BLOCK = 500
+FOLD_EVERY = 8
+# Up to this many keys are handed to the Parquet reader, which then skips the pages that hold none of them.
+PUSHED_KEYS = 1000
 
 
 @dataclass(frozen=True)
@@ -42,13 +51,66 @@ class BatchTable:
         for block in descending(self.folder, "block"):
             yield from (batch for batch in descending(f"{self.folder}/block={block}", "batch") if batch < before)
 
-    def read_batches(self, spark: SparkSession, batches: Iterable[int]) -> DataFrame:
-        partitions = (f"block={batch // BATCHES_PER_BLOCK}/batch={batch}" for batch in batches)
-        return folders.read_partitions(spark, self.folder, self.schema, partitions)
-
     def read_newest(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
         """The rows of the last batch that wrote any."""
-        return self.read_batches(spark, islice(self.batches(spark, before), 1))
+        newest = (f"block={n // BATCHES_PER_BLOCK}/batch={n}" for n in islice(self.batches(spark, before), 1))
+        return folders.read_partitions(spark, self.folder, self.schema, newest)
+
+
+class BatchRun(NamedTuple):
+    """The rows of the batches `first` to `last`, which have been folded `level` times."""
+
+    last: int
+    level: int
+    first: int
+
+    @property
+    def name(self) -> str:
+        return f"{self.first}_{self.last}_{self.level}"
+
+    @classmethod
+    def named(cls, name: str) -> "BatchRun":
+        first, last, level = map(int, name.split("_"))
+        return cls(last, level, first)
+
+
+def live_runs(runs: Iterable[BatchRun], before: float) -> list[BatchRun]:
+    """The fewest runs that hold each batch `before` the given one once, newest first."""
+    live = []
+    for run in sorted(runs, reverse=True):
+        if run.last < before:
+            live.append(run)
+            before = run.first
+    return live
+
+
+def due_fold(live: list[BatchRun], fold_every: int) -> tuple[list[BatchRun], BatchRun | None]:
+    """The newest of the `live` runs that should become one, and that run; like the carry of a counter."""
+    due, level = [], 0
+    while len(peers := list(takewhile(lambda run: run.level <= level, live[len(due) :]))) + bool(due) >= fold_every:
+        due, level = due + peers, level + 1
+    return due, BatchRun(due[0].last, level, due[-1].first) if due else None
+
+
+@dataclass(frozen=True)
+class _Runs:
+    """A folder of ``run=<name>`` partitions."""
+
+    spark: SparkSession
+    folder: str
+
+    def live(self, before: float) -> list[BatchRun]:
+        return live_runs(map(BatchRun.named, folders.partition_values(self.spark, self.folder, "run")), before)
+
+    def path(self, run: BatchRun) -> str:
+        return f"{self.folder}/run={run.name}"
+
+    def fold(self, before: int, fold_every: int, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Only batches `before` the running one are folded: they are committed and will never be replayed."""
+        due, folded = due_fold(self.live(before), fold_every)
+        if due:
+            rows = arrange(self.spark.read.parquet(*map(self.path, due)))
+            folders.write_once(rows.write.format("parquet"), self.spark, self.path(folded))
 
 
 @dataclass(frozen=True)
@@ -58,64 +120,69 @@ class PeriodTable:
     folder: str
     schema: str
     period: str
+    fold_every: int = FOLD_EVERY
 
-    def write(self, rows: DataFrame, batch: int) -> None:
-        numbered = clustered(rows, [self.period]).withColumn("batch", F.lit(batch))
-        folders.replacing_partitions(numbered, [self.period, "batch"]).parquet(self.folder)
+    def write(self, rows: DataFrame, batch: int, periods: Iterable[object]) -> None:
+        """Store a batch's rows, which lie within `periods`, and fold the earlier batches of those."""
+        for period in periods:
+            self._runs(rows.sparkSession, period).fold(batch, self.fold_every, lambda due: due.hint("rebalance"))
+        numbered = clustered(rows, [self.period]).withColumn("run", F.lit(BatchRun(batch, 0, batch).name))
+        folders.replacing_partitions(numbered, [self.period, "run"]).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return folders.read_folder(spark, self.folder, self.schema)
+        return self.read_periods(spark, folders.partition_values(spark, self.folder, self.period))
 
     def periods_of(self, rows: DataFrame) -> list:
         return [row[self.period] for row in rows.select(self.period).distinct().collect()]
 
-    def read_periods(self, spark: SparkSession, periods: Iterable[object], before: int) -> DataFrame:
+    def read_periods(self, spark: SparkSession, periods: Iterable[object], before: float = math.inf) -> DataFrame:
         """The rows that batches `before` the given one wrote to some periods."""
-        partitions = (f"{self.period}={period}" for period in periods)
-        rows = folders.read_partitions(spark, self.folder, f"{self.schema}, batch bigint", partitions)
-        return rows.where(F.col("batch") < before).drop("batch")
+        live = (f"{self.period}={one}/run={run.name}" for one in periods for run in self._runs(spark, one).live(before))
+        return folders.read_partitions(spark, self.folder, self.schema, live)
+
+    def _runs(self, spark: SparkSession, period: object) -> _Runs:
+        return _Runs(spark, f"{self.folder}/{self.period}={period}")
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one row per key, where the cost of an update follows the batch and not the table.
+    """A table with one row per key, of which a batch stores only its own changes.
 
-    A batch stores only its own changes. `merge` reduces stored rows and changes to one row per key; it
-    is applied on reading, and its result is stored after every `fold_every` batches so that a read never
-    opens more than that many. Batches older than the newest folded one are not read again.
+    `merge` reduces any rows and changes to one row per key, and must give the same result when applied in stages.
+    Folded runs are sorted by their first column, so that looking up a few of its values reads only a few pages.
     """
 
     folder: str
     schema: str
     merge: Callable[[DataFrame], DataFrame]
-    fold_every: int = 60
-
-    @property
-    def _changes(self) -> BatchTable:
-        return BatchTable(f"{self.folder}/changes", self.schema)
-
-    @property
-    def _folded(self) -> BatchTable:
-        return BatchTable(f"{self.folder}/folded", self.schema)
-
-    def _unfolded(self, spark: SparkSession, before: float = math.inf) -> list[int]:
-        last_fold = next(self._folded.batches(spark, before), -1)
-        return list(takewhile(lambda batch: batch > last_fold, self._changes.batches(spark, before)))
-
-    def _unmerged(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
-        changes = self._changes.read_batches(spark, self._unfolded(spark, before))
-        return self._folded.read_newest(spark, before).unionByName(changes)
+    fold_every: int = FOLD_EVERY
 
     def upsert(self, changes: DataFrame, batch: int) -> None:
-        spark = changes.sparkSession
-        self._changes.write(changes, batch)
-        if len(self._unfolded(spark)) >= self.fold_every:
-            self._folded.write(self.read(spark), batch)
+        _Runs(changes.sparkSession, self.folder).fold(batch, self.fold_every, self._sorted_merge)
+        numbered = changes.withColumn("run", F.lit(BatchRun(batch, 0, batch).name))
+        folders.replacing_partitions(numbered, ["run"]).parquet(self.folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.merge(self._unmerged(spark))
+        return self.merge(self._changes(spark, math.inf))
+
+    def recent(self, spark: SparkSession, is_recent: Column, before: int) -> DataFrame:
+        """The merge of the changes `before` a batch that are recent by a column which grows with time.
+
+        Parquet's statistics rule out older runs, so their rows are not read.
+        """
+        return self.merge(self._changes(spark, before).where(is_recent))
 
     def look_up(self, keys: DataFrame, before: int) -> DataFrame:
-        """The rows that match `keys`, as they were `before` a batch. Only those rows are merged."""
-        stored = self._unmerged(keys.sparkSession, before)
-        return self.merge(stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi"))
+        """The rows, however old, whose first column is among `keys`, as they were `before` a batch."""
+        stored, keys = self._changes(keys.sparkSession, before), materialize(keys.distinct())
+        values = [row[0] for row in keys.take(PUSHED_KEYS + 1)]
+        if len(values) > PUSHED_KEYS:
+            return self.merge(stored.join(keys, keys.columns, "left_semi"))
+        return self.merge(stored.where(F.col(stored.columns[0]).isin(values)))
+
+    def _changes(self, spark: SparkSession, before: float) -> DataFrame:
+        live = (f"run={run.name}" for run in _Runs(spark, self.folder).live(before))
+        return folders.read_partitions(spark, self.folder, self.schema, live)
+
+    def _sorted_merge(self, changes: DataFrame) -> DataFrame:
+        return self.merge(changes).orderBy(self.schema.split()[0])

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.functions.geo import haversine_km, on_globe
 from skytally.operators.enrich import join_airport
 from skytally.operators.tracks import MAX_GAP_S
+from skytally.sources import folders
 from skytally.streaming.feed import ListingReader, grounded, ignored_reports, report_time, timed_reports
-from skytally.streaming.runs import Run
+from skytally.streaming.runs import Run, wait_for
 
 AIRLINE_TRAFFIC = "window_start bigint, airline_icao string, positions bigint, flights bigint, airborne_flights bigint"
 INBOUND_LOAD = "window_start bigint, airport_iata string, flights bigint"
@@ -46,16 +47,30 @@ def count_inbound_load(
 ) -> list[StreamingQuery]:
     """Write how many flights approached each airport, for the hours that start at every quarter-hour.
 
-    The airport listing is opened once, so restart the job after replacing it.
+    One stream marks the approaching flights, asking for the airports in every batch so that they can be replaced at
+    any time. A second one counts what the first has marked.
     """
+    spark, marked = polls.sparkSession, f"{run.progress}/approaches"
     distance = haversine_km("latitude", "longitude", "destination_airport.lat", "destination_airport.lon")
     approaching = ~grounded() & on_globe("latitude", "longitude") & (distance <= within_km)
-    airports = read_listing(polls.sparkSession, "airports")
-    reports = timed_reports(join_airport(polls, airports, "destination"), approaching)
+    columns = ["id", "time", "destination_airport_iata"]
+
+    def mark(rows: DataFrame, batch: int) -> None:
+        placed = join_airport(rows, read_listing(rows.sparkSession, "airports"), "destination")
+        # Of the other flights only the poll time is left, which moves the watermark.
+        kept = placed.select(*(F.when(approaching, F.col(name)).alias(name) for name in columns), "polled_at")
+        folders.write_once(kept.distinct().write.format("parquet"), spark, f"{marked}/{batch}")
+
+    folders.make(spark, marked)
+    marking = run.for_each_batch("marking", polls, mark)
+    if not run.interval:
+        wait_for([marking])
+    reader = folders.file_stream(spark, batch_bytes=None).schema(polls.select(*columns, "polled_at").schema)
+    reports = timed_reports(reader.parquet(marked, recursiveFileLookup=True))
     airport = F.col("destination_airport_iata").alias("airport_iata")
     flights = reports.groupBy(F.window("event_time", "1 hour", "15 minutes"), airport, "aircraft_id").count()
     load = flights.groupBy("window", "airport_iata").agg(F.count("*").alias("flights"))
-    return [run.append_to("inbound", load.select(_window_start(), "airport_iata", "flights"), folder)]
+    return [marking, run.append_to("inbound", load.select(_window_start(), "airport_iata", "flights"), folder)]
 
 
 def cut_sessions(polls: DataFrame, folder: str, run: Run) -> list[StreamingQuery]:

@@ -67,6 +67,11 @@ def tables(seed: int = 7) -> dict[str, list[dict]]:
             for seq in chance.sample(range(100), 14)
         ],
         "countries": [{"country": country, "continent": continent} for country, continent in CONTINENTS.items()],
+        "approach_tracks": _approaches(chance),
+        "traced_polls": _polls(chance),
+        "traced_lines": _lines(chance, airports),
+        "traced_records": [row | _draw(chance, topic_partition=[0, 0, 1, 4]) for row in _records(chance, airports)],
+        "traced_history": _history(chance, airports),
     }
 
 
@@ -112,6 +117,15 @@ def _history(chance: random.Random, airports: list[dict]) -> list[dict]:
     return rows + chance.sample(rows, 80)
 
 
+def _approaches(chance: random.Random) -> list[dict]:
+    rows = []
+    for _ in range(900):
+        row = _draw(chance, flight_id=[1, 1, 2, None], destination_airport_iata=CODES, on_ground=[False, False, True])
+        row |= dict(zip(("current_lat", "current_lon"), _sometimes(chance, chance.choice(PLACES), BAD_PLACES)))
+        rows.append(row | {"time": _sometimes(chance, NOON + 60 * chance.randint(-15, 15), [None, 0], 0.05)})
+    return rows + chance.sample(rows, 60)
+
+
 def _polls(chance: random.Random) -> list[dict]:
     rows = []
     for _ in range(450):

@@ -32,19 +32,33 @@ def spark():
     return session
 
 
+def given_data(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return given_data("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_data():
+    """Realistic tables with nulls, repeated rows and repeated keys, where the data folder has them."""
+    if not os.path.isdir(given_data("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder named odd.")
+    return given_data("odd")
 
 
 @pytest.fixture(scope="session")

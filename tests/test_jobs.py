@@ -9,18 +9,23 @@ from pyspark.sql import functions as F
 
 from skytally.jobs import airport_history, chain, cleaning, collect, daily, reconcile, upkeep
 from skytally.plans import lookups_sql
-from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS
-from skytally.sources import catalog
+from skytally.schemas import FLIGHT_TABLE, PARTITION_COLUMNS, STORED_FLIGHTS
 from skytally.sources.datasets import read_table
-from skytally.sources.flight_table import append_flights, read_flight_table
-from skytally.sources.topic import FolderTopic
-from tests.building import NOON, arrow_table, data_files, land, poll, position, record, table
+from skytally.sources.flight_table import append_flights, read_flight_table, register_flight_table
+from skytally.sources.snapshots import read_snapshots
+from tests.building import NOON, arrow_table, data_files, land, poll, position, record, table, write_data_folder
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 SATURDAY, SUNDAY = date(2022, 10, 29), date(2022, 10, 30)
 AIRPORT = {"name": "O'Hare \"É\"", "iata": "AAA", "icao": None, "lat": 0.0, "lon": 0.0, "country": "Ayland", "alt": 3}
 
 
+@pytest.fixture(autouse=True)
+def large_table_plans(monkeypatch):
+    """These jobs take the plans of tables that are not small, which the named queries' tests do not reach."""
+    monkeypatch.setattr("skytally.sizing.SMALL_BYTES", 0)
+
+
 @pytest.fixture
 def dumps(tmp_path):
     folder = tmp_path / "dumps"
@@ -53,6 +58,14 @@ def test_the_collector_writes_valid_json_and_each_poll_once(spark, dumps, tmp_pa
     assert [new.parent.name for new in data_files(snapshots) - {file}] == ["snapshot=2022-10-29_120005"]
 
 
+def test_a_poll_that_lands_in_two_files_is_collected_whole(spark, dumps, tmp_path):
+    collect.collect_snapshots(spark, str(dumps), f"{tmp_path}/snapshots")
+    land(dumps, "flights", [poll("B", NOON)], "rest")
+    collect.collect_snapshots(spark, str(dumps), f"{tmp_path}/snapshots")
+    written = read_snapshots(spark, f"{tmp_path}/snapshots").select("snapshot", "aircraft_id")
+    assert_same_rows(written.collect(), [("2022-10-29_120000", flight) for flight in "AAB"])
+
+
 def test_rerunning_the_chain_adds_only_new_polls(spark, dumps, tmp_path):
     def leaderboard():
         return chain.polls_to_leaderboard(spark, str(dumps), str(tmp_path / "chain")).collect()
@@ -60,14 +73,35 @@ def test_rerunning_the_chain_adds_only_new_polls(spark, dumps, tmp_path):
     assert_same_rows(leaderboard(), [(SATURDAY, "aurora", 2, 1, None)])
     ends = {"origin_airport_iata": "AAA", "destination_airport_iata": "BBB"}
     land(dumps, "flights", [poll("a", NOON + 5, airline_icao="AUR", **ends)], "later")
+    (dumps / "flights" / "dump.json").write_text("made up for the test: reading this again would fail")
     assert_same_rows(leaderboard(), [(SATURDAY, "aurora", 3, 1, 111.31709969)])
 
 
-def test_reconciling_shows_the_stage_at_which_a_row_went_missing(spark, dumps, tmp_path):
-    land(dumps, "flights", [poll("fits", NOON + 900), poll("oversized", NOON + 900, callsign="x" * 10**6)], "later")
-    chain.polls_to_leaderboard(spark, str(dumps), str(tmp_path))
-    stages = str(dumps), f"{tmp_path}/snapshots", FolderTopic(f"{tmp_path}/topic"), f"{tmp_path}/flights"
-    assert_same_rows(reconcile.reconcile_stages(spark, *stages).collect(), [(SATURDAY, 14, 15, 2, 2, 1, 1)])
+def test_a_row_of_a_megabyte_reaches_the_leaderboard(spark, dumps, tmp_path):
+    land(dumps, "flights", [poll("long", NOON, airline_icao="AUR", callsign="x" * 10**6)], "more")
+    board = chain.polls_to_leaderboard(spark, str(dumps), str(tmp_path / "chain"))
+    assert_same_rows(board.collect(), [(SATURDAY, "aurora", 3, 2, None)])
+
+
+def test_a_lost_row_does_not_hide_a_doubled_one_from_reconciling(spark, tmp_path):
+    def line(flight):
+        return json.dumps({"aircraft_id": flight, "time": NOON})
+
+    polls = [poll("Lost", NOON), poll("twice", NOON), poll("stale", NOON), poll("stale", NOON, NOON + 5)]
+    lines = [{"line": text} for text in (*map(line, ("LOST", "twice", "stale", "stale")), "{")]
+    shipped = ("twice", "twice", "stale", "stale")
+    stages = {
+        "flight_polls": polls,
+        "snapshot_lines": lines,
+        "topic_records": [record(offset, line(flight)) for offset, flight in enumerate(shipped)],
+        "flight_history": [position(flight, NOON) for flight in shipped],
+    }
+    found = reconcile.reconcile_stages(*(table(spark, *stage) for stage in stages.items()), f"{tmp_path}/differences")
+    assert found.where(F.unix_seconds("polled_at") == NOON).count() == 1
+    polled, nameless = (4, 4, 4, 4, 0, 0, 1, 1, 0, 0), (0, 1, 0, 0, 0, 1, 1, 0, 0, 0)
+    assert_same_rows(found.drop("polled_at").collect(), [polled, nameless])
+    stored = spark.read.parquet(f"{tmp_path}/differences").drop("time", "polled_at")
+    assert_same_rows(stored.collect(), [("lost", 1, 1, 0, 0), ("twice", 1, 1, 2, 2), (None, 0, 1, 0, 0)])
 
 
 def test_a_second_backfill_doubles_nothing_and_keeps_other_partitions(spark, weekend, tmp_path):
@@ -81,27 +115,23 @@ def test_a_second_backfill_doubles_nothing_and_keeps_other_partitions(spark, wee
     assert_same_rows(stored.collect(), [("a", 0), ("b", 0), ("c", 15), (None, None)])
 
 
-def test_compaction_drops_only_exact_duplicates_and_leaves_the_source_alone(spark, tmp_path):
-    source, target, again = (str(tmp_path / name) for name in ("source", "target", "again"))
+def test_compaction_drops_only_exact_duplicates_and_deletes_no_file(spark, tmp_path):
     for speed in (1.0, 1.0, None):
         rows = [position("a", NOON, ground_speed=speed), position(None, None)]
-        append_flights(table(spark, "flight_history", rows), source)
-    files = data_files(tmp_path / "source")
+        append_flights(table(spark, "flight_history", rows), str(tmp_path))
+    files, distinct = data_files(tmp_path), read_flight_table(spark, str(tmp_path)).distinct().collect()
 
-    upkeep.compact_table(spark, source, target)
-    report = upkeep.compaction_report(spark, source, target)
+    report = upkeep.compact_table(spark, str(tmp_path), drop_duplicates=True)
     assert_same_rows(report.collect(), [(SATURDAY, 14, 0, 3, 2, 1, 1), (None, None, None, 3, 1, 0, 1)])
-    assert data_files(tmp_path / "source") == files
+    assert files < data_files(tmp_path)
 
-    upkeep.compact_table(spark, target, again)
-    assert_same_rows(read_flight_table(spark, again).collect(), read_flight_table(spark, source).distinct().collect())
-    with pytest.raises(ValueError, match="another folder"):
-        upkeep.compact_table(spark, source, f"file://{source}/")
+    upkeep.compact_table(spark, str(tmp_path), drop_duplicates=True)
+    assert_same_rows(read_flight_table(spark, str(tmp_path)).collect(), distinct)
 
 
 def test_the_report_never_opens_other_days(spark, weekend, tmp_path):
-    for file in data_files(tmp_path / "table" / f"day={SATURDAY}"):
-        file.write_text("made up for the test: not Parquet")
+    (file,) = tmp_path.glob(f"table/*/day={SATURDAY}/*/*/part-*")
+    file.write_text("made up for the test: not Parquet")
     report = daily.daily_report(spark, weekend, SUNDAY).select("question", "position", "count", "aircraft_id")
     assert_same_rows(report.collect(), [("q1", 1, 1, None), ("q3", 1, None, "b")])
 
@@ -119,28 +149,41 @@ def test_publishing_replaces_its_own_days_only(spark, weekend, empty_data, tmp_p
     assert saturday_files and saturday_files < data_files(results)
 
 
+def test_a_republished_day_without_an_answer_reads_back_empty(spark, tmp_path):
+    flights, results = f"{tmp_path}/table", f"{tmp_path}/results"
+    append_flights(table(spark, "flight_history", [position("a", NOON, aircraft_code="m1")]), flights)
+    for maker, expected in (("Wingworks", [(SATURDAY, "Wingworks", 1)]), (None, [])):
+        (tmp_path / str(maker)).mkdir()
+        models = [{"seq": 1, "aircraft_code": "M1", "manufacturer": maker}]
+        listings = write_data_folder(tmp_path / str(maker), aircraft_models=models)
+        daily.publish_daily_answers(spark, flights, listings, results)
+        assert_same_rows(daily.read_answer(spark, results, "q5_1_top_manufacturer").collect(), expected)
+
+
 def test_refreshing_touches_only_the_days_of_new_records(spark, weekend, tmp_path):
     results = tmp_path / "results"
-    daily.publish_leaderboard(spark, weekend, str(results))
+    daily.refresh_leaderboard(spark, weekend, str(results))
     sunday_files = data_files(results / daily.LEADERBOARD / f"day={SUNDAY}")
     late = table(spark, "topic_records", [record(1, {"aircraft_id": "C", "airline_name": "AURORA", "time": NOON})])
     for _ in range(2):
         assert daily.refresh_changed_days(late, weekend, str(results)) == [SATURDAY]
         board = daily.read_answer(spark, str(results), daily.LEADERBOARD)
         assert_same_rows(board.collect(), [(SATURDAY, "aurora", 2), (SUNDAY, "aurora", 1)])
+        assert read_flight_table(spark, weekend).count() == 3
     assert sunday_files and sunday_files < data_files(results)
 
 
 def test_sql_sees_added_partitions_and_matches_columns_by_name(spark, weekend, tmp_path):
-    catalog.register_flight_table(spark, "weekend", weekend)
-    assert dict(spark.table("weekend").dtypes) == {field.name: field.dataType.simpleString() for field in FLIGHT_TABLE}
+    register_flight_table(spark, "weekend", weekend)
+    assert dict(spark.table("weekend").dtypes) == {one.name: one.dataType.simpleString() for one in STORED_FLIGHTS}
     assert spark.table("weekend").count() == 2
 
-    partition = tmp_path / "table" / "day=2022-11-01" / "hour=3" / "quarter=45"
+    partition = tmp_path / "table" / "load=foreign" / "day=2022-11-01" / "hour=3" / "quarter=45"
     partition.mkdir(parents=True)
     backwards = [name for name in reversed(FLIGHT_TABLE.names) if name not in PARTITION_COLUMNS]
     pq.write_table(arrow_table("flight_history", [position("z", 1)]).select(backwards), partition / "foreign.parquet")
-    catalog.refresh_flight_table(spark, "weekend", weekend)
+    assert spark.table("weekend").count() == 2
+    append_flights(table(spark, "flight_history", []), weekend, "foreign")
     assert_same_rows(spark.sql("SELECT aircraft_id, hour FROM weekend").collect(), [("a", 14), ("b", 13), ("z", 3)])
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skytally.models import airport_profiles, anomalies, corridors, destination, forecast, landing_time, rotations
+from skytally.models.services import infer_timetable
 from skytally.plans import common_sql, learned
 from skytally.sources.datasets import read_history
 from tests.building import NOON, position, route, table
@@ -60,6 +61,20 @@ def test_landing_times_are_far_better_than_the_median(spark, large_data):
     assert model_error <= 0.1 * median_error
 
 
+def test_landing_times_keep_their_bound_where_flights_share_an_id(spark, odd_data):
+    """An example is not judged if its id also carries another flight's origin: no model foresees that landing."""
+    database = duck(odd_data)
+    database.register("predictions", learned.predict_time_to_landing(spark, odd_data).toArrow())
+    errors = f"""
+        SELECT avg(abs(actual_s - predicted_s)),
+               avg(abs(actual_s - (SELECT median(actual_s) FROM {LANDING_EXAMPLES} WHERE NOT {HELD_OUT})))
+        FROM predictions p WHERE (
+            SELECT count(DISTINCT origin_airport_iata) FROM flight_history h
+            WHERE h.aircraft_id = p.aircraft_id AND h.time IN (p.time, p.time + actual_s)) <= 1"""
+    [(model_error, median_error)] = database.sql(errors).fetchall()
+    assert model_error <= 0.3 * median_error
+
+
 def test_landing_times_without_training_flights_come_from_the_cruising_speed(spark):
     rows = [position("a", NOON, 0.0, 175.0, **route(WEST, EAST)), position("a", NOON + 5000, on_ground=True)]
     (row,) = landing_time.backtest_landing_time(table(spark, "flight_history", rows)).collect()
@@ -173,6 +188,57 @@ def test_two_planted_corridors_are_found(spark):
     assert (abs(north["lon"]), abs(south["lon"])) == pytest.approx((180, 180), abs=0.3)
 
 
+def snaking(name, degrees):
+    """A flight from WEST to EAST that swings `degrees` to the north and then as far to the south."""
+    straight = enumerate(crossing(name, 0))
+    return [row | {"current_lat": degrees * math.sin(math.pi * step / 10)} for step, row in straight]
+
+
+def test_opposite_s_curves_are_two_corridors_and_a_lone_flight_is_a_stray(spark):
+    rows = [row for number in range(10) for row in snaking(f"s{number}", 1) + snaking(f"z{number}", -1)]
+    found = corridors.route_corridors(table(spark, "flight_history", rows + crossing("lone", 3)), waypoints=4).collect()
+    first_waypoints = [row for row in found if row["waypoint"] == 1]
+    assert sorted((row["flights"], row["strays"]) for row in first_waypoints) == [(10, 0), (11, 1)]
+    assert sorted(round(row["lat"]) for row in first_waypoints) == [-1, 1]
+
+
+def test_short_routes_and_barely_seen_flights_appear_in_both_models(spark):
+    near = {"iata": "NXT", "lat": 0.0, "lon": 175.2}
+    rows = [position("hop", NOON + 60 * step, 0.0, 175 + step / 25, **route(WEST, near)) for step in range(6)]
+    rows += [position("behind", NOON + 60 * step, 0.0, 174 + step / 25, **route(WEST, near)) for step in range(3)]
+    rows += [position("parked", NOON, on_ground=True, **route(WEST, near))]
+    rows += [position("unplaced", NOON, **route("A", "B"))]
+    positions = table(spark, "flight_history", rows)
+    counted = corridors.route_corridors(positions).select("destination_iata", "corridor", "flights").distinct()
+    assert_same_rows(counted.collect(), [("NXT", 1, 1), ("NXT", None, 2), ("B", None, 1)])
+    scores = anomalies.track_anomaly_scores(positions).collect()
+    unscored = {row["aircraft_id"]: row["reason"] for row in scores if row["score"] is None}
+    assert len(scores) == 4 and unscored == {"parked": anomalies.UNSEEN, "unplaced": anomalies.UNSEEN}
+
+
+def test_a_mirrored_and_an_impossibly_fast_flight_score_above_all_ordinary_ones(spark):
+    chance = random.Random(10)
+    rows = [row for n in range(40) for row in crossing(f"usual{n}", chance.gauss(2, 0.05), chance.randint(236, 244))]
+    rows += crossing("mirrored", -2) + crossing("rocket", 2, step_s=120)
+    found = anomalies.track_anomaly_scores(table(spark, "flight_history", rows)).collect()
+    flagged = {row["aircraft_id"]: row["reason"] for row in found if row["score"] > 5}
+    assert flagged == {"mirrored": "corridor", "rocket": "speed"}
+
+
+def test_daily_services_are_found_across_midnight_with_their_punctuality(spark):
+    midnight = NOON + 43200
+    minutes = [600, 1440 + 605, 2880 + 640, -5, 1440 + 2, 2880 + 10, 900]
+    rows = [
+        position(f"flight{number}", midnight + 60 * minute + lag, airline_name="aurora", **route("AAA", "BBB"))
+        for number, minute in enumerate(minutes)
+        for lag in (0, 0, 600)
+    ]
+    found = infer_timetable(table(spark, "flight_history", rows))
+    columns = "scheduled_minute", "departures", "days", "recurring", "on_time", "airline_on_time_share"
+    expected = [(605, 3, 3, True, 2, 5 / 6), (2, 3, 3, True, 3, 5 / 6), (900, 1, 1, False, None, 5 / 6)]
+    assert_same_rows(found.select(*columns).collect(), expected)
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark):
     chance = random.Random(9)
     rows = [row for n in range(40) for row in crossing(f"usual{n}", chance.gauss(0, 0.2), chance.randint(236, 244))]

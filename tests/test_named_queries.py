@@ -1,19 +1,11 @@
 """Every named query against its SQL, on realistic, awkward and empty tables."""
 
 from concurrent.futures import ThreadPoolExecutor
-from importlib import import_module
-from importlib.util import find_spec
 
 import pytest
 
 from skytally.plans.index import QUERIES
-from tests.comparing import assert_matches_sql
-
-
-def sql_of(name: str) -> str | None:
-    module = f"{QUERIES[name].__module__}_sql"
-    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
-
+from tests.comparing import assert_matches_sql, sql_of
 
 CASES = [
     *((name, data) for data in ("awkward_data", "medium_data") for name in QUERIES if sql_of(name)),

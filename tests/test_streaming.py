@@ -1,6 +1,7 @@
 """The streaming jobs across batches, restarts and crashes."""
 
 import json
+import os
 import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -14,18 +15,17 @@ from pyspark.sql import functions as F
 from skytally.jobs.collect import keep_collecting
 from skytally.plans import live, live_sql
 from skytally.schemas import TABLES
-from skytally.sources import catalog
 from skytally.sources.datasets import read_table
 from skytally.sources.dumps import read_dump
-from skytally.sources.flight_table import append_flights, read_flight_table
+from skytally.sources.flight_table import read_flight_table, register_flight_table
 from skytally.sources.folders import read_folder
 from skytally.sources.topic import FolderTopic, KafkaTopic, open_topic
-from skytally.streaming import boards, contact, ingest, movements, proximity, ship, windows
+from skytally.streaming import arrivals, boards, contact, ingest, movements, proximity, ship, windows
 from skytally.streaming.feed import END_OF_FEED_S
-from skytally.streaming.replay import replay
+from skytally.streaming.replay import ordered_parts, replay
 from skytally.streaming.runs import Run, wait_for
-from skytally.streaming.tables import UpsertTable
-from tests.building import NOON, arrow_table, data_files, land, poll, record
+from skytally.streaming.tables import FOLD_EVERY, BatchRun, PeriodTable, UpsertTable, due_fold, live_runs
+from tests.building import NOON, arrow_table, data_files, instant, land, poll, record, table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 END = poll(None, None, END_OF_FEED_S)
@@ -89,34 +89,44 @@ def test_the_shipper_publishes_each_file_once_and_sets_long_lines_aside(spark, t
     assert [row["line"] for row in spark.read.parquet(f"{tmp_path}/oversized").collect()] == [f"{longest}!"]
 
 
+def test_a_restored_old_file_is_shipped_once_and_offsets_are_unique(spark, tmp_path):
+    snapshots, topic = tmp_path / "snapshots", FolderTopic(str(tmp_path / "topic"))
+    snapshots.mkdir()
+    for name, modified in (("new", NOON), ("restored", NOON - 400 * 86400), ("restored", NOON - 400 * 86400)):
+        (snapshots / f"{name}.json").write_text("{}\n{}\n")
+        os.utime(snapshots / f"{name}.json", (modified, modified))
+        wait_for(ship.ship_snapshots(spark, str(snapshots), topic, None, Run(f"{tmp_path}/progress")))
+    offsets = [row["record_offset"] for row in topic.read(spark).collect()]
+    assert len(offsets) == len(set(offsets)) == 4
+
+
 def test_topic_addresses():
     topic = open_topic("kafka://one:9092,two:9092/flights?startingOffsets=earliest&minPartitions=64")
     assert topic.reader_options() == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "flights",
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "50000000",
         "minPartitions": "64",
     }
     assert KafkaTopic("one:9092", "flights").writer_options()["kafka.compression.type"] == "gzip"
     assert open_topic("hdfs://cluster/topic") == FolderTopic("hdfs://cluster/topic")
+    assert open_topic("topic?batchBytes=1000") == FolderTopic("topic", batch_bytes=1000)
 
 
 def test_ingestion_stores_every_record_once_and_late_ones_under_their_own_time(spark, tmp_path):
     feed = Feed(spark, tmp_path, ingest.ingest_topic, "topic_records")
     feed.send(record(1, {"aircraft_id": "A", "time": NOON}))
-    catalog.register_flight_table(spark, "ingested", feed.output)
+    register_flight_table(spark, "ingested", feed.output)
     feed.send(record(2, {"aircraft_id": "late", "time": NOON - 86400}), record(3, {"time": 1e300}), record(4, "{"))
     feed.repeat_last_batch()
     feed.restart()
 
-    committed = next(iter(data_files(tmp_path / "output")))
-    shutil.copy(committed, committed.with_name("part-of-an-unfinished-write.parquet"))
-    catalog.refresh_flight_table(spark, "ingested", feed.output)
+    committed = next(tmp_path.glob("output/load=*-1"))
+    shutil.copytree(committed, committed.with_name("load=of-an-unfinished-write"))
     expected = [("a", date(2022, 10, 29)), ("late", date(2022, 10, 28)), (None, None), (None, None)]
     assert_same_rows(spark.sql("SELECT aircraft_id, day FROM ingested").collect(), expected)
     assert read_flight_table(spark, feed.output, [date(2022, 10, 28)]).count() == 1
-    with pytest.raises(ValueError, match="A stream writes"):
-        append_flights(spark.table("ingested"), feed.output)
 
 
 def test_a_replaced_listing_takes_effect_without_a_restart(spark, tmp_path):
@@ -177,6 +187,92 @@ def test_folding_an_upsert_table_changes_no_result_and_bounds_what_is_read(spark
     assert len(totals.read(spark).inputFiles()) == 2
 
 
+def test_the_runs_that_a_batch_opens_and_copies_stay_few_after_thousands_of_batches():
+    runs, copied = [], 0
+    for batch in range(3000):
+        live = live_runs(runs, before=batch)
+        assert len(live) < 4 * FOLD_EVERY and sum(run.last - run.first + 1 for run in live) == batch
+        due, folded = due_fold(live, FOLD_EVERY)
+        assert due == live[: len(due)]
+        copied += sum(run.last - run.first + 1 for run in due)
+        runs += [BatchRun(batch, 0, batch), *filter(None, [folded])]
+    assert copied <= 3 * 3000
+
+
+def test_a_period_is_folded_alone_and_only_from_committed_batches(spark, tmp_path):
+    hours = PeriodTable(str(tmp_path), "id bigint, hour int", "hour", fold_every=2)
+    for batch, hour in ((0, 1), (1, 2), (2, 2), (3, 2), (3, 2), (5, 2), (6, 2)):
+        hours.write(spark.range(batch, batch + 1, numPartitions=1).withColumn("hour", F.lit(hour)), batch, [hour])
+    assert_same_rows(hours.read(spark).collect(), [(0, 1), (1, 2), (2, 2), (3, 2), (5, 2), (6, 2)])
+    assert_same_rows(hours.read_periods(spark, [2], before=5).select("id").collect(), [(1,), (2,), (3,)])
+    assert len(hours.read_periods(spark, [2]).inputFiles()) == 2 and len(data_files(tmp_path / "hour=1")) == 1
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 10])
+def test_few_or_many_keys_are_looked_up_as_they_were_before_a_batch(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr("skytally.streaming.tables.PUSHED_KEYS", pushed_keys)
+    total = F.sum("n").alias("n")
+    counts = UpsertTable(str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(total))
+    for batch in range(3):
+        counts.upsert(spark.range(batch, 4).withColumn("n", F.lit(1).cast("long")), batch)
+    assert_same_rows(counts.look_up(spark.range(2), before=2).collect(), [(0, 1), (1, 2)])
+
+
+def test_a_replay_reads_its_source_three_times_however_many_parts_it_has(spark, monkeypatch):
+    monkeypatch.setattr("skytally.streaming.replay.ROWS_PER_PART", 10)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    parts = ordered_parts(spark.range(120, numPartitions=1).mapInArrow(counting, "id long"), F.col("id"))
+    assert len(parts) == 12
+    assert [row["id"] for part in parts for row in sorted(part.collect())] == list(range(120))
+    assert scanned.value == 3 * 120
+
+
+def test_inbound_load_follows_a_replaced_listing_without_a_restart(spark, tmp_path):
+    dumps, output = tmp_path / "dumps", str(tmp_path / "output")
+    (dumps / "flights").mkdir(parents=True)
+    polls, run = read_dump(spark, str(dumps), "flights", streaming=True), Run(f"{tmp_path}/progress", "0.1 seconds")
+    queries = windows.count_inbound_load(polls, output, run, lambda session, kind: read_dump(session, str(dumps), kind))
+    try:
+        for name, lon, more in (("far", 90.0, []), ("near", 0.0, [END])):
+            land(dumps, "airports", [{"seq": 1, "iata": "AAA", "lat": 0.0, "lon": lon}])
+            land(tmp_path, "flights", [poll(name, NOON, destination_airport_iata="AAA"), *more], name)
+            (dumps / "flights" / f"{name}.json").hardlink_to(tmp_path / "flights" / f"{name}.json")
+            for query in queries:
+                query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    expected = [(NOON - 900 * back, "AAA", 1) for back in range(4)]
+    assert_same_rows(read_folder(spark, output, windows.INBOUND_LOAD).collect(), expected)
+
+
+def test_a_board_is_written_when_its_quarter_hour_ends_with_the_listing_of_its_polls(spark, tmp_path):
+    def flying(flight, time, lon):
+        return poll(flight, time, longitude=lon, ground_speed=400.0, destination_airport_iata="AAA")
+
+    def fetched(at, name):
+        return {"fetched_at": instant(at), "seq": 1, "iata": "AAA", "name": name, "lat": 0.0, "lon": 0.0}
+
+    fetches = [fetched(NOON, "Old")]
+    job = partial(arrivals.publish_arrivals, read_listing=lambda session, kind: table(session, kind, fetches))
+    feed = Feed(spark, tmp_path, job)
+    boards = arrivals.arrivals_boards(feed.output)
+    feed.send(flying("a", NOON, 0.5), flying("b", NOON, 1.0))
+    assert boards.read(spark).isEmpty()
+
+    fetches.append(fetched(NOON + 900, "New"))
+    feed.send(flying("A", NOON + 899, 3.0), flying("b", NOON + 900, 0.1), END)
+    feed.repeat_last_batch()
+    rows = boards.read(spark).select("board_start", "aircraft_id", "airport_name", "position").collect()
+    assert_same_rows(rows, [(NOON, "b", "Old", 1), (NOON, "a", "Old", 2), (NOON + 900, "b", "New", 1)])
+
+
 def test_a_small_route_summary_keeps_its_bounds_across_batches(spark, tmp_path):
     def flights(*codes):
         return [poll("a", NOON, origin_airport_iata="AAA", destination_airport_iata=code) for code in codes]
@@ -254,7 +350,7 @@ def test_results_do_not_depend_on_where_the_batches_are_cut(spark, awkward_data,
         assert_matches_sql(result, getattr(live_sql, f"STREAM_{name.upper()}"), awkward_data)
 
     with ThreadPoolExecutor() as pool:
-        list(pool.map(check, [*names, "proximity_alerts", "dedupe_positions"]))
+        list(pool.map(check, [*names, "proximity_alerts", "dedupe_positions", "arrivals_board"]))
 
 
 def test_a_small_replay_gets_few_state_stores_and_leaves_the_session_as_it_was(spark, awkward_data, tmp_path):
