@@ -7,7 +7,8 @@ tokenizes, with one open sequence per class, and no token is ever shuffled.
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
-from skytally.llm.arrays import chunks, offsets_of, ranges
-from skytally.llm.frames import utf8
-from skytally.llm.words import NOT_SPACE, split_words
+from skytally.llm.arrays import chunks
+from skytally.llm.encoding import ID_TYPE, Encoder, WordEncoder
+from skytally.llm.frames import share, utf8
 
-ID_TYPE = np.dtype("<u4")
-CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 2000
 _SEQUENCES_PER_BATCH = 256
 _SEQUENCES = """
     sequence_id long, n_tokens long, ids binary,
@@ -65,16 +62,19 @@ def pack_sequences(
     from 0.5 on, that is only where it exceeds `capacity`. Pieces of class `classes` and beyond, and those whose
     sequence is still open when a task ends, are laid end to end and cut where a sequence is full.
 
-    `tokenizer_file` is a JSON file of the `tokenizers` library, at a path that every executor has. Set `by_word` if
-    that tokenizer drops white space and never merges across it; each distinct word is then encoded only once.
+    `tokenizer_file` is a local JSON file of the `tokenizers` library, which is broadcast. Set `by_word` if that
+    tokenizer drops white space and never merges across it; each worker then remembers the words it has encoded.
 
     A null or empty text is `end_id` alone. Every row is packed, whether its id is null or repeated.
     """
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker unpacks a broadcast once, so its encoder and that encoder's cache last from task to task.
+    encoder = share(docs.sparkSession, WordEncoder(definition) if by_word else Encoder(definition))
     spark_schema = StructType.fromDDL(_SEQUENCES)
     schema = to_arrow_schema(spark_schema)
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = _tokenized(batches, Tokenizer.from_file(tokenizer_file), end_id, by_word)
+        documents = _tokenized(batches, encoder.value, end_id)
         pieces = chain.from_iterable(cut_to_classes(one, capacity, classes, max_padding) for one in documents)
         numbered = enumerate(harmonic(pieces, capacity, classes), start=TaskContext.get().partitionId() << 32)
         for some in batched(numbered, _SEQUENCES_PER_BATCH):
@@ -133,38 +133,8 @@ def _sequence_row(sequence_id: int, pieces: list[Piece]) -> dict:
     return {"sequence_id": sequence_id, "n_tokens": offset, "ids": ids, "pieces": placed}
 
 
-def _tokenized(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, end_id: int, by_word: bool) -> Iterator[Piece]:
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    known_words: dict[bytes, bytes] = {}
+def _tokenized(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[Piece]:
     end = np.array([end_id], ID_TYPE)
     for chunk in chunks(batches):
-        texts = chunk["text"]
-        encoded = _encode_by_word(texts, tokenizer, known_words) if by_word else _encode_whole(texts, tokenizer)
-        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoded):
+        for doc_id, ids in zip(chunk["doc_id"].to_pylist(), encoder.encode(chunk["text"])):
             yield Piece(doc_id, 0, np.concatenate((ids, end)), len(ids) + 1)
-
-
-def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> list[np.ndarray]:
-    strings = (text.decode(errors="replace") for text in texts.to_pylist())
-    return [np.array(tokenizer.encode(string, add_special_tokens=False).ids, ID_TYPE) for string in strings]
-
-
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[np.ndarray]:
-    """The ids of each text, put together from those of its words. `known` caches them from chunk to chunk."""
-    words = split_words(texts, NOT_SPACE, lower=False)
-    vocabulary = words.vocabulary.to_numpy(zero_copy_only=False).tolist()
-    if len(known) > CACHED_WORDS:
-        known.clear()
-    for new in batched([word for word in vocabulary if word not in known], _WORDS_PER_CALL):
-        strings = [word.decode(errors="replace") for word in new]
-        encoding = tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1)) * ID_TYPE.itemsize
-        known.update(zip(new, (packed[start:stop] for start, stop in pairwise(bounds.tolist()))))
-
-    spellings = [known[word] for word in vocabulary]
-    sizes = np.fromiter(map(len, spellings), np.int64, len(spellings)) // ID_TYPE.itemsize
-    word_sizes = sizes[words.ids]
-    ids = np.frombuffer(b"".join(spellings), ID_TYPE)[ranges(offsets_of(sizes)[words.ids], word_sizes)]
-    return np.split(ids, offsets_of(word_sizes)[words.bounds[1:-1]])

@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.decontamination import contamination_report
+from skytally.llm.encoding import ID_TYPE
 from skytally.llm.extraction import extract_main_text
 from skytally.llm.frames import text_or_empty, utf8
 from skytally.llm.lines import drop_repeated_lines
 from skytally.llm.near_duplicates import Likeness, near_duplicate_classes
-from skytally.llm.packing import ID_TYPE, pack_sequences
+from skytally.llm.packing import pack_sequences
 from skytally.llm.quality import quality_report
 from skytally.llm.secret_scan import FORMATS, find_secrets
 from skytally.llm.sharding import assign_shards
