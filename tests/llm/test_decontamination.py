@@ -23,7 +23,8 @@ def test_odd_documents_and_items_match_brute_force(spark, block_bytes):
     chance = random.Random(9)
     docs = odd_documents() + [(100 + n, ", ".join(chance.choices("XYz", k=n))) for n in range(60)]
     items = [(n, " ".join(chance.choices("xyZ", k=3 + n))) for n in range(12)]
-    items += [(20, None), (21, "?!"), (22, "WORD"), (None, "spam eggs " * 9), (9, prose(10, 40)), (23, prose(2, 30))] * 2
+    items += [(20, None), (21, "?!"), (22, "WORD"), (None, "spam eggs " * 9), (9, prose(10, 40)), (23, prose(2, 30))]
+    items += items[-6:]
     rows, benchmark = with_clashing_columns(frame(spark, docs)), frame(spark, items, "item_id")
     expected = list(brute_force.contamination(docs, items, 6))
     report = contamination_report(rows, benchmark, 6, block_bytes)

@@ -38,7 +38,7 @@ def test_a_form_around_the_whole_page_is_no_furniture():
 @pytest.mark.parametrize(
     "html, text",
     [
-        ("<P>caf&eacute; &amp;amp; <B>b</B>ar&#33;\n\t 1 < 2 &am<p>next<br>line", "café &amp; bar! 1 < 2 &am\nnext\nline"),
+        ("<P>caf&eacute; &amp;amp; <B>b</B>ar&#33;\n\t 1 < 2 &am<p>a<br>b", "café &amp; bar! 1 < 2 &am\na\nb"),
         ('<title>No</title><script>a = "</p><p>no"</SCRIPT ><!-- <p>no --><p title="a>b">Yes<style>no', "Yes"),
         ("<p>See <a href=x>this page</a>, and <svg/>others too.</p><p", "See this page, and others too."),
         ("bare text", "bare text"),

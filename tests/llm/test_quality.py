@@ -36,7 +36,8 @@ def test_the_prior_recovers_the_beta_distribution_that_hosts_were_drawn_from(spa
     chance = random.Random(2)
     sizes = [chance.randint(1, 60) for _ in range(4000)]
     hosts = [(size, chance.binomialvariate(size, chance.betavariate(3, 12))) for size in sizes] + [(10**9, 9 * 10**8)]
-    assert beta_prior(spark.createDataFrame(hosts, "documents long, failures long")) == pytest.approx((0.2, 15), rel=0.2)
+    prior = beta_prior(spark.createDataFrame(hosts, "documents long, failures long"))
+    assert prior == pytest.approx((0.2, 15), rel=0.2)
 
 
 def test_an_empty_table(spark):

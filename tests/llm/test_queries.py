@@ -41,7 +41,8 @@ def test_html_extraction_returns_each_page_s_article(spark, medium_data):
         blocks = (" ".join(html.unescape(block).split()) for block in re.split("<[^>]*>", inside[1] if inside else ""))
         return "\n".join(filter(None, blocks))
 
-    rows = leading(queries.html_extraction(spark, medium_data), "page_id bigint, url string, text string, n_chars bigint")
+    schema = "page_id bigint, url string, text string, n_chars bigint"
+    rows = leading(queries.html_extraction(spark, medium_data), schema)
     pages = read_rows(medium_data, "pages", ("page_id", "url", "html"))
     assert_same_rows(rows, [(page_id, url, article(page), len(article(page))) for page_id, url, page in pages])
 

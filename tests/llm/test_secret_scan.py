@@ -16,7 +16,7 @@ RANDOM_LOOKING = "q7Zk2Lw9Xb4Rt8Yp1Nc6Vh3Jm5Gd0FsU"
 
 def test_formats_match_brute_force_on_odd_and_crowded_texts(spark):
     chance = random.Random(3)
-    parts = ["token", "API_KEY", "Passwd", "ſecret", "=", ": ", '"', "'", " ", "\n", "😀", "AKIA", "Z9" * 7, "c0ffee" * 2]
+    parts = ["token", "API_KEY", "Passwd", "ſecret", ": ", *"=\"' \n😀", "AKIA", "Z9" * 7, "c0ffee" * 2]
     docs = odd_documents() + [(100 + n, "".join(chance.choices(parts, k=60))) for n in range(200)]
     docs += [(400, "token=short token=" + "c0ffee" * 3), (401, "é secret: 'AKIA" + "Z9" * 7 + "' ")]
     docs += [(402, ("c0ffee" * 3 + " ") * 20_000)]

@@ -24,7 +24,8 @@ def test_suffixes_are_sorted_exactly_even_if_hashes_collide(monkeypatch, prime):
     monkeypatch.setattr(HashedSuffixes, "verify", lambda *claim: verdicts.append(verify(*claim)) or verdicts[-1])
     chance, bounds = np.random.default_rng(6), np.array([0, 1, 3, 10, 31])
     for _ in range(30):
-        data, starts, lengths = chance.integers(0, 3, 90, np.uint8), chance.integers(0, 60, 31), chance.integers(0, 31, 31)
+        data = chance.integers(0, 3, 90, np.uint8)
+        starts, lengths = chance.integers(0, 60, 31), chance.integers(0, 31, 31)
         suffixes = [data[start : start + length].tobytes() for start, length in zip(starts, lengths)]
         order, common = sort_suffixes(data, starts, lengths, bounds, prime)
         for first, stop in pairwise(bounds):
