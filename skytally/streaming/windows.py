@@ -8,16 +8,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skytally.functions.clock import HOUR_S, QUARTER_HOUR_S
+from skytally.functions.columns import floor_to, present
 from skytally.functions.geo import haversine_km, on_globe
 from skytally.operators.enrich import join_airport
 from skytally.operators.tracks import MAX_GAP_S
-from skytally.sources import folders
-from skytally.streaming.feed import ListingReader, grounded, ignored_reports, report_time, timed_reports
-from skytally.streaming.runs import Run, wait_for
+from skytally.streaming.feed import (
+    MAX_DRIFT_S,
+    ListingReader,
+    grounded,
+    ignored_reports,
+    report_time,
+    timed_reports,
+    trusted,
+)
+from skytally.streaming.runs import Run
+from skytally.streaming.tables import BatchTable, PeriodTable
+from skytally.workspace import materialize
 
 AIRLINE_TRAFFIC = "window_start bigint, airline_icao string, positions bigint, flights bigint, airborne_flights bigint"
 INBOUND_LOAD = "window_start bigint, airport_iata string, flights bigint"
 SESSIONS = "aircraft_id string, start_time bigint, end_time bigint, reports bigint, max_speed double"
+_SIGHTINGS = "quarter_start bigint, airport_iata string, aircraft_id string, hour_start bigint"
 
 
 def _window_start() -> Column:
@@ -47,30 +59,46 @@ def count_inbound_load(
 ) -> list[StreamingQuery]:
     """Write how many flights approached each airport, for the hours that start at every quarter-hour.
 
-    One stream marks the approaching flights, asking for the airports in every batch so that they can be replaced at
-    any time. A second one counts what the first has marked.
+    `read_listing` is asked for the airports in every batch, so they can be replaced at any time. A stream-static
+    join cannot do that, so the open windows are kept in a table, of which a batch reads only the last few hours.
     """
-    spark, marked = polls.sparkSession, f"{run.progress}/approaches"
+    loads, clock = BatchTable(folder, INBOUND_LOAD), BatchTable(f"{folder}/_clock", "now bigint")
+    sightings = PeriodTable(f"{folder}/_sightings", _SIGHTINGS, "hour_start")
     distance = haversine_km("latitude", "longitude", "destination_airport.lat", "destination_airport.lon")
-    approaching = ~grounded() & on_globe("latitude", "longitude") & (distance <= within_km)
-    columns = ["id", "time", "destination_airport_iata"]
+    approaching = trusted() & ~grounded() & on_globe("latitude", "longitude") & (distance <= within_km)
+    sighting = F.struct(
+        floor_to("time", QUARTER_HOUR_S).alias("quarter_start"),
+        F.col("destination_airport_iata").alias("airport_iata"),
+        F.lower("id").alias("aircraft_id"),
+        floor_to("time", HOUR_S).alias("hour_start"),
+    )
+    quarter = F.col("quarter_start")
+    window_starts = F.explode(F.sequence(quarter + QUARTER_HOUR_S - HOUR_S, quarter, F.lit(QUARTER_HOUR_S)))
+    # The poll time from which no trusted report can fall into a window any more.
+    closes_at = F.col("window_start") + HOUR_S + MAX_DRIFT_S
 
-    def mark(rows: DataFrame, batch: int) -> None:
-        placed = join_airport(rows, read_listing(rows.sparkSession, "airports"), "destination")
-        # Of the other flights only the poll time is left, which moves the watermark.
-        kept = placed.select(*(F.when(approaching, F.col(name)).alias(name) for name in columns), "polled_at")
-        folders.write_once(kept.distinct().write.format("parquet"), spark, f"{marked}/{batch}")
+    def count(rows: DataFrame, batch: int) -> None:
+        spark = rows.sparkSession
+        placed = join_airport(rows, read_listing(spark, "airports"), "destination")
+        last_poll = F.max(F.unix_seconds("polled_at")).alias("polled")
+        seen = materialize(placed.groupBy(F.when(approaching, sighting).alias("sighting")).agg(last_poll))
+        times = seen.unionByName(clock.read_newest(spark, before=batch), allowMissingColumns=True)
+        then, now = times.agg(F.max("now"), F.greatest(F.max("now"), F.max("polled"))).first()
+        if now is None:
+            return
+        new = seen.where(present("sighting")).select("sighting.*")
+        pending, closing = new, closes_at <= now
+        if then is not None:
+            hours = range((then - MAX_DRIFT_S - HOUR_S) // HOUR_S * HOUR_S, then + MAX_DRIFT_S + 2, HOUR_S)
+            pending = new.unionByName(sightings.read_periods(spark, hours, before=batch))
+            closing &= closes_at > then
+        closed = pending.withColumn("window_start", window_starts).where(closing)
+        flights = F.count_distinct("aircraft_id").alias("flights")
+        loads.write(closed.groupBy("window_start", "airport_iata").agg(flights), batch)
+        sightings.write(new, batch, sightings.periods_of(new))
+        clock.write(spark.range(now, now + 1, numPartitions=1).toDF("now"), batch)
 
-    folders.make(spark, marked)
-    marking = run.for_each_batch("marking", polls, mark)
-    if not run.interval:
-        wait_for([marking])
-    reader = folders.file_stream(spark, batch_bytes=None).schema(polls.select(*columns, "polled_at").schema)
-    reports = timed_reports(reader.parquet(marked, recursiveFileLookup=True))
-    airport = F.col("destination_airport_iata").alias("airport_iata")
-    flights = reports.groupBy(F.window("event_time", "1 hour", "15 minutes"), airport, "aircraft_id").count()
-    load = flights.groupBy("window", "airport_iata").agg(F.count("*").alias("flights"))
-    return [marking, run.append_to("inbound", load.select(_window_start(), "airport_iata", "flights"), folder)]
+    return [run.for_each_batch("inbound", polls, count)]
 
 
 def cut_sessions(polls: DataFrame, folder: str, run: Run) -> list[StreamingQuery]:
