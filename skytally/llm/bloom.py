@@ -21,7 +21,7 @@ from skytally.llm.frames import store
 VALUES_PER_WORD = 4
 BITS_PER_VALUE = 4
 SHARD_WORDS = 256
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 _BATCHES_PER_PARTIAL = 16
 
 

@@ -140,7 +140,10 @@ def _weighted_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
     Both broadcasts have at most `max_examples` rows.
     """
     known = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("toxic")).dropna()
-    drawn = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
+    # Thinned first, or every partition would send its `max_examples` best lots to the task that makes the draw.
+    lot, one_in = F.xxhash64("doc_id"), max(1, known.count() // (2 * max_examples))
+    thinned = known.where(lot % one_in == 0).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = thinned.orderBy(lot).limit(max_examples)
 
     def family_keys(texts: pa.Array) -> list[np.ndarray]:
         return [shingles[:_FAMILY_KEYS].view(np.int64) for shingles in shingle_sets(texts, _FAMILY_SHINGLE_WORDS)]
