@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.llm.decontamination import drop_contaminated
-from skytally.llm.frames import store
+from skytally.llm.frames import stored_alone
 from skytally.llm.lines import drop_repeated_lines
 from skytally.llm.near_duplicates import Likeness, drop_near_duplicates
 from skytally.llm.quality import WORD, drop_low_quality
@@ -61,8 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents. Each result is written as Parquet to shared storage and read by the next."""
-    docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the documents.
+
+    Each result is written as Parquet to shared storage, read by the next stage, and removed once that has written.
+    """
+
+    @stored_alone
+    def through(docs: DataFrame, stages: list) -> DataFrame:
+        *earlier, (_, last) = stages
+        return last(spark, through(docs, earlier) if earlier else docs, sf_dir)
+
+    return through(read_corpus(spark, sf_dir), STAGES)
