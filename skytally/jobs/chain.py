@@ -9,7 +9,6 @@ from skytally.functions.geo import ROUTE_COORDINATES, route_km
 from skytally.jobs.collect import collect_snapshots
 from skytally.jobs.daily import refresh_result
 from skytally.operators.flights import filter_known_airline
-from skytally.sources import folders
 from skytally.sources.results import read_result
 from skytally.sources.topic import FolderTopic
 from skytally.streaming.ingest import ingest_topic
@@ -42,7 +41,6 @@ def polls_to_leaderboard(spark: SparkSession, dumps: str, folder: str, zone: str
     topic, run = FolderTopic(f"{folder}/topic"), Run(f"{folder}/progress")
 
     collect_snapshots(spark, dumps, snapshots)
-    folders.make(spark, topic.folder)
     wait_for(ship_snapshots(spark, snapshots, topic, oversized=None, run=run))
     wait_for(ingest_topic(topic.subscribe(spark), table, run, zone))
     refresh_result(spark, table, results, _RESULT, airline_activity)

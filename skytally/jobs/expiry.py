@@ -36,7 +36,7 @@ def read_archive(spark: SparkSession, table: str, archive: str) -> DataFrame:
     loads = folders.partition_values(spark, archive, "load")
     written = ((load, day) for load in loads for day in ledger.days_in(spark, f"{archive}/load={load}"))
     counting = (ledger.day_folder(load, day) for load, day in written if ledger.has_rewrite(spark, table, day, load))
-    return folders.read_partitions(spark, archive, _RECORDS, counting)
+    return folders.read_listed(spark, archive, _RECORDS, counting)
 
 
 def daily_inventory(spark: SparkSession, table: str, archive: str) -> DataFrame:

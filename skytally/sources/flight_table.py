@@ -40,7 +40,7 @@ def current_folders(spark: SparkSession, table: str, days: Collection[Day] | Non
 
 def read_stored(spark: SparkSession, table: str, chosen: Folders) -> DataFrame:
     """The rows in some folders, with the columns that tell where each came from."""
-    return folders.read_partitions(spark, table, STORED_FLIGHTS, (one for some in chosen.values() for one in some))
+    return folders.read_listed(spark, table, STORED_FLIGHTS, (one for some in chosen.values() for one in some))
 
 
 def folders_holding(stored: DataFrame) -> Folders:

@@ -106,18 +106,23 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType | str) -> D
     """Read a Parquet folder with its columns in declared order; one not yet written has no rows."""
     if not exists(spark, folder):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(folder).select(_names(schema))
+    return spark.read.schema(schema).parquet(folder).select(_column_names(schema))
 
 
 def read_partitions(spark: SparkSession, folder: str, schema: StructType | str, partitions: Iterable[str]) -> DataFrame:
     """Read partitions such as ``day=2022-10-29`` of a Parquet folder, without listing the others."""
-    found = [path for path in sorted({f"{folder}/{partition}" for partition in partitions}) if exists(spark, path)]
-    if not found:
+    return read_listed(spark, folder, schema, (one for one in set(partitions) if exists(spark, f"{folder}/{one}")))
+
+
+def read_listed(spark: SparkSession, folder: str, schema: StructType | str, partitions: Iterable[str]) -> DataFrame:
+    """`read_partitions` for partitions that are known to exist, which spares a call to the file system for each."""
+    paths = sorted({f"{folder}/{partition}" for partition in partitions})
+    if not paths:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", folder).parquet(*found).select(_names(schema))
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(_column_names(schema))
 
 
-def _names(schema: StructType | str) -> list[str]:
+def _column_names(schema: StructType | str) -> list[str]:
     return (StructType.fromDDL(schema) if isinstance(schema, str) else schema).names
 
 

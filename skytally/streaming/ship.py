@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skytally.operators.envelopes import wrap_in_envelopes
 from skytally.sources import folders
 from skytally.sources.snapshots import read_snapshot_lines
-from skytally.sources.topic import Topic
+from skytally.sources.topic import FolderTopic, Topic
 from skytally.streaming.runs import Run, batch_name
 
 # The longest line that a broker takes.
@@ -26,6 +26,8 @@ def ship_snapshots(
 
     Lines over `max_line_bytes` go, whole, to the folder `oversized`. Without that folder there is no limit.
     """
+    if isinstance(topic, FolderTopic):
+        folders.make(spark, topic.folder)
     fits = F.octet_length("line") <= max_line_bytes
 
     def ship(lines: DataFrame, batch: int) -> None:

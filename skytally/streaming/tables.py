@@ -54,7 +54,7 @@ class BatchTable:
     def read_newest(self, spark: SparkSession, before: float = math.inf) -> DataFrame:
         """The rows of the last batch that wrote any."""
         newest = (f"block={n // BATCHES_PER_BLOCK}/batch={n}" for n in islice(self.batches(spark, before), 1))
-        return folders.read_partitions(spark, self.folder, self.schema, newest)
+        return folders.read_listed(spark, self.folder, self.schema, newest)
 
 
 class BatchRun(NamedTuple):
@@ -138,7 +138,7 @@ class PeriodTable:
     def read_periods(self, spark: SparkSession, periods: Iterable[object], before: float = math.inf) -> DataFrame:
         """The rows that batches `before` the given one wrote to some periods."""
         live = (f"{self.period}={one}/run={run.name}" for one in periods for run in self._runs(spark, one).live(before))
-        return folders.read_partitions(spark, self.folder, self.schema, live)
+        return folders.read_listed(spark, self.folder, self.schema, live)
 
     def _runs(self, spark: SparkSession, period: object) -> _Runs:
         return _Runs(spark, f"{self.folder}/{self.period}={period}")
@@ -182,7 +182,7 @@ class UpsertTable:
 
     def _changes(self, spark: SparkSession, before: float) -> DataFrame:
         live = (f"run={run.name}" for run in _Runs(spark, self.folder).live(before))
-        return folders.read_partitions(spark, self.folder, self.schema, live)
+        return folders.read_listed(spark, self.folder, self.schema, live)
 
     def _sorted_merge(self, changes: DataFrame) -> DataFrame:
         return self.merge(changes).orderBy(self.schema.split()[0])
