@@ -7,6 +7,8 @@ and the rest are confirmed on their full sets. Groups can be huge, so pairs with
 2. Every member of a bucket is compared with its first member only. That connects nearly all of a group.
 3. Members of a bucket that are still in different components are compared in tiles of bounded size, which
    emit a spanning forest rather than pairs. So a link is not lost because the first member was unlike the others.
+4. A bucket of very many components, as a passage that is everywhere makes, is first broken up by its members'
+   rarest shingles, which loses no link either.
 """
 
 from collections.abc import Callable
@@ -29,6 +31,8 @@ from skytally.sizing import splittable
 
 BLOCK_ROWS = 512
 BLOCK_BYTES = 16 * 2**20
+# From this many blocks of components on, tiling a bucket costs more than shuffling its members' shingles.
+CROWD_BLOCKS = 16
 _SKETCH_BYTES = 2**19
 
 
@@ -150,14 +154,36 @@ def _remaining_links(
     """
 
     def forest(grouped: DataFrame) -> DataFrame:
-        tiles = _tiles(store(_labelled(grouped, "doc_id", components, "component")), rows)
-        columns = "src long, dst long, src_component long, dst_component long"
-        return map_groups(tiles, partial(_spanning_forest, likeness=likeness), columns)
+        stars = partial(_spanning_forest, likeness=likeness)
+        return map_groups(_tiles(store(grouped.join(signatures, "doc_id")), rows), stars, "src long, dst long")
 
-    chained = forest(members.drop("first").join(signatures, "doc_id")).select("src", "dst").distinct()
-    clusters = _components(chained).toDF("doc_id", "group")
-    confirmed = forest(clusters.join(signatures, "doc_id").join(sets, "doc_id"))
-    return confirmed.select(F.col("src_component").alias("src"), F.col("dst_component").alias("dst"))
+    placed = store(_labelled(members.drop("first"), "doc_id", components, "component"))
+    chained = forest(_uncrowded(placed, sets, likeness.percent, CROWD_BLOCKS * rows))
+    clusters = _labelled(_components(chained).toDF("doc_id", "group"), "doc_id", components, "component")
+    return forest(clusters.join(sets, "doc_id"))
+
+
+def _uncrowded(members: DataFrame, sets: DataFrame, percent: int, crowd: int) -> DataFrame:
+    """`members`, with each group of more than `crowd` components replaced by groups that share a rare shingle.
+
+    Linked sets share `percent` of either one. So if each set's shingles are put in one global order, the two
+    share one among the first that make up just over the remainder; rarest first keeps those groups small.
+    """
+    sizes = members.groupBy("group").agg(F.count_distinct("component").alias("components"))
+    crowded = store(sizes.where(F.col("components") > crowd))
+    if crowded.isEmpty():
+        return members
+    unpacked = text_function(lambda packed: [one.view(np.int64) for one in _arrays(packed)], "array<long>")
+    own_sets = members.join(crowded, "group", "left_semi").drop("group").distinct().join(sets, "doc_id")
+    which, size = F.xxhash64("shingles").alias("set"), (F.length("shingles") / 8).alias("size")
+    shingle = F.explode(unpacked("shingles")).alias("group")
+    shingles = store(own_sets.select("doc_id", "component", which, size, shingle))
+
+    counted = shingles.join(splittable(shingles.groupBy("group").count(), "group"), "group")
+    rarer = F.dense_rank().over(Window.partitionBy("doc_id", "set").orderBy("count", "group")) - 1
+    leading = (100 * F.col("rarer") <= (100 - percent) * F.col("size")) & (F.col("count") > 1)
+    regrouped = counted.withColumn("rarer", rarer).where(leading).select(members.columns)
+    return members.join(crowded, "group", "left_anti").unionByName(regrouped)
 
 
 def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
@@ -189,29 +215,27 @@ def _tiles(members: DataFrame, block_rows: int) -> DataFrame:
 
 
 def _spanning_forest(batch: pa.RecordBatch, likeness: Likeness) -> dict:
-    """For each tile, a spanning forest of the links between members of different components.
+    """For each tile, stars that connect what the links between members of different components connect.
 
-    Without a ``shingles`` column, every pair that the signatures find plausible counts as a link.
+    With a ``shingles`` column, links are confirmed and join whole components. Without, every pair that the
+    signatures find plausible is a link, and joins only those two documents.
     """
     components, signatures = batch["component"].to_numpy(), _matrix(batch["signature"])
     sets = _arrays(batch["shingles"]) if "shingles" in batch.schema.names else None
-    # A mere suspicion must be followed up for each member, whereas one confirmed link settles two components.
-    trees = components.copy() if sets else np.arange(len(batch))
-    links = []
+    nodes = components if sets else batch["doc_id"].to_numpy()
+    roots = nodes.copy()
     for first, stop in pairwise(run_bounds(batch["group"].to_numpy()).tolist()):
-        tile_trees = trees[first:stop]
+        tile_roots = roots[first:stop]
         for one in range(first, stop - 1):
             later = slice(one + 1, stop)
-            others = one + 1 + np.flatnonzero((trees[later] != trees[one]) & (components[later] != components[one]))
+            others = one + 1 + np.flatnonzero((roots[later] != roots[one]) & (components[later] != components[one]))
             if not len(others):
                 continue
             for other in others[likeness.plausible(signatures[one], signatures[others])].tolist():
-                if trees[other] != trees[one] and (not sets or likeness.linked(sets[one], sets[other])):
-                    tile_trees[tile_trees == trees[other]] = trees[one]
-                    links.append((one, other))
-    src, dst = np.array(links, np.int64).reshape(-1, 2).T
-    ids = batch["doc_id"].to_numpy()
-    return {"src": ids[src], "dst": ids[dst], "src_component": components[src], "dst_component": components[dst]}
+                if roots[other] != roots[one] and (not sets or likeness.linked(sets[one], sets[other])):
+                    low, high = sorted((roots[one], roots[other]))
+                    tile_roots[tile_roots == high] = low
+    return {"src": nodes[roots < nodes], "dst": roots[roots < nodes]}
 
 
 def _matrix(signatures: pa.Array) -> np.ndarray:

@@ -36,6 +36,17 @@ def test_no_link_is_lost_in_a_crowd_around_the_threshold_or_along_a_chain(spark)
     assert_same_rows(near_duplicate_classes(frame(spark, docs), Likeness(2), block_rows=8).collect(), expected)
 
 
+def test_buckets_crowded_by_a_common_passage_are_broken_up_without_losing_a_link(spark, monkeypatch):
+    monkeypatch.setattr("skytally.llm.near_duplicates.CROWD_BLOCKS", 1)
+    passage = prose(13, 41)
+    docs = [(n, f"{passage} {prose(100 + n, 12)}") for n in range(120)]
+    # These two share the passage and nothing else, which is exactly 80% of their union.
+    docs += [(200, f"{passage} {prose(14, 5)}"), (201, f"{passage} {prose(15, 5)}"), (202, f"{docs[50][1]} more")]
+    expected = brute_force.near_duplicate_classes(docs, 2)
+    assert [row[0] for row in expected if not row[3]] == [201, 202]
+    assert_same_rows(near_duplicate_classes(frame(spark, docs), Likeness(2), block_rows=1).collect(), expected)
+
+
 def test_one_document_of_each_group_stays_and_a_repeated_row_once(spark):
     docs = odd_documents() + [(3, " \t\r\n\v\f"), (4, "word")]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, docs)))
