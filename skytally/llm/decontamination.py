@@ -6,7 +6,7 @@ stays where it is; the benchmark comes to it in blocks of a checked size.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,17 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import bisect, offsets_of, owners, ranges, run_bounds
-from skytally.llm.frames import ROW, map_chunks, row_key, share, store, text_or_empty, unused_name, utf8
+from skytally.llm.frames import row_key, share, store, text_function, unused_name, utf8, with_fields, with_findings
 from skytally.llm.words import ALPHANUMERIC, split_words
 
 BLOCK_BYTES = 16 * 2**20
 SHARD_BYTES = 4 * 2**20
-# The words of `ALPHANUMERIC` in text that is not lower-cased yet.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_MATCHES = f"""
-    {ROW}, item_ids array<string>,
-    passages array<struct<start: long, length: long, item_id: string, item_start: long>>
-"""
+_LISTS = ("item_ids", "passages")
+_MATCHES = """struct<
+    n_words: long, item_ids: array<string>,
+    passages: array<struct<start: long, length: long, item_id: string, item_start: long>>
+>"""
 
 
 class Items(NamedTuple):
@@ -54,31 +53,35 @@ def contamination_report(
     - ``contaminated``: whether anything matches.
 
     Null and empty texts have no words and match nothing, on either side. An item without an id marks words but is
-    not listed. Repeated rows get the same result, and doc_id may be null. A benchmark beyond `block_bytes` takes
-    one pass over the corpus per block, and a passage may then lie inside one from another block.
+    not listed. Repeated rows get the same result, and doc_id may be null.
+
+    A benchmark of up to `block_bytes` takes one pass and no shuffle. Each further block takes a pass of its own, whose
+    matches are joined back; a passage may then lie inside one from another block.
     """
-    gathered = (F.sort_array(F.array_distinct(F.flatten(F.collect_set(n)))).alias(n) for n in ("item_ids", "passages"))
-    found = _matches(docs, benchmark, window_words, block_bytes).groupBy("row").agg(*gathered)
-    counted = docs.select(row_key(), F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long").alias("n_words"))
-    passages = F.coalesce("passages", F.array())
-    return counted.join(found, "row", "left").select(
-        "row.doc_id",
-        "n_words",
-        _covered_words(passages).alias("n_hit"),
-        F.coalesce(F.array_max(passages["length"]), F.lit(0)).alias("longest_match"),
-        F.coalesce("item_ids", F.array()).alias("item_ids"),
-        passages.alias("passages"),
-        (F.size(passages) > 0).alias("contaminated"),
-    )
+
+    def report(n_words: Column, item_ids: Column, passages: Column) -> Column:
+        return F.struct(
+            n_words.alias("n_words"),
+            _covered_words(passages).alias("n_hit"),
+            F.coalesce(F.array_max(passages["length"]), F.lit(0)).alias("longest_match"),
+            item_ids.alias("item_ids"),
+            passages.alias("passages"),
+            (F.size(passages) > 0).alias("contaminated"),
+        )
+
+    return _searched(docs.select("doc_id", "text"), benchmark, window_words, block_bytes, report).drop("text")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows of `docs` in which `contamination_report` finds nothing, unchanged."""
-    key = unused_name(docs, "row")
-    affected = _matches(docs, benchmark, window_words, block_bytes).select(F.col("row").alias(key))
-    return docs.withColumn(key, row_key()).join(affected, key, "left_anti").drop(key)
+    clean = unused_name(docs, "clean")
+
+    def verdict(n_words: Column, item_ids: Column, passages: Column) -> Column:
+        return F.struct((F.size(passages) == 0).alias(clean))
+
+    return _searched(docs, benchmark, window_words, block_bytes, verdict).where(clean).drop(clean)
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
@@ -103,17 +106,29 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
-def _matches(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int) -> DataFrame:
-    """(row, item_ids, passages) for each block of the benchmark and each document that it matches."""
-    texts = docs.select(row_key(), utf8())
+def _searched(
+    docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int, fields: Callable[..., Column]
+) -> DataFrame:
+    """`docs` with the struct ``fields(n_words, item_ids, passages)`` as columns."""
 
-    def search(block: Items) -> DataFrame:
+    def matches(block: Items) -> Column:
         items = share(docs.sparkSession, block)
-        found = store(map_chunks(texts, lambda shard: _search_shard(shard, items.value, window), _MATCHES, SHARD_BYTES))
-        items.destroy()
-        return found
+        return text_function(lambda shard: _search_shard(shard, items.value, window), _MATCHES, SHARD_BYTES)(utf8())
+
+    def stored_matches(block: Items) -> DataFrame:
+        return store(docs.select(row_key(), F.inline(F.array(matches(block)))).where(F.size("passages") > 0))
+
+    blocks = _blocks(benchmark, block_bytes)
+    first, further = matches(next(blocks)), list(map(stored_matches, blocks))
+    if not further:
+        return with_fields(docs, fields(first["n_words"], *(first[name] for name in _LISTS)))
+
+    def merged(found: Column) -> Column:
+        lists = (F.sort_array(F.array_union(first[name], F.coalesce(found[name], F.array()))) for name in _LISTS)
+        return fields(first["n_words"], *lists)
 
-    return reduce(DataFrame.union, map(search, _blocks(benchmark, block_bytes)))
+    gathered = (F.flatten(F.collect_set(name)).alias(name) for name in _LISTS)
+    return with_findings(docs, reduce(DataFrame.union, further).groupBy("row").agg(*gathered), merged)
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Items]:
@@ -145,8 +160,8 @@ def _terminated(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
     return symbols, firsts
 
 
-def _search_shard(shard: pa.RecordBatch, items: Items, window: int) -> dict:
-    words = split_words(shard["text"], ALPHANUMERIC, lower=True)
+def _search_shard(texts: pa.Array, items: Items, window: int) -> list[tuple]:
+    words = split_words(texts, ALPHANUMERIC, lower=True)
     # No match contains a word that the benchmark lacks, so such a word ends a suffix as the end of a text does.
     known = pc.index_in(words.vocabulary, items.vocabulary).fill_null(-1).to_numpy() + 1
     symbols, firsts = _terminated(known[words.ids], words.bounds)
@@ -170,11 +185,8 @@ def _search_shard(shard: pa.RecordBatch, items: Items, window: int) -> dict:
     for start, text, item in zip(starts, owners(firsts, starts).tolist(), owners(items.firsts, sources[starts])):
         item_start = sources[start] - items.firsts[item]
         passages[text].append((start - firsts[text], longest[start], items.item_ids[item], item_start))
-    return {
-        "row": shard["row"].take(pa.array(passages.keys(), pa.int64())),
-        "item_ids": [sorted(matching_items[text] - {None}) for text in passages],
-        "passages": list(passages.values()),
-    }
+    counts = enumerate(np.diff(words.bounds).tolist())
+    return [(n_words, sorted(matching_items[text] - {None}), passages[text]) for text, n_words in counts]
 
 
 def _descend(symbols: np.ndarray, suffixes: np.ndarray, items: Items, window: int) -> Iterator[tuple]:

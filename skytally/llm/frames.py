@@ -62,13 +62,13 @@ def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column
     return with_fields(joined, fields(F.col(found))).drop(key, found)
 
 
-def text_function(kernel: Callable[..., list], returns: str) -> Callable[..., Column]:
+def text_function(kernel: Callable[..., list], returns: str, limit: int = CHUNK_BYTES) -> Callable[..., Column]:
     """A column function of `utf8` texts and further columns. `kernel` maps chunks of them to one value per row."""
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
     def apply(*columns: pa.Array) -> pa.Array:
-        results = (kernel(*(column[part] for column in columns)) for part in chunk_slices(columns[0]))
+        results = (kernel(*(column[part] for column in columns)) for part in chunk_slices(columns[0], limit))
         return pa.concat_arrays([pa.array([], arrow_type), *(pa.array(result, arrow_type) for result in results)])
 
     return F.arrow_udf(apply, spark_type)
