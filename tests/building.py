@@ -15,6 +15,8 @@ from skytally.schemas import TABLES
 
 # 2022-10-29 12:00 UTC, which is 14:00 in Paris.
 NOON = 1_667_044_800
+# The length of a degree along the equator.
+DEGREE_KM = 111.31709969219834
 
 
 def instant(seconds: float) -> datetime:

@@ -5,12 +5,10 @@ from datetime import date
 import pytest
 
 from skytally.plans.index import QUERIES
-from tests.building import NOON, position, route, write_data_folder
+from tests.building import DEGREE_KM, NOON, position, route, write_data_folder
 from tests.comparing import assert_matches_sql, assert_same_rows, sql_of
 
 SATURDAY, SUNDAY = date(2022, 10, 29), date(2022, 10, 30)
-# All airports lie on the equator, where a degree is this long.
-DEGREE = 111.31709969219834
 A, B, C, D = (
     {"name": name, "iata": name * 3, "lat": 0.0, "lon": lon, "country": country}
     for name, lon, country in zip("ABCD", (0.0, 1.0, 3.0, None), ("Ayland", "Beland", "Ceeland", "Nowhere"))
@@ -39,9 +37,9 @@ HISTORY = [
 ANSWERS = {
     "q2_regional_leader": [(SATURDAY, "North", "aurora", 1), (SATURDAY, "North", "borealis", 1)],
     "q4_avg_distance": [
-        (SATURDAY, "North", 5 * DEGREE / 3, 3),
-        (SATURDAY, "South", 3 * DEGREE, 1),
-        (SUNDAY, "North", 2 * DEGREE, 1),
+        (SATURDAY, "North", 5 * DEGREE_KM / 3, 3),
+        (SATURDAY, "South", 3 * DEGREE_KM, 1),
+        (SUNDAY, "North", 2 * DEGREE_KM, 1),
     ],
     "q5_1_top_manufacturer": [(SATURDAY, "Wingworks", 2), (SATURDAY, "Jetsmith", 2), (SUNDAY, "Wingworks", 1)],
     "q5_2_top_model": [
@@ -87,7 +85,7 @@ def test_the_leaderboard_is_ordered_by_day_then_count_then_name(answer):
 
 def test_routes_are_ordered_longest_first_and_unknown_last(answer):
     rows = answer("q3_longest_route").collect()
-    assert [row["distance"] and round(row["distance"] / DEGREE) for row in rows] == [3, 3, 3, 2, 1, 1, 1, None, None]
+    assert [row["distance"] and round(row["distance"] / DEGREE_KM) for row in rows] == [3, 3, 3, 2, 1, 1, 1, None, None]
     assert [row["aircraft_id"] for row in rows[:4] + rows[-2:]] == ["f1", "f3", "f4", "f1", "f5", "f6"]
 
 
