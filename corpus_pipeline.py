@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, decontaminate and pack.
 
 Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder that holds ``documents.parquet`` and
-``benchmark.parquet``. All but the last return the columns that they were given.
+``benchmark.parquet``. All but the last return the columns that they were given, extra ones unchanged whatever
+their names. An empty table passes through every stage as an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
