@@ -94,7 +94,8 @@ def _classes(docs: DataFrame, likeness: Likeness, block_rows: int) -> DataFrame:
     sets = _full_sets(texts.join(candidates, "doc_id", "left_semi"), likeness)
 
     pairs = members.select(F.col("doc_id").alias("src"), F.col("first").alias("dst")).distinct()
-    pairs = _passing(pairs, signatures, lambda one, other: likeness.plausible(_matrix(one), _matrix(other)))
+    # Stored in between, as two tests in one stage would leave every executor with twice the Python workers.
+    pairs = store(_passing(pairs, signatures, lambda one, other: likeness.plausible(_matrix(one), _matrix(other))))
     pairs = _passing(pairs, sets, lambda one, other: list(map(likeness.linked, _arrays(one), _arrays(other))))
     components = _components(pairs.union(copies.where(F.col("src") != F.col("dst")).select("src", "dst")))
 
