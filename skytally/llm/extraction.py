@@ -3,6 +3,7 @@
 An article's paragraphs share a tag path, and that path has much text and punctuation, both in all and per block.
 Each of the two is smoothed over neighbouring paths, which lifts the headings, lists and tables that stand among
 the paragraphs. They are then fused into one value, and the paths that come close enough to the best are content.
+What the page's own layout says about a path enters as a weight on its ratios.
 """
 
 import math
@@ -15,25 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.frames import text_function, utf8, with_fields
-from skytally.llm.html_blocks import PROSE, Block, TagPath, read_blocks
-
-# Elements, and words in class, id and role attributes, by which pages declare what is not their article.
-FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
-)
-ARTICLE_TAGS = frozenset(("article", "main"))
-ARTICLE_WEIGHT = 4.0
+from skytally.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, read_blocks
+from skytally.llm.page_layout import in_article, path_weights
 
 # The share of a path's smoothed value that comes from its surroundings, and what is left of it per level climbed.
 PROSE_SMOOTHING, CONTAINER_SMOOTHING = 0.5, 0.15
 LEVEL_DECAY = 0.1
 
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؛؟।]")
-# A class such as "has-sidebar" describes the layout around an element, not the element.
-_LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|with|without|no)[-_]\S+")
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0.25) -> DataFrame:
@@ -41,7 +31,8 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
 
     Character references are decoded and white space within a block becomes one space. A tag path is content if its
     value reaches `threshold` times that of the page's best, so paths that tie are all kept. What a page itself marks
-    as menus, headers, footers, sidebars, notices, adverts, forms or comments is never content.
+    as menus, headers, footers, sidebars, notices, adverts, forms or comments is never content, nor is a list of signed
+    posts that follows the article apart from it. The headline is part of the article.
 
     Null or empty HTML, or a page without an article, gives an empty text. Every page is read alone and in full,
     without a shuffle, so nulls in other columns and repeated rows make no difference.
@@ -53,11 +44,21 @@ def extract_main_text(pages: DataFrame, html: str = "html", threshold: float = 0
 def main_text(html: str, threshold: float = 0.25) -> str:
     """The article of one page; see `extract_main_text`."""
     paths, blocks = read_blocks(html)
-    weights = _declared_weights(paths, blocks)
+    weights = path_weights(paths, blocks)
     blocks = [block for block in blocks if weights[block.path]]
     values = _path_values(paths, blocks, weights)
     least = threshold * max(values.values(), default=0)
-    return "\n".join(block.text for block in blocks if values[block.path] >= least and values[block.path] > 0)
+    content = [block for block in blocks if values[block.path] >= least and values[block.path] > 0]
+    return "\n".join(block.text for block in _missing_headline(blocks, content) + content)
+
+
+def _missing_headline(blocks: list[Block], content: list[Block]) -> list[Block]:
+    """The last top heading before `content`, where smoothing did not reach it and it is not the site's name."""
+    if not content or any(block.path.tag == "h1" for block in content):
+        return []
+    nearest = [block for block in blocks[: blocks.index(content[0])] if block.path.tag == "h1"][-1:]
+    untitled = content[0].path.tag not in HEADINGS
+    return [block for block in nearest if in_article(block.path) or untitled and not block.link_chars]
 
 
 def _main_texts(pages: pa.Array, threshold: float) -> list[str]:
@@ -89,34 +90,10 @@ def _smoothed(paths: list[TagPath], ratios: dict[TagPath, float]) -> dict[TagPat
         around[path.parent] = max(around[path.parent], ratios.get(path, 0.0), LEVEL_DECAY * around[path])
     for path in paths:
         around[path] = max(around[path], around[path.parent])
-    shares = {path: PROSE_SMOOTHING if path.tag in PROSE else CONTAINER_SMOOTHING for path in ratios}
+    shares = {path: PROSE_SMOOTHING if _belongs_to_its_neighbours(path) else CONTAINER_SMOOTHING for path in ratios}
     return {path: (1 - shares[path]) * own + shares[path] * around[path] for path, own in ratios.items()}
 
 
-def _declared_weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath, float]:
-    """0 for paths inside furniture, `ARTICLE_WEIGHT` inside an article, else 1.
-
-    An element that holds a headline or the main element, and most of the text, wraps the page whatever it is called.
-    """
-    held, leading = Counter(), set()
-    for block in blocks:
-        held[block.path] += len(block.text)
-    for path in reversed(paths):
-        held[path.parent] += held[path]
-        if path in leading or path.tag in ("h1", "main"):
-            leading |= {path, path.parent}
-
-    weights = {None: 1.0}
-    for path in paths:
-        weight = weights[path.parent]
-        wraps_page = path.tag in ("html", "body") or path in leading and 2 * held[path] > held[None]
-        heads_article = weight == ARTICLE_WEIGHT and path in leading
-        if weight and not (wraps_page or heads_article) and _is_furniture(path):
-            weight = 0.0
-        weights[path] = ARTICLE_WEIGHT if weight and path.tag in ARTICLE_TAGS else weight
-    return weights
-
-
-def _is_furniture(path: TagPath) -> bool:
-    words = re.findall("[a-z]+", _LAYOUT_CLASS.sub("", path.names))
-    return path.tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(words)
+def _belongs_to_its_neighbours(path: TagPath) -> bool:
+    """Running text does, and so does a box that comes with each of several like parts, such as a step's label."""
+    return path.tag in PROSE or path.elements > 1 and path.elements == path.parent.elements

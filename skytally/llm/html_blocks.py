@@ -4,13 +4,14 @@ The reader forgives what browsers forgive, such as omitted end tags, and takes l
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
 # Elements that hold running text, and elements that only group others. Any other element is inline.
-PROSE = frozenset("h1 h2 h3 h4 h5 h6 p li dt dd td th pre blockquote caption figcaption summary".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+PROSE = HEADINGS | frozenset("p li dt dd td th pre blockquote caption figcaption summary".split())
 CONTAINERS = frozenset(
     "html body main article section div header footer nav aside form menu dialog address center details "
     "fieldset figure hgroup ul ol dl table thead tbody tfoot tr".split()
@@ -38,17 +39,21 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
+# Ids number their elements. In a class only long numbers do; short ones tell parts apart, as in "col-8" and "col-4".
+_ID_SERIAL, _CLASS_SERIAL = re.compile(r"\d+"), re.compile(r"\d{3,}")
 # Python refuses to convert a number of thousands of digits, and none so long is a character anyway.
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{32,};?")
 
 
 @dataclass(eq=False)
 class TagPath:
-    """A path of block elements from the root. Elements with the same tag, `names` and parent path share one."""
+    """A path of block elements from the root, shared by all `elements` with the same tag, `names` and parent path."""
 
     tag: str
     names: str
     parent: "TagPath | None"
+    elements: int = 0
     children: dict[tuple[str, str], "TagPath"] = field(default_factory=dict)
 
 
@@ -114,6 +119,7 @@ class _Reader:
             self.paths.append(TagPath(tag, names, self.path))
             self.path.children[tag, names] = self.paths[-1]
         self.path = self.path.children[tag, names]
+        self.path.elements += 1
         self.open_tags[tag] += 1
 
     def leave(self) -> str:
@@ -128,8 +134,9 @@ class _Reader:
 
 
 def _names(attributes: str) -> str:
-    """What an element is called by its class, id and role, without serial numbers; ``hidden`` if it is not shown."""
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+    """An element's class, id, role and item property, without serial numbers; ``hidden`` if it is not shown."""
+    values = defaultdict(str, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+    if "hidden" in values or values["aria-hidden"] == "true" or _INVISIBLE.search(values["style"].lower()):
         return "hidden"
-    return re.sub(r"\d+", "", " ".join(values[name] for name in ("class", "id", "role") if name in values))
+    names = _CLASS_SERIAL.sub("", values["class"]), _ID_SERIAL.sub("", values["id"]), values["role"], values["itemprop"]
+    return _CAMEL_HUMP.sub("-", " ".join(filter(None, names))).lower()
