@@ -16,6 +16,8 @@ CONTAINERS = frozenset(
     "html body main article section div header footer nav aside form menu dialog address center details "
     "fieldset figure hgroup ul ol dl table thead tbody tfoot tr".split()
 )
+# Inline elements that have neither content nor an end tag.
+_VOID = frozenset("area base col embed img input link meta param source track wbr".split())
 # The open elements that a start tag ends although their end tag is missing, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -39,6 +41,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/"']++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_MAYBE_HIDDEN = re.compile("hidden|none", re.IGNORECASE)
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # Ids number their elements. In a class only long numbers do; short ones tell parts apart, as in "col-8" and "col-4".
 _ID_SERIAL, _CLASS_SERIAL = re.compile(r"\d+"), re.compile(r"\d{3,}")
@@ -85,26 +88,38 @@ class _Reader:
         self.paths, self.blocks = [self.path], []
         self.open_tags: Counter = Counter()
         self.pieces, self.link_chars, self.in_link = [], 0, False
+        # The tag of a hidden inline element that is open in this block, and how deep that tag is nested.
+        self.hidden_tag, self.hidden_depth = "", 0
 
     def add_text(self, text: str) -> None:
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
-        if text:
+        if text and not self.hidden_depth:
             self.pieces.append(text)
             self.link_chars += len(text.strip()) * self.in_link
 
     def start(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self.in_link = "href" in attributes.lower()
-        elif tag in ("br", "hr"):
+        if tag in ("br", "hr"):
             self.end_block()
         elif tag in PROSE or tag in CONTAINERS:
             self.end_block()
             while self.path.tag == "p" or self.path.tag in _ENDED_BY.get(tag, ()):
                 self.leave()
             self.enter(tag, _names(attributes) if attributes else "")
+        elif tag not in _VOID and not attributes.endswith("/"):
+            self.start_inline(tag, attributes)
+
+    def start_inline(self, tag: str, attributes: str) -> None:
+        if self.hidden_depth:
+            self.hidden_depth += tag == self.hidden_tag
+        elif _MAYBE_HIDDEN.search(attributes) and _names(attributes) == "hidden":
+            self.hidden_tag, self.hidden_depth = tag, 1
 
     def end(self, tag: str) -> None:
+        if self.hidden_depth and tag == self.hidden_tag:
+            self.hidden_depth -= 1
         if tag == "a":
             self.in_link = False
         elif self.open_tags[tag]:
@@ -130,7 +145,7 @@ class _Reader:
     def end_block(self) -> None:
         if text := " ".join("".join(self.pieces).split()):
             self.blocks.append(Block(self.path, text, min(self.link_chars, len(text))))
-        self.pieces, self.link_chars = [], 0
+        self.pieces, self.link_chars, self.hidden_depth = [], 0, 0
 
 
 def _names(attributes: str) -> str:

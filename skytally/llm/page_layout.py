@@ -3,7 +3,7 @@
 import re
 from collections import Counter
 
-from skytally.llm.html_blocks import Block, TagPath
+from skytally.llm.html_blocks import HEADINGS, Block, TagPath
 
 # Elements, and words in an element's names, by which pages declare what is not their article.
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
@@ -65,7 +65,7 @@ def _declared_weights(paths: list[TagPath], blocks: list[Block]) -> dict[TagPath
         weight, names = weights[path.parent], _name_words(path.names)
         wraps_page = path.tag in ("html", "body") or leading[path] and 2 * held[path] > held[None]
         heads_article = leading[path] and (weight == ARTICLE_WEIGHT or names & ARTICLE_NAMES)
-        if (path.tag in FURNITURE_TAGS or names & FURNITURE_NAMES) and not (wraps_page or heads_article):
+        if _is_furniture(path.tag, names) and not (wraps_page or heads_article):
             weight = 0.0
         weights[path] = ARTICLE_WEIGHT if weight and path.tag in ARTICLE_TAGS else weight
     return weights
@@ -128,6 +128,11 @@ def _comments(
     return {path for path in following if path not in body or articles[path] is not articles[main]}
 
 
+def _is_furniture(tag: str, names: set[str]) -> bool:
+    """A heading's names, such as "section-header" or "related-work", describe its look or its subject."""
+    return "hidden" in names if tag in HEADINGS else tag in FURNITURE_TAGS or not FURNITURE_NAMES.isdisjoint(names)
+
+
 def _is_running(block: Block) -> bool:
     return block.path.tag != "h1" and len(block.text) - block.link_chars >= SENTENCE_CHARS
 

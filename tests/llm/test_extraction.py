@@ -44,8 +44,10 @@ def test_a_form_around_the_whole_page_is_no_furniture():
         ("bare text", "bare text"),
         (f"<ul>{LINKS}</ul>", ""),
         (f"<p>&#{'9' * 5000};", "\N{REPLACEMENT CHARACTER}"),
+        ("<p>One <span hidden>no <span>no</span> no</span>two<img hidden> three<b hidden>no<p>4", "One two three\n4"),
+        (f"<h2 class=section-header id=related-work>Work</h2><h2 hidden>No</h2><p>{FIRST}", f"Work\n{FIRST}"),
     ],
-    ids=["references", "unseen", "inline", "bare", "links", "overlong"],
+    ids=["references", "unseen", "inline", "bare", "links", "overlong", "hidden", "headings"],
 )
 def test_markup(html, text):
     assert main_text(html) == text
