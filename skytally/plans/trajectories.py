@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.analytics import holding, trajectories
+from skytally.analytics import approaches, holding, trajectories
 from skytally.sources.datasets import read_history, read_table, read_tables
 
 
@@ -49,3 +49,13 @@ def stitch_split_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def holding_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flights that circle before landing, and the delay at each airport."""
     return holding.holding_patterns(*read_tables(spark, data_dir, "approach_tracks", "airports"))
+
+
+def go_arounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landing that a flight abandoned over the runway."""
+    return approaches.go_arounds(*read_tables(spark, data_dir, "approach_tracks", "airports"))
+
+
+def runway_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The direction in which each airport's arrivals land, quarter-hour by quarter-hour."""
+    return approaches.runway_in_use(*read_tables(spark, data_dir, "approach_tracks", "airports"))
