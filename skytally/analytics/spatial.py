@@ -45,7 +45,9 @@ def infer_missing_airports(positions: DataFrame, airports: DataFrame, within_km:
         unreported("destination", F.max(report)),
         F.min("on_ground").alias("parked"),
     )
-    roles = ends.where(~F.col("parked")).unpivot("aircraft_id", ["origin", "destination"], "role", "end")
+    # With `unpivot`, Spark fails to compile this stage and falls back on interpreting it.
+    by_role = F.create_map(F.lit("origin"), "origin", F.lit("destination"), "destination")
+    roles = ends.where(~F.col("parked")).select("aircraft_id", F.explode(by_role).alias("role", "end"))
     standing = roles.where("end.on_ground").select("aircraft_id", "role", "end.lat", "end.lon")
     nearest = nearest_site_within(standing, ["aircraft_id", "role"], airport_sites(airports), within_km)
     return nearest.withColumnRenamed("site", "airport_iata")

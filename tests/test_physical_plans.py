@@ -82,3 +82,9 @@ def test_a_hot_quarter_hour_of_a_large_table_is_written_by_several_tasks(cautiou
     from_many_tasks = read_history(cautious, small_data).withColumns(one_quarter).repartition(8).checkpoint()
     append_flights(from_many_tasks, str(tmp_path))
     assert len(data_files(tmp_path)) > 1
+
+
+def test_inferring_airports_runs_as_compiled_code(spark, medium_data):
+    strict = spark.newSession()
+    strict.conf.set("spark.sql.codegen.fallback", "false")
+    assert QUERIES["infer_missing_airports"](strict, medium_data).collect()
