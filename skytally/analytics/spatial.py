@@ -56,9 +56,10 @@ def infer_missing_airports(positions: DataFrame, airports: DataFrame, within_km:
 def close_encounters(positions: DataFrame, km: float = CLOSE_KM, seconds: int = CLOSE_S) -> DataFrame:
     """Every pair of airborne flights that were near each other at nearly the same time."""
     points = materialize(track_points(filter_airborne(positions)))
-    first, second = F.col("a.aircraft_id"), F.col("b.aircraft_id")
-    pairs = close_pairs(points, points, first < second, km, seconds)
-    return pairs.groupBy(first.alias("aircraft_a"), second.alias("aircraft_b")).agg(
+    one, other = F.col("a.aircraft_id"), F.col("b.aircraft_id")
+    once = F.when(F.col("a.time") == F.col("b.time"), one < other).otherwise(one != other)
+    pairs = close_pairs(points, points, once, km, (0, seconds))
+    return pairs.groupBy(F.least(one, other).alias("aircraft_a"), F.greatest(one, other).alias("aircraft_b")).agg(
         F.count("*").alias("close_pairs"),
         F.min("distance_km").alias("min_km"),
         F.min(F.least("a.time", "b.time")).alias("first_time"),

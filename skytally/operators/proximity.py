@@ -27,10 +27,9 @@ INDEX_SPLITS = ((4, 8), (4, 4), (4, 4))
 Axes = Sequence[tuple[Column, float]]
 
 
-def _axes(lat: str, lon: str, km: float, seconds: int | None = None) -> Axes:
+def _axes(lat: str, lon: str, km: float) -> Axes:
     """Each coordinate with its search radius. A chord is never longer than its arc, so none is missed."""
-    space = [(coordinate, km + MARGIN_KM) for coordinate in cartesian_km(lat, lon)]
-    return space if seconds is None else [*space, (F.col("time"), max(seconds, 1))]
+    return [(coordinate, km + MARGIN_KM) for coordinate in cartesian_km(lat, lon)]
 
 
 def _home_cell(axes: Axes, width: int = CELL_WIDTH) -> Column:
@@ -47,17 +46,22 @@ def _copy_to_cells_in_reach(rows: DataFrame, axes: Axes, width: int = CELL_WIDTH
 
 
 def close_pairs(
-    left: DataFrame, right: DataFrame, wanted: Column, km: float, seconds: int, crowd: int = CROWD
+    left: DataFrame, right: DataFrame, wanted: Column, km: float, delays: tuple[int, int], crowd: int = CROWD
 ) -> DataFrame:
-    """The `wanted` pairs of a left row ``a`` and a right row ``b`` within `km` and `seconds`, with ``distance_km``.
+    """The `wanted` pairs of a left row ``a`` and a right row ``b`` within `km`, with ``distance_km``.
+
+    `delays` are the least and the most seconds by which ``b`` may follow ``a``. A table that is matched with itself
+    need only look forward, from 0, which halves the candidates.
 
     Busy cells are subdivided in space and time. If a part is still crowded, its right rows are dealt into shards
     and its left rows visit every shard, so a hot spot is spread over many tasks without losing a pair. `right` is
     read up to three times.
     """
-    axes, place = _axes("lat", "lon", km, seconds), ("lat", "lon", "time")
-    hosts = right.select(F.struct(*right.columns).alias("b"), *place, _home_cell(axes).alias("cell"))
-    visitors = _copy_to_cells_in_reach(left, axes).select(F.struct(*left.columns).alias("a"), *place, "cell")
+    (earliest, latest), space, place = delays, _axes("lat", "lon", km), ("lat", "lon", "time")
+    radius_s = max((latest - earliest) / 2, 1)
+    home, reach = ([*space, (F.col("time") + shift, radius_s)] for shift in (0, (earliest + latest) / 2))
+    hosts = right.select(F.struct(*right.columns).alias("b"), *place, _home_cell(home).alias("cell"))
+    visitors = _copy_to_cells_in_reach(left, reach).select(F.struct(*left.columns).alias("a"), *place, "cell")
     on = ["cell"]
 
     def fuller_than(limit: int, name: str) -> DataFrame | None:
@@ -65,10 +69,12 @@ def close_pairs(
         full = materialize(sizes.where(F.col(name) > 1))
         return None if full.isEmpty() else broadcast_if_small(full)
 
+    def if_busy(axes: Axes) -> Axes:
+        return [(F.when(F.isnotnull("busy"), value), radius) for value, radius in axes]
+
     if (busy := fuller_than(min(BUSY, crowd), "busy")) is not None:
-        inner = [(F.when(F.isnotnull("busy"), value), radius) for value, radius in axes]
-        hosts = hosts.join(busy, on, "left").withColumn("part", _home_cell(inner, NARROW_WIDTH))
-        visitors = _copy_to_cells_in_reach(visitors.join(busy, on, "left"), inner, NARROW_WIDTH, "part")
+        hosts = hosts.join(busy, on, "left").withColumn("part", _home_cell(if_busy(home), NARROW_WIDTH))
+        visitors = _copy_to_cells_in_reach(visitors.join(busy, on, "left"), if_busy(reach), NARROW_WIDTH, "part")
         on.append("part")
         if (crowded := fuller_than(crowd, "shards")) is not None:
             shards = F.coalesce("shards", F.lit(1))
@@ -78,7 +84,7 @@ def close_pairs(
             on.append("shard")
     hosts, visitors = hosts.select("b", *on), visitors.select("a", *on)
 
-    pairs = visitors.join(hosts.hint("merge"), on).where(wanted & (F.abs(F.col("a.time") - F.col("b.time")) <= seconds))
+    pairs = visitors.join(hosts.hint("merge"), on).where(wanted & (F.col("b.time") - F.col("a.time")).between(*delays))
     measured = pairs.select("a", "b", haversine_km("a.lat", "a.lon", "b.lat", "b.lon").alias("distance_km"))
     return measured.where(F.col("distance_km") <= km)
 

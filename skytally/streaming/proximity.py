@@ -38,13 +38,14 @@ def watch_proximity(polls: DataFrame, folder: str, run: Run) -> list[StreamingQu
     airborne = polls.where(trusted() & ~grounded() & on_globe("latitude", "longitude"))
     points = airborne.selectExpr("lower(id) AS aircraft_id", "time", "latitude AS lat", "longitude AS lon")
     hours_in_reach = F.explode(F.array(*(floor_to(F.col("time") + shift, HOUR_S) for shift in (-CLOSE_S, CLOSE_S))))
+    two_flights = F.col("a.aircraft_id") != F.col("b.aircraft_id")
     in_id_order = [point[name] for point in (F.least("a", "b"), F.greatest("a", "b")) for name in _REPORT]
 
     def match(rows: DataFrame, batch: int) -> None:
         new = materialize(rows.distinct())
         hours = heard.periods_of(new.select(hours_in_reach.alias("hour_start")))
         earlier = heard.read_periods(rows.sparkSession, hours, before=batch).drop("hour_start")
-        pairs = close_pairs(new, new.unionByName(earlier), F.expr("a.aircraft_id != b.aircraft_id"), CLOSE_KM, CLOSE_S)
+        pairs = close_pairs(new, new.unionByName(earlier), two_flights, CLOSE_KM, (-CLOSE_S, CLOSE_S))
         alerts.upsert(_least_distance(pairs.select(*in_id_order, "distance_km").toDF(*_PAIR, "distance_km")), batch)
         heard.write(new.withColumn("hour_start", floor_to("time", HOUR_S)), batch, hours)
 

@@ -23,13 +23,15 @@ def scattered(chance, spread):
     return min(max(lat, -90.0), 90.0), (lon + 180) % 360 - 180
 
 
+@pytest.mark.parametrize("delays", [(-60, 60), (0, 60), (0, 45), (0, 0)], ids=str)
 @pytest.mark.parametrize("crowd", [3, proximity.CROWD])
-def test_no_close_pair_is_missed_or_repeated(spark, crowd):
+def test_no_close_pair_is_missed_or_repeated(spark, crowd, delays):
     chance = random.Random(3)
     points = [(str(number), chance.randrange(-400, 400), *scattered(chance, 0.1)) for number in range(500)]
-    pairs = [(a[0], b[0], brute_force.km(*a[2:], *b[2:])) for a in points for b in points if abs(a[1] - b[1]) <= 60]
+    in_time = [(a, b) for a in points for b in points if delays[0] <= b[1] - a[1] <= delays[1]]
+    pairs = [(a[0], b[0], brute_force.km(*a[2:], *b[2:])) for a, b in in_time]
     rows = spark.createDataFrame(points, POINTS)
-    close = proximity.close_pairs(rows, rows, F.lit(True), 10, 60, crowd)
+    close = proximity.close_pairs(rows, rows, F.lit(True), 10, delays, crowd)
     found = close.select("a.aircraft_id", "b.aircraft_id", "distance_km")
     assert_same_rows(found.collect(), [pair for pair in pairs if pair[2] <= 10])
 
