@@ -69,12 +69,15 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness(), blo
 
 
 def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:
-    """The rows of `docs` that `near_duplicate_classes` keeps, unchanged. Of rows equal in id and text, one stays."""
-    surplus = near_duplicate_classes(docs, likeness).where(~F.col("kept")).select("doc_id")
-    dropped, copy = unused_name(docs, "dropped"), unused_name(docs, "copy")
-    kept = docs.join(surplus.toDF(dropped), F.col("doc_id") == F.col(dropped), "left_anti")
-    same_row = Window.partitionBy("doc_id", "text").orderBy("doc_id")
-    return kept.withColumn(copy, F.row_number().over(same_row)).where(F.col(copy) == 1).drop(copy)
+    """The rows of `docs` that `near_duplicate_classes` keeps, unchanged. Of rows equal in id and text, one stays.
+
+    Such rows can exist only where an id is used twice. They are merged before the shuffle, however many they are.
+    """
+    classes, dropped = near_duplicate_classes(docs, likeness), unused_name(docs, "dropped")
+    surplus = classes.where(~F.col("kept")).select(F.col("doc_id").alias(dropped))
+    kept = docs.join(surplus, F.col("doc_id") == F.col(dropped), "left_anti")
+    reused_ids = classes.groupBy("doc_id").count().where(F.col("count") > 1)
+    return kept if reused_ids.isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
 @stored_alone

@@ -7,7 +7,7 @@ from skytally.llm.minhash import MinHash
 from skytally.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpus import assert_passed_through, frame, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, frame, odd_documents, physical_plan, prose, with_clashing_columns
 
 
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
@@ -53,6 +53,7 @@ def test_one_document_of_each_group_stays_and_a_repeated_row_once(spark):
     expected = {doc for doc, row in zip(docs, brute_force.near_duplicate_classes(docs, 5)) if row[3]}
     assert_same_rows(kept.select("doc_id", "text").collect(), expected)
     assert_passed_through(kept, replaced=())
+    assert "partial_first" in physical_plan(kept) and "Window" not in physical_plan(kept)
 
 
 def test_an_empty_table(spark):
