@@ -68,16 +68,18 @@ def find_secrets(
     formats: Sequence[Format] = FORMATS,
     classes: Sequence[CharacterClass] = CHARACTER_CLASSES,
     allow_list: Sequence[str] = ALLOW_LIST,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """`docs` with ``secrets``: an array of (kind, start, end), in code points from 0, the end exclusive.
 
     Matches are leftmost and do not overlap within a kind, but may across kinds. They are ordered by start, and
     ties as `formats` and then `classes` list the kinds. `allow_list` holds Java patterns that suppress a
-    high-entropy string in which they are found; a match of a known format is never suppressed.
+    high-entropy string in which they are found; a match of a known format is never suppressed. With `whole_matches`,
+    a format's span is its whole match rather than its group, so that of an assignment starts at its keyword.
 
     A null or empty text has no secrets. Every row is scanned alone, so null ids and repeated rows make no difference.
     """
-    found = [_formatted(text_or_empty(), one) for one in formats]
+    found = [_formatted(text_or_empty(), one, whole_matches) for one in formats]
     found += [_random_looking(text_or_empty(), one, allow_list) for one in classes]
     kinds = F.array(*(F.lit(one.kind) for one in (*formats, *classes)))
 
@@ -120,8 +122,9 @@ def peak_entropy(value: Column, alphabet: str, window: int) -> Column:
     return math.log2(window) - bind(positions, least_sum) / (window * _MICROBITS)
 
 
-def _formatted(text: Column, known: Format) -> Column:
-    return F.filter(_matches(text, known.pattern, known.group), lambda one: F.length(one["value"]) >= known.min_chars)
+def _formatted(text: Column, known: Format, whole_matches: bool) -> Column:
+    matches = _matches(text, known.pattern, known.group, whole_matches)
+    return F.filter(matches, lambda one: F.length(one["value"]) >= known.min_chars)
 
 
 def _random_looking(text: Column, characters: CharacterClass, allow_list: Sequence[str]) -> Column:
@@ -133,15 +136,22 @@ def _random_looking(text: Column, characters: CharacterClass, allow_list: Sequen
     return F.filter(_matches(text, f"[{re.escape(characters.alphabet)}]{{{characters.window},}}"), is_secret)
 
 
-def _matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """(value, start, end) of `group` in each match. Positions add up the lengths of the matches and of the gaps."""
+def _matches(text: Column, pattern: str, group: int = 0, whole_matches: bool = False) -> Column:
+    """(value, start, end) of `group` in each match; with `whole_matches`, the start is that of the match.
+
+    Positions add up the lengths of the matches and of the gaps.
+    """
+
+    def span(match: Column, end: Column) -> Column:
+        return _struct(value=match["value"], start=end - match["length"], end=end)
 
     def located(whole: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(whole))
         ends = _running_sums(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else whole
-        spans = F.zip_with(values, ends, lambda value, end: _struct(value=value, start=end - F.length(value), end=end))
-        return F.when(F.size(whole) > 0, spans).otherwise(F.array())
+        covered = whole if whole_matches else values
+        matches = F.zip_with(values, covered, lambda value, part: _struct(value=value, length=F.length(part)))
+        return F.when(F.size(whole) > 0, F.zip_with(matches, ends, span)).otherwise(F.array())
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
 

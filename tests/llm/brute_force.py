@@ -94,12 +94,12 @@ def near_duplicate_classes(docs, size, percent=80):
     return [(doc_id, len(found), root(doc_id), root(doc_id) == doc_id) for doc_id, found in sets]
 
 
-def formatted_secrets(text):
+def formatted_secrets(text, whole_matches=False):
     """(kind, start, end) in order."""
     assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", f"(?ai){assign}", 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -118,7 +118,7 @@ def test_secret_scan_matches_brute_force(spark, medium_data):
     docs = read_rows(medium_data)
     assert len(rows) == len(docs) and any("entropy" in row[5] for row in rows.values())
     for doc_id, text in docs:
-        spans = brute_force.formatted_secrets(text)
+        spans = brute_force.formatted_secrets(text, whole_matches=True)
         kinds, listed = Counter(span[0] for span in spans), [":".join(map(str, span)) for span in spans]
         assert rows[doc_id][1:5] == (kinds["assign"], kinds["access"], kinds["hex"], sha256(",".join(listed)))
         assert [span for span in rows[doc_id][5].split(",") if span and "entropy" not in span] == listed

@@ -6,6 +6,7 @@ import string
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.llm import queries
 from skytally.llm.secret_scan import find_secrets, peak_entropy
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
@@ -27,6 +28,19 @@ def test_formats_match_brute_force_on_odd_and_crowded_texts(spark):
     assert_passed_through(result, replaced=("secrets",))
 
 
+def test_the_report_spans_an_assignment_from_its_keyword_but_judges_its_value(spark, tmp_path):
+    listed = {
+        "token=short token=" + "c0ffee" * 3: "assign:12:36,hex:18:36",
+        "😀 \"API_Key\" : 'AKIA" + "Z9" * 7 + "'": "assign:3:33,access:15:33",
+        "password = " + "x" * 12: "assign:0:23",
+        "password = " + "x" * 11: "",
+        None: "",
+    }
+    frame(spark, list(enumerate(listed))).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = queries.secret_scan(spark, str(tmp_path)).select("doc_id", "spans", "base_sha256").collect()
+    assert_same_rows(rows, [(n, spans, brute_force.sha256(spans)) for n, spans in enumerate(listed.values())])
+
+
 def test_sliding_entropy_equals_that_of_the_best_window_counted_afresh(spark):
     chance = random.Random(4)
     values = ["".join(chance.choices(string.hexdigits[: 1 + n % 22], k=1 + n)) for n in range(120)]
