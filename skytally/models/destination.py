@@ -1,5 +1,6 @@
 """Guess a flight's destination from its origin, its airline and its first half hour in the air."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from skytally.functions.geo import bearing_degrees, haversine_km, on_globe, wrap
 from skytally.functions.markers import folded_code
 from skytally.models.training import on_last_day
 from skytally.operators.flights import newest_route
-from skytally.sizing import broadcast_if_small
+from skytally.sizing import cores, is_small
 from skytally.workspace import materialize
 
 OBSERVED_S = 1800
@@ -20,6 +21,8 @@ MOMENT_S = 300
 MIN_COURSE_KM = 10
 DEGREES_PER_BIN = 2
 _BINS = 180 // DEGREES_PER_BIN + 1
+# A task holds a score for every candidate of each of its flights.
+SCORES_PER_TASK = 500_000
 
 # What earlier flights must share with a flight to suggest their destinations, most specific first.
 CONTEXTS = (("origin_iata", "airline", "slot"), ("origin_iata", "airline"), ("origin_iata",), ("airline",))
@@ -108,11 +111,9 @@ class DestinationModel:
 
     def predict(self, flights: DataFrame) -> DataFrame:
         """(aircraft_id, predicted_iata) for `flight_beginnings`. Without any clue it is the commonest airport."""
-        # Partitioned by flight beforehand, the many candidates of a flight are scored without a shuffle.
-        clues = flights.repartition("aircraft_id").select("aircraft_id", "origin", "course", _contexts())
         odds = F.coalesce(F.get(F.lit(self.course_odds), _off_course_bin()), F.lit(1.0))
         best = (
-            clues.join(broadcast_if_small(self.priors), "context")
+            self._candidates(flights)
             .groupBy("aircraft_id", "candidate")
             .agg(F.sum(F.col("prior") * odds).cast("float").alias("score"))
             .groupBy("aircraft_id")
@@ -121,6 +122,21 @@ class DestinationModel:
         guess = F.coalesce("best", F.lit(self.commonest)).alias("predicted_iata")
         return flights.join(best, "aircraft_id", "left").select("aircraft_id", guess)
 
+    def _candidates(self, flights: DataFrame) -> DataFrame:
+        """Each flight with the priors of its contexts, dealt by flight into tasks of about `SCORES_PER_TASK` rows.
+
+        A flight has hundreds of candidates, so tasks that Spark sized by the flights alone would be far too large.
+        """
+        clues = flights.select("aircraft_id", "origin", "course", _contexts())
+        asked = clues.groupBy("context").agg(F.count("*").alias("flights"))
+        offered = self.priors.groupBy("context").agg(F.count("*").alias("candidates"))
+        scores = asked.join(offered, "context").agg(F.sum(F.col("flights") * F.col("candidates"))).first()[0]
+        tasks = max(cores(flights), math.ceil((scores or 0) / SCORES_PER_TASK))
+        if is_small(self.priors):
+            # Partitioned by flight beforehand, the many candidates of a flight are scored without a shuffle.
+            return clues.repartition(tasks, "aircraft_id").join(F.broadcast(self.priors), "context")
+        return clues.join(self.priors, "context").repartition(tasks, "aircraft_id")
+
 
 def backtest_destinations(positions: DataFrame) -> DataFrame:
     """Fit on earlier flights and guess the destination of every flight of the last day that has a route."""

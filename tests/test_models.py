@@ -114,6 +114,26 @@ def test_guesses_use_neither_the_destination_nor_the_later_track(spark, medium_d
     assert_same_rows(guesses.collect(), honest)
 
 
+@pytest.mark.parametrize("small_bytes", [0, 2**24])
+def test_flights_with_many_candidates_are_scored_in_more_tasks(spark, monkeypatch, small_bytes):
+    flights = spark.range(400).selectExpr(
+        "string(id) AS aircraft_id",
+        "'HUB' AS origin_iata",
+        "'AAA' AS airline",
+        "id % 2 AS slot",
+        "array(0d, 0d) AS origin",
+        "double(id % 50 * 7) AS course",
+        "concat('D', id % 50) AS destination_iata",
+        "array(cos(radians(id % 50 * 7)), sin(radians(id % 50 * 7))) AS site",
+    )
+    model = destination.DestinationModel.fit(flights)
+    monkeypatch.setattr(destination, "SCORES_PER_TASK", 1000)
+    monkeypatch.setattr("skytally.sizing.SMALL_BYTES", small_bytes)
+    loads = model._candidates(flights).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(load for _, load in loads) == 400 * 175 and max(load for _, load in loads) <= 3000
+    assert_same_rows(model.predict(flights).collect(), [(str(n), f"D{n % 50}") for n in range(400)])
+
+
 @pytest.mark.parametrize("data", ["awkward_data", "large_data"])
 def test_forecasts_beat_repeating_yesterday(spark, request, data):
     data_dir = request.getfixturevalue(data)
