@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from skytally.functions.columns import bind
 from skytally.llm.bloom import BROADCAST_BYTES, suspected_repeats
 from skytally.llm.frames import ROW, map_chunks, row_key, store, stored_alone, text_or_empty, utf8, with_findings
-from skytally.sizing import splittable
+from skytally.sizing import broadcast_if_small, splittable
+
+# Allows for stored line numbers taking many times their size on disk once they are broadcast.
+_INFLATION = 16
 
 
 def drop_repeated_lines(
@@ -29,14 +32,16 @@ def drop_repeated_lines(
 
     A line's key is the line without ASCII white space at its ends and with A-Z lower-cased; keys are told apart by
     their SHA-256. A key of `min_chars` code points or more that `min_documents` rows hold keeps its lines only in
-    the first of them: the smallest doc_id, or the largest if `largest_id_first`.
+    the first of them: the smallest doc_id, or the largest if `largest_id_first`. The numbers of the lines to drop
+    are sent to the texts if they fit in `broadcast_bytes`; otherwise each text is shuffled once.
 
     A null or empty text is one empty line and stays as it is. Repeated rows each count as a document and all get
     the same result. A null id comes after all others.
     """
     if min_documents < 2:
         raise ValueError("A line is repeated only if at least two documents hold it.")
-    return with_findings(docs, _surplus_lines(docs, min_chars, min_documents, largest_id_first, broadcast_bytes), _rest)
+    surplus = _surplus_lines(docs, min_chars, min_documents, largest_id_first, broadcast_bytes)
+    return with_findings(docs, broadcast_if_small(surplus, broadcast_bytes // _INFLATION), _rest)
 
 
 @stored_alone

@@ -32,6 +32,16 @@ def spark():
     return session
 
 
+@pytest.fixture
+def no_automatic_broadcast(spark):
+    """Joins are planned as for tables that are too large for Spark to broadcast of its own accord."""
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    yield
+    spark.conf.set(setting, before)
+
+
 def given_data(name):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)

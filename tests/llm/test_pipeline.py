@@ -6,7 +6,7 @@ import pytest
 
 import corpus_pipeline
 from skytally.llm.frames import store
-from tests.llm.corpus import assert_passed_through, odd_documents, prose, with_clashing_columns
+from tests.llm.corpus import assert_passed_through, odd_documents, physical_plan, prose, with_clashing_columns
 
 DOCUMENTS = pa.schema({"doc_id": "int64", "text": "string", "lang": "string", "source": "string", "n_chars": "int64"})
 LICENCE, QUESTION = prose(50, 12), prose(51, 15)
@@ -53,5 +53,13 @@ def test_later_stages_keep_null_and_empty_texts_that_reach_them(spark, tmp_path,
     assert stage(spark, spark.read.parquet(f"{data}/documents.parquet"), data).count() == 3, name
 
 
+@pytest.mark.parametrize("stage, gone", [(corpus_pipeline.filter_quality, 103), (corpus_pipeline.dedup_lines, 105)])
+def test_the_first_stages_leave_texts_where_they_lie(spark, tmp_path, no_automatic_broadcast, stage, gone):
+    data = data_folder(tmp_path, PLANTED.items())
+    result = stage(spark, spark.read.parquet(f"{data}/documents.parquet"), data)
+    assert "SortMergeJoin" not in physical_plan(result) and "ShuffledHashJoin" not in physical_plan(result)
+    assert sorted(row["doc_id"] for row in result.collect()) == sorted(set(PLANTED) - {gone})
+
+
 def test_an_empty_corpus_packs_to_nothing(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(tmp_path, [])).collect() == []

@@ -32,6 +32,15 @@ def test_a_bad_host_is_rejected_whole_but_a_small_one_gets_the_benefit_of_the_do
     assert (kept["usual0"], kept["spam"], kept["tiny"], kept[None]) == (18, 0, 1, 1)
 
 
+def test_a_full_bitmap_drops_only_failed_texts_and_bad_hosts(spark, monkeypatch):
+    monkeypatch.setattr("skytally.llm.quality.BITMAP_WORDS", 1)
+    hosts = {f"usual{number}": (20, 2) for number in range(12)} | {"spam": (300, 270), None: (10, 9)}
+    docs = [(host, f"junk {n}" if n < bad else prose(n, 12)) for host, (size, bad) in hosts.items() for n in range(size)]
+    rows = spark.createDataFrame([(None, *doc) for doc in docs], "doc_id long, source string, text string")
+    expected = [(None, host, text) for host, text in docs if host != "spam" and not text.startswith("junk")]
+    assert_same_rows(drop_low_quality(rows).collect(), expected)
+
+
 def test_the_prior_recovers_the_beta_distribution_that_hosts_were_drawn_from(spark):
     chance = random.Random(2)
     sizes = [chance.randint(1, 60) for _ in range(4000)]
