@@ -136,7 +136,18 @@ def _passing(pairs: DataFrame, values: DataFrame, test: Callable[[pa.Array, pa.A
 
 
 def _components(links: DataFrame) -> DataFrame:
-    return store(connected_components(store(links)))
+    return store(connected_components(store(_thinned(links))))
+
+
+def _thinned(links: DataFrame) -> DataFrame:
+    """About one link for each node, which connect exactly what `links` connect.
+
+    Every bucket and tile that a document lies in links it anew, to one of a few small ids. It keeps the link to the
+    smallest, and the others are linked to that one in its place, once for all documents.
+    """
+    gathered = links.groupBy("src").agg(F.collect_set("dst").alias("ends"), F.min("dst").alias("dst"))
+    others = F.array_append(F.array_remove("ends", F.col("dst")), F.col("src"))
+    return gathered.select(F.explode(others).alias("src"), "dst").distinct()
 
 
 def _labelled(rows: DataFrame, node: str, components: DataFrame, label: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from skytally.llm.minhash import MinHash
 from skytally.llm.near_duplicates import Likeness, drop_near_duplicates, near_duplicate_classes
+from skytally.operators.graphs import connected_components
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, frame, odd_documents, prose, with_clashing_columns
@@ -47,6 +48,23 @@ def test_buckets_crowded_by_a_common_passage_are_broken_up_without_losing_a_link
     assert_same_rows(near_duplicate_classes(frame(spark, docs), Likeness(2), block_rows=1).collect(), expected)
 
 
+def test_a_large_group_with_strays_is_connected_by_about_one_link_for_each_document(spark, monkeypatch):
+    link_counts = []
+
+    def counting(links):
+        link_counts.append(links.count())
+        return connected_components(links)
+
+    monkeypatch.setattr("skytally.llm.near_duplicates.connected_components", counting)
+    passage = prose(16, 80)
+    # The last ten are too unlike the others to be linked, but too like them for signatures to tell.
+    docs = [(n, f"{passage} {prose(100 + n, 2 if n < 200 else 22)}") for n in range(210)]
+    expected = brute_force.near_duplicate_classes(docs, 2)
+    assert sum(row[3] for row in expected) == 11
+    assert_same_rows(near_duplicate_classes(frame(spark, docs), Likeness(2)).collect(), expected)
+    assert max(link_counts) <= 1.5 * len(docs)
+
+
 def test_one_document_of_each_group_stays_and_a_repeated_row_once(spark):
     docs = odd_documents() + [(3, " \t\r\n\v\f"), (4, "word")]
     kept = drop_near_duplicates(with_clashing_columns(frame(spark, docs)))
