@@ -89,8 +89,17 @@ rest AS (
     SELECT doc_id, n_bytes, count(*) FILTER (is_cut) AS n_spans,
         unhex(string_agg(hex(bytes[coalesce(since, 0) + 1 : stop]), '' ORDER BY stop)) AS kept
     FROM texts JOIN gaps USING (doc_id) GROUP BY doc_id, n_bytes
-)
-SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans, sha256(kept) AS kept_sha256 FROM rest
+),
+worded AS (SELECT doc_id, regexp_extract_all(text, {_WORD}) AS words FROM {_TEXTS}),
+passages AS (
+    SELECT doc_id, start FROM {_windows("worded", 51)} WHERE size = 51
+    QUALIFY count(*) OVER (PARTITION BY md5_number(phrase)) > 1
+),
+steps AS (SELECT doc_id, start - lag(start, 1, -51) OVER (PARTITION BY doc_id ORDER BY start) AS step FROM passages),
+covered AS (SELECT doc_id, sum(least(step, 51))::BIGINT AS n_words FROM steps GROUP BY doc_id)
+SELECT doc_id, n_bytes, n_bytes - octet_length(kept) AS n_removed, n_spans, sha256(kept) AS kept_sha256,
+    coalesce(n_words, 0) AS n_passage_words
+FROM rest LEFT JOIN covered USING (doc_id)
 """
 
 NEAR_DEDUP = f"""

@@ -10,18 +10,20 @@ share one. Only the suffixes at anchors are sorted:
    of each bucket, and the reversed prefixes, and reads off how far matches extend to either side.
 3. A hot bucket is sorted in parts. One copy of each of its contexts then goes through the same steps with
    anchors that lie closer together, whose buckets are named by more bytes and so are smaller.
+
+Passages of a given number of words are found by the same steps, after each word is replaced by a code of fixed width.
 """
 
 from functools import partial, reduce
-from itertools import chain, repeat
+from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import merge_spans, owners, run_bounds, text_bytes
+from skytally.llm.arrays import merge_spans, offsets_of, owners, run_bounds, text_bytes
 from skytally.llm.frames import (
     ROW,
     map_chunks,
@@ -34,6 +36,7 @@ from skytally.llm.frames import (
     with_findings,
 )
 from skytally.llm.suffix_sort import sort_suffixes
+from skytally.llm.words import NOT_SPACE, hash_strings, split_words
 from skytally.sizing import splittable
 
 # From how many of its first positions a window picks its anchor, pass by pass. Later passes use 1.
@@ -41,11 +44,17 @@ ANCHOR_CHOICES = (256, 16)
 BUCKET_ROWS = 1024
 SEGMENT_BYTES = 2**19
 _GRAM_BYTES = 8
+_CODE_BYTES = 5
 _REMAINDER = "struct<removed_spans: array<struct<start: long, stop: long>>, kept_bytes: binary>"
+_PASSAGES = "array<struct<start: long, stop: long, n_words: long>>"
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 400, bucket_rows: int = BUCKET_ROWS, segment_bytes: int = SEGMENT_BYTES
+    docs: DataFrame,
+    min_bytes: int = 400,
+    bucket_rows: int = BUCKET_ROWS,
+    segment_bytes: int = SEGMENT_BYTES,
+    passage_words: int | None = None,
 ) -> DataFrame:
     """`docs` with ``removed_spans`` (maximal runs of UTF-8 bytes, as start and stop) and the other ``kept_bytes``.
 
@@ -53,19 +62,49 @@ def remove_repeated_substrings(
     or in the same one, overlapping or not. All occurrences go. A cut may fall inside a character, so what is kept
     is binary. `bucket_rows` and `segment_bytes` bound the work of one sort and one scan and never change the result.
 
+    Short words or other white space can hide a copied passage from that rule. With `passage_words`, the result also
+    has ``repeated_passages`` (start and stop in the bytes of the input, and n_words): the maximal runs covered by
+    that many words in a row that also start somewhere else. They take a second search and do not change what is
+    removed. Words lie between ASCII white space and are compared by 40-bit hashes, so no passage is missed, and
+    one in 10**12 pairs of different words counts as equal.
+
     A null, empty or short text loses nothing. Repeated rows repeat each other, and ids may be null.
     """
     if min_bytes < 1 or bucket_rows < 4:
         raise ValueError("min_bytes must be at least 1 and bucket_rows at least 4.")
-    cut = text_function(_cut, _REMAINDER)
-    spans = _repeated_spans(docs, min_bytes, bucket_rows, segment_bytes)
-    return with_findings(docs, spans, lambda found: cut(utf8(), found["spans"]))
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be at least 1.")
+    cut, locate = text_function(_cut, _REMAINDER), text_function(_locate, _PASSAGES)
+    texts = docs.select(row_key(), utf8())
+    spans = _repeated_spans(texts, min_bytes, bucket_rows, segment_bytes)
+    if passage_words is None:
+        return with_findings(docs, spans, lambda found: cut(utf8(), found["spans"]))
+
+    def fields(found: Column) -> Column:
+        return cut(utf8(), found["spans"]).withField("repeated_passages", locate(utf8(), found["runs"]))
+
+    runs = _repeated_word_runs(texts, passage_words, bucket_rows, segment_bytes)
+    return with_findings(docs, spans.join(runs, "row", "full"), fields)
+
+
+def _repeated_word_runs(texts: DataFrame, min_words: int, bucket_rows: int, segment_bytes: int) -> DataFrame:
+    """(row, runs) for the texts with repeats, as positions among their words. The runs are sorted but may overlap."""
+
+    def whole_words(span: Column) -> Column:
+        # A span may reach into the codes of the words around it.
+        start, stop = F.ceil(span["start"] / _CODE_BYTES), F.floor(span["stop"] / _CODE_BYTES)
+        return F.struct(start.alias("start"), stop.alias("stop"))
+
+    coded = map_chunks(texts, _word_codes, f"{ROW}, text binary", segment_bytes)
+    spans = _repeated_spans(coded, min_words * _CODE_BYTES, bucket_rows, segment_bytes)
+    runs = F.filter(F.transform("spans", whole_words), lambda run: run["start"] < run["stop"])
+    return spans.select("row", runs.alias("runs"))
 
 
 @stored_alone
-def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_rows: int, segment_bytes: int) -> DataFrame:
-    """(row, spans) for the documents with repeats. The spans are sorted but may overlap."""
-    pieces, found = _segments(docs, min_bytes, segment_bytes), []
+def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int, segment_bytes: int) -> DataFrame:
+    """(row, spans) for the texts with repeats. The spans are sorted but may overlap."""
+    pieces, found = _segments(texts, min_bytes, segment_bytes), []
     for choices in chain(ANCHOR_CHOICES, repeat(1)):
         scan = partial(_find_anchors, min_bytes=min_bytes, choices=min(choices, max(1, min_bytes * 2 // 3)))
         columns = f"{ROW}, base int, start int, stop int, anchor int, bucket long"
@@ -82,9 +121,9 @@ def _repeated_spans(docs: DataFrame, min_bytes: int, bucket_rows: int, segment_b
     return spans.groupBy("row").agg(F.sort_array(F.collect_set("span")).alias("spans"))
 
 
-def _segments(docs: DataFrame, min_bytes: int, segment_bytes: int) -> DataFrame:
+def _segments(texts: DataFrame, min_bytes: int, segment_bytes: int) -> DataFrame:
     """(row, base, text): pieces of bounded size, which overlap so that each window lies in exactly one."""
-    texts = docs.select(row_key(), utf8()).where(F.length("text") >= min_bytes)
+    texts = texts.where(F.length("text") >= min_bytes)
     bases = F.explode(F.sequence(F.lit(0), F.length("text") - min_bytes, F.lit(segment_bytes)))
     piece = F.substring("text", F.col("base") + 1, segment_bytes + min_bytes - 1)
     return texts.withColumn("base", bases).select("row", "base", piece.alias("text"))
@@ -106,6 +145,14 @@ def _contexts(pieces: DataFrame, anchors: DataFrame, bucket_rows: int) -> DataFr
     )
 
 
+def _word_codes(chunk: pa.RecordBatch) -> dict:
+    """Each text as the codes of its words, end to end."""
+    words = split_words(chunk["text"], NOT_SPACE, lower=False)
+    codes = hash_strings(words.vocabulary).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
+    raw, edges = codes.take(words.ids, axis=0).tobytes(), words.bounds * _CODE_BYTES
+    return {"row": chunk["row"], "text": [raw[start:stop] for start, stop in pairwise(edges.tolist())]}
+
+
 def _find_anchors(chunk: pa.RecordBatch, min_bytes: int, choices: int) -> dict:
     """One row for each distinct context in `chunk`, and rows without a bucket for contexts that it holds twice.
 
@@ -224,3 +271,18 @@ def _cut(texts: pa.Array, span_lists: pa.ListArray) -> list[tuple]:
         kept = b"".join(text[after:until] for after, until in zip([0, *stops], [*starts, len(text)]))
         results.append((list(zip(starts, stops)), kept))
     return results
+
+
+def _locate(texts: pa.Array, run_lists: pa.ListArray) -> list[list[tuple]]:
+    """Each text's runs of words, merged, as (first byte, byte after the last, number of words)."""
+    all_firsts, all_ends = (field.to_numpy(zero_copy_only=False) for field in run_lists.flatten().flatten())
+    counts = run_lists.value_lengths().fill_null(0).to_numpy()
+    holders, offsets = np.flatnonzero(counts), offsets_of(counts)
+    words = split_words(texts.take(holders), NOT_SPACE, lower=False)
+    results = [[] for _ in counts]
+    for holder, base in zip(holders.tolist(), words.bounds.tolist()):
+        own = slice(offsets[holder], offsets[holder + 1])
+        firsts, ends = merge_spans(all_firsts[own] + base, all_ends[own] + base)
+        columns = words.starts[firsts], words.stops[ends - 1], ends - firsts
+        results[holder] = list(zip(*(column.tolist() for column in columns)))
+    return results

@@ -50,6 +50,18 @@ def without_repeated_substrings(docs, size):
         yield doc_id, spans, bytes(byte for place, byte in enumerate(text) if place not in gone)
 
 
+def repeated_passages(docs, size):
+    """(doc_id, passages) for each document. A passage is (first byte, byte after the last, number of words)."""
+    seen = Counter(hash(window) for _, text in docs for window in windows(words(text), size))
+    for doc_id, text in docs:
+        runs = []
+        for start, window in enumerate(windows(words(text), size)):
+            if seen[hash(window)] > 1:
+                runs.append((runs.pop()[0] if runs and runs[-1][1] >= start else start, start + size))
+        places = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        yield doc_id, [(places[start].start(), places[stop - 1].end(), stop - start) for start, stop in runs]
+
+
 def without_repeated_lines(docs, min_chars, min_documents, first):
     """(doc_id, n_lines, n_dropped, kept text) for each document."""
     holders = defaultdict(list)

@@ -6,13 +6,15 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 from skytally.llm import queries
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.brute_force import sha256
-from tests.llm.corpus import read_rows, tokenizer_file
+from tests.llm.corpus import prose, read_rows, tokenizer_file
 
 
 def leading(result, schema):
@@ -65,6 +67,14 @@ def test_substring_dedup_matches_brute_force(spark, medium_data):
     assert_same_rows(leading(queries.substring_dedup(spark, medium_data), schema), expected)
 
 
+def test_substring_dedup_counts_passages_of_over_50_words_that_are_too_short_to_cut(spark, tmp_path):
+    passages = [prose(1, 51), prose(1, 51), prose(2, 50), prose(2, 50), prose(3, 200)]
+    texts = [f"{n} {passage} {n}" for n, passage in enumerate(passages)]
+    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    rows = queries.substring_dedup(spark, str(tmp_path)).select("doc_id", "n_removed", "n_passage_words").collect()
+    assert_same_rows(map(tuple, rows), [(0, 0, 51), (1, 0, 51), (2, 0, 0), (3, 0, 0), (4, 0, 0)])
+
+
 def test_sharding_balances_bytes_and_numbers_slots(spark, medium_data):
     schema = "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int"
     rows = leading(queries.sharding(spark, medium_data), schema)

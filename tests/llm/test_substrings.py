@@ -18,6 +18,13 @@ def assert_matches_brute_force(result, docs, min_bytes):
     assert_same_rows(found, brute_force.without_repeated_substrings(docs, min_bytes))
 
 
+def assert_passages_match_brute_force(result, docs, passage_words):
+    rows = result.select("doc_id", "repeated_passages").collect()
+    found = [(doc_id, list(map(tuple, passages))) for doc_id, passages in rows]
+    assert any(passages for _, passages in found)
+    assert_same_rows(found, brute_force.repeated_passages(docs, passage_words))
+
+
 @pytest.mark.parametrize("prime", [PRIME, 251])
 def test_suffixes_are_sorted_exactly_even_if_hashes_collide(monkeypatch, prime):
     verdicts, verify = [], HashedSuffixes.verify
@@ -57,5 +64,30 @@ def test_hot_buckets_and_tiny_segments_lose_no_repeat(spark, min_bytes):
     assert_matches_brute_force(result, docs, min_bytes)
 
 
+def test_passages_are_found_across_any_white_space_and_change_no_cut(spark):
+    shared = [prose(40 + size, size).split() for size in (50, 51, 52)]
+    gaps = list(enumerate((" ", "\r\n\t")))
+    docs = odd_documents() + [(100 + n, f"{n} {gap.join(words)} {n}") for words in shared for n, gap in gaps]
+    docs += [(110, "z " * 51), (111, "y " * 52)]
+    result = remove_repeated_substrings(with_clashing_columns(frame(spark, docs)), passage_words=51)
+    assert_passages_match_brute_force(result, docs, 51)
+    assert_matches_brute_force(result, docs, 400)
+    assert_passed_through(result, replaced=("kept_bytes",))
+
+
+@pytest.mark.parametrize("passage_words", [1, 9])
+def test_a_common_passage_ends_at_the_first_word_that_differs(spark, passage_words):
+    passage = prose(7, 12).split()
+    docs = [(n, " ".join([f"a{n}", *passage[n % 5 :], f"b{n}", *passage[: 8 + n % 3], f"c{n}"])) for n in range(150)]
+    result = remove_repeated_substrings(frame(spark, docs), 400, 16, 32, passage_words=passage_words)
+    assert_passages_match_brute_force(result, docs, passage_words)
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(frame(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("docs", [[], [(1, None), (2, ""), (3, " \n")]])
+def test_a_table_without_words_has_no_passages(spark, docs):
+    result = remove_repeated_substrings(frame(spark, docs), passage_words=51)
+    assert [row.repeated_passages for row in result.collect()] == [[]] * len(docs)
