substring_dedup: shuffle the documents once

Symptom: substring_dedup shuffled 7.70 times its input, 3,921 MB for 0.51 GB of documents.
Fix: shuffle the documents once into a bucketed working table and join to that in place; the wanted contexts are bucketed alike. Nothing new is broadcast.
Effect: at 0.6 GB of input CPU 1052 -> 1074 s, shuffle 4.47 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 4.60 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 6941 -> 6480 s, shuffle 47.09 -> 32.78 GB, spill 0.00 -> 0.00 GB, read 40.21 -> 46.73 GB, longest task 24 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 0.6 GB of input CPU 617 -> 706 s, shuffle 0.85 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 1.47 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 132 -> 132 MB.

@@ -1,6 +1,7 @@
 """DataFrame helpers that the text operators share."""
 
 import pickle
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import wraps
@@ -13,6 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
 from skytally.llm.arrays import CHUNK_BYTES, chunk_slices, chunks, whole_groups
+from skytally.sizing import SHUFFLE_PARTITIONS
+from skytally.sources import catalog
 from skytally.workspace import materialize, scratch_folder, scratch_scope
 
 ROW = "row struct<doc_id: long, text_hash: long>"
@@ -54,11 +57,19 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.select(*others, added)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column]) -> DataFrame:
-    """`docs` with the struct `fields(finding)` as columns. `findings` has at most one row for each `row_key`."""
-    key, found = unused_name(docs, "row"), unused_name(docs, "found")
+def with_findings(
+    docs: DataFrame, findings: DataFrame, fields: Callable[[Column], Column], key: str | None = None
+) -> DataFrame:
+    """`docs` with the struct `fields(finding)` as columns. `findings` has at most one row for each `row_key`.
+
+    If `docs` hold their `row_key` already, `key` names that column, which the result leaves out.
+    """
+    if key is None:
+        key = unused_name(docs, "row")
+        docs = docs.withColumn(key, row_key())
+    found = unused_name(docs, "found")
     packed = findings.select(F.col("row").alias(key), F.struct(*findings.drop("row").columns).alias(found))
-    joined = docs.withColumn(key, row_key()).join(packed, key, "left")
+    joined = docs.join(packed, key, "left")
     return with_fields(joined, fields(F.col(found))).drop(key, found)
 
 
@@ -114,6 +125,22 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like `store`, with one bucket for each shuffle partition, so that joins on `key` need not shuffle the result.
+
+    Spark knows of buckets only through its catalog, where the table has a name just until it is opened.
+    """
+    spark, name = rows.sparkSession, f"skytally_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    try:
+        with _freeing_shuffles(spark):
+            writer.saveAsTable(name, path=scratch_folder(spark, "buckets"))
+        return spark.table(name)
+    finally:
+        catalog.forget(spark, name)
+
+
 def stored_alone(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Make a function of a DataFrame store its result and remove the tables that it stored along the way."""
 

@@ -12,8 +12,12 @@ share one. Only the suffixes at anchors are sorted:
    anchors that lie closer together, whose buckets are named by more bytes and so are smaller.
 
 Passages of a given number of words are found by the same steps, after each word is replaced by a code of fixed width.
+
+The documents are shuffled only once, into a bucketed table. Both searches take their contexts from it, and their
+findings are joined to it.
 """
 
+from collections.abc import Callable
 from functools import partial, reduce
 from itertools import chain, pairwise, repeat
 
@@ -30,8 +34,10 @@ from skytally.llm.frames import (
     map_groups,
     row_key,
     store,
+    store_bucketed,
     stored_alone,
     text_function,
+    unused_name,
     utf8,
     with_findings,
 )
@@ -48,6 +54,9 @@ _CODE_BYTES = 5
 _REMAINDER = "struct<removed_spans: array<struct<start: long, stop: long>>, kept_bytes: binary>"
 _PASSAGES = "array<struct<start: long, stop: long, n_words: long>>"
 
+# Adds the whole ``text`` to a table that has each ``row`` once.
+Fetch = Callable[[DataFrame], DataFrame]
+
 
 def remove_repeated_substrings(
     docs: DataFrame,
@@ -69,25 +78,33 @@ def remove_repeated_substrings(
     one in 10**12 pairs of different words counts as equal.
 
     A null, empty or short text loses nothing. Repeated rows repeat each other, and ids may be null.
+    All columns of `docs` are stored as Parquet on the way, so drop those that are not needed beforehand.
     """
     if min_bytes < 1 or bucket_rows < 4:
         raise ValueError("min_bytes must be at least 1 and bucket_rows at least 4.")
     if passage_words is not None and passage_words < 1:
         raise ValueError("passage_words must be at least 1.")
     cut, locate = text_function(_cut, _REMAINDER), text_function(_locate, _PASSAGES)
-    texts = docs.select(row_key(), utf8())
-    spans = _repeated_spans(texts, min_bytes, bucket_rows, segment_bytes)
+    texts, key = docs.select(row_key(), utf8()), unused_name(docs, "row")
+    bucketed = store_bucketed(docs.withColumn(key, row_key()), key)
+
+    def fetch(wanted: DataFrame) -> DataFrame:
+        return bucketed.select(F.col(key).alias("row"), utf8()).join(wanted, "row")
+
+    spans = _repeated_spans(texts, fetch, min_bytes, bucket_rows, segment_bytes)
     if passage_words is None:
-        return with_findings(docs, spans, lambda found: cut(utf8(), found["spans"]))
+        return with_findings(bucketed, spans, lambda found: cut(utf8(), found["spans"]), key)
 
     def fields(found: Column) -> Column:
         return cut(utf8(), found["spans"]).withField("repeated_passages", locate(utf8(), found["runs"]))
 
-    runs = _repeated_word_runs(texts, passage_words, bucket_rows, segment_bytes)
-    return with_findings(docs, spans.join(runs, "row", "full"), fields)
+    runs = _repeated_word_runs(texts, fetch, passage_words, bucket_rows, segment_bytes)
+    return with_findings(bucketed, spans.join(runs, "row", "full"), fields, key)
 
 
-def _repeated_word_runs(texts: DataFrame, min_words: int, bucket_rows: int, segment_bytes: int) -> DataFrame:
+def _repeated_word_runs(
+    texts: DataFrame, fetch: Fetch, min_words: int, bucket_rows: int, segment_bytes: int
+) -> DataFrame:
     """(row, runs) for the texts with repeats, as positions among their words. The runs are sorted but may overlap."""
 
     def whole_words(span: Column) -> Column:
@@ -95,23 +112,32 @@ def _repeated_word_runs(texts: DataFrame, min_words: int, bucket_rows: int, segm
         start, stop = F.ceil(span["start"] / _CODE_BYTES), F.floor(span["stop"] / _CODE_BYTES)
         return F.struct(start.alias("start"), stop.alias("stop"))
 
-    coded = map_chunks(texts, _word_codes, f"{ROW}, text binary", segment_bytes)
-    spans = _repeated_spans(coded, min_words * _CODE_BYTES, bucket_rows, segment_bytes)
+    def coded(rows: DataFrame) -> DataFrame:
+        return map_chunks(rows, _word_codes, rows.schema.simpleString(), segment_bytes)
+
+    min_bytes = min_words * _CODE_BYTES
+    spans = _repeated_spans(coded(texts), lambda wanted: coded(fetch(wanted)), min_bytes, bucket_rows, segment_bytes)
     runs = F.filter(F.transform("spans", whole_words), lambda run: run["start"] < run["stop"])
     return spans.select("row", runs.alias("runs"))
 
 
 @stored_alone
-def _repeated_spans(texts: DataFrame, min_bytes: int, bucket_rows: int, segment_bytes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, fetch: Fetch, min_bytes: int, bucket_rows: int, segment_bytes: int) -> DataFrame:
     """(row, spans) for the texts with repeats. The spans are sorted but may overlap."""
     pieces, found = _segments(texts, min_bytes, segment_bytes), []
+    wanted = F.collect_set(F.struct("start", "stop", "anchor", "group", "split")).alias("wanted")
     for choices in chain(ANCHOR_CHOICES, repeat(1)):
         scan = partial(_find_anchors, min_bytes=min_bytes, choices=min(choices, max(1, min_bytes * 2 // 3)))
         columns = f"{ROW}, base int, start int, stop int, anchor int, bucket long"
         anchors = store(map_chunks(pieces, scan, columns, segment_bytes))
-        contexts = _contexts(pieces, anchors.where(F.col("bucket").isNotNull()), bucket_rows)
+        suspects = _suspects(anchors.where(F.col("bucket").isNotNull()), bucket_rows)
+        # The first pass cuts its contexts from the documents, later ones from the few pieces that are left.
+        if not found:
+            cuts = fetch(store_bucketed(suspects.groupBy("row").agg(wanted), "row")).withColumn("base", F.lit(0))
+        else:
+            cuts = pieces.join(store(suspects.groupBy("row", "base").agg(wanted)), ["row", "base"])
         match = partial(_match_contexts, min_bytes=min_bytes)
-        matched = store(map_groups(contexts, match, f"{ROW}, start int, stop int, text binary"))
+        matched = store(map_groups(_contexts(cuts), match, f"{ROW}, start int, stop int, text binary"))
 
         found += [anchors.where(F.col("bucket").isNull()), matched.where(F.col("text").isNull())]
         pieces = matched.where(F.col("text").isNotNull()).select("row", F.col("start").alias("base"), "text")
@@ -129,16 +155,17 @@ def _segments(texts: DataFrame, min_bytes: int, segment_bytes: int) -> DataFrame
     return texts.withColumn("base", bases).select("row", "base", piece.alias("text"))
 
 
-def _contexts(pieces: DataFrame, anchors: DataFrame, bucket_rows: int) -> DataFrame:
-    """The anchors that share their bucket, with their context as ``text`` and their part of the bucket as ``group``."""
+def _suspects(anchors: DataFrame, bucket_rows: int) -> DataFrame:
+    """The anchors that share their bucket, with their part of it as ``group`` and whether it is ``split``."""
     sizes = anchors.groupBy("bucket").count().where(F.col("count") > 1)
     shared = sizes.select("bucket", F.ceil(F.col("count") / bucket_rows).alias("parts"))
-    suspects = anchors.join(splittable(shared, "bucket"), "bucket")
-
     part = F.pmod(F.xxhash64("row", "start", "parts"), F.col("parts"))
     group, is_split = F.xxhash64("bucket", part).alias("group"), (F.col("parts") > 1).alias("split")
-    wanted = F.collect_set(F.struct("start", "stop", "anchor", group, is_split)).alias("wanted")
-    cuts = pieces.join(store(suspects.groupBy("row", "base").agg(wanted)), ["row", "base"])
+    return anchors.join(splittable(shared, "bucket"), "bucket").select("*", group, is_split)
+
+
+def _contexts(cuts: DataFrame) -> DataFrame:
+    """A row for each anchor that is ``wanted`` from a text that begins at ``base``, with its context as ``text``."""
     context = F.substring("text", F.col("start") - F.col("base") + 1, F.col("stop") - F.col("start"))
     return cuts.select("row", "base", "text", F.inline("wanted")).select(
         "group", "split", "row", "start", "anchor", context.alias("text")
@@ -146,11 +173,12 @@ def _contexts(pieces: DataFrame, anchors: DataFrame, bucket_rows: int) -> DataFr
 
 
 def _word_codes(chunk: pa.RecordBatch) -> dict:
-    """Each text as the codes of its words, end to end."""
+    """Each text as the codes of its words, end to end. Other columns pass through."""
     words = split_words(chunk["text"], NOT_SPACE, lower=False)
     codes = hash_strings(words.vocabulary).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :_CODE_BYTES]
     raw, edges = codes.take(words.ids, axis=0).tobytes(), words.bounds * _CODE_BYTES
-    return {"row": chunk["row"], "text": [raw[start:stop] for start, stop in pairwise(edges.tolist())]}
+    texts = [raw[start:stop] for start, stop in pairwise(edges.tolist())]
+    return dict(zip(chunk.column_names, chunk.columns), text=texts)
 
 
 def _find_anchors(chunk: pa.RecordBatch, min_bytes: int, choices: int) -> dict:

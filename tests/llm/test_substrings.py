@@ -4,12 +4,14 @@ from os.path import commonprefix
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from skytally.llm.substrings import remove_repeated_substrings
 from skytally.llm.suffix_sort import PRIME, HashedSuffixes, sort_suffixes
 from tests.comparing import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpus import assert_passed_through, frame, odd_documents, prose, with_clashing_columns
+from tests.measuring import stages_run
 
 
 def assert_matches_brute_force(result, docs, min_bytes):
@@ -83,6 +85,29 @@ def test_a_common_passage_ends_at_the_first_word_that_differs(spark, passage_wor
     assert_passages_match_brute_force(result, docs, passage_words)
 
 
+def test_texts_without_repeats_are_shuffled_only_once(spark, no_automatic_broadcast):
+    chance = random.Random(3)
+    docs = [(n, " ".join(chance.randbytes(8).hex() for _ in range(600))) for n in range(100)]
+    given = frame(spark, docs + [(100, prose(1, 100)), (101, f"other {prose(1, 100)} words")]).repartition(4)
+    given = given.localCheckpoint()
+    with stages_run(spark) as stages:
+        remove_repeated_substrings(given, passage_words=51).collect()
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 2 * sum(len(text) for _, text in docs)
+
+
+def test_odd_rows_and_columns_survive_joins_without_a_broadcast(spark, no_automatic_broadcast):
+    docs = odd_documents() + [(None, prose(60, 90))] * 2 + [(None, None), (200, prose(61, 90)), (200, prose(62, 90))]
+    given = with_clashing_columns(frame(spark, docs)).withColumn("untyped", F.lit(None))
+    tables = spark.catalog.listTables()
+    result = remove_repeated_substrings(given, segment_bytes=256, passage_words=51)
+    assert spark.catalog.listTables() == tables
+    assert set(result.columns) == {*given.columns, "removed_spans", "kept_bytes", "repeated_passages"}
+    assert_passages_match_brute_force(result, docs, 51)
+    assert_matches_brute_force(result, docs, 400)
+    assert_passed_through(result, replaced=("kept_bytes",))
+    assert {row.untyped for row in result.collect()} == {None}
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(frame(spark, [])).collect() == []
 
