@@ -7,19 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.sizing import clustered
 from skytally.sources import catalog, folders
-from skytally.workspace import materialize, scratch_scope
 
 
-@scratch_scope()
 def write_result(rows: DataFrame, folder: str, name: str, days: Collection[date]) -> None:
     """Make `rows` the answer for `days`, also for those on which it is empty. Other days' files stay untouched."""
     spark, result = rows.sparkSession, f"{folder}/{name}"
-    republished = {day for day in days if folders.exists(spark, f"{result}/day={day}")}
-    if republished:
-        rows = materialize(rows)
-        for day in republished - {row["day"] for row in rows.select("day").distinct().collect()}:
-            rows.limit(0).drop("day").write.mode("overwrite").parquet(f"{result}/day={day}")
+    published = {day: folders.names(spark, f"{result}/day={day}") for day in days}
     folders.replacing_partitions(clustered(rows, ["day"]), ["day"]).parquet(result)
+    for day, files in published.items():
+        # Spark never reuses a file name, so a day that still has its old files got no rows.
+        if files and files == folders.names(spark, f"{result}/day={day}"):
+            rows.limit(0).drop("day").write.mode("overwrite").parquet(f"{result}/day={day}")
     for registered in catalog.names_of(spark, result):
         spark.catalog.recoverPartitions(registered)
 
