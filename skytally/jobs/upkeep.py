@@ -15,13 +15,14 @@ from skytally.sources.flight_table import (
     current_folders,
     fingerprint,
     folders_holding,
+    in_folders,
     read_flight_table,
     read_stored,
     rewrite_flights,
 )
 from skytally.sources.ledger import Day
 from skytally.sources.snapshots import read_snapshot_lines
-from skytally.workspace import materialize
+from skytally.workspace import materialize, scratch_scope
 
 _REPORT = ["aircraft_id", "time"]
 
@@ -33,20 +34,47 @@ def _archive_rows(spark: SparkSession, archive: str, zone: str) -> tuple[str, Da
     return source, positions.select(*FLIGHT_TABLE.names, F.lit(source).alias("source"))
 
 
+@scratch_scope()
 def backfill_snapshots(spark: SparkSession, archive: str, table: str, zone: str = DEFAULT_ZONE) -> None:
     """Load an archive of snapshot files as the streaming job would.
 
-    A rerun replaces the rows that came from this archive, also if they were compacted since, and no others.
+    A rerun replaces the rows that came from this archive, also if they were compacted since, and no others. It
+    rewrites only the quarter-hours in which those rows differ from what the archive holds now.
     """
     source, positions = _archive_rows(spark, archive, zone)
-    earlier = list(takewhile(lambda load: folders.exists(spark, load), (f"{table}/load={source}-{n}" for n in count())))
-    retired = {}
+    loads = (f"{source}-{n}" for n in count())
+    earlier = list(takewhile(lambda load: folders.exists(spark, f"{table}/load={load}"), loads))
+    name, retired = f"{source}-{len(earlier)}", {}
     if earlier:
-        days = {day for load in earlier for day in ledger.days_in(spark, load)}
+        days = ledger.days_entered(spark, table, earlier)
         own = F.col("source").eqNullSafe(source)
-        retired = folders_holding(read_stored(spark, table, current_folders(spark, table, days)).where(own))
-        positions = read_stored(spark, table, retired).where(~own).unionByName(positions, allowMissingColumns=True)
-    rewrite_flights(positions, table, retired, f"{source}-{len(earlier)}")
+        stored = read_stored(spark, table, current_folders(spark, table, days)).where(own)
+        archived = materialize(positions).withColumn("load", F.lit(name))
+        changed = folders_holding(_differing_quarters(stored, archived))
+        # Unchanged days are named too, so that SQL learns of rows whose load stopped before it told the catalog.
+        retired = {day: [one for one in changed.get(day, ()) if not one.startswith(f"load={name}/")] for day in days}
+        others = read_stored(spark, table, retired).where(~own)
+        positions = others.unionByName(archived.where(in_folders(changed)), allowMissingColumns=True)
+    rewrite_flights(positions, table, retired, name)
+
+
+def _differing_quarters(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The quarter-hours whose flight rows are not the same on both sides, once for each ``load`` that has some.
+
+    Sides are compared by their number of rows and the sum of the rows' 64-bit hashes, so no row is shuffled.
+    """
+    # Hashing the columns themselves would skip nulls, and so miss a value that moved to the next column.
+    row_hash = F.xxhash64(F.to_json(F.struct(*FLIGHT_TABLE.names))).cast("decimal(20,0)")
+
+    def signed(rows: DataFrame, sign: int) -> DataFrame:
+        return rows.select("load", *PARTITION_COLUMNS, F.lit(sign).alias("rows"), (sign * row_hash).alias("hash"))
+
+    by_folder = signed(old, -1).union(signed(new, 1)).groupBy("load", *PARTITION_COLUMNS)
+    totals = by_folder.agg(F.sum("rows").alias("rows"), F.sum("hash").alias("hash"))
+    quarters = totals.groupBy(*PARTITION_COLUMNS).agg(
+        ((F.sum("rows") != 0) | (F.sum("hash") != 0)).alias("differs"), F.collect_list("load").alias("loads")
+    )
+    return quarters.where("differs").select(F.explode("loads").alias("load"), *PARTITION_COLUMNS)
 
 
 def compact_table(

@@ -8,7 +8,7 @@ import hashlib
 import uuid
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators.flights import filter_days
@@ -52,6 +52,13 @@ def folders_holding(stored: DataFrame) -> Folders:
     return found
 
 
+def in_folders(chosen: Folders) -> Column:
+    """True for rows whose ``load`` and time put them in one of some quarter-hour folders."""
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(ledger.NULL_PARTITION)) for name in PARTITION_COLUMNS)
+    folder = F.format_string("load=%s/day=%s/hour=%s/quarter=%s", "load", *values)
+    return folder.isin([one for some in chosen.values() for one in some])
+
+
 def fingerprint(names: Iterable[str]) -> str:
     """A short name for a set of folders. As folders never change, it also stands for their rows."""
     return hashlib.sha256("\n".join(sorted(names)).encode()).hexdigest()[:24]

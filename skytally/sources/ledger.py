@@ -48,6 +48,12 @@ def recorded_days(spark: SparkSession, table: str) -> list[Day]:
     return days_in(spark, f"{table}/_ledger")
 
 
+def days_entered(spark: SparkSession, table: str, loads: Collection[str]) -> list[Day]:
+    """The days on which one of `loads` has an entry, even if its folder has been retired and removed since."""
+    entries = {load + suffix for load in loads for suffix in ("", _REWRITE)}
+    return [day for day in recorded_days(spark, table) if entries & set(folders.names(spark, _ledger(table, day)))]
+
+
 def record(spark: SparkSession, table: str, day: Day, load: str, retired: Collection[str] = ()) -> None:
     """Let the rows that `load` has for `day` count, instead of the `retired` folders. Doing so again is harmless."""
     entry = f"{_ledger(table, day)}/{load}"

@@ -1,6 +1,7 @@
 """One flight table under streams, archives, compaction, repair, expiry and SQL."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
@@ -13,6 +14,7 @@ from skytally.streaming.ingest import ingest_topic, topic_progress
 from skytally.streaming.runs import Run, wait_for
 from tests.building import NOON, data_files, position, record, table
 from tests.comparing import assert_same_rows
+from tests.measuring import stages_run
 
 SATURDAY, SUNDAY, DAY_S = date(2022, 10, 29), date(2022, 10, 30), 86400
 
@@ -109,6 +111,71 @@ def test_all_jobs_share_one_table_and_lose_and_double_nothing(spark, site, tmp_p
     assert spark.table("shared_flights").count() == len(expected)
 
 
+def test_an_unchanged_archive_reads_the_table_once_and_rewrites_nothing(spark, site):
+    others = [(f"other{n}", NOON) for n in range(50)]
+    archived = [("a", NOON), ("a", NOON), (None, NOON + 900), ("untimed", None)]
+    site.append(*others)
+    archive = site.archive("archive", *archived)
+    upkeep.backfill_snapshots(spark, archive, site.table)
+    upkeep.compact_table(spark, site.table)
+    files = data_files(site.folder)
+    with stages_run(spark) as stages:
+        upkeep.backfill_snapshots(spark, archive, site.table)
+    assert sum(stage.inputRecords() for stage in stages) < 2 * len(others)
+    assert data_files(site.folder) == files
+    site.assert_holds(*others, *archived)
+
+
+def test_a_changed_archive_rewrites_only_the_quarter_hours_that_differ(spark, site):
+    others, steady = [("other", NOON), (None, None)], ("steady", NOON + 1800)
+    site.append(*others)
+    upkeep.backfill_snapshots(spark, site.archive("archive", steady, ("a", NOON), ("gone", NOON + 900)), site.table)
+    upkeep.compact_table(spark, site.table)
+    (steady_file,) = (file for file in read_flight_table(spark, site.table).inputFiles() if "quarter=30" in file)
+    for reports in (
+        [("a", NOON), ("a", NOON), ("untimed", None), ("new", NOON + DAY_S)],
+        [(None, NOON), (None, NOON), (None, None)],
+        [],
+    ):
+        upkeep.backfill_snapshots(spark, site.archive("archive", steady, *reports), site.table)
+        site.assert_holds(*others, steady, *reports)
+        assert steady_file in read_flight_table(spark, site.table).inputFiles()
+    upkeep.backfill_snapshots(spark, site.archive("archive"), site.table)
+    site.assert_holds(*others)
+
+
+def test_a_repeated_backfill_adds_no_row_after_unused_folders_were_removed(spark, site):
+    site.append(("a", NOON))
+    archive = site.archive("archive", ("b", NOON))
+    upkeep.backfill_snapshots(spark, archive, site.table)
+    upkeep.compact_table(spark, site.table)
+    for folder in unused_folders(spark, site.table):
+        shutil.rmtree(folder)
+    upkeep.backfill_snapshots(spark, archive, site.table)
+    site.assert_holds(("a", NOON), ("b", NOON))
+
+
+def test_a_repeated_backfill_sees_a_value_move_to_the_next_column(spark, site):
+    archive = site.archive("archive")
+    for field in ("latitude", "longitude"):
+        (site.folder / "archive" / "lines.json").write_text(json.dumps({"time": NOON, field: 5.0}))
+        upkeep.backfill_snapshots(spark, archive, site.table)
+    assert read_flight_table(spark, site.table).select("current_lat", "current_lon").collect() == [(None, 5.0)]
+
+
+def test_a_repeated_backfill_finishes_a_stopped_one_and_restores_dropped_rows(spark, site, stop_after_one_day):
+    reports = [("a", NOON), ("a", NOON), ("b", NOON + DAY_S)]
+    archive = site.archive("archive", *reports)
+    register_flight_table(spark, "stopped_flights", site.table)
+    with stop_after_one_day():
+        upkeep.backfill_snapshots(spark, archive, site.table)
+    upkeep.backfill_snapshots(spark, archive, site.table)
+    assert_same_rows(spark.sql("SELECT aircraft_id, time FROM stopped_flights").collect(), _real(reports))
+    upkeep.compact_table(spark, site.table, drop_duplicates=True)
+    upkeep.backfill_snapshots(spark, archive, site.table)
+    site.assert_holds(*reports)
+
+
 def test_a_day_is_read_without_listing_any_other(spark, site, monkeypatch):
     site.append(("a", NOON), ("b", NOON + DAY_S))
     listed, names = [], folders.names
