@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.clock import DEFAULT_ZONE
 from skytally.functions.columns import present
-from skytally.functions.geo import ROUTE_COORDINATES, route_km
+from skytally.functions.geo import route_km
 from skytally.jobs.collect import collect_snapshots
 from skytally.jobs.daily import refresh_result
 from skytally.operators.flights import filter_known_airline
@@ -22,10 +22,9 @@ _COLUMNS = "day date, airline_name string, positions bigint, count bigint, longe
 def airline_activity(positions: DataFrame) -> DataFrame:
     """The airline leaderboard with each airline's number of positions and its longest route."""
     named = filter_known_airline(positions).where(present("day"))
-    routes = named.groupBy("day", "airline_name", "aircraft_id", *ROUTE_COORDINATES).count()
     return (
-        routes.groupBy("day", "airline_name", "aircraft_id")
-        .agg(F.sum("count").alias("positions"), F.max(route_km()).alias("km"))
+        named.groupBy("day", "airline_name", "aircraft_id")
+        .agg(F.count("*").alias("positions"), F.max(route_km()).alias("km"))
         .groupBy("day", "airline_name")
         .agg(F.sum("positions").alias("positions"), F.count("*").alias("count"), F.max("km").alias("longest_km"))
     )
